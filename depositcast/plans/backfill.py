@@ -13,10 +13,12 @@ from depositcast.operators.forest_scoring import with_proba
 from depositcast.operators.registry import models_for
 from depositcast.plans.preprocessor import load_preprocessor
 from depositcast.runtime import materialize
-from depositcast.schemas import PREDICTIONS, STRING, TRAINING_SET, record
+from depositcast.schemas import DOUBLE, PREDICTIONS, STRING, TRAINING_SET, record
 from depositcast.sources.small import literal_table, run_keys
 from depositcast.sources.store import Store
 
+SCORE_HISTORY = record(predicted_week=STRING, user_id=STRING, proba=DOUBLE, model=STRING)
+
 # Dates in one write share a scan of the log; a stopped backfill loses at most one write.
 DATES_PER_WRITE = 13
 
@@ -37,7 +39,7 @@ def backfill_scores(
 ) -> DataFrame:
     """Score each week that the history lacks with the model that was current then; return the
     whole history. Weeks without a model, or without its trees, stay missing."""
-    history = store.table("score_history", PREDICTIONS, ["predicted_week"])
+    history = store.table("score_history", SCORE_HISTORY, ["predicted_week"])
     models = models_for(store.registry.read(), weeks)
     usable = set(run_keys(store.trees(models.values()), "model"))
     done = history.shards()
