@@ -1,4 +1,8 @@
-"""Reading dimensions and events out of nested sessions."""
+"""Reading dimensions and events out of nested sessions.
+
+These run on every row of the log. They avoid Spark's lambda functions, which would take the scan
+out of whole-stage code generation.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,10 +11,7 @@ from depositcast import spec
 
 
 def dimension(entries: Column, index: int) -> Column:
-    """The value of the first entry with this index, null if there is none.
-
-    It avoids lambda functions, which would take the scan out of whole-stage code generation.
-    """
+    """The value of the first entry with this index, null if there is none."""
     position = F.array_position(entries["index"], index)
     return F.get(entries, (position - 1).cast("int"))["value"]
 
@@ -58,5 +59,17 @@ def is_transfer(event: Column) -> Column:
 
 def event_count(category: str) -> Column:
     """How many of the session's hits are successful events of this category."""
-    matching = F.filter("hits.event_info", lambda event: event_matches(event, category))
-    return F.coalesce(F.array_size(matching), F.lit(0)).cast("long")
+    events = F.col("hits.event_info")
+    others = F.array_remove(events, _successful(category))
+    return F.zeroifnull(F.array_size(events) - F.array_size(others)).cast("long")
+
+
+def has_conversion() -> Column:
+    """Whether any of the session's hits is a conversion; never null."""
+    return F.array_contains("hits.event_info", _successful(spec.CONVERSION_CATEGORY)).eqNullSafe(True)
+
+
+def _successful(category: str) -> Column:
+    return F.struct(
+        F.lit(category).alias("event_category"), F.lit(spec.SUCCESS_ACTION).alias("event_action")
+    )

@@ -7,7 +7,7 @@ from depositcast import spec
 from depositcast.functions.dates import week_start
 from depositcast.functions.numbers import flag
 from depositcast.functions.profile import segment_code, session_profile
-from depositcast.functions.tracking import event_count
+from depositcast.functions.tracking import has_conversion
 from depositcast.operators.sessions import active_sessions
 from depositcast.runtime import materialize
 
@@ -25,7 +25,7 @@ def weekly_rates_by_segment(sessions: DataFrame) -> DataFrame:
             week_start(F.col("session_date")).alias("week_start"),
             "user_id",
             session_profile().alias("profile"),
-            flag(event_count(spec.CONVERSION_CATEGORY) > 0).alias("label"),
+            flag(has_conversion()).alias("label"),
         )
         .groupBy("week_start", "user_id")
         .agg(F.max("profile").alias("profile"), F.max("label").alias("label"))

@@ -1,19 +1,20 @@
 """Per-user features from the session log.
 
-Every feature job, whether batch, incremental or streaming, goes through the same *facts*: rows of
-a user that hold counts and either a section that the user saw or a profile that the user showed.
-Facts of any two parts of the log can be merged, and merged facts give the features:
+Every feature job, whether batch, incremental or streaming, goes through the same *facts*. A fact
+is either a section that a user saw, or a profile that a user showed with the counts of those
+sessions. Facts of any two parts of the log can be merged, and merged facts give the features:
 
-    sessions -> session_facts -> merge_facts -> user_totals -> feature columns
+    sessions -> session_facts -> merge_facts -> user_totals -> feature_columns
 
 That is one scan and two aggregations. Both combine rows before they shuffle, and neither holds a
 list per user, so an account with a third of all sessions reaches a task as a few small rows.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
-from itertools import groupby
+from collections.abc import Iterable, Sequence
+from datetime import date
+from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depositcast import schemas, spec
@@ -29,27 +30,33 @@ from depositcast.days import (
 from depositcast.functions import profile, tracking
 from depositcast.functions.numbers import flag
 from depositcast.operators.labels import conversion_labels, last_week_labels
-from depositcast.operators.sessions import active_sessions, in_days, in_windows
+from depositcast.operators.sessions import active_sessions, in_days, in_windows, is_within
+from depositcast.sources.small import union_all
 
 FACT_KEYS = ("user_id", "section", "profile")
 FACT_COUNTS = ("n_sessions", "n_hits", "transferencias", "pf")
 
+# Each run date adds columns to an aggregation; a quarter's weeks keep it at a size that compiles.
+DATES_PER_SCAN = 13
+
 
 def session_facts(sessions: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Unmerged facts: a row for each active session with its profile, and one for each hit."""
-    profiled = active_sessions(sessions).withColumn("profile", profile.session_profile())
+    """Unmerged facts: a row for each active session, then one for the section of each hit."""
+    of_session = {
+        "profile": profile.session_profile(),
+        "n_sessions": F.lit(1),
+        "n_hits": tracking.hit_count(),
+        "transferencias": tracking.event_count(spec.TRANSFER_CATEGORY),
+        "pf": tracking.event_count(spec.CONVERSION_CATEGORY),
+    }
     session_then_hits = F.posexplode(F.array_prepend("hits", None)).alias("position", "hit")
+    rows = active_sessions(sessions).withColumns(of_session).select("*", session_then_hits)
     is_session = F.col("position") == 0
-    event = F.col("hit.event_info")
-    return profiled.select(*keep, "user_id", "profile", session_then_hits).select(
+    return rows.select(
         *keep,
         "user_id",
         tracking.hit_section(F.col("hit")).alias("section"),
-        F.when(is_session, F.col("profile")).alias("profile"),
-        flag(is_session).alias("n_sessions"),
-        flag(~is_session).alias("n_hits"),
-        flag(tracking.is_transfer(event)).alias("transferencias"),
-        flag(tracking.is_conversion(event)).alias("pf"),
+        *[F.when(is_session, F.col(name)).alias(name) for name in of_session],
     )
 
 
@@ -60,12 +67,7 @@ def merge_facts(facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def user_totals(merged_facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per group and user: the counts, the sections seen and the current profile."""
-    return merged_facts.groupBy(*by, "user_id").agg(
-        *[F.sum(name).alias(name) for name in FACT_COUNTS],
-        F.count("section").alias("distinct_sections"),
-        F.max(flag(F.col("section") == spec.INVESTMENTS_SECTION)).alias("seccion_inversiones"),
-        F.max("profile").alias("profile"),
-    )
+    return merged_facts.groupBy(*by, "user_id").agg(*_totals(F.lit(True)))
 
 
 def feature_columns(totals: DataFrame) -> DataFrame:
@@ -108,22 +110,16 @@ def labelled_features(sessions: DataFrame, as_of: DayLike) -> DataFrame:
 def user_features_by_date(
     sessions: DataFrame, dates: Iterable[DayLike], window: Lookback = SCORING_WINDOW
 ) -> DataFrame:
-    """`user_features` for many run dates from one scan of the log.
-
-    Windows overlap, so facts are first merged within each stretch of days that lies in the same
-    windows, and only then repeated for each of these windows.
-    """
-    windows = _windows_before(dates, window)
-    facts = session_facts(in_windows(sessions, _stretches(windows), "stretch"), ["stretch"])
-    merged = merge_facts(facts, ["stretch"]).withColumn("session_date", F.to_date("stretch"))
-    by_date = merge_facts(in_windows(merged, windows, "query_date"), ["query_date"])
-    return feature_columns(user_totals(by_date, ["query_date"]))
+    """`user_features` for many run dates, which share their scans of the log."""
+    days = sorted({parse_day(day) for day in dates})
+    scans = [_features_in_one_scan(sessions, some, window) for some in batched(days, DATES_PER_SCAN)]
+    return union_all(sessions.sparkSession, scans, schemas.USER_FEATURES)
 
 
 def labelled_features_by_date(sessions: DataFrame, dates: Sequence[DayLike]) -> DataFrame:
     """`labelled_features` for many run dates at once."""
-    outcome_weeks = in_windows(sessions, _windows_before(dates, OUTCOME_WINDOW), "query_date")
-    labels = conversion_labels(outcome_weeks, ["query_date"])
+    weeks = {parse_day(day).isoformat(): OUTCOME_WINDOW.before(day) for day in dates}
+    labels = conversion_labels(in_windows(sessions, weeks, "query_date"), ["query_date"])
     features = user_features_by_date(sessions, dates, TRAINING_WINDOW)
     return features.join(labels, ["query_date", "user_id"]).select(schemas.TRAINING_SET.names)
 
@@ -135,15 +131,34 @@ def daily_activity(sessions: DataFrame) -> DataFrame:
     return user_totals(merge_facts(facts, by_day), by_day).drop("profile")
 
 
-def _windows_before(dates: Iterable[DayLike], window: Lookback) -> dict[str, DayRange]:
-    return {parse_day(day).isoformat(): window.before(day) for day in dates}
-
-
-def _stretches(windows: Mapping[str, DayRange]) -> dict[str, DayRange]:
-    """The windows' days, cut wherever a window begins or ends and keyed by their first day."""
-    holders: dict = {}
-    for key, window in windows.items():
-        for day in window.days():
-            holders.setdefault(day, []).append(key)
-    runs = (list(days) for _, days in groupby(sorted(holders), key=holders.get))
-    return {days[0].isoformat(): DayRange(days[0], days[-1]) for days in runs}
+def _totals(counts_in: Column) -> list[Column]:
+    """The aggregates of `user_totals`, over the facts for which `counts_in` holds."""
+    fact = {name: F.when(counts_in, F.col(name)) for name in ("section", "profile", *FACT_COUNTS)}
+    return [
+        *[F.sum(fact[name]).alias(name) for name in FACT_COUNTS],
+        F.count(fact["section"]).alias("distinct_sections"),
+        F.max(flag(fact["section"] == spec.INVESTMENTS_SECTION)).alias("seccion_inversiones"),
+        F.max(fact["profile"]).alias("profile"),
+    ]
+
+
+def _features_in_one_scan(sessions: DataFrame, days: Sequence[date], window: Lookback) -> DataFrame:
+    """Weekly windows overlap ninefold. Instead of being repeated for each of them, a fact carries
+    one bit per window that it lies in, and each run date totals the facts that have its bit."""
+    ranges = [window.before(day) for day in days]
+    bits = sum(F.when(is_within(span), 1 << bit).otherwise(0) for bit, span in enumerate(ranges))
+    marked = in_days(sessions, DayRange(ranges[0].first, ranges[-1].last)).withColumn("bits", bits)
+
+    # A section merges across windows, but counts only add up within the same ones.
+    counted_in = F.when(F.col("profile").isNotNull(), F.col("bits")).alias("counted_in")
+    merged = (
+        session_facts(marked, ["bits"])
+        .groupBy(*FACT_KEYS, counted_in)
+        .agg(F.bit_or("bits").alias("bits"), *[F.sum(name).alias(name) for name in FACT_COUNTS])
+    )
+    by_date = [
+        F.struct(F.lit(str(day)).alias("query_date"), *_totals(F.bit_get("bits", F.lit(bit)) == 1))
+        for bit, day in enumerate(days)
+    ]
+    users = merged.groupBy("user_id").agg(F.array(*by_date).alias("dates"))
+    return feature_columns(users.select("user_id", F.inline("dates")).where("n_sessions > 0"))

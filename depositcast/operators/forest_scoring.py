@@ -26,7 +26,7 @@ from depositcast.operators.tree_walk import (
     sum_credits,
     sum_reached_probas,
 )
-from depositcast.runtime import materialize
+from depositcast.runtime import materialize, task_count
 
 # A node takes 40 bytes, so a broadcast holds at most 80 MB.
 MAX_BROADCAST_NODES = 2_000_000
@@ -42,6 +42,11 @@ def for_models(matrix: DataFrame, models: Iterable[str]) -> DataFrame:
     return matrix.withColumn("model", F.explode(names))
 
 
+def scoring_tasks(matrix: DataFrame) -> int:
+    """How many tasks to spread users over before each of them is scored many times."""
+    return task_count(matrix.sparkSession, matrix.count(), fewest_rows=1_000, most_rows=200_000)
+
+
 def with_proba(
     rows: DataFrame,
     trees: DataFrame,

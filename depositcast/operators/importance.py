@@ -1,6 +1,5 @@
 """Permutation importance: the ranking quality that a forest loses when one input is shuffled."""
 
-import math
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
@@ -12,7 +11,7 @@ from pyspark.sql.types import ArrayType
 
 from depositcast.functions.numbers import ticket
 from depositcast.functions.scores import is_likelier_than_not
-from depositcast.operators.forest_scoring import for_models, with_proba
+from depositcast.operators.forest_scoring import for_models, scoring_tasks, with_proba
 from depositcast.operators.metrics import metrics_from_counts, score_counts
 from depositcast.operators.preprocessing import MODEL_INPUTS
 from depositcast.schemas import DOUBLE, LONG, record
@@ -20,9 +19,6 @@ from depositcast.spec import SEED
 
 SHUFFLES = 8
 
-_MIN_ROWS_PER_TASK = 1_000
-_MAX_ROWS_PER_TASK = 200_000
-
 
 def permutation_importance(
     matrix: DataFrame,
@@ -38,12 +34,9 @@ def permutation_importance(
     user a few places on, who is a uniformly random other user. Only values that really change
     are scored again. There are no rows unless both labels occur.
     """
-    total = matrix.count()
-    cores = matrix.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(total // _MIN_ROWS_PER_TASK, cores), math.ceil(total / _MAX_ROWS_PER_TASK), 1)
     place = ticket("user_id", "shuffle", seed)
-    shuffled = matrix.repartition(tasks, place).sortWithinPartitions(place).select(*inputs, "label")
-    variants = shuffled.mapInArrow(
+    shuffled = matrix.repartition(scoring_tasks(matrix), place).sortWithinPartitions(place)
+    variants = shuffled.select(*inputs, "label").mapInArrow(
         partial(_variants, inputs=tuple(inputs), shuffles=shuffles),
         record(**dict.fromkeys(inputs, DOUBLE), label=LONG, first=LONG, weights=ArrayType(LONG)),
     )

@@ -8,21 +8,14 @@ from pyspark.sql import functions as F
 from depositcast.days import OUTCOME_WINDOW, DayLike, parse_day, week_from
 from depositcast.functions.dates import week_start
 from depositcast.functions.numbers import flag
-from depositcast.functions.tracking import is_conversion
-from depositcast.operators.sessions import identified_sessions, in_days, in_windows
-
-
-def labelled_hits(sessions: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per hit of an identified user: `keep`, `user_id` and `label`, 1 for a conversion."""
-    events = identified_sessions(sessions).select(
-        *keep, "user_id", F.explode("hits.event_info").alias("event")
-    )
-    return events.select(*keep, "user_id", flag(is_conversion(F.col("event"))).alias("label"))
+from depositcast.functions.tracking import has_conversion
+from depositcast.operators.sessions import active_sessions, in_days, in_windows
 
 
 def conversion_labels(sessions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per group and active user, with `label` 1 if the user converted and 0 if not."""
-    return labelled_hits(sessions, by).groupBy(*by, "user_id").agg(F.max("label").alias("label"))
+    label = F.max(flag(has_conversion())).alias("label")
+    return active_sessions(sessions).groupBy(*by, "user_id").agg(label)
 
 
 def last_week_labels(sessions: DataFrame, as_of: DayLike) -> DataFrame:

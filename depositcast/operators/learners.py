@@ -1,6 +1,5 @@
 """Fitting classifiers with MLlib."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,14 +16,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depositcast.operators.preprocessing import MODEL_INPUTS
-from depositcast.runtime import materialize, scratch_folder
+from depositcast.runtime import materialize, scratch_folder, task_count
 from depositcast.spec import SEED
 
 INTERCEPT = "(intercept)"
 
 # Every task of a fit ships statistics for every open tree node, so a task needs enough rows to be
 # worth that, and few enough to stay in memory.
-_MIN_ROWS_PER_TASK = 2_000
+_MIN_ROWS_PER_TASK = 1_000
 _MAX_ROWS_PER_TASK = 250_000
 
 
@@ -64,8 +63,7 @@ def fitting_rows(rows: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> DataF
     """
     distinct = materialize(rows.groupBy(F.array(*inputs).alias("vector"), "label").count())
     total = distinct.agg(F.sum("count")).first()[0] or 0
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(total // _MIN_ROWS_PER_TASK, cores), math.ceil(total / _MAX_ROWS_PER_TASK), 1)
+    tasks = task_count(rows.sparkSession, total, _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK)
 
     dealt = distinct.withColumn(
         "hand", F.explode(F.sequence(F.lit(0), F.least("count", F.lit(tasks)) - 1))

@@ -21,6 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from depositcast.functions.numbers import uniform_draw
 from depositcast.operators.cells import (
@@ -33,7 +34,8 @@ from depositcast.operators.cells import (
 )
 from depositcast.operators.preprocessing import MODEL_INPUTS
 from depositcast.operators.skew import salted_join
-from depositcast.runtime import materialize
+from depositcast.runtime import materialize, task_count
+from depositcast.schemas import DOUBLE, LONG, STRING, record
 from depositcast.spec import SEED
 
 NEIGHBOURS = 5
@@ -45,7 +47,10 @@ _SAMPLE_PER_CELL = 16
 _MAX_SAMPLE = 500_000
 
 # A cell with more visitors than this is searched by several tasks.
-_VISITORS_PER_TASK = 8192
+_VISITORS_PER_SHARD = 8192
+_CELLS_PER_TASK = 256
+
+_USER = record(user_id=STRING, vector=ArrayType(DOUBLE))
 
 
 def as_vectors(matrix: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> DataFrame:
@@ -79,18 +84,21 @@ def neighbourhoods(
     ranked = users.withColumn("place", F.row_number().over(among_equals))
     stand_ins = materialize(ranked.where(F.col("place") <= k + 1))
 
-    cells = _plan_cells(stand_ins, cell_size)
+    total = stand_ins.count()
+    tasks = task_count(users.sparkSession, total, cell_size, _CELLS_PER_TASK * cell_size)
+    cells = _plan_cells(stand_ins, total, cell_size)
     if cells is None:
         members = stand_ins.withColumns({"cell": F.lit(0), "shard": F.lit(0)})
         visits = members.where(F.col("place") == 1)
     else:
         members = _with_cell(stand_ins, cells)
-        visits = materialize(_visits(members, _measure_cells(members, cells), k + 1, slack))
+        cells = _measure_cells(members, cells)
+        visits = materialize(_visits(members.repartition(tasks, "cell"), cells, k + 1, slack))
         visits, members = _shard_busy_cells(visits, members)
 
     by_distance = Window.partitionBy("point").orderBy("distance", "user_id")
     best = (
-        _candidates(visits, members, k + 1)
+        _candidates(visits, members, k + 1, tasks)
         .withColumn("place", F.row_number().over(by_distance))
         .where(F.col("place") <= k + 1)
     )
@@ -107,9 +115,8 @@ def with_neighbours(users: DataFrame, points: DataFrame, k: int, spread_by: str)
     return joined.withColumn("neighbours", F.slice(others, 1, k)).drop("nearby")
 
 
-def _plan_cells(stand_ins: DataFrame, cell_size: int) -> Cells | None:
+def _plan_cells(stand_ins: DataFrame, total: int, cell_size: int) -> Cells | None:
     """The cuts, or None if the stand-ins fit into one cell."""
-    total = stand_ins.count()
     if total <= cell_size:
         return None
     share = min(_SAMPLE_PER_CELL / cell_size, _MAX_SAMPLE / total)
@@ -154,8 +161,7 @@ def _visits(members: DataFrame, cells: Cells, wanted: int, slack: float) -> Data
         index, visited = cells_in_reach(Cells(*shared.value), queries, reach / (1 + slack))
         return points.select(["user_id", "vector"]).take(index).append_column("cell", [visited])
 
-    schema = members.select("user_id", "vector", "cell").schema.toNullable()
-    return members.groupBy("cell").applyInArrow(plan_visits, schema)
+    return members.groupBy("cell").applyInArrow(plan_visits, record(_USER, cell=LONG))
 
 
 def _shard_busy_cells(visits: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -163,7 +169,7 @@ def _shard_busy_cells(visits: DataFrame, members: DataFrame) -> tuple[DataFrame,
 
     The broadcast side has one row per cell.
     """
-    shards = F.ceil(F.count("*") / _VISITORS_PER_TASK).cast("int").alias("shards")
+    shards = F.ceil(F.count("*") / _VISITORS_PER_SHARD).cast("int").alias("shards")
     load = F.broadcast(visits.groupBy("cell").agg(shards))
     own_shard = F.pmod(F.hash("user_id"), "shards")
     every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
@@ -173,7 +179,7 @@ def _shard_busy_cells(visits: DataFrame, members: DataFrame) -> tuple[DataFrame,
     )
 
 
-def _candidates(visits: DataFrame, members: DataFrame, wanted: int) -> DataFrame:
+def _candidates(visits: DataFrame, members: DataFrame, wanted: int, tasks: int) -> DataFrame:
     """For each visit, the `wanted` closest members of the visited cell. `point` is the id of the
     visiting point's first user."""
 
@@ -185,15 +191,14 @@ def _candidates(visits: DataFrame, members: DataFrame, wanted: int) -> DataFrame
         found = found.append_column("point", visitors["point"].take(visitor))
         return found.append_column("distance", [distances.ravel()])
 
-    visitors = visits.select("cell", "shard", "user_id", "vector").toDF(
-        "visited_cell", "visited_shard", "point", "location"
-    )
-    hosts = members.select("cell", "shard", "user_id", "vector")
-    schema = hosts.select("user_id", "vector").schema.toNullable()
+    visited, hosting = ["visited_cell", "visited_shard"], ["cell", "shard"]
+    visitors = visits.select(*hosting, "user_id", "vector").toDF(*visited, "point", "location")
+    hosts = members.select(*hosting, "user_id", "vector")
     return (
-        visitors.groupBy("visited_cell", "visited_shard")
-        .cogroup(hosts.groupBy("cell", "shard"))
-        .applyInArrow(search, schema.add("point", "string").add("distance", "double"))
+        visitors.repartition(tasks, *visited)
+        .groupBy(visited)
+        .cogroup(hosts.repartition(tasks, *hosting).groupBy(hosting))
+        .applyInArrow(search, record(_USER, point=STRING, distance=DOUBLE))
     )
 
 

@@ -13,9 +13,14 @@ from depositcast.schemas import DATE, STRING, record
 from depositcast.sources.small import literal_table
 
 
+def is_within(days: DayRange) -> Column:
+    """Whether the row's `session_date` lies in the range."""
+    return F.col("session_date").between(_day(days.first), _day(days.last))
+
+
 def in_days(rows: DataFrame, days: DayRange) -> DataFrame:
-    """The rows whose `session_date` lies in the range. The filter prunes shards at the scan."""
-    return rows.where(F.col("session_date").between(_day(days.first), _day(days.last)))
+    """The rows of a range of days. The filter prunes shards at the scan."""
+    return rows.where(is_within(days))
 
 
 def in_windows(rows: DataFrame, windows: Mapping[str, DayRange], name: str) -> DataFrame:

@@ -9,9 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from depositcast import spec
 from depositcast.days import OUTCOME_WINDOW, SCORING_WINDOW
-from depositcast.functions.tracking import event_count, hit_count, session_user
+from depositcast.functions.tracking import has_conversion, hit_count, session_user
 from depositcast.operators.metrics import area_from_balance, pair_balance
 from depositcast.operators.sessions import active_sessions
 from depositcast.runtime import materialize
@@ -34,7 +33,7 @@ def rolling_user_counts(sessions: DataFrame) -> DataFrame:
     visits = sessions.select(
         "session_date",
         F.when(user.isNotNull(), F.xxhash64(user)).alias("user"),
-        (event_count(spec.CONVERSION_CATEGORY) > 0).alias("converted"),
+        has_conversion().alias("converted"),
     )
     converter = F.when(F.col("converted"), F.col("user"))
     days = materialize(

@@ -73,35 +73,43 @@ def sum_reached_probas(
     trees: FlatTrees, users: np.ndarray, depth_limits: Sequence[int | None] = (None,)
 ) -> np.ndarray:
     """Per user and depth limit, the sum over the trees of `proba` where the walk ends."""
+    by_input = np.ascontiguousarray(users.T)
     sums = np.zeros((len(depth_limits), len(users)))
     for root, depth in zip(trees.roots, trees.depths):
         stops = [depth if limit is None else min(depth, limit) for limit in depth_limits]
-        for step, nodes in enumerate(_walk(trees, users, root, max(stops))):
+        for step, nodes in enumerate(_walk(trees, by_input, root, max(stops))):
             for total, stop in zip(sums, stops):
                 if step == stop:
-                    total += trees.proba[nodes]
+                    total += _pick(trees.proba, nodes)
     return sums.T
 
 
 def sum_credits(trees: FlatTrees, users: np.ndarray) -> np.ndarray:
     """Per user and input, the sum of the changes in `proba` across the splits on that input."""
-    credits = np.zeros(users.shape)
+    by_input = np.ascontiguousarray(users.T)
+    credits = np.zeros(by_input.shape)
     everyone = np.arange(len(users))
     for root, depth in zip(trees.roots, trees.depths):
-        for parents, nodes in pairwise(_walk(trees, users, root, depth)):
-            credits[everyone, trees.slot[parents]] += trees.proba[nodes] - trees.proba[parents]
+        for parents, nodes in pairwise(_walk(trees, by_input, root, depth)):
+            change = _pick(trees.proba, nodes) - _pick(trees.proba, parents)
+            np.add.at(credits.ravel(), _pick(trees.slot, parents) * len(users) + everyone, change)
     if np.isnan(credits).any():
         raise MalformedTree("scores can only be explained if every node has a probability")
-    return credits
+    return credits.T
 
 
-def _walk(trees: FlatTrees, users: np.ndarray, root: int, steps: int) -> Iterator[np.ndarray]:
+def _walk(trees: FlatTrees, by_input: np.ndarray, root: int, steps: int) -> Iterator[np.ndarray]:
     """The node of every user at the root and after each step."""
-    values = users.ravel()
-    row_starts = np.arange(0, users.size, users.shape[1])
-    nodes = np.full(len(users), root)
+    count = by_input.shape[1]
+    everyone, nodes = np.arange(count), np.full(count, root)
     yield nodes
     for _ in range(steps):
-        goes_right = values.take(row_starts + trees.slot.take(nodes)) > trees.threshold.take(nodes)
-        nodes = trees.children.take(2 * nodes + goes_right)
+        values = _pick(by_input, _pick(trees.slot, nodes) * count + everyone)
+        nodes = _pick(trees.children, nodes + nodes + (values > _pick(trees.threshold, nodes)))
         yield nodes
+
+
+def _pick(values: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """The positions were checked when the trees were laid out, and this mode is twice as fast as
+    the one that checks them again."""
+    return values.take(positions, mode="wrap")

@@ -1,4 +1,7 @@
-"""Rebuilding training rows and scores for past dates, each from what was known at its date."""
+"""Rebuilding training rows and scores for past dates, each from what was known at its date.
+
+The dates that share a scan of the log are written together, so a stop loses at most one scan.
+"""
 
 from collections.abc import Mapping, Sequence
 from datetime import date
@@ -8,7 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depositcast.days import DayLike
-from depositcast.operators.features import labelled_features_by_date, user_features_by_date
+from depositcast.operators.features import (
+    DATES_PER_SCAN,
+    labelled_features_by_date,
+    user_features_by_date,
+)
 from depositcast.operators.forest_scoring import with_proba
 from depositcast.operators.registry import models_for
 from depositcast.plans.preprocessor import load_preprocessor
@@ -19,14 +26,11 @@ from depositcast.sources.store import Store
 
 SCORE_HISTORY = record(predicted_week=STRING, user_id=STRING, proba=DOUBLE, model=STRING)
 
-# Dates in one write share a scan of the log; a stopped backfill loses at most one write.
-DATES_PER_WRITE = 13
-
 
 def backfill_training_rows(sessions: DataFrame, store: Store, dates: Sequence[DayLike]) -> DataFrame:
     """Write the training rows of each date in place of earlier ones; return the whole table."""
     table = store.table("training_sets", TRAINING_SET, ["query_date"])
-    for some in batched(dates, DATES_PER_WRITE):
+    for some in batched(dates, DATES_PER_SCAN):
         table.replace(labelled_features_by_date(sessions, some), "backfill", shards=some)
     return table.read()
 
@@ -35,7 +39,7 @@ def backfill_scores(
     sessions: DataFrame,
     store: Store,
     weeks: Sequence[DayLike],
-    weeks_per_write: int = DATES_PER_WRITE,
+    weeks_per_write: int = DATES_PER_SCAN,
 ) -> DataFrame:
     """Score each week that the history lacks with the model that was current then; return the
     whole history. Weeks without a model, or without its trees, stay missing."""

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from depositcast.days import DayLike, parse_day, week_from
 from depositcast.functions.scores import is_likelier_than_not, reaches_threshold
 from depositcast.operators.features import labelled_features, user_features
-from depositcast.operators.forest_scoring import for_models, with_proba
+from depositcast.operators.forest_scoring import for_models, scoring_tasks, with_proba
 from depositcast.operators.labels import conversion_labels, predicted_week_labels
 from depositcast.operators.learners import ForestSettings
-from depositcast.operators.metrics import classification_metrics
+from depositcast.operators.metrics import classification_metrics, metrics_from_counts, score_counts
+from depositcast.operators.preprocessing import MODEL_INPUTS
 from depositcast.operators.registry import model_for, model_name, trained_before
 from depositcast.operators.sessions import in_days
 from depositcast.plans.backfill import score_past_weeks
@@ -25,9 +26,15 @@ from depositcast.sources.store import Store
 
 
 def measure_forests(matrix: DataFrame, trees: DataFrame) -> DataFrame:
-    """The hold-out metrics of every forest in a trees table, on one labelled matrix."""
-    scored = with_proba(for_models(matrix, run_keys(trees, "model")), trees)
-    return classification_metrics(scored, ["model"], is_likelier_than_not())
+    """The hold-out metrics of every forest in a trees table, on one labelled matrix.
+
+    Users with equal inputs and labels are scored once and counted with their number.
+    """
+    distinct = matrix.groupBy(*MODEL_INPUTS, "label").count()
+    distinct = distinct.repartition(scoring_tasks(matrix), *MODEL_INPUTS)
+    scored = with_proba(for_models(distinct, run_keys(trees, "model")), trees)
+    counts = score_counts(scored, ["model"], weight=F.col("count"))
+    return metrics_from_counts(counts, ["model"], is_likelier_than_not())
 
 
 def compare_with_champion(sessions: DataFrame, store: Store, as_of: DayLike) -> DataFrame:

@@ -1,5 +1,6 @@
 """Starting Spark, cutting lineage and running independent actions side by side."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
@@ -54,6 +55,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def task_count(spark: SparkSession, rows: int, fewest_rows: int, most_rows: int) -> int:
+    """How many tasks should share work that is costly per row.
+
+    Spark sizes tasks by bytes, which would leave such work to a few cores. This uses every core
+    that can get `fewest_rows`, and more tasks than cores once each would exceed `most_rows`.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return max(min(rows // fewest_rows, cores), math.ceil(rows / most_rows), 1)
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = 6
 ) -> list[Result]:

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from depositcast import spec
 from depositcast.functions.numbers import flag
 from depositcast.functions.scores import reaches_threshold
-from depositcast.functions.tracking import event_count
+from depositcast.functions.tracking import has_conversion
 from depositcast.operators.labels import in_predicted_weeks
 from depositcast.operators.outcomes import predicted_weeks, valid_scores
 from depositcast.operators.sessions import active_sessions
@@ -31,8 +30,7 @@ def evaluate_live(sessions: DataFrame, batches: DataFrame, store: Store) -> Data
     Within a week, two things can happen to a user, each only once. Becoming active adds a
     negative case. Converting takes that negative away again and adds a positive one.
     """
-    converted = event_count(spec.CONVERSION_CATEGORY) > 0
-    steps = F.when(converted, F.lit([False, True])).otherwise(F.lit([False]))
+    steps = F.when(has_conversion(), F.lit([False, True])).otherwise(F.lit([False]))
     visits = active_sessions(in_predicted_weeks(sessions, predicted_weeks(batches)))
     firsts = first_occurrences(
         visits.select("predicted_week", "user_id", F.explode(steps).alias("converts"))

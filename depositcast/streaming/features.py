@@ -23,7 +23,7 @@ def changed_features(sessions: DataFrame, as_of: DayLike) -> DataFrame:
     """
     facts = session_facts(in_days(sessions, SCORING_WINDOW.before(as_of)))
     new_sections = first_occurrences(facts.select("user_id", "section").dropna())
-    counts = facts.drop("section").where("n_sessions + transferencias + pf > 0")
+    counts = facts.dropna(subset="profile")
     return features_from_facts(counts.unionByName(new_sections, allowMissingColumns=True), as_of)
 
 

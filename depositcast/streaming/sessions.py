@@ -1,10 +1,10 @@
 """Keeping the stored log and the hourly counts current as sessions arrive."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from depositcast.operators.sessions import hourly_traffic
-from depositcast.runtime import materialize
 from depositcast.schemas import DATE, INT, LONG, SESSIONS, record
 from depositcast.sources.session_log import SessionLog
 from depositcast.sources.small import run_keys
@@ -26,9 +26,11 @@ def append_new_sessions(sessions: DataFrame, store: Store) -> DataStreamWriter:
     log = SessionLog(store)
 
     def append(delivery: DataFrame, tag: str) -> None:
-        arrived = materialize(delivery)
-        stored = log.sessions(run_keys(arrived, "session_date"), SESSIONS)
-        log.append(arrived.select(SESSIONS.names).distinct().subtract(stored), tag)
+        stored = log.sessions(run_keys(delivery, "session_date"), SESSIONS)
+        # As one struct, a row is a single join key in which null equals null.
+        whole_row = F.struct(*SESSIONS.names).alias("row")
+        new = delivery.select(whole_row).distinct().join(stored.select(whole_row), "row", "left_anti")
+        log.append(new.select("row.*"), tag)
 
     return write_once(sessions, store, "ingest", log.table, append)
 

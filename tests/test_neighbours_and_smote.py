@@ -58,7 +58,7 @@ def awkward_inputs() -> np.ndarray:
 
 @pytest.mark.parametrize("cell_size", [16, 64, 1024])
 def test_the_search_is_exact_however_the_space_is_cut(spark, spread_out, monkeypatch, cell_size):
-    monkeypatch.setattr(neighbours, "_VISITORS_PER_TASK", 50)
+    monkeypatch.setattr(neighbours, "_VISITORS_PER_SHARD", 50)
     matrix = matrix_table(spark, awkward_inputs(), [1] * 900)
     truth = BruteForce(matrix)
     found = truth.listed_distances(nearest_neighbours(as_vectors(matrix), cell_size=cell_size))
