@@ -6,6 +6,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +20,7 @@ from depositcast.plans.evaluation import evaluate_week
 from depositcast.plans.ingest import load_export
 from depositcast.plans.lookup import look_up
 from depositcast.plans.preprocessor import publish_preprocessor
-from depositcast.plans.scoring import score_users
+from depositcast.plans.scoring import current_model, score_users, training_scaling
 from depositcast.plans.training import train_model
 from depositcast.queries.catalogue import QUERIES
 from depositcast.runtime import start_session
@@ -27,6 +28,12 @@ from depositcast.sources.inputs import read_session_export, read_sessions, read_
 from depositcast.sources.session_log import SessionLog
 from depositcast.sources.store import Store
 from depositcast.spec import DECISION_THRESHOLD
+from depositcast.streaming.deliveries import drain, watch_folder
+from depositcast.streaming.evaluation import evaluate_live
+from depositcast.streaming.features import keep_features_current, keep_scores_current
+from depositcast.streaming.predictions import answer_arriving_requests, merge_arriving_scores
+from depositcast.streaming.sessions import append_new_sessions, count_hourly
+from depositcast.streaming.training import train_when_due
 
 Arguments = argparse.Namespace
 
@@ -68,7 +75,8 @@ def _publish_preprocessor(spark: SparkSession, arguments: Arguments) -> None:
 
 def _ingest(spark: SparkSession, arguments: Arguments) -> None:
     """Load a session export into the store's log, replacing the days that it holds."""
-    load_export(read_session_export(spark, arguments.export), Store(spark, arguments.store))
+    export = read_session_export(spark, arguments.export)
+    load_export(export, Store(spark, arguments.store), arguments.days_are_mixed)
 
 
 def _train(spark: SparkSession, arguments: Arguments) -> None:
@@ -123,6 +131,38 @@ def _audience(spark: SparkSession, arguments: Arguments) -> None:
     print(json.dumps({"location": audience_table(store, arguments.week).commits()[-1].path}))
 
 
+def _stream(spark: SparkSession, arguments: Arguments) -> None:
+    """Run a streaming job on the Parquet files that arrive in a folder."""
+    store, job = Store(spark, arguments.store), arguments.job
+    arriving = partial(watch_folder, spark, arguments.source)
+    if job == "ingest":
+        writer = append_new_sessions(arriving(schemas.SESSIONS), store)
+    elif job == "hourly":
+        writer = count_hourly(arriving(schemas.SESSION_ACTIVITY), store)
+    elif job == "features":
+        writer = keep_features_current(arriving(schemas.SESSION_ACTIVITY), store, arguments.as_of)
+    elif job == "scores":
+        model = current_model(store, arguments.as_of)
+        if model.problem:
+            raise NothingDone(f"nobody can be scored: {model.problem}")
+        scaling = training_scaling(store, model.name)
+        writer = keep_scores_current(arriving(schemas.SESSION_ACTIVITY), store, model, scaling)
+    elif job == "upsert":
+        writer = merge_arriving_scores(arriving(schemas.SCORE_BATCHES), store)
+    elif job == "lookups":
+        writer = answer_arriving_requests(arriving(schemas.LOOKUP_REQUESTS), store)
+    elif job == "evaluation":
+        batches = read_table(spark, arguments.batches, schemas.SCORE_BATCHES)
+        writer = evaluate_live(arriving(schemas.SESSION_ACTIVITY), batches, store)
+    else:
+        writer = train_when_due(arguments.source, store)
+
+    if arguments.every:
+        writer.trigger(processingTime=arguments.every).start().awaitTermination()
+    else:
+        drain(writer)
+
+
 def _query(spark: SparkSession, arguments: Arguments) -> None:
     """Run a ready-made query on a folder of input tables."""
     _deliver(QUERIES[arguments.name](spark, arguments.data), arguments.output)
@@ -160,14 +200,9 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(run=run)
         return sub.add_argument
 
-    def shared(*names: str, **settings) -> argparse.ArgumentParser:
-        holder = argparse.ArgumentParser(add_help=False)
-        holder.add_argument(*names, **settings)
-        return holder
-
-    store = shared("--store", required=True, help="root folder of the store")
-    log = shared("--sessions", help="Parquet session log (default: the store's own log)")
-    output = shared("--output", help="new folder for the result (default: show its first rows)")
+    store = _option("--store", required=True, help="root folder of the store")
+    log = _option("--sessions", help="Parquet session log (default: the store's own log)")
+    output = _option("--output", help="new folder for the result (default: show its first rows)")
     day = {"type": _day_argument, "metavar": "YYYY-MM-DD"}
 
     option = command("import", _import, store)
@@ -178,6 +213,7 @@ def _parser() -> argparse.ArgumentParser:
 
     option = command("ingest", _ingest, store)
     option("--export", required=True, help="Parquet files of whole days")
+    option("--days-are-mixed", action="store_true", help="shuffle by day before writing")
 
     option = command("train", _train, store, log)
     option("--as-of", **day, help="default: today")
@@ -211,9 +247,27 @@ def _parser() -> argparse.ArgumentParser:
     option = command("query", _query, output)
     option("name", choices=sorted(QUERIES), metavar="NAME", help=", ".join(sorted(QUERIES)))
     option("--data", required=True, help="folder of the input tables")
+
+    stream = commands.add_parser("stream", help=_stream.__doc__, description=_stream.__doc__)
+    stream.set_defaults(run=_stream)
+    jobs = stream.add_subparsers(dest="job", required=True)
+    source = _option("--source", required=True, help="folder in which the files arrive")
+    every = _option("--every", help="interval such as '5 minutes' (default: catch up, then stop)")
+    as_of = _option("--as-of", **day, required=True, help="date of the coming scoring run")
+    batches = _option("--batches", required=True, help="Parquet table of score batches")
+    extras = {"features": [as_of], "scores": [as_of], "evaluation": [batches]}
+    for job in ("ingest", "hourly", "upsert", "lookups", "training", *extras):
+        jobs.add_parser(job, parents=[store, source, every, *extras.get(job, [])])
     return parser
 
 
+def _option(name: str, **settings) -> argparse.ArgumentParser:
+    """An option that several subcommands share."""
+    holder = argparse.ArgumentParser(add_help=False)
+    holder.add_argument(name, **settings)
+    return holder
+
+
 def _day_argument(text: str) -> date:
     try:
         return parse_day(text)

@@ -66,7 +66,8 @@ def event_count(category: str) -> Column:
 
 def has_conversion() -> Column:
     """Whether any of the session's hits is a conversion; never null."""
-    return F.array_contains("hits.event_info", _successful(spec.CONVERSION_CATEGORY)).eqNullSafe(True)
+    conversion = _successful(spec.CONVERSION_CATEGORY)
+    return F.array_contains("hits.event_info", conversion).eqNullSafe(True)
 
 
 def _successful(category: str) -> Column:

@@ -5,7 +5,7 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from depositcast.operators.metrics import score_counts
@@ -30,23 +30,46 @@ def reliability_bins(cases: DataFrame, by: Sequence[str], bins: int = SCORE_BINS
 
 
 def isotonic_map(cases: DataFrame) -> DataFrame:
-    """Per `model` and distinct score, the least-squares non-decreasing fit to the labels.
+    """Per `model` and distinct score, the least-squares non-decreasing fit to the labels."""
+    counts = materialize(score_counts(cases, ["model"]))
+    scores = counts.select("model", "proba", _n_cases())
+    return with_calibrated(scores, isotonic_steps(counts))
+
+
+def isotonic_steps(counts: DataFrame) -> DataFrame:
+    """From `score_counts` by model, the steps of the fit: from `proba` on it is `calibrated`.
 
     Pooling adjacent violators gives the same result in any order. So each range of scores is
     pooled where it lies, and only the few blocks that remain meet per model. As their rates rise
     strictly, n cases leave at most about n^(2/3) blocks, and usually far fewer.
     """
-    counts = score_counts(cases, ["model"])
-    n_cases = F.col("positives") + F.col("negatives")
-    scores = materialize(counts.withColumn("n_cases", n_cases).select(*_BLOCK_COLUMNS))
-
+    scores = counts.select("model", "proba", "positives", _n_cases())
     within_ranges = _pool(scores.repartitionByRange("model", "proba"))
-    blocks = _pool(within_ranges.repartition("model")).select(
-        "model", "proba", (F.col("positives") / F.col("n_cases")).alias("calibrated")
+    is_first = F.row_number().over(Window.partitionBy("model").orderBy("proba")) == 1
+    return _pool(within_ranges.repartition("model")).select(
+        "model",
+        F.when(is_first, 0.0).otherwise(F.col("proba")).alias("proba"),
+        (F.col("positives") / F.col("n_cases")).alias("calibrated"),
+    )
+
+
+def with_calibrated(
+    scores: DataFrame, steps: DataFrame, tie_break: Sequence[str] = ()
+) -> DataFrame:
+    """Add `calibrated`, the step that each score stands on; null for a model without steps.
+
+    Steps rise, so on a common axis a running maximum finds it. `tie_break` lets the rows of one
+    very common score spread over several tasks.
+    """
+    axis = scores.withColumn("is_score", F.lit(True)).unionByName(
+        steps.withColumn("is_score", F.lit(False)), allowMissingColumns=True
     )
-    # Only a block's lowest score has its rate. Rates rise, so a running maximum fills the rest.
-    starts = scores.select("model", "proba", "n_cases").join(blocks, ["model", "proba"], "left")
-    return with_running_max(starts, ["model"], ["proba"], "calibrated")
+    filled = with_running_max(axis, ["model"], ["proba", "is_score", *tie_break], "calibrated")
+    return filled.where("is_score").drop("is_score")
+
+
+def _n_cases() -> Column:
+    return (F.col("positives") + F.col("negatives")).alias("n_cases")
 
 
 def _pool(blocks: DataFrame) -> DataFrame:

@@ -72,8 +72,8 @@ def user_totals(merged_facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def feature_columns(totals: DataFrame) -> DataFrame:
     """The feature table from user totals that carry their `query_date`."""
-    cleaned = totals.withColumn("portfolio", profile.normalize_portfolio(F.col("profile.portfolio")))
-    return cleaned.withColumns(
+    portfolio = profile.normalize_portfolio(F.col("profile.portfolio"))
+    return totals.withColumn("portfolio", portfolio).withColumns(
         {
             "n_porfolios": profile.holdings_count(F.col("portfolio")),
             **profile.product_flags(F.col("portfolio")),
@@ -112,7 +112,7 @@ def user_features_by_date(
 ) -> DataFrame:
     """`user_features` for many run dates, which share their scans of the log."""
     days = sorted({parse_day(day) for day in dates})
-    scans = [_features_in_one_scan(sessions, some, window) for some in batched(days, DATES_PER_SCAN)]
+    scans = [_one_scan(sessions, some, window) for some in batched(days, DATES_PER_SCAN)]
     return union_all(sessions.sparkSession, scans, schemas.USER_FEATURES)
 
 
@@ -142,7 +142,7 @@ def _totals(counts_in: Column) -> list[Column]:
     ]
 
 
-def _features_in_one_scan(sessions: DataFrame, days: Sequence[date], window: Lookback) -> DataFrame:
+def _one_scan(sessions: DataFrame, days: Sequence[date], window: Lookback) -> DataFrame:
     """Weekly windows overlap ninefold. Instead of being repeated for each of them, a fact carries
     one bit per window that it lies in, and each run date totals the facts that have its bit."""
     ranges = [window.before(day) for day in days]

@@ -103,7 +103,8 @@ def _with_tree_means(
     max_nodes: int,
 ) -> DataFrame:
     """Add an array of `width` numbers: `tree_sum` over the row's forest, divided by its size."""
-    listing = sorted(trees.select("model", "tree_id", F.array_size("nodes").alias("size")).collect())
+    sizes = trees.select("model", "tree_id", F.array_size("nodes").alias("size"))
+    listing = sorted(sizes.collect())
     forest_sizes = Counter(tree.model for tree in listing)
     rows = rows.where(F.col("model").isin(list(forest_sizes)))
     rows = rows.withColumn(_MEANS, F.array_repeat(F.lit(0.0), width))
@@ -137,8 +138,8 @@ def _loads(listing: Sequence[Row], max_nodes: int) -> list[list[Row]]:
 def _fetch(trees: DataFrame, load: Sequence[Row], inputs: Sequence[str]) -> dict[str, tuple]:
     """The trees of one load as plain arrays, by model."""
     first, last = (
-        F.struct(F.lit(tree.model).alias("model"), F.lit(tree.tree_id).cast("long").alias("tree_id"))
-        for tree in (load[0], load[-1])
+        F.struct(F.lit(model).alias("model"), F.lit(tree_id).cast("long").alias("tree_id"))
+        for model, tree_id, _ in (load[0], load[-1])
     )
     chosen = trees.where(F.struct("model", "tree_id").between(first, last))
     table = chosen.toArrow().sort_by("tree_id")

@@ -27,7 +27,9 @@ def linked_groups(sessions: DataFrame, max_links_in_task: int = MAX_LINKS_IN_ONE
     seen = materialize(named.select("visitor_id", "user_id").distinct())
 
     # Linking a browser's users to one of them connects them all, with one link per user.
-    hubs = seen.groupBy("visitor_id").agg(F.min("user_id").alias("hub"), F.count("*").alias("users"))
+    hubs = seen.groupBy("visitor_id").agg(
+        F.min("user_id").alias("hub"), F.count("*").alias("users")
+    )
     stars = salted_join(seen, hubs.where(F.col("users") > 1), "visitor_id", "user_id")
     components = connected_components(stars.select("user_id", "hub"), max_links_in_task)
 

@@ -74,7 +74,7 @@ def fitting_rows(rows: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> DataF
         F.pmod(F.hash("vector") + F.col("hand"), F.lit(tasks)).cast("int").alias("task"),
     )
     laid_out = dealt.repartitionById(tasks, "task").sortWithinPartitions("vector", "label")
-    expanded = laid_out.select("vector", F.explode(F.array_repeat("label", "copies")).alias("label"))
+    expanded = laid_out.withColumn("label", F.explode(F.array_repeat("label", "copies")))
     return materialize(expanded.select(array_to_vector("vector").alias("features"), "label"))
 
 
@@ -123,7 +123,8 @@ def forest_as_trees(
         F.zeroifnull(F.try_divide(positives, negatives + positives)).alias("proba"),
     )
     in_order = F.sort_array(F.collect_list(F.struct("id", node.alias("node"))))["node"]
-    trees = nodes.groupBy(F.col("treeID").cast("long").alias("tree_id")).agg(in_order.alias("nodes"))
+    tree_id = F.col("treeID").cast("long").alias("tree_id")
+    trees = nodes.groupBy(tree_id).agg(in_order.alias("nodes"))
     return trees.select("tree_id", F.lit(model).alias("model"), "nodes")
 
 
@@ -157,6 +158,7 @@ def fit_logistic_weights(
     """The weights, and the unpenalised intercept, that minimise the mean log loss plus `penalty`
     times the sum of squared weights. Equal rows are fitted as one weighted row."""
     distinct = matrix.groupBy(F.array(*inputs).alias("vector"), "label").count()
+    weighted = distinct.select(array_to_vector("vector").alias("features"), "label", "count")
     fitted = LogisticRegression(
         weightCol="count",
         regParam=2 * penalty,
@@ -164,8 +166,8 @@ def fit_logistic_weights(
         standardization=False,
         maxIter=1_000,
         tol=1e-12,
-    ).fit(materialize(distinct.select(array_to_vector("vector").alias("features"), "label", "count")))
-    return {**dict(zip(inputs, fitted.coefficients.toArray().tolist())), INTERCEPT: fitted.intercept}
+    ).fit(materialize(weighted))
+    return dict(zip(inputs, fitted.coefficients.toArray().tolist())) | {INTERCEPT: fitted.intercept}
 
 
 def logistic_proba(weights: dict[str, float]) -> Column:

@@ -42,7 +42,8 @@ def classification_metrics(
 
     `predicts_positive` is a rule on `proba`. The area is null if the group has only one class.
     """
-    return metrics_from_counts(score_counts(cases, [*by, *greatest]), by, predicts_positive, greatest)
+    counts = score_counts(cases, [*by, *greatest])
+    return metrics_from_counts(counts, by, predicts_positive, greatest)
 
 
 def metrics_from_counts(

@@ -3,10 +3,12 @@
 A user who stayed away in the predicted week is left out, not counted as a negative.
 """
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from depositcast.days import OUTCOME_WINDOW, DayLike
+from depositcast.days import OUTCOME_WINDOW, WEEK_DAYS, DayLike
 from depositcast.functions.dates import strict_date
 from depositcast.functions.scores import has_valid_proba
 from depositcast.operators.labels import last_week_labels, predicted_week_labels
@@ -44,6 +46,20 @@ def batch_cases(sessions: DataFrame, batches: DataFrame) -> DataFrame:
     return valid_scores(batches).join(labels, ["predicted_week", "user_id"])
 
 
+def aged_batch_cases(sessions: DataFrame, batches: DataFrame, max_age_weeks: int) -> DataFrame:
+    """`batch_cases` for each score's own week and for the weeks after it, by `age_weeks`."""
+    ages = F.explode(F.sequence(F.lit(0), F.lit(max_age_weeks)))
+    later_week = F.date_add(strict_date(F.col("predicted_week")), F.col("age_weeks") * WEEK_DAYS)
+    scores = valid_scores(batches).withColumn("age_weeks", ages)
+    aged = scores.withColumn("predicted_week", later_week.cast("string"))
+    weeks = {
+        week + timedelta(weeks=age)
+        for week in predicted_weeks(batches)
+        for age in range(min(max_age_weeks, (date.max - week).days // WEEK_DAYS) + 1)
+    }
+    return aged.join(predicted_week_labels(sessions, weeks), ["predicted_week", "user_id"])
+
+
 def coverage(sessions: DataFrame, predictions: DataFrame, as_of: DayLike) -> DataFrame:
     """Users by the state of their score and by what they did last week, which shows whom the
     weekly evaluation misses."""

@@ -171,10 +171,10 @@ class FittedPreprocessor:
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per input slot; the scaled ones have their center and spread."""
-        rows = [
-            (number, *slot, *(self.scales[slot.feature] if slot.treatment == NUMERIC else _UNFITTED))
-            for number, slot in enumerate(self.definition.slots)
-        ]
+        rows = []
+        for number, slot in enumerate(self.definition.slots):
+            scale = self.scales[slot.feature] if slot.treatment == NUMERIC else _UNFITTED
+            rows.append((number, *slot, *scale))
         return literal_table(spark, rows, schemas.FITTED_PREPROCESSOR).coalesce(1)
 
     @property

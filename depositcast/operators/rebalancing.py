@@ -25,7 +25,7 @@ from depositcast.spec import SEED
 
 def minority_vectors(matrix: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> DataFrame:
     """The users of the rarer label, ready for a neighbour search."""
-    return as_vectors(matrix.where(F.col("label") == minority_label(label_counts(matrix))), inputs)
+    return _vectors_of_label(matrix, minority_label(label_counts(matrix)), inputs)
 
 
 def undersample(matrix: DataFrame, ratio: float = MINORITY_RATIO, seed: int = SEED) -> DataFrame:
@@ -50,7 +50,7 @@ def synthetic_rows(
     size = counts[label]
     needed = majority_quota(counts, ratio) - size if size >= 2 else 0
 
-    minority = as_vectors(matrix.where(F.col("label") == label), inputs)
+    minority = _vectors_of_label(matrix, label, inputs)
     draws = matrix.sparkSession.range(needed).select(
         F.col("id").alias("draw"), (index_draw("id", "base", seed, size or 1) + 1).alias("position")
     )
@@ -83,3 +83,7 @@ def rebalance(
     """The inputs and labels to fit on, with equally many rows of each label."""
     real = undersample(matrix, ratio, seed).select(*inputs, "label")
     return real.union(synthetic_rows(matrix, inputs, ratio, seed=seed).select(*inputs, "label"))
+
+
+def _vectors_of_label(matrix: DataFrame, label: int, inputs: Sequence[str]) -> DataFrame:
+    return materialize(as_vectors(matrix.where(F.col("label") == label), inputs))

@@ -79,7 +79,7 @@ def with_fold(rows: DataFrame, folds: int, seed: int = SEED) -> DataFrame:
     """Add `fold`, from 0; within a label, fold sizes differ by at most one."""
 
     def ranks(counts: LabelCounts) -> dict[int, list[int]]:
-        return {label: [n * fold // folds for fold in range(1, folds)] for label, n in counts.items()}
+        return {label: [n * i // folds for i in range(1, folds)] for label, n in counts.items()}
 
     return rows.withColumn("fold", _random_part(rows, ticket("user_id", "fold", seed), ranks))
 
@@ -111,7 +111,7 @@ class Split:
 
 @dataclass(frozen=True)
 class _Cut:
-    """A place in one label's ticket order: `rank` rows into the tickets that begin with `prefix`."""
+    """A place in a label's ticket order: `rank` rows into the tickets that begin with `prefix`."""
 
     label: int
     rank: int

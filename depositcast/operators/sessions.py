@@ -33,7 +33,8 @@ def in_windows(rows: DataFrame, windows: Mapping[str, DayRange], name: str) -> D
     if calendar:
         rows = in_days(rows, DayRange(min(calendar)[0], max(calendar)[0]))
     schema = record(session_date=DATE, **{name: STRING})
-    return rows.join(F.broadcast(literal_table(rows.sparkSession, calendar, schema)), "session_date")
+    windows_by_day = literal_table(rows.sparkSession, calendar, schema)
+    return rows.join(F.broadcast(windows_by_day), "session_date")
 
 
 def identified_sessions(sessions: DataFrame) -> DataFrame:

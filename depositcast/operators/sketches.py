@@ -117,7 +117,8 @@ def _distinct_in(sketches: Column) -> Column:
 def _fractions(first: int, last: int, denominator: int, step: int = 1) -> Column:
     """A literal array of fractions. It is parsed from text, as thousands of separate literals
     take a call to the JVM each."""
-    return F.expr(f"array({', '.join(f'{n / denominator}D' for n in range(first, last + 1, step))})")
+    doubles = ", ".join(f"{n / denominator}D" for n in range(first, last + 1, step))
+    return F.expr(f"array({doubles})")
 
 
 def _summarise_hits(batches: Iterable[pa.RecordBatch], counters: int) -> Iterator[pa.RecordBatch]:

@@ -3,9 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from depositcast.schemas import require_schema
+
 MAX_SALTS = 1024
 
 _SALT = "_salt"
+_PARTNER = "_partner"
+_PARTNER_SALT = "_partner_salt"
 
 
 def salted_join(
@@ -26,6 +30,7 @@ def salted_join(
     That pass should be cheap: `many` is a scan or is materialized, or `keys_from` is such a table
     with the same keys. The sides share no column name but the key.
     """
+    require_schema(few.schema, many.select(key).schema, "the joined table")
     partitions = int(many.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = min(2 * partitions, MAX_SALTS)
     keys = (many if keys_from is None else keys_from).select(F.xxhash64(key).alias("key"))
@@ -34,8 +39,8 @@ def salted_join(
     own_salt = F.when(is_hot, F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     left = many.withColumn(_SALT, own_salt)
-    right = few.withColumn("_partner_salt", F.explode(every_salt)).withColumnRenamed(key, "_partner")
+    right = few.withColumn(_PARTNER_SALT, F.explode(every_salt)).withColumnRenamed(key, _PARTNER)
 
-    matches = (F.col(key) == F.col("_partner")) & (F.col(_SALT) == F.col("_partner_salt"))
+    matches = (F.col(key) == F.col(_PARTNER)) & (F.col(_SALT) == F.col(_PARTNER_SALT))
     joined = left.join(right, matches if condition is None else matches & condition, how)
-    return joined.drop(_SALT, "_partner", "_partner_salt")
+    return joined.drop(_SALT, _PARTNER, _PARTNER_SALT)

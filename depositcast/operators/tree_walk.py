@@ -66,7 +66,8 @@ def flatten_trees(trees: pa.Table, inputs: Sequence[str]) -> FlatTrees:
         depths[tree[splits]] += 1
         require_none(np.flatnonzero(depths >= sizes), "has a cycle")
         level = np.unique(children[splits])
-    return FlatTrees(roots, depths, slot.clip(0).astype(np.int64), threshold, children.ravel(), proba)
+    slot = slot.clip(0).astype(np.int64)
+    return FlatTrees(roots, depths, slot, threshold, children.ravel(), proba)
 
 
 def sum_reached_probas(

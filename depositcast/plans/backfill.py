@@ -27,7 +27,9 @@ from depositcast.sources.store import Store
 SCORE_HISTORY = record(predicted_week=STRING, user_id=STRING, proba=DOUBLE, model=STRING)
 
 
-def backfill_training_rows(sessions: DataFrame, store: Store, dates: Sequence[DayLike]) -> DataFrame:
+def backfill_training_rows(
+    sessions: DataFrame, store: Store, dates: Sequence[DayLike]
+) -> DataFrame:
     """Write the training rows of each date in place of earlier ones; return the whole table."""
     table = store.table("training_sets", TRAINING_SET, ["query_date"])
     for some in batched(dates, DATES_PER_SCAN):

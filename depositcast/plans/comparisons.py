@@ -47,7 +47,8 @@ def compare_with_champion(sessions: DataFrame, store: Store, as_of: DayLike) ->
     trees = store.trees(run_keys(registry.where(trained_before(as_of)), "file_name_in_bucket"))
     matrix = definition.fit_transform(materialize(user_features(sessions, as_of)))
     evaluated = matrix.join(conversion_labels(in_days(sessions, week_from(as_of))), "user_id")
-    scored = with_proba(for_models(evaluated, run_keys(trees, "model")), trees, definition.input_names)
+    by_model = for_models(evaluated, run_keys(trees, "model"))
+    scored = with_proba(by_model, trees, definition.input_names)
     cases = materialize(scored.select("model", "user_id", "proba", "label"))
 
     is_champion = F.col("model").eqNullSafe(model_for(registry, as_of))

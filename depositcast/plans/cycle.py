@@ -28,9 +28,9 @@ def run_weeks(sessions: DataFrame, store: Store, first: DayLike, last: DayLike)
     """
     days = weekly_dates(first, last)
     for day in days:
-        if evaluation_tag(day) not in store.evaluations.tags():
+        if not store.evaluations.has(evaluation_tag(day)):
             evaluate_week(sessions, store, day)
-        if _cycle_tag(day) not in store.predictions.tags():
+        if not store.predictions.has(_cycle_tag(day)):
             _score_and_count(sessions, store, day)
 
     evaluations = store.evaluations.read_tagged(*map(evaluation_tag, days)).select(

@@ -6,17 +6,20 @@ from pyspark.sql import functions as F
 from depositcast.functions.tracking import hit_count
 from depositcast.operators.sessions import with_reject_reason
 from depositcast.schemas import SESSIONS, require_schema
-from depositcast.sources.session_log import ACCEPTED, SessionLog
+from depositcast.sources.session_log import ACCEPTED, SessionLog, gather_days
 from depositcast.sources.store import Store
 
 
-def load_export(export: DataFrame, store: Store) -> None:
+def load_export(export: DataFrame, store: Store, days_are_mixed: bool = False) -> None:
     """Write each day of the export in place of that day in the log; other days stay.
 
     A session that repeats a dimension in use has no single value for it and is quarantined.
+    An export normally comes day by day and is written without a shuffle. If every file holds
+    many days, `days_are_mixed` pays for one to avoid a file per task and day.
     """
     require_schema(export.schema, SESSIONS, "the session export")
-    SessionLog(store).replace_days(with_reject_reason(export))
+    checked = with_reject_reason(export)
+    SessionLog(store).replace_days(gather_days(checked) if days_are_mixed else checked)
 
 
 def stored_day_counts(store: Store) -> DataFrame:

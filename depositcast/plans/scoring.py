@@ -69,7 +69,7 @@ def new_scores(
         return empty_table(store.spark, PREDICTIONS)
     features = user_features(sessions, model.week)
     if not refit_scaling:
-        return model.score(features, _training_scaling(store, model.name))
+        return model.score(features, training_scaling(store, model.name))
     features = materialize(features)
     return model.score(features, load_preprocessor(store).fit(features))
 
@@ -92,11 +92,12 @@ def train_then_score(
     training_date: DayLike,
     as_of: DayLike,
     settings: ForestSettings = ForestSettings(),
+    refit_scaling: bool = True,
 ) -> CurrentModel:
     """Bring up a new store: train a model unless an earlier attempt registered it, then score."""
     week = parse_day(as_of)
     train_missing_models(sessions, store, [training_date], settings)
-    return score_users(sessions, store, week)
+    return score_users(sessions, store, week, refit_scaling)
 
 
 def explain_scores(sessions: DataFrame, store: Store, as_of: DayLike, count: int = 3) -> DataFrame:
@@ -106,7 +107,8 @@ def explain_scores(sessions: DataFrame, store: Store, as_of: DayLike, count: int
     return top_reasons(model.assign(matrix), model.trees, count, definition.input_names)
 
 
-def _training_scaling(store: Store, model: str) -> FittedPreprocessor:
+def training_scaling(store: Store, model: str) -> FittedPreprocessor:
+    """The preprocessing as it was fitted when the model was trained."""
     stored = store.training_scaling(model)
     if not stored.commits():
         raise LookupError(f"{model} was not trained into this store, so its scaling is unknown")

@@ -123,7 +123,8 @@ def _build_model(
     }
     summary = _summary(store, model).replace(metrics.withColumns(facts))
     location = F.lit(store.forest(model).path)
-    model_report(store, model).replace(with_rounded_metrics(summary).withColumn("location", location))
+    report = with_rounded_metrics(summary).withColumn("location", location)
+    model_report(store, model).replace(report)
     log.info("stored %s in %s", model, store.forest(model).path)
     return summary
 

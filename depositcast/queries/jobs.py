@@ -20,7 +20,9 @@ from depositcast.sources.inputs import InputTables
 from depositcast.sources.store import Store
 
 
-def train_model_job(spark: SparkSession, data_dir: str, as_of: DayLike = TRAINING_DATE) -> DataFrame:
+def train_model_job(
+    spark: SparkSession, data_dir: str, as_of: DayLike = TRAINING_DATE
+) -> DataFrame:
     """Train, store and register a forest; one row with its hold-out metrics and sample sizes."""
     tables = InputTables(spark, data_dir)
     store = Store.scratch(spark, registry=tables.registry())
@@ -52,7 +54,7 @@ def evaluate_week_job(spark: SparkSession, data_dir: str, as_of: DayLike = RUN_D
 
 
 def publish_preprocessor_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the unfitted preprocessing, load it again and show it fitted to the training extract."""
+    """Store the unfitted preprocessing, load it again and fit it to the training extract."""
     store = Store.scratch(spark)
     publish_preprocessor(store)
     users = clean_labelled_rows(InputTables(spark, data_dir).training_extract())
@@ -80,15 +82,22 @@ def train_then_score_job(
     data_dir: str,
     training_date: DayLike = TRAINING_DATE,
     as_of: DayLike = RUN_DATE,
+    refit_scaling: bool = True,
 ) -> DataFrame:
     """The predictions after a first model was trained, found through the registry and applied."""
     tables = InputTables(spark, data_dir)
     store = Store.scratch(spark, predictions=tables.predictions())
     publish_preprocessor(store)
-    train_then_score(tables.sessions(), store, training_date, as_of)
+    train_then_score(tables.sessions(), store, training_date, as_of, refit_scaling=refit_scaling)
     return store.predictions.read()
 
 
+def score_with_training_scaling_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`train_then_score_job` with the scaling that was stored with the model, so that a user's
+    score does not depend on who else is scored."""
+    return train_then_score_job(spark, data_dir, refit_scaling=False)
+
+
 def ingest_session_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the session export into daily shards; per day, what was accepted and quarantined."""
     store = Store.scratch(spark)

@@ -5,10 +5,15 @@ from pyspark.sql import functions as F
 
 from depositcast.days import DayLike, weekly_dates
 from depositcast.functions.numbers import flag
-from depositcast.functions.scores import reaches_threshold
+from depositcast.functions.scores import has_valid_proba, reaches_threshold
 from depositcast.operators import metrics
-from depositcast.operators.calibration import isotonic_map, reliability_bins
-from depositcast.operators.outcomes import batch_cases, coverage, due_cases
+from depositcast.operators.calibration import (
+    isotonic_map,
+    isotonic_steps,
+    reliability_bins,
+    with_calibrated,
+)
+from depositcast.operators.outcomes import aged_batch_cases, batch_cases, coverage, due_cases
 from depositcast.operators.registry import model_health
 from depositcast.operators.sketches import estimate_auc
 from depositcast.plans.comparisons import backtest_retraining
@@ -55,6 +60,14 @@ def evaluate_score_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.classification_metrics(cases, _BY_BATCH, reaches_threshold(), run_names)
 
 
+def score_decay(spark: SparkSession, data_dir: str, max_age_weeks: int = 3) -> DataFrame:
+    """Each scoring run measured on its own week and on later ones. Lookups keep serving a score
+    until it is replaced, and this shows how long it stays useful."""
+    tables = InputTables(spark, data_dir)
+    cases = aged_batch_cases(tables.sessions(), tables.score_batches(), max_age_weeks)
+    return metrics.classification_metrics(cases, [*_BY_BATCH, "age_weeks"], reaches_threshold())
+
+
 def roc_pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point of each scoring run's ROC and precision-recall curves."""
     return metrics.threshold_curve(_batch_cases(spark, data_dir), _BY_BATCH).drop("f1_score")
@@ -90,6 +103,14 @@ def isotonic_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return isotonic_map(_batch_cases(spark, data_dir))
 
 
+def calibrated_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each served score beside the real chance of a conversion that its model's past outcomes
+    imply. These chances, unlike the scores, add up to a forecast of deposits."""
+    served = InputTables(spark, data_dir).predictions().where(has_valid_proba())
+    steps = isotonic_steps(metrics.score_counts(_batch_cases(spark, data_dir), ["model"]))
+    return with_calibrated(served, steps, tie_break=["user_id"])
+
+
 def model_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's hold-out quality beside the quality that it reached in use."""
     tables = InputTables(spark, data_dir)

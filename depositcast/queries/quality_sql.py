@@ -36,6 +36,17 @@ FROM (SELECT batch_id, max(model) AS file_name_in_bucket, max(predicted_week) AS
 JOIN {sql.metrics("cases", "batch_id")} USING (batch_id)
 """
 
+_AGED_SCORES = f"""(
+    SELECT *, {sql.real_date("predicted_week")} + 7 * age_weeks AS day
+    FROM (SELECT *, unnest([0, 1, 2, 3]) AS age_weeks FROM {sql.VALID_SCORES}))"""
+
+METRICS_BY_SCORE_AGE = f"""
+WITH cases AS (
+    FROM {_AGED_SCORES}
+    JOIN {sql.labels(f"(SELECT DISTINCT day FROM {_AGED_SCORES})", 0, 6)} USING (day, user_id))
+SELECT * FROM {sql.metrics("cases", "batch_id, age_weeks")}
+"""
+
 _CURVE = f"""(
     SELECT *, tp / (tp + fp) AS "precision", coalesce(tp / nullif(positives, 0), 0) AS recall,
            coalesce(fp / nullif(negatives, 0), 0) AS false_positive_rate,

@@ -7,9 +7,14 @@ from depositcast.operators.conversion_rates import weekly_rates_by_segment
 from depositcast.operators.features import daily_activity
 from depositcast.operators.identity import linked_groups
 from depositcast.operators.labels import calendar_week_labels, labels_changed_by_lateness
-from depositcast.operators.profiles import current_profiles, distinct_daily_profiles, profile_periods
+from depositcast.operators.profiles import (
+    current_profiles,
+    distinct_daily_profiles,
+    profile_periods,
+)
 from depositcast.operators.sessions import explode_hits
 from depositcast.operators.sketches import heavy_users, rolling_user_counts
+from depositcast.operators.vocabulary import near_misses
 from depositcast.sources.inputs import InputTables
 
 
@@ -58,6 +63,11 @@ def session_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_days(InputTables(spark, data_dir).session_export())
 
 
+def tracking_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Misspelled events, sections, segments and products, which features and labels miss."""
+    return near_misses(InputTables(spark, data_dir).sessions())
+
+
 def linked_user_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that chains of shared browsers join, such as households and variants of one id."""
     return linked_groups(InputTables(spark, data_dir).sessions())

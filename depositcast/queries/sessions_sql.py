@@ -76,6 +76,28 @@ FROM calendar LEFT JOIN counted USING (session_date) LEFT JOIN different USING (
 LEFT JOIN lost USING (session_date)
 """
 
+_LOOSE = "replace(strip_accents(lower({})), ' ', '')"
+
+NEAR_MISSES = f"""
+WITH seen (field, value) AS (
+    SELECT 'event_category', event_category FROM {sql.HITS}
+    UNION ALL SELECT 'event_action', event_action FROM {sql.HITS}
+    UNION ALL SELECT 'section', section FROM {sql.HITS}
+    UNION ALL SELECT 'user_type', user_type FROM {sql.SESSIONS}
+    UNION ALL SELECT 'inversor', inversor FROM {sql.SESSIONS}
+    UNION ALL SELECT 'portfolio', unnest(string_split(raw_portfolio, ' ')) FROM {sql.SESSIONS}),
+wanted (field, expected) AS (
+    VALUES ('event_category', 'OP :: Constituir plazo fijo'),
+           ('event_category', 'OP :: Transferencias a terceros'), ('event_action', 'Success'),
+           ('section', 'inversiones'), ('user_type', 'MASIVO'), ('user_type', 'EMINENT'),
+           ('inversor', 'si')
+    UNION ALL SELECT 'portfolio', replace(unnest({sql.PRODUCT_COLUMNS}), '_', '-'))
+SELECT field, value, expected, count(*) AS n_occurrences
+FROM seen JOIN wanted USING (field)
+WHERE value <> expected AND {_LOOSE.format("value")} = {_LOOSE.format("expected")}
+GROUP BY field, value, expected
+"""
+
 LINKED_GROUPS = f"""
 WITH RECURSIVE
 seen AS MATERIALIZED (SELECT DISTINCT visitor_id, user_id FROM {sql.SESSIONS} WHERE user_id <> ''),

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from depositcast import schemas
 from depositcast.days import DayLike
@@ -22,7 +23,7 @@ from depositcast.streaming.deliveries import drain, replay_table
 def stream_ingest_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, what the stored log holds after each distinct session was appended once."""
     store = Store.scratch(spark)
-    export = replay_table(spark, InputTables(spark, data_dir).path("web_sessions"), schemas.SESSIONS)
+    export = _session_stream(InputTables(spark, data_dir), schemas.SESSIONS)
     drain(sessions.append_new_sessions(export, store))
     return SessionLog(store).sessions().groupBy("session_date").agg(
         F.count("*").alias("n_sessions"),
@@ -93,5 +94,7 @@ def stream_triggered_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_summaries(store).select(*schemas.REGISTRY.names, "n_users", "n_positive")
 
 
-def _session_stream(tables: InputTables) -> DataFrame:
-    return replay_table(tables.spark, tables.path("web_sessions"), schemas.SESSION_ACTIVITY)
+def _session_stream(
+    tables: InputTables, schema: StructType = schemas.SESSION_ACTIVITY
+) -> DataFrame:
+    return replay_table(tables.spark, tables.path("web_sessions"), schema)

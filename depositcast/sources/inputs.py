@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from depositcast import schemas
+from depositcast.sources.files import matching_paths
+from depositcast.sources.small import empty_table
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -45,6 +47,9 @@ class InputTables:
         return read_session_export(self.spark, self.path("web_sessions"))
 
     def predictions(self) -> DataFrame:
+        """Before the first scoring run there is no such table, which is read as an empty one."""
+        if not matching_paths(self.spark, self.path("stored_predictions")):
+            return empty_table(self.spark, schemas.PREDICTIONS)
         return self._read("stored_predictions", schemas.PREDICTIONS)
 
     def score_batches(self) -> DataFrame:

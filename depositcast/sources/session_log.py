@@ -39,15 +39,20 @@ class SessionLog:
     def replace_days(self, checked: DataFrame) -> None:
         """Replace the days that occur in these sessions; those with a `reject_reason` go to the
         quarantine."""
-        self.table.replace(_by_shard(checked), "load")
+        self.table.replace(_with_status(checked), "load")
 
     def append(self, sessions: DataFrame, tag: str) -> None:
         """Add sessions to their days, all as accepted."""
         checked = sessions.withColumn("reject_reason", F.lit(None).cast(STRING))
-        self.table.append(_by_shard(checked), tag)
+        self.table.append(_with_status(checked), tag)
 
 
-def _by_shard(checked: DataFrame) -> DataFrame:
-    """Rebalancing gives each shard few, even files, and still splits a large day over tasks."""
+def gather_days(sessions: DataFrame) -> DataFrame:
+    """Bring each day's rows together, so that its shard gets few files; a large day is still
+    split over tasks."""
+    return sessions.hint("rebalance", "session_date")
+
+
+def _with_status(checked: DataFrame) -> DataFrame:
     status = F.when(F.col("reject_reason").isNull(), ACCEPTED).otherwise(QUARANTINED)
-    return checked.withColumn("status", status).hint("rebalance", "session_date")
+    return checked.withColumn("status", status)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from depositcast.schemas import STRING, record, require_schema
+from depositcast.sources.files import make_folder, matching_paths
 from depositcast.sources.small import empty_table
 
 _APPEND = "append"
@@ -97,23 +98,43 @@ class VersionedTable:
         """The tags of the complete writes, oldest first."""
         return [commit.tag for commit in self.commits()]
 
+    def has(self, tag: str) -> bool:
+        """Whether a complete write carries this tag."""
+        return bool(self._list(f"commit=*.{tag}/_SUCCESS"))
+
     def shards(self) -> set[str]:
         """The values of the shard column that have been written, as text."""
         return set(self._live_folders())
 
+    def superseded(self) -> list[str]:
+        """The folders whose rows a later write has replaced.
+
+        A retention policy may delete their Parquet files once no reader needs them. The markers
+        must stay, as they record which steps are done.
+        """
+        live = {folder for folders in self._live_folders().values() for folder in folders}
+        return [folder for _, _, folder in self._written_folders() if folder not in live]
+
+    def _written_folders(self) -> list[tuple[Commit, str, str]]:
+        """The commit, shard and folder of everything written, oldest first. A table that is not
+        partitioned is the one shard ''."""
+        commits = {commit.path: commit for commit in self.commits()}
+        if not self.partition_by:
+            return [(commit, "", path) for path, commit in commits.items()]
+        folders = map(posixpath.split, self._list(f"commit=*/{self.partition_by[0]}=*"))
+        return sorted(
+            (commits[parent], name.partition("=")[2], f"{parent}/{name}")
+            for parent, name in folders
+            if parent in commits
+        )
+
     def _live_folders(self) -> dict[str, list[str]]:
         """For each shard, the folder of its last replacement and those appended since."""
-        if self.partition_by:
-            held: dict[str, dict[str, str]] = {}
-            for folder in self._list(f"commit=*/{self.partition_by[0]}=*"):
-                commit_path, name = posixpath.split(folder)
-                held.setdefault(commit_path, {})[name.partition("=")[2]] = folder
         live: dict[str, list[str]] = {}
-        for commit in self.commits():
-            folders = held.get(commit.path, {}) if self.partition_by else {"": commit.path}
-            for shard, folder in folders.items():
-                earlier = live.get(shard, []) if commit.mode == _APPEND else []
-                live[shard] = [*earlier, folder]
+        for commit, shard, folder in self._written_folders():
+            if commit.mode == _REPLACE:
+                live[shard] = []
+            live.setdefault(shard, []).append(folder)
         return live
 
     def _copy_initial(self) -> None:
@@ -129,8 +150,7 @@ class VersionedTable:
             raise ValueError(f"a tag holds only letters, digits, '_' and '-', unlike {tag!r}")
         folder = f"{self.path}/{name}"
         for shard in shards:
-            files, shard_folder = self._on_file_system(f"{folder}/{self.partition_by[0]}={shard}")
-            files.mkdirs(shard_folder)
+            make_folder(self.spark, f"{folder}/{self.partition_by[0]}={shard}")
         writer = rows.select(self.schema.names).write.mode("append").partitionBy(*self.partition_by)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
         return self._scan([folder], self.schema).drop("commit")
@@ -144,14 +164,7 @@ class VersionedTable:
         return reader.parquet(*folders).select(with_commit.names)
 
     def _list(self, pattern: str) -> list[str]:
-        """The paths under the table that match a glob."""
-        files, glob = self._on_file_system(f"{self.path}/{pattern}")
-        return [status.getPath().toString() for status in files.globStatus(glob) or ()]
-
-    def _on_file_system(self, path: str) -> tuple:
-        """Hadoop's file system and path objects, so that any storage Spark can use will do."""
-        located = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        return located.getFileSystem(self.spark._jsc.hadoopConfiguration()), located
+        return matching_paths(self.spark, f"{self.path}/{pattern}")
 
 
 class KeyedTable(VersionedTable):

@@ -60,7 +60,7 @@ def write_once(
 
     def handle(delivery: DataFrame, number: int) -> None:
         tag = f"{name}-{number}"
-        if tag in target.tags():
+        if target.has(tag):
             # The stream's state moves on only if the delivery is computed.
             delivery.write.format("noop").mode("append").save()
         else:

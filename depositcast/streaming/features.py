@@ -1,7 +1,6 @@
 """Keeping the features and scores of the coming scoring run current as sessions arrive."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from depositcast.days import SCORING_WINDOW, DayLike, parse_day

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from depositcast.operators.sessions import hourly_traffic
 from depositcast.schemas import DATE, INT, LONG, SESSIONS, record
-from depositcast.sources.session_log import SessionLog
+from depositcast.sources.session_log import SessionLog, gather_days
 from depositcast.sources.small import run_keys
 from depositcast.sources.store import Store
 from depositcast.sources.versioned import VersionedTable
@@ -29,8 +29,9 @@ def append_new_sessions(sessions: DataFrame, store: Store) -> DataStreamWriter:
         stored = log.sessions(run_keys(delivery, "session_date"), SESSIONS)
         # As one struct, a row is a single join key in which null equals null.
         whole_row = F.struct(*SESSIONS.names).alias("row")
-        new = delivery.select(whole_row).distinct().join(stored.select(whole_row), "row", "left_anti")
-        log.append(new.select("row.*"), tag)
+        arrived = delivery.select(whole_row).distinct()
+        new = arrived.join(stored.select(whole_row), "row", "left_anti")
+        log.append(gather_days(new.select("row.*")), tag)
 
     return write_once(sessions, store, "ingest", log.table, append)
 

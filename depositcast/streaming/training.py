@@ -43,9 +43,12 @@ def train_when_due(
             train_missing_models(read_sessions(store.spark, log_folder), store, due, settings)
             tried.update(due)
 
-    writer = _day_span(watch_folder(store.spark, log_folder, SESSION_ACTIVITY)).writeStream
-    checkpoint = store.stream_checkpoint("training")
-    return writer.option("checkpointLocation", checkpoint).outputMode("complete").foreachBatch(train)
+    return (
+        _day_span(watch_folder(store.spark, log_folder, SESSION_ACTIVITY))
+        .writeStream.option("checkpointLocation", store.stream_checkpoint("training"))
+        .outputMode("complete")
+        .foreachBatch(train)
+    )
 
 
 def replay_training(

@@ -10,6 +10,15 @@ from tests.odd_tables import write_empty_tables, write_odd_tables
 
 pytest.register_assert_rewrite("tests.comparing")
 
+# Settings that make small data behave like large: many partitions, shuffled joins and short Arrow
+# batches. The time zone is far from UTC as well, which must not matter.
+SPREAD_OUT = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "37",
+    "spark.sql.session.timeZone": "Pacific/Auckland",
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -26,18 +35,10 @@ def spark() -> SparkSession:
 
 @pytest.fixture
 def spread_out(spark: SparkSession) -> Iterator[None]:
-    """Make small data behave like large: many partitions, shuffled joins and short Arrow batches.
-    The time zone is far from UTC as well, which must not matter."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.execution.arrow.maxRecordsPerBatch": "37",
-        "spark.sql.session.timeZone": "Pacific/Auckland",
-    }
-    for name, value in settings.items():
+    for name, value in SPREAD_OUT.items():
         spark.conf.set(name, value)
     yield
-    for name in settings:
+    for name in SPREAD_OUT:
         spark.conf.unset(name)
 
 

@@ -182,7 +182,8 @@ def _sessions(rng: random.Random) -> list[dict]:
 def _predictions(rng: random.Random) -> list[tuple]:
     weeks = ["2024-04-29"] * 20 + ["2024-04-01", "2024-05-06", "2024-05-13", *WEEKS]
     users = [*USERS[:-6], "left-long-ago"]
-    return [(user, _proba(rng), rng.choice([*MODELS.values()]), rng.choice(weeks)) for user in users]
+    models = list(MODELS.values())
+    return [(user, _proba(rng), rng.choice(models), rng.choice(weeks)) for user in users]
 
 
 def _score_batches(rng: random.Random) -> list[tuple]:

@@ -1,8 +1,10 @@
 import json
+import shutil
 
 import pytest
 
 from depositcast.cli import main
+from depositcast.streaming.predictions import answers_table
 
 
 @pytest.fixture
@@ -43,6 +45,15 @@ def test_taking_over_existing_tables(spark, run, tmp_path, odd_tables):
     assert spark.read.parquet(str(tmp_path / "answers")).count() == 400
 
 
+def test_a_stream_catches_up_with_a_folder_and_stops(store, tmp_path, odd_tables):
+    arrivals = tmp_path / "arrivals"
+    arrivals.mkdir()
+    for delivery in ("first", "repeat"):
+        shutil.copy(f"{odd_tables}/lookup_requests.parquet", arrivals / f"{delivery}.parquet")
+        assert main(["stream", "lookups", "--store", store.root, "--source", str(arrivals)]) == 0
+    assert answers_table(store).read().count() == 400
+
+
 @pytest.mark.parametrize("command", ["train", "score", "evaluate"])
 def test_a_job_that_can_do_nothing_fails_with_a_reason(spark, store, capsys, command):
     assert main([command, "--store", store.root]) == 1

@@ -15,7 +15,8 @@ from depositcast.days import (
 
 
 @pytest.mark.parametrize(
-    "text", ["", "2024-02-30", "2024-4-8", "20240415", " 2024-04-01", "2024-04-01\n", "0000-01-01", 7]
+    "text",
+    ["", "2024-02-30", "2024-4-8", "20240415", " 2024-04-01", "2024-04-01\n", "0000-01-01", 7],
 )
 def test_only_exact_dates_are_accepted(text):
     with pytest.raises(ValueError, match="is not a date"):

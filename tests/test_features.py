@@ -113,14 +113,17 @@ def test_portfolio_text(spark):
     ]
     raw = table(spark, cases, schemas.record(raw=schemas.STRING))
     cleaned = normalize_portfolio(F.col("raw"))
-    result = raw.select("raw", cleaned, holdings_count(cleaned), product_flags(cleaned)["bonos_usd"])
+    has_bonds = product_flags(cleaned)["bonos_usd"]
+    result = raw.select("raw", cleaned, holdings_count(cleaned), has_bonds)
     assert [tuple(row) for row in result.collect()] == cases
 
 
 def test_many_dates_at_once_equal_each_date_alone(spark, odd_tables):
     log = InputTables(spark, odd_tables).sessions()
     dates = ["2024-01-02", "2024-04-30", "2024-05-01", "2024-05-17", "2025-01-01"]
-    scoring = union_all(spark, [user_features(log, day) for day in dates], schemas.USER_FEATURES)
-    training = union_all(spark, [labelled_features(log, day) for day in dates], schemas.TRAINING_SET)
-    assert_same_table(user_features_by_date(log, dates), scoring)
-    assert_same_table(labelled_features_by_date(log, dates), training)
+    for at_once, alone, schema in (
+        (user_features_by_date, user_features, schemas.USER_FEATURES),
+        (labelled_features_by_date, labelled_features, schemas.TRAINING_SET),
+    ):
+        expected = union_all(spark, [alone(log, day) for day in dates], schema)
+        assert_same_table(at_once(log, dates), expected)

@@ -52,7 +52,7 @@ def users(spark):
 
 
 @pytest.mark.parametrize("max_nodes", [1, 100, 10**6])
-def test_scores_do_not_depend_on_how_many_trees_fit_a_broadcast(spark, spread_out, users, max_nodes):
+def test_scores_do_not_depend_on_the_size_of_a_broadcast(spark, spread_out, users, max_nodes):
     rows = for_models(users, ["a", "b", "no-trees"])
     scored = with_proba(rows, trees_table(spark, FORESTS), max_nodes=max_nodes)
     assert [proba for *_, proba in rows_of(scored, "model", "user_id", "proba")] == [

@@ -1,6 +1,7 @@
 """What the batch jobs leave in the store, also when they are stopped and run again."""
 
 import logging
+import shutil
 from datetime import date, timedelta
 
 import pytest
@@ -20,7 +21,7 @@ from depositcast.plans.ingest import load_export, stored_day_counts
 from depositcast.plans.lookup import look_up
 from depositcast.plans.scoring import score_users
 from depositcast.plans.training import train_model
-from depositcast.queries import jobs_sql, scores_sql
+from depositcast.queries import jobs, jobs_sql, scores_sql
 from depositcast.sources.inputs import InputTables, read_session_export
 from depositcast.sources.session_log import SessionLog
 from depositcast.sources.store import Store
@@ -65,10 +66,11 @@ def test_scoring_survives_a_stop_and_a_rerun(tables, running_store):
 
 
 def test_scoring_starts_a_missing_predictions_table(spark, tmp_path, tables):
-    store = Store(spark, str(tmp_path), registry=tables.registry(), trees=tables.trees())
-    score_users(tables.sessions(), store, "2024-05-06")
+    for name in ("web_sessions", "model_registry", "model_trees"):
+        shutil.copy(tables.path(name), tmp_path)
     active = user_features(tables.sessions(), "2024-05-06")
-    assert rows_of(store.predictions.read(), "user_id") == rows_of(active, "user_id")
+    scored = jobs.score_users_job(spark, str(tmp_path))
+    assert rows_of(scored, "user_id") == rows_of(active, "user_id")
 
 
 @pytest.mark.parametrize(
@@ -169,7 +171,7 @@ def test_loading_a_day_again_replaces_its_rows_and_its_quarantine(spark, store):
     good = session("2024-01-01", "a", [hit(), hit()], custom_dimensions=repeating(7))
     two_sections = [hit(), {"custom_dimensions": repeating(4)}]
     bad = session("2024-01-02", "b", two_sections, custom_dimensions=repeating(19))
-    load_export(session_table(spark, [good, good, bad]), store)
+    load_export(session_table(spark, [good, good, bad]), store, days_are_mixed=True)
 
     log = SessionLog(store)
     assert_same_table(log.sessions(schema=schemas.SESSIONS), session_table(spark, [good, good]))
@@ -186,7 +188,8 @@ def test_loading_a_day_again_replaces_its_rows_and_its_quarantine(spark, store):
 
 def test_an_export_without_a_nested_field_is_refused(spark, tmp_path):
     path = str(tmp_path / "export")
-    table(spark, [session("2024-01-01", "a", [hit()])], schemas.SESSION_ACTIVITY).write.parquet(path)
+    narrow = table(spark, [session("2024-01-01", "a", [hit()])], schemas.SESSION_ACTIVITY)
+    narrow.write.parquet(path)
     with pytest.raises(schemas.SchemaMismatch, match="hits.page_path is missing"):
         read_session_export(spark, path)
 

@@ -9,6 +9,7 @@ from depositcast.operators.calibration import isotonic_map
 from depositcast.operators.metrics import auc_intervals, classification_metrics, metrics_from_counts
 from depositcast.queries import quality, shared_sql
 from depositcast.schemas import DOUBLE, LONG, STRING, record
+from depositcast.sources.inputs import InputTables
 from tests.builders import table
 from tests.comparing import pairwise_auc, rows_of, run_sql
 
@@ -68,7 +69,8 @@ def test_the_interval_is_close_to_a_bootstrap(spark):
     scores = np.round(rng.beta(2 + 2 * labels, 4), 2)
     cases = table(spark, [("m", *case) for case in zip(scores.tolist(), labels.tolist())], CASES)
     found = auc_intervals(cases, ["model"]).first()
-    resampled = [pairwise_auc(scores[at], labels[at]) for at in rng.integers(1500, size=(2000, 1500))]
+    draws = rng.integers(1500, size=(2000, 1500))
+    resampled = [pairwise_auc(scores[drawn], labels[drawn]) for drawn in draws]
     assert found.roc_acu == pytest.approx(pairwise_auc(scores, labels))
     assert found.std_error == pytest.approx(np.std(resampled), rel=0.1)
     percentiles = np.percentile(resampled, [2.5, 97.5])
@@ -89,3 +91,18 @@ def test_isotonic_calibration_of_the_score_batches(spark, request, tables):
     folder = request.getfixturevalue(tables)
     cases = run_sql(folder, f"FROM {shared_sql.BATCH_CASES}")
     check_isotonic(quality.isotonic_calibration(spark, folder), cases)
+
+
+def test_a_served_score_takes_the_fit_of_the_case_below_it(spark, spread_out, typical_tables):
+    fits = quality.isotonic_calibration(spark, typical_tables).toPandas().sort_values("proba")
+    by_model = dict(list(fits.groupby("model")))
+    served = InputTables(spark, typical_tables).predictions().where("proba BETWEEN 0 AND 1")
+    found = quality.calibrated_predictions(spark, typical_tables)
+    assert rows_of(found.drop("calibrated")) == rows_of(served)
+    for row in found.collect():
+        if row.model in by_model:
+            fit = by_model[row.model]
+            below = max(np.searchsorted(fit.proba, row.proba, "right") - 1, 0)
+            assert row.calibrated == fit.calibrated.iloc[below]
+        else:
+            assert row.calibrated is None

@@ -74,7 +74,8 @@ def test_few_users_get_all_the_others(spark, count):
 def test_slack_bounds_the_error_and_leaves_most_rows_right(spark):
     matrix = matrix_table(spark, random_inputs(4000, seed=5), [1] * 4000)
     truth, slack = BruteForce(matrix), modelling.NEIGHBOUR_SLACK
-    found = truth.listed_distances(nearest_neighbours(as_vectors(matrix), slack=slack, cell_size=64))
+    near = nearest_neighbours(as_vectors(matrix), slack=slack, cell_size=64)
+    found = truth.listed_distances(near)
     assert (found <= truth.nearest * (1 + slack) + 1e-12).all()
     assert (found <= truth.nearest[:, -1:] + 1e-12).mean() >= 0.9
 
@@ -112,7 +113,8 @@ def test_draws_depend_on_the_seed_but_not_on_row_order(spark, spread_out):
 
 
 @pytest.mark.parametrize(
-    ("before", "after"), [((79, 17), (42, 42)), ((7, 3), (7, 7)), ((4, 4), (4, 4)), ((9, 1), (2, 1))]
+    ("before", "after"),
+    [((79, 17), (42, 42)), ((7, 3), (7, 7)), ((4, 4), (4, 4)), ((9, 1), (2, 1))],
 )
 def test_rebalanced_sizes(spark, before, after):
     labels = [0] * before[0] + [1] * before[1]

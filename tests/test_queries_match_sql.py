@@ -1,5 +1,8 @@
 """Every query that has one right result gives what its SQL gives in DuckDB."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from depositcast.queries import (
@@ -19,6 +22,7 @@ from depositcast.queries import (
     streams_sql,
 )
 from tests.comparing import assert_same_table, run_sql
+from tests.conftest import SPREAD_OUT
 
 STATEMENTS = {
     jobs.score_users_job: jobs_sql.SCORED_PREDICTIONS,
@@ -40,6 +44,7 @@ STATEMENTS = {
     sessions.weekly_conversion_by_segment: sessions_sql.WEEKLY_SEGMENT_RATES,
     sessions.late_session_label_changes: sessions_sql.LABELS_CHANGED_BY_LATENESS,
     sessions.session_log_audit: sessions_sql.AUDITED_DAYS,
+    sessions.tracking_near_misses: sessions_sql.NEAR_MISSES,
     sessions.linked_user_groups: sessions_sql.LINKED_GROUPS,
     features.scoring_features: features_sql.SCORING_FEATURES,
     features.training_set: features_sql.TRAINING_SET,
@@ -64,6 +69,7 @@ STATEMENTS = {
     quality.metrics_by_segment: quality_sql.SEGMENT_METRICS,
     quality.evaluation_coverage: quality_sql.EVALUATION_COVERAGE,
     quality.evaluate_score_batches: quality_sql.BATCH_METRICS,
+    quality.score_decay: quality_sql.METRICS_BY_SCORE_AGE,
     quality.roc_pr_curve: quality_sql.THRESHOLD_CURVES,
     quality.best_f1_threshold: quality_sql.BEST_THRESHOLDS,
     quality.decile_lift: quality_sql.DECILE_LIFT,
@@ -80,18 +86,27 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, typical_tables, query):
-    assert_same_table(query(spark, typical_tables), run_sql(typical_tables, STATEMENTS[query]))
+@pytest.fixture(scope="module", params=["typical_tables", "odd_tables", "empty_tables"])
+def comparisons(request, spark) -> Iterator[dict[object, Future]]:
+    """The comparisons of all selected queries on one set of tables. Small queries leave most cores
+    idle, so several run at once."""
+    folder, session = request.getfixturevalue(request.param), spark.newSession()
+    if request.param == "odd_tables":
+        for name, value in SPREAD_OUT.items():
+            session.conf.set(name, value)
 
+    def compare(query) -> None:
+        expected = run_sql(folder, STATEMENTS[query])
+        assert len(expected) > 0 or request.param == "empty_tables"
+        assert_same_table(query(session, folder), expected)
 
-@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_sql_on_odd_rows(spark, spread_out, odd_tables, query):
-    expected = run_sql(odd_tables, STATEMENTS[query])
-    assert len(expected) > 0
-    assert_same_table(query(spark, odd_tables), expected)
+    own_tests = [item for item in request.session.items if item.module is request.module]
+    selected = dict.fromkeys(item.callspec.params["query"] for item in own_tests)
+    pool = ThreadPoolExecutor(4)
+    yield {query: pool.submit(compare, query) for query in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_sql_without_rows(spark, empty_tables, query):
-    assert_same_table(query(spark, empty_tables), run_sql(empty_tables, STATEMENTS[query]))
+def test_query_matches_its_sql(comparisons, query):
+    comparisons[query].result()

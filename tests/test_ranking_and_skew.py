@@ -33,7 +33,8 @@ def rows(spark):
 def test_running_results_equal_those_of_a_plain_window(rows, by):
     group = Window.partitionBy(*by)
     ordered, order = group.orderBy(F.desc("id")), [F.desc("id")]
-    sums = {"running_value": F.sum("value").over(ordered), "total_value": F.sum("value").over(group)}
+    total = F.sum("value")
+    sums = {"running_value": total.over(ordered), "total_value": total.over(group)}
     places = {"position": F.count("*").over(ordered), "group_size": F.count("*").over(group)}
     greatest = rows.withColumn("value", F.max("value").over(ordered))
     assert_same_table(with_running_sums(rows, by, order, ["value"]), rows.withColumns(sums))

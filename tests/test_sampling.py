@@ -26,7 +26,8 @@ def users(spark, negatives: int, positives: int):
 
 
 def sizes(rows, column: str) -> Counter:
-    return Counter({(label, part): n for label, part, n in rows.groupBy("label", column).count().collect()})
+    counted = rows.groupBy("label", column).count().collect()
+    return Counter({(label, part): n for label, part, n in counted})
 
 
 @settings(database=None, deadline=None)
@@ -36,7 +37,8 @@ def test_quotas_add_up_and_keep_the_label_mix(negatives, positives):
     quotas = train_quotas(counts)
     train = total - (total + 4) // 5
     assert sum(quotas.values()) == train
-    assert all(abs(quotas[label] * total - train * n) < max(total, 1) for label, n in counts.items())
+    for label, n in counts.items():
+        assert abs(quotas[label] * total - train * n) < max(total, 1)
     assert majority_quota(counts) == min(max(counts.values()), min(counts.values()) * 5 // 2)
 
 

@@ -1,5 +1,7 @@
 """Estimates stay within their stated error of the exact figures."""
 
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -65,7 +67,7 @@ def test_score_quantiles(spark, folder):
     valid = run_sql(folder, f"FROM {sql.VALID_SCORES}").to_pandas()
     ordered = {batch: np.sort(rows.proba) for batch, rows in valid.groupby("batch_id")}
     found = rows_of(scores.approx_score_quantiles(spark, folder))
-    assert [row[:2] for row in found] == [(batch, pct) for batch in ordered for pct in range(1, 100)]
+    assert [row[:2] for row in found] == list(product(ordered, range(1, 100)))
     assert found == sorted(found, key=lambda row: (row[0], row[2]))
     for batch, pct, cutoff, n_scores in found:
         rank, error = n_scores * pct / 100, 0.001 * n_scores + 1
@@ -79,7 +81,8 @@ def test_auc_of_the_score_batches(spark, folder):
     exact = run_sql(
         folder, f"SELECT batch_id, tp + fn, tn + fp, roc_acu FROM ({quality_sql.BATCH_METRICS})"
     )
-    for found, wanted in zip(rows_of(quality.approx_auc(spark, folder)), rows_of(exact), strict=True):
+    estimates = rows_of(quality.approx_auc(spark, folder))
+    for found, wanted in zip(estimates, rows_of(exact), strict=True):
         assert found == pytest.approx(wanted, abs=0.001)
 
 

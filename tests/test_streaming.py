@@ -108,7 +108,9 @@ def test_lookups(tables, store, run_with_stops):
 
 def test_live_evaluation(tables, store, run_with_stops):
     batches = tables.score_batches()
-    run_with_stops("web_sessions", lambda s: evaluation.evaluate_live(s, batches, store), "confusion")
+    run_with_stops(
+        "web_sessions", lambda s: evaluation.evaluate_live(s, batches, store), "live_confusion"
+    )
     expected = run_sql(tables.folder, streams_sql.LIVE_CONFUSION)
     assert_same_table(evaluation.live_confusion(store).read(), expected)
 
@@ -151,7 +153,8 @@ def test_each_month_is_trained_once_on_all_its_days(spark, tmp_path, typical_tab
         run()
     run()
 
-    counts = {day: label_counts(labelled_features(log, day)) for day in ("2024-04-01", "2024-05-01")}
+    months = ("2024-04-01", "2024-05-01")
+    counts = {day: label_counts(labelled_features(log, day)) for day in months}
     assert rows_of(store.registry.read(), "training_date") == [(day,) for day in counts]
     assert rows_of(training_summaries(store), "training_date", "n_users", "n_positive") == [
         (day, n[0] + n[1], n[1]) for day, n in counts.items()

@@ -99,9 +99,10 @@ def test_too_few_converters_store_nothing(spark, store):
     assert not Path(store.root).exists()
 
 
-def test_a_new_model_ranks_next_weeks_users_about_as_well_as_past_deposits(spark, large_tables):
+@pytest.mark.parametrize("job", [jobs.train_then_score_job, jobs.score_with_training_scaling_job])
+def test_a_new_model_ranks_users_about_as_well_as_past_deposits(spark, large_tables, job):
     log = InputTables(spark, large_tables).sessions()
-    predictions = jobs.train_then_score_job(spark, large_tables).where(F.col("model") == MODEL)
+    predictions = job(spark, large_tables).where(F.col("model") == MODEL)
     users = (
         predictions.join(predicted_week_labels(log, ["2024-05-06"]), ["user_id", "predicted_week"])
         .join(user_features(log, "2024-05-06"), "user_id")

@@ -31,6 +31,8 @@ def test_appends_add_up_until_a_replacement(store, rows):
     target.replace(rows(("c", 3)), "three")
     assert rows_of(target.read()) == [("c", 3)]
     assert target.tags() == ["one", "two", "three"]
+    assert target.has("two")
+    assert not target.has("wo")
     assert rows_of(target.read_tagged("one")) == [("a", 1)]
 
 
@@ -48,7 +50,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, store, rows):
     target.replace(rows(("a", 1)))
     value = F.when(F.col("id") == 7, F.raise_error("stop")).otherwise(F.col("id"))
     with pytest.raises(PySparkException):
-        target.replace(spark.range(0, 8, 1, 8).select(F.lit("x").alias("key"), value.alias("value")))
+        target.replace(spark.range(0, 8, 1, 8).withColumns({"key": F.lit("x"), "value": value}))
     assert rows_of(target.read()) == [("a", 1)]
 
 
@@ -75,6 +77,7 @@ def test_replacing_touches_only_the_shards_concerned(store, rows):
     target.replace(rows(("b", 3)), shards=["c"])
     assert rows_of(target.read()) == [("a", 1), ("a", 2), ("b", 3)]
     assert rows_of(target.read(shards=["b", "c", "z"])) == [("b", 3)]
+    assert [Path(folder).name for folder in target.superseded()] == ["key=b", "key=c", "key=b"]
 
 
 def test_rows_of_another_shape_and_unsafe_tags_are_refused(store, rows):
