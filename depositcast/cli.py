@@ -20,10 +20,11 @@ from depositcast.plans.evaluation import evaluate_week
 from depositcast.plans.ingest import load_export
 from depositcast.plans.lookup import look_up
 from depositcast.plans.preprocessor import publish_preprocessor
-from depositcast.plans.scoring import current_model, score_users, training_scaling
+from depositcast.plans.scoring import UnknownScaling, current_model, score_users, training_scaling
 from depositcast.plans.training import train_model
 from depositcast.queries.catalogue import QUERIES
 from depositcast.runtime import start_session
+from depositcast.schemas import SchemaMismatch
 from depositcast.sources.inputs import read_session_export, read_sessions, read_table
 from depositcast.sources.session_log import SessionLog
 from depositcast.sources.store import Store
@@ -49,7 +50,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("depositcast").setLevel(logging.INFO)
     try:
         arguments.run(start_session(f"depositcast-{arguments.command}"), arguments)
-    except NothingDone as problem:
+    except (NothingDone, SchemaMismatch, UnknownScaling) as problem:
         print(problem, file=sys.stderr)
         return 1
     return 0

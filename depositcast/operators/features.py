@@ -12,7 +12,9 @@ list per user, so an account with a third of all sessions reaches a task as a fe
 
 from collections.abc import Iterable, Sequence
 from datetime import date
+from functools import reduce
 from itertools import batched
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +25,6 @@ from depositcast.days import (
     SCORING_WINDOW,
     TRAINING_WINDOW,
     DayLike,
-    DayRange,
     Lookback,
     parse_day,
 )
@@ -145,9 +146,9 @@ def _totals(counts_in: Column) -> list[Column]:
 def _one_scan(sessions: DataFrame, days: Sequence[date], window: Lookback) -> DataFrame:
     """Weekly windows overlap ninefold. Instead of being repeated for each of them, a fact carries
     one bit per window that it lies in, and each run date totals the facts that have its bit."""
-    ranges = [window.before(day) for day in days]
-    bits = sum(F.when(is_within(span), 1 << bit).otherwise(0) for bit, span in enumerate(ranges))
-    marked = in_days(sessions, DayRange(ranges[0].first, ranges[-1].last)).withColumn("bits", bits)
+    inside = [is_within(window.before(day)) for day in days]
+    bits = sum(F.when(is_inside, 1 << bit).otherwise(0) for bit, is_inside in enumerate(inside))
+    marked = sessions.where(reduce(or_, inside)).withColumn("bits", bits)
 
     # A section merges across windows, but counts only add up within the same ones.
     counted_in = F.when(F.col("profile").isNotNull(), F.col("bits")).alias("counted_in")

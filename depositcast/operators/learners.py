@@ -1,7 +1,10 @@
 """Fitting classifiers with MLlib."""
 
+import math
+import random
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.classification import (
     GBTClassificationModel,
@@ -16,15 +19,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depositcast.operators.preprocessing import MODEL_INPUTS
-from depositcast.runtime import materialize, scratch_folder, task_count
+from depositcast.runtime import map_concurrently, materialize, scratch_folder
 from depositcast.spec import SEED
 
 INTERCEPT = "(intercept)"
 
-# Every task of a fit ships statistics for every open tree node, so a task needs enough rows to be
-# worth that, and few enough to stay in memory.
-_MIN_ROWS_PER_TASK = 1_000
-_MAX_ROWS_PER_TASK = 250_000
+# Every task of a fit ships statistics for every open tree node, whatever its rows. So tasks grow
+# in size as fast as in number, from the first figure up to what stays comfortably in memory.
+_ROWS_OF_A_SINGLE_TASK = 5_000
+_MAX_ROWS_PER_TASK = 500_000
+
+Forest = Sequence[RandomForestClassificationModel]
 
 
 @dataclass(frozen=True)
@@ -33,6 +38,8 @@ class ForestSettings:
 
     MLlib keeps the growing trees in one process. `max_leaves` bounds them whatever the number of
     users, by asking each leaf to hold at least that fraction of the rows; all rows are still used.
+    Each level of a fit also has a serial step, which overlaps with other work when the trees are
+    fitted in several `parts` at once. Every part sees all rows.
     """
 
     trees: int = 100
@@ -40,6 +47,7 @@ class ForestSettings:
     min_leaf_rows: int = 1
     inputs_per_split: int = 4
     max_leaves: int = 20_000
+    parts: int = 4
     seed: int = SEED
 
 
@@ -63,7 +71,7 @@ def fitting_rows(rows: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> DataF
     """
     distinct = materialize(rows.groupBy(F.array(*inputs).alias("vector"), "label").count())
     total = distinct.agg(F.sum("count")).first()[0] or 0
-    tasks = task_count(rows.sparkSession, total, _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK)
+    tasks = math.ceil(max(math.sqrt(total / _ROWS_OF_A_SINGLE_TASK), total / _MAX_ROWS_PER_TASK, 1))
 
     dealt = distinct.withColumn(
         "hand", F.explode(F.sequence(F.lit(0), F.least("count", F.lit(tasks)) - 1))
@@ -78,38 +86,42 @@ def fitting_rows(rows: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> DataF
     return materialize(expanded.select(array_to_vector("vector").alias("features"), "label"))
 
 
-def fit_forest(
-    fitting: DataFrame, settings: ForestSettings = ForestSettings()
-) -> RandomForestClassificationModel:
-    """A forest fitted to `fitting_rows`."""
-    return RandomForestClassifier(
-        numTrees=settings.trees,
-        maxDepth=settings.max_depth,
-        minInstancesPerNode=settings.min_leaf_rows,
-        minWeightFractionPerNode=1 / settings.max_leaves,
-        featureSubsetStrategy=str(settings.inputs_per_split),
-        impurity="gini",
-        bootstrap=True,
-        seed=settings.seed,
-        # Without this, the whole forest is serialised into the tasks of every level.
-        cacheNodeIds=True,
-    ).fit(fitting)
+def fit_forest(fitting: DataFrame, settings: ForestSettings = ForestSettings()) -> Forest:
+    """The parts of a forest fitted to `fitting_rows`."""
+    parts, seeds = min(settings.parts, settings.trees), random.Random(settings.seed)
+    learners = [
+        RandomForestClassifier(
+            numTrees=len(range(part, settings.trees, parts)),
+            maxDepth=settings.max_depth,
+            minInstancesPerNode=settings.min_leaf_rows,
+            minWeightFractionPerNode=1 / settings.max_leaves,
+            featureSubsetStrategy=str(settings.inputs_per_split),
+            impurity="gini",
+            bootstrap=True,
+            seed=seeds.getrandbits(31),
+            # Without this, the trees so far are serialised into the tasks of every level.
+            cacheNodeIds=True,
+        )
+        for part in range(parts)
+    ]
+    return map_concurrently(fitting.sparkSession, lambda learner: learner.fit(fitting), learners)
 
 
 def forest_as_trees(
-    spark: SparkSession,
-    forest: RandomForestClassificationModel,
-    model: str,
-    inputs: Sequence[str] = MODEL_INPUTS,
+    spark: SparkSession, forest: Forest, model: str, inputs: Sequence[str] = MODEL_INPUTS
 ) -> DataFrame:
     """A fitted forest as rows of the trees table, the one format in which models are kept.
 
     MLlib saves one Parquet row per node, numbered from the root of its tree.
     """
-    folder = scratch_folder(spark, "forest")
-    forest.write().save(folder)
-    nodes = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
 
+    def saved_nodes(part: int) -> DataFrame:
+        folder = scratch_folder(spark, "forest")
+        forest[part].write().save(folder)
+        tree_id = (F.col("treeID") * len(forest) + part).cast("long").alias("tree_id")
+        return spark.read.parquet(f"{folder}/data").select(tree_id, "nodeData.*")
+
+    nodes = reduce(DataFrame.union, map_concurrently(spark, saved_nodes, range(len(forest))))
     is_split = F.col("leftChild") >= 0
     negatives, positives = F.get("impurityStats", 0), F.zeroifnull(F.get("impurityStats", 1))
     split = {
@@ -123,8 +135,7 @@ def forest_as_trees(
         F.zeroifnull(F.try_divide(positives, negatives + positives)).alias("proba"),
     )
     in_order = F.sort_array(F.collect_list(F.struct("id", node.alias("node"))))["node"]
-    tree_id = F.col("treeID").cast("long").alias("tree_id")
-    trees = nodes.groupBy(tree_id).agg(in_order.alias("nodes"))
+    trees = nodes.groupBy("tree_id").agg(in_order.alias("nodes"))
     return trees.select("tree_id", F.lit(model).alias("model"), "nodes")
 
 
@@ -152,6 +163,15 @@ def with_fitted_proba(
     return scored.select(*matrix.columns, vector_to_array("probability")[1].alias(name))
 
 
+def with_forest_proba(matrix: DataFrame, forest: Forest, name: str) -> DataFrame:
+    """`with_fitted_proba` for a forest: the mean over the trees of all its parts."""
+    sizes = {f"{name}_{number}": part.getNumTrees for number, part in enumerate(forest)}
+    for column, part in zip(sizes, forest):
+        matrix = with_fitted_proba(matrix, part, column)
+    total = sum(F.col(column) * trees for column, trees in sizes.items())
+    return matrix.withColumn(name, total / sum(sizes.values())).drop(*sizes)
+
+
 def fit_logistic_weights(
     matrix: DataFrame, inputs: Sequence[str] = MODEL_INPUTS, penalty: float = 0.005
 ) -> dict[str, float]:

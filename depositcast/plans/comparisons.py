@@ -74,7 +74,7 @@ def compare_scalings(
     features = materialize(user_features(sessions, as_of))
     frozen = definition.fit(labelled_features(sessions, training_date))
     if not frozen.saw_rows:
-        features = features.limit(0)
+        features = features.where("false")
 
     refit_scores, frozen_scores = (
         model.score(features, scaling).select("user_id", F.col("proba").alias(name))

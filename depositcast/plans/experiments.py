@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from dataclasses import asdict, replace
 from itertools import product
 
-from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +16,7 @@ from depositcast.functions.scores import is_likelier_than_not
 from depositcast.operators.forest_scoring import for_models, with_proba, with_proba_by_depth
 from depositcast.operators.learners import (
     BoostingSettings,
+    Forest,
     ForestSettings,
     fit_boosted_trees,
     fit_forest,
@@ -25,6 +25,7 @@ from depositcast.operators.learners import (
     forest_as_trees,
     logistic_proba,
     with_fitted_proba,
+    with_forest_proba,
 )
 from depositcast.operators.metrics import classification_metrics
 from depositcast.operators.rebalancing import rebalance, undersample
@@ -68,7 +69,7 @@ def holdout_predictions(
     trees = _save_forest(store, forest, HOLDOUT_MODEL)
     scored = materialize(with_proba(for_models(split.rows, [HOLDOUT_MODEL]), trees))
 
-    compared = with_fitted_proba(scored.where(F.col("subset") == "test"), forest, "fitted")
+    compared = with_forest_proba(scored.where(F.col("subset") == "test"), forest, "fitted")
     difference = compared.agg(F.max(F.abs(F.col("fitted") - F.col("proba")))).first()[0]
     if difference > _RELOAD_TOLERANCE:
         raise RuntimeError(f"the stored forest differs from the fitted one by {difference}")
@@ -151,8 +152,10 @@ def tune_depth_and_leaves(
         return empty_table(store.spark, _TUNING)
 
     folded = with_fold(split.train, folds, settings.seed)
-    deepest = [replace(settings, max_depth=max(depths), min_leaf_rows=size) for size in leaf_sizes]
-    cv_auc = _cross_validate(folded, store, folds, deepest, depths)
+    # The trials already run side by side, so each forest is fitted in one piece.
+    deepest = replace(settings, max_depth=max(depths), parts=1)
+    candidates = [replace(deepest, min_leaf_rows=size) for size in leaf_sizes]
+    cv_auc = _cross_validate(folded, store, folds, candidates, depths)
     best = max(cv_auc, key=lambda pair: (cv_auc[pair], -pair[0], pair[1]))
 
     chosen = replace(settings, max_depth=best[0], min_leaf_rows=best[1])
@@ -212,6 +215,6 @@ def _cross_validate(
     return means
 
 
-def _save_forest(store: Store, forest: RandomForestClassificationModel, model: str) -> DataFrame:
+def _save_forest(store: Store, forest: Forest, model: str) -> DataFrame:
     """Store a fitted forest, and return its trees as read back."""
     return store.forest(model).replace(forest_as_trees(store.spark, forest, model))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from depositcast.functions.numbers import nan_to_null
 from depositcast.operators.lookups import answer_requests
 from depositcast.schemas import LONG, STRING, record
 from depositcast.sources.small import literal_table
@@ -11,6 +12,11 @@ from depositcast.sources.store import Store
 _REQUEST = record(request_id=LONG, user_id=STRING)
 
 
+def served_predictions(store: Store) -> DataFrame:
+    """All current predictions as a lookup gives them: an imported NaN is shown as null."""
+    return store.predictions.read().withColumn("proba", nan_to_null("proba"))
+
+
 def look_up(store: Store, wanted: DataFrame | str | None) -> DataFrame:
     """The stored score of one user id, or of each request in a table of requests.
 

@@ -23,6 +23,10 @@ from depositcast.sources.store import Store
 log = logging.getLogger(__name__)
 
 
+class UnknownScaling(LookupError):
+    """The store does not hold the scaling that a model was trained with."""
+
+
 @dataclass(frozen=True)
 class CurrentModel:
     """The model that the registry names for a week. `problem` says why it cannot score, if so."""
@@ -80,9 +84,10 @@ def score_users(
     """Score the week that starts on `as_of`, by default yesterday, and merge the scores into the
     store's predictions. Returns the model, whose `problem` is set if nobody could be scored."""
     model = current_model(store, run_date("score", as_of))
-    scores = new_scores(sessions, store, model, refit_scaling)
-    merged = merge_scores(store.predictions.read(), scores)
-    store.predictions.replace(merged, f"score-{model.week}")
+    if model.problem is None:
+        scores = new_scores(sessions, store, model, refit_scaling)
+        merged = merge_scores(store.predictions.read(), scores)
+        store.predictions.replace(merged, f"score-{model.week}")
     return model
 
 
@@ -111,5 +116,5 @@ def training_scaling(store: Store, model: str) -> FittedPreprocessor:
     """The preprocessing as it was fitted when the model was trained."""
     stored = store.training_scaling(model)
     if not stored.commits():
-        raise LookupError(f"{model} was not trained into this store, so its scaling is unknown")
+        raise UnknownScaling(f"{model} was not trained into this store, so its scaling is unknown")
     return FittedPreprocessor.from_table(stored.read())

@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depositcast.days import DayLike
-from depositcast.functions.numbers import nan_to_null
 from depositcast.operators.job_calls import resolve_calls
 from depositcast.operators.preprocessing import clean_labelled_rows
 from depositcast.plans.batches import catch_up, merge_batch
 from depositcast.plans.cycle import run_weeks
 from depositcast.plans.evaluation import evaluate_week
 from depositcast.plans.ingest import load_export, stored_day_counts
-from depositcast.plans.lookup import look_up
+from depositcast.plans.lookup import look_up, served_predictions
 from depositcast.plans.preprocessor import load_preprocessor, publish_preprocessor
 from depositcast.plans.scoring import score_users, train_then_score
 from depositcast.plans.training import train_model, write_training_report
@@ -37,7 +36,7 @@ def score_users_job(spark: SparkSession, data_dir: str, as_of: DayLike = RUN_DAT
     )
     publish_preprocessor(store)
     score_users(tables.sessions(), store, as_of)
-    return store.predictions.read()
+    return served_predictions(store)
 
 
 def lookup_probabilities_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +57,8 @@ def publish_preprocessor_job(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store.scratch(spark)
     publish_preprocessor(store)
     users = clean_labelled_rows(InputTables(spark, data_dir).training_extract())
-    return load_preprocessor(store).fit(users).to_table(spark).drop("feature", "category")
+    loaded = load_preprocessor(Store(spark, store.root))
+    return loaded.fit(users).to_table(spark).drop("feature", "category")
 
 
 def weekly_cycle_job(
@@ -89,7 +89,7 @@ def train_then_score_job(
     store = Store.scratch(spark, predictions=tables.predictions())
     publish_preprocessor(store)
     train_then_score(tables.sessions(), store, training_date, as_of, refit_scaling=refit_scaling)
-    return store.predictions.read()
+    return served_predictions(store)
 
 
 def score_with_training_scaling_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,8 +119,7 @@ def replay_score_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store.scratch(spark, predictions=tables.predictions())
     catch_up(tables.score_batches(), store)
     last = tables.score_batches().groupBy("user_id").agg(F.max("batch_id").alias("last_batch_id"))
-    merged = store.predictions.read().withColumn("proba", nan_to_null("proba"))
-    return merged.join(last, "user_id", "left")
+    return served_predictions(store).join(last, "user_id", "left")
 
 
 def plan_job_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from depositcast.sources.inputs import InputTables
 from depositcast.sources.store import Store
 
 # An approximate neighbour may be this much farther away than the true one of its rank.
-NEIGHBOUR_SLACK = 0.25
+NEIGHBOUR_SLACK = 0.5
 
 
 def clean_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql.types import StructType
 
 from depositcast import schemas
 from depositcast.days import DayLike
-from depositcast.functions.numbers import nan_to_null
 from depositcast.functions.tracking import hit_count
 from depositcast.operators.preprocessing import clean_labelled_rows
+from depositcast.plans.lookup import served_predictions
 from depositcast.plans.preprocessor import load_preprocessor
 from depositcast.plans.scoring import current_model
 from depositcast.plans.training import training_summaries
@@ -68,7 +68,7 @@ def stream_upsert_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store.scratch(spark, predictions=tables.predictions())
     scores = replay_table(spark, tables.path("score_batches"), schemas.SCORE_BATCHES)
     drain(predictions.merge_arriving_scores(scores, store))
-    return store.predictions.read().withColumn("proba", nan_to_null("proba"))
+    return served_predictions(store)
 
 
 def stream_lookups(spark: SparkSession, data_dir: str) -> DataFrame:

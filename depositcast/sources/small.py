@@ -22,8 +22,8 @@ def literal_table(
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    """A table with these columns and no rows."""
-    return spark.createDataFrame([], schema).limit(0)
+    """A table with these columns that the optimiser knows to have no rows."""
+    return spark.createDataFrame([], schema).where("false")
 
 
 def union_all(spark: SparkSession, tables: Iterable[DataFrame], schema: StructType) -> DataFrame:

@@ -75,10 +75,8 @@ class Store:
 
     def trees(self, models: Iterable[str]) -> DataFrame:
         """The trees of these models, trained here or else imported; unknown models have none."""
-        forests = [
-            self.forest(model).read()
-            if self.forest(model).commits()
-            else self.imported_trees.read().where(F.col("model") == model)
-            for model in sorted(set(models))
-        ]
-        return union_all(self.spark, forests, schemas.TREES)
+        names = set(models)
+        trained = {model for model in names if self.forest(model).commits()}
+        imported = self.imported_trees.read().where(F.col("model").isin(names - trained))
+        forests = [self.forest(model).read() for model in sorted(trained)]
+        return union_all(self.spark, [imported, *forests], schemas.TREES)

@@ -41,8 +41,8 @@ class VersionedTable:
     """A table whose readers see only complete writes.
 
     With `partition_by`, the first of those columns cuts the table into shards, and `replace`
-    touches only the shards that it has rows for. `initial` stands for the table's rows until the
-    first write, which lets a job take over an existing table without changing it.
+    touches only the shards that it has rows for. A table without shards may have `initial` rows,
+    which stand until the first write; so a job can take over a table without changing it.
     """
 
     def __init__(
@@ -53,6 +53,8 @@ class VersionedTable:
         partition_by: Sequence[str] = (),
         initial: DataFrame | None = None,
     ):
+        if partition_by and initial is not None:
+            raise ValueError("a table with shards cannot start from initial rows")
         self.spark = spark
         self.path = path
         self.schema = schema
@@ -64,7 +66,7 @@ class VersionedTable:
 
         A table that was never written is empty.
         """
-        if self._initial is not None and not self.commits():
+        if self._is_initial():
             return self._initial
         live = self._live_folders()
         wanted = live.keys() if shards is None else live.keys() & {str(key) for key in shards}
@@ -78,7 +80,8 @@ class VersionedTable:
 
     def append(self, rows: DataFrame, tag: str = "run") -> DataFrame:
         """Add rows, all or none, and return them as stored."""
-        self._copy_initial()
+        if self._is_initial():
+            self._write(self._initial, _REPLACE, "initial")
         return self._write(rows, _APPEND, tag)
 
     def replace(self, rows: DataFrame, tag: str = "run", shards: Collection = ()) -> DataFrame:
@@ -86,10 +89,12 @@ class VersionedTable:
 
         The listed `shards` are replaced even if no row falls into them.
         """
-        if self.partition_by:
-            self._copy_initial()
         return self._write(rows, _REPLACE, tag, shards)
 
+    def compact(self, shards: Collection | None = None) -> None:
+        """Rewrite the table, or some shards, so that many small appends become few files."""
+        self.replace(self.read(shards).hint("rebalance", *self.partition_by), "compact")
+
     def commits(self) -> list[Commit]:
         """The complete writes, oldest first."""
         return _as_commits([posixpath.dirname(path) for path in self._list("commit=*/_SUCCESS")])
@@ -137,9 +142,8 @@ class VersionedTable:
             live.setdefault(shard, []).append(folder)
         return live
 
-    def _copy_initial(self) -> None:
-        if self._initial is not None and not self.commits():
-            self._write(self._initial, _REPLACE, "initial")
+    def _is_initial(self) -> bool:
+        return self._initial is not None and not self.commits()
 
     def _write(self, rows: DataFrame, mode: str, tag: str, shards: Collection = ()) -> DataFrame:
         require_schema(rows.schema, self.schema, self.path)
@@ -171,7 +175,7 @@ class KeyedTable(VersionedTable):
     """A table with one row per key, for frequent changes to few of its rows.
 
     An upsert writes only the changed rows, and readers take each key's newest one. Once
-    `max_layers` writes have piled up, they are folded into one.
+    `max_layers` writes have piled up, they are compacted into one.
     """
 
     def __init__(
@@ -181,19 +185,19 @@ class KeyedTable(VersionedTable):
         self.key = key
         self.max_layers = max_layers
 
-    def read(self) -> DataFrame:
-        """The newest row of each key."""
-        layers = self._layers()
-        rows = self._scan(layers, self.schema)
+    def read(self, shards: Collection | None = None, schema: StructType | None = None) -> DataFrame:
+        """The newest row of each key. The table has no shards to choose from."""
+        layers, schema = self._layers(), schema or self.schema
+        rows = self._scan(layers, schema)
         if len(layers) <= 1:
             return rows.drop("commit")
-        newest = F.max_by(F.struct(*self.schema.names), "commit").alias("newest")
+        newest = F.max_by(F.struct(*schema.names), "commit").alias("newest")
         return rows.groupBy(self.key).agg(newest).select("newest.*")
 
     def upsert(self, rows: DataFrame, tag: str = "run") -> None:
         """Write rows, at most one per key, over those with the same key."""
         if len(self._layers()) >= self.max_layers:
-            self.replace(self.read(), "fold")
+            self.compact()
         self.append(rows, tag)
 
     def _layers(self) -> list[str]:

@@ -59,7 +59,9 @@ def write_once(
     """
 
     def handle(delivery: DataFrame, number: int) -> None:
-        tag = f"{name}-{number}"
+        # Numbers start again with a new checkpoint, but then the query has a new id as well.
+        query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        tag = f"{name}-{query_id}-{number}"
         if target.has(tag):
             # The stream's state moves on only if the delivery is computed.
             delivery.write.format("noop").mode("append").save()

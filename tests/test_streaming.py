@@ -115,6 +115,17 @@ def test_live_evaluation(tables, store, run_with_stops):
     assert_same_table(evaluation.live_confusion(store).read(), expected)
 
 
+def test_a_stream_that_lost_its_checkpoint_skips_no_delivery(spark, tmp_path, tables, store):
+    def count_all_files(checkpoint: str) -> int:
+        tables.session_export().write.mode("append").parquet(str(tmp_path / "arrivals"))
+        arriving = watch_folder(spark, str(tmp_path / "arrivals"), schemas.SESSIONS)
+        writer = sessions.count_hourly(arriving, store)
+        drain(writer.option("checkpointLocation", str(tmp_path / checkpoint)))
+        return sum(n for (n,) in rows_of(sessions.hourly_table(store).read(), "n_sessions"))
+
+    assert 2 * count_all_files("first") == count_all_files("second")
+
+
 def test_a_replayed_table_comes_in_several_deliveries(spark, tmp_path, tables):
     many_files = str(tmp_path / "by_day")
     tables.session_export().write.partitionBy("session_date").parquet(many_files)

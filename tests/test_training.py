@@ -18,7 +18,7 @@ from depositcast.operators.learners import (
     fit_forest,
     fitting_rows,
     forest_as_trees,
-    with_fitted_proba,
+    with_forest_proba,
 )
 from depositcast.operators.preprocessing import MODEL_INPUTS, STANDARD_PREPROCESSOR, Preprocessor
 from depositcast.operators.sampling import label_counts, majority_quota, train_quotas
@@ -131,7 +131,8 @@ def test_the_backtest_pairs_each_week_with_every_earlier_model(log, store):
 def test_stored_trees_score_like_the_fitted_forest_whatever_the_row_order(spark, planted):
     forest = fit_forest(fitting_rows(planted), SMALL_FOREST)
     trees = forest_as_trees(spark, forest, "m")
-    scored = with_fitted_proba(with_proba(for_models(planted, ["m"]), trees), forest, "fitted")
+    scored = with_forest_proba(with_proba(for_models(planted, ["m"]), trees), forest, "fitted")
+    assert rows_of(trees, "tree_id") == [(number,) for number in range(SMALL_FOREST.trees)]
     assert scored.where("abs(proba - fitted) < 1e-12").count() == planted.count()
     again = fit_forest(fitting_rows(planted.repartition(7)), SMALL_FOREST)
     assert_same_table(forest_as_trees(spark, again, "m"), trees)
@@ -143,13 +144,14 @@ def test_identical_users_are_dealt_evenly_and_none_is_lost(spark):
     rows = fitting_rows(matrix_table(spark, inputs, [0] * 9000))
     sizes = [size for _, size in rows_of(rows.groupBy(F.spark_partition_id()).count())]
     assert sum(sizes) == 9000
-    assert max(sizes) < 1.2 * 9000 / min(4, spark.sparkContext.defaultParallelism)
+    assert len(sizes) > 1
+    assert max(sizes) < 1.2 * 9000 / len(sizes)
 
 
 def test_the_leaf_bound_limits_the_size_of_a_tree(spark):
     noise = matrix_table(spark, random_inputs(1000, seed=2), [0, 1] * 500)
     forest = fit_forest(fitting_rows(noise), ForestSettings(trees=5, max_leaves=10))
-    assert 1 < max(tree.numNodes for tree in forest.trees) <= 2 * 10 + 1
+    assert 1 < max(tree.numNodes for part in forest for tree in part.trees) <= 2 * 10 + 1
 
 
 def test_the_forest_finds_a_planted_rule(planted, store):

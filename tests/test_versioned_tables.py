@@ -80,6 +80,16 @@ def test_replacing_touches_only_the_shards_concerned(store, rows):
     assert [Path(folder).name for folder in target.superseded()] == ["key=b", "key=c", "key=b"]
 
 
+def test_compacting_a_shard_keeps_its_rows_in_fewer_files(store, rows):
+    target = store.table("t", SCHEMA, ["key"])
+    for value in range(3):
+        target.append(rows(("a", value), ("b", value)))
+    before = rows_of(target.read())
+    target.compact(shards=["a"])
+    assert rows_of(target.read()) == before
+    assert [len(target.read(shards=[key]).inputFiles()) for key in "ab"] == [1, 3]
+
+
 def test_rows_of_another_shape_and_unsafe_tags_are_refused(store, rows):
     target = store.table("t", SCHEMA)
     with pytest.raises(SchemaMismatch, match="key is missing; value is string, not bigint"):
@@ -89,7 +99,7 @@ def test_rows_of_another_shape_and_unsafe_tags_are_refused(store, rows):
     assert target.commits() == []
 
 
-def test_upserts_keep_the_newest_row_and_are_folded(spark, tmp_path, rows):
+def test_upserts_keep_the_newest_row_and_are_compacted(spark, tmp_path, rows):
     target = KeyedTable(spark, str(tmp_path / "t"), SCHEMA, "key", max_layers=2)
     for number, key in enumerate("abaca"):
         target.upsert(rows((key, number)))
