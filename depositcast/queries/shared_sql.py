@@ -4,15 +4,32 @@ They are written for plainness, not speed, and share no code or constant with th
 block is a parenthesised subquery over views named after the input tables.
 """
 
-PRODUCT_COLUMNS = (
-    "acciones_ars plazos_fijos_usd plazos_fijos_ars bonos_usd bonos_ars fima_usd fima_ars "
-    "cedears_ars cedears_usd"
-).split()
-SCALED_COLUMNS = "transferencias distinct_sections pf".split()
-FLAG_INPUTS = (
-    "acciones_ars bonos_usd bonos_ars plazos_fijos_usd plazos_fijos_ars fima_usd fima_ars "
-    "cedears_ars cedears_usd inversor seccion_inversiones"
-).split()
+# The product columns of the feature table, and the model inputs that are scaled or kept as flags.
+PRODUCT_COLUMNS = [
+    "acciones_ars",
+    "plazos_fijos_usd",
+    "plazos_fijos_ars",
+    "bonos_usd",
+    "bonos_ars",
+    "fima_usd",
+    "fima_ars",
+    "cedears_ars",
+    "cedears_usd",
+]
+SCALED_COLUMNS = ["transferencias", "distinct_sections", "pf"]
+FLAG_INPUTS = [
+    "acciones_ars",
+    "bonos_usd",
+    "bonos_ars",
+    "plazos_fijos_usd",
+    "plazos_fijos_ars",
+    "fima_usd",
+    "fima_ars",
+    "cedears_ars",
+    "cedears_usd",
+    "inversor",
+    "seccion_inversiones",
+]
 INPUTS = [*SCALED_COLUMNS, "user_type_1", "user_type_2", "user_type_3", *FLAG_INPUTS]
 FEATURE_LIST = (
     f"n_porfolios, {', '.join(PRODUCT_COLUMNS)}, inversor, user_type, pf, transferencias, "

@@ -10,6 +10,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from depositcast.sources.files import full_path
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -36,11 +38,14 @@ def checkpoint_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if folder is None and not context.master.startswith("local"):
+    named, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if named is not None:
+        if in_use is None or not in_use.startswith(f"{full_path(spark, named)}/"):
+            context.setCheckpointDir(named)
+    elif in_use is None:
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="depositcast-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="depositcast-"))
     return context.getCheckpointDir()
 
 

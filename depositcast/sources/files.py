@@ -9,6 +9,12 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
+def full_path(spark: SparkSession, folder: str) -> str:
+    """A path as Spark reports it: absolute, with its scheme and without a closing slash."""
+    file_system, path = _resolve(spark, folder)
+    return file_system.makeQualified(path).toString().rstrip("/")
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents."""
     file_system, path = _resolve(spark, folder)

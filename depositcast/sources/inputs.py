@@ -1,5 +1,6 @@
 """Reading the input tables with their declared schemas."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,8 @@ from depositcast import schemas
 from depositcast.sources.files import matching_paths
 from depositcast.sources.small import empty_table
 
+log = logging.getLogger(__name__)
+
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A Parquet file or folder, read with a declared schema."""
@@ -49,6 +52,7 @@ class InputTables:
     def predictions(self) -> DataFrame:
         """Before the first scoring run there is no such table, which is read as an empty one."""
         if not matching_paths(self.spark, self.path("stored_predictions")):
+            log.warning("%s holds no predictions, so they are taken to be empty", self.folder)
             return empty_table(self.spark, schemas.PREDICTIONS)
         return self._read("stored_predictions", schemas.PREDICTIONS)
 

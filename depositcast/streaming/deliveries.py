@@ -72,6 +72,21 @@ def write_once(
     return writer.foreachBatch(handle)
 
 
+def write_totals(
+    totals: DataFrame, store: Store, name: str, target: VersionedTable
+) -> DataStreamWriter:
+    """A writer that replaces `target` with a whole aggregate after each delivery.
+
+    It is for totals by hour or by run, which do not grow with the traffic. They go into one file,
+    where they would otherwise take one per state partition.
+    """
+
+    def replace(delivery: DataFrame, tag: str) -> None:
+        target.replace(delivery.repartition(1), tag)
+
+    return write_once(totals, store, name, target, replace).outputMode("complete")
+
+
 def drain(writer: DataStreamWriter) -> None:
     """Process everything that has arrived, then stop."""
     writer.trigger(availableNow=True).start().awaitTermination()

@@ -14,7 +14,7 @@ from depositcast.runtime import materialize
 from depositcast.schemas import CONFUSION, LONG, record
 from depositcast.sources.store import Store
 from depositcast.sources.versioned import VersionedTable
-from depositcast.streaming.deliveries import first_occurrences, write_once
+from depositcast.streaming.deliveries import first_occurrences, write_totals
 
 LIVE_CONFUSION = record(record(batch_id=LONG), CONFUSION)
 
@@ -48,5 +48,4 @@ def evaluate_live(sessions: DataFrame, batches: DataFrame, store: Store) -> Data
         F.sum(positives * (1 - selected)).alias("fn"),
         F.sum(positives * selected).alias("tp"),
     )
-    table = live_confusion(store)
-    return write_once(counts, store, "evaluation", table, table.replace).outputMode("complete")
+    return write_totals(counts, store, "evaluation", live_confusion(store))

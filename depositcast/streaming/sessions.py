@@ -10,7 +10,7 @@ from depositcast.sources.session_log import SessionLog, gather_days
 from depositcast.sources.small import run_keys
 from depositcast.sources.store import Store
 from depositcast.sources.versioned import VersionedTable
-from depositcast.streaming.deliveries import write_once
+from depositcast.streaming.deliveries import write_once, write_totals
 
 HOURLY_TRAFFIC = record(
     start_date=DATE, start_hour=INT, n_sessions=LONG, n_hits=LONG, transferencias=LONG, pf=LONG
@@ -43,6 +43,4 @@ def hourly_table(store: Store) -> VersionedTable:
 
 def count_hourly(sessions: DataFrame, store: Store) -> DataStreamWriter:
     """Keep counts per start hour. The state, 24 rows a day, is written whole each time."""
-    table = hourly_table(store)
-    writer = write_once(hourly_traffic(sessions), store, "hourly", table, table.replace)
-    return writer.outputMode("complete")
+    return write_totals(hourly_traffic(sessions), store, "hourly", hourly_table(store))

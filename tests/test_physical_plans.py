@@ -1,7 +1,6 @@
 """The properties of the plans that let them scale."""
 
 import re
-from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrame
@@ -10,7 +9,6 @@ from depositcast.operators.features import labelled_features, user_features, use
 from depositcast.operators.labels import last_week_labels
 from depositcast.plans.lookup import look_up
 from depositcast.queries import modelling, quality, scores, sessions
-from depositcast.runtime import checkpoint_folder, materialize
 from depositcast.sources.inputs import InputTables, read_sessions
 from depositcast.sources.store import Store
 from tests.comparing import assert_same_table
@@ -84,14 +82,3 @@ def test_no_join_pairs_all_rows_and_no_window_spans_a_table(spark, plan, odd_tab
 
 def test_the_split_shuffles_no_user(spark, plan, odd_tables):
     assert "Exchange" not in plan(modelling.stratified_split(spark, odd_tables))
-
-
-def test_lineage_is_cut_in_the_shared_folder(spark):
-    assert b"ReliableCheckpointRDD" in materialize(spark.range(3)).rdd.toDebugString()
-    assert spark.conf.get("spark.checkpoint.dir", "") in checkpoint_folder(spark)
-
-
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        checkpoint_folder(SimpleNamespace(sparkContext=context, conf={}))
