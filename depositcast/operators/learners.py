@@ -112,7 +112,8 @@ def forest_as_trees(
 ) -> DataFrame:
     """A fitted forest as rows of the trees table, the one format in which models are kept.
 
-    MLlib saves one Parquet row per node, numbered from the root of its tree.
+    MLlib saves one Parquet row per node, numbered from the root of its tree. A tree whose
+    bootstrap sample was empty has no vote, and is left out.
     """
 
     def saved_nodes(part: int) -> DataFrame:
@@ -132,10 +133,10 @@ def forest_as_trees(
     }
     node = F.struct(
         *[F.when(is_split, value).alias(name) for name, value in split.items()],
-        F.zeroifnull(F.try_divide(positives, negatives + positives)).alias("proba"),
+        (positives / (negatives + positives)).alias("proba"),
     )
     in_order = F.sort_array(F.collect_list(F.struct("id", node.alias("node"))))["node"]
-    trees = nodes.groupBy("tree_id").agg(in_order.alias("nodes"))
+    trees = nodes.where(negatives + positives > 0).groupBy("tree_id").agg(in_order.alias("nodes"))
     return trees.select("tree_id", F.lit(model).alias("model"), "nodes")
 
 
@@ -159,17 +160,21 @@ def with_fitted_proba(
     inputs: Sequence[str] = MODEL_INPUTS,
 ) -> DataFrame:
     """Add the probability of label 1 under an MLlib model that is still in memory."""
-    scored = fitted.transform(matrix.withColumn("features", array_to_vector(F.array(*inputs))))
+    scored = fitted.transform(_with_features(matrix, inputs))
     return scored.select(*matrix.columns, vector_to_array("probability")[1].alias(name))
 
 
-def with_forest_proba(matrix: DataFrame, forest: Forest, name: str) -> DataFrame:
-    """`with_fitted_proba` for a forest: the mean over the trees of all its parts."""
-    sizes = {f"{name}_{number}": part.getNumTrees for number, part in enumerate(forest)}
-    for column, part in zip(sizes, forest):
-        matrix = with_fitted_proba(matrix, part, column)
-    total = sum(F.col(column) * trees for column, trees in sizes.items())
-    return matrix.withColumn(name, total / sum(sizes.values())).drop(*sizes)
+def with_forest_proba(
+    matrix: DataFrame, forest: Forest, name: str, inputs: Sequence[str] = MODEL_INPUTS
+) -> DataFrame:
+    """`with_fitted_proba` for a forest: the share of label 1 in the votes of all its parts."""
+    votes = vector_to_array("rawPrediction")
+    tally = _with_features(matrix, inputs).withColumns({"against": F.lit(0), "for": F.lit(0)})
+    for part in forest:
+        added = {"against": F.col("against") + votes[0], "for": F.col("for") + votes[1]}
+        tally = part.transform(tally).withColumns(added).select(tally.columns)
+    share = F.col("for") / (F.col("for") + F.col("against"))
+    return tally.select(*matrix.columns, share.alias(name))
 
 
 def fit_logistic_weights(
@@ -194,3 +199,7 @@ def logistic_proba(weights: dict[str, float]) -> Column:
     """The probability of label 1 under `fit_logistic_weights`."""
     terms = [F.col(name) * weight for name, weight in weights.items() if name != INTERCEPT]
     return 1 / (1 + F.exp(-sum(terms, F.lit(weights[INTERCEPT]))))
+
+
+def _with_features(matrix: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    return matrix.withColumn("features", array_to_vector(F.array(*inputs)))

@@ -159,7 +159,7 @@ def _visits(members: DataFrame, cells: Cells, wanted: int, slack: float) -> Data
         _, distances = closest(queries, _matrix(cell["vector"]), wanted)
         reach = distances.max(axis=1) if len(cell) >= wanted else np.full(len(points), math.inf)
         index, visited = cells_in_reach(Cells(*shared.value), queries, reach / (1 + slack))
-        return points.select(["user_id", "vector"]).take(index).append_column("cell", [visited])
+        return _users_at(points, index).append_column("cell", [visited])
 
     return members.groupBy("cell").applyInArrow(plan_visits, record(_USER, cell=LONG))
 
@@ -187,8 +187,8 @@ def _candidates(visits: DataFrame, members: DataFrame, wanted: int, tasks: int)
         cell = cell.sort_by("user_id")
         index, distances = closest(_matrix(visitors["location"]), _matrix(cell["vector"]), wanted)
         visitor = np.repeat(np.arange(len(visitors)), index.shape[1])
-        found = cell.select(["user_id", "vector"]).take(index.ravel())
-        found = found.append_column("point", visitors["point"].take(visitor))
+        found = _users_at(cell, index.ravel())
+        found = found.append_column("point", visitors["point"].take(visitor).cast(pa.string()))
         return found.append_column("distance", [distances.ravel()])
 
     visited, hosting = ["visited_cell", "visited_shard"], ["cell", "shard"]
@@ -202,5 +202,11 @@ def _candidates(visits: DataFrame, members: DataFrame, wanted: int, tasks: int)
     )
 
 
+def _users_at(users: pa.Table, index: np.ndarray) -> pa.Table:
+    """Spark may send ids as large strings, but takes only plain ones back."""
+    chosen = users.take(index)
+    return pa.table({"user_id": chosen["user_id"].cast(pa.string()), "vector": chosen["vector"]})
+
+
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.asarray(pc.list_flatten(vectors)).reshape(len(vectors), -1)

@@ -162,6 +162,22 @@ def test_the_forest_finds_a_planted_rule(planted, store):
     assert (users.prediction == (users.proba > 0.5)).all()
 
 
+def test_the_fewest_users_that_can_be_fitted(spark, store):
+    """With four train rows, some bootstrap samples are empty or hold one label only."""
+    six_users = matrix_table(spark, random_inputs(6, seed=1), [0, 1] * 3)
+    users = experiments.holdout_predictions(six_users, store).toPandas()
+    assert len(users) == 6
+    assert users.proba.between(0, 1).all()
+    assert experiments.holdout_predictions(six_users.where("user_id > 'u00001'"), store).isEmpty()
+
+
+def test_users_who_are_all_alike_get_one_score(spark, store):
+    alike = matrix_table(spark, np.ones((16, 17)), [0, 1] * 8)
+    scored = experiments.challenge_with_boosting(alike, store, SMALL_FOREST, BoostingSettings(2))
+    assert scored.select("forest_proba", "boosted_proba").distinct().count() == 1
+    assert rows_of(experiments.logistic_predictions(alike, store), "proba") == [(0.5,)] * 16
+
+
 def test_both_learners_beat_past_deposits_on_held_out_users(spark, large_tables):
     found = modelling.boosted_challenger(spark, large_tables).where("subset = 'test'")
     pf = modelling.training_matrix(spark, large_tables).select("user_id", "pf")
