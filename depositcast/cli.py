@@ -204,7 +204,6 @@ def _parser() -> argparse.ArgumentParser:
     store = _option("--store", required=True, help="root folder of the store")
     log = _option("--sessions", help="Parquet session log (default: the store's own log)")
     output = _option("--output", help="new folder for the result (default: show its first rows)")
-    day = {"type": _day_argument, "metavar": "YYYY-MM-DD"}
 
     option = command("import", _import, store)
     for table in ("registry", "trees", "predictions", "evaluations"):
@@ -217,22 +216,22 @@ def _parser() -> argparse.ArgumentParser:
     option("--days-are-mixed", action="store_true", help="shuffle by day before writing")
 
     option = command("train", _train, store, log)
-    option("--as-of", **day, help="default: today")
+    option("--as-of", **_DAY, help="default: today")
     option("--trees", type=int, default=ForestSettings.trees)
     option("--max-depth", type=int, default=ForestSettings.max_depth)
     option("--min-leaf-rows", type=int, default=ForestSettings.min_leaf_rows)
 
     option = command("score", _score, store, log)
-    option("--as-of", **day, help="first day of the predicted week (default: yesterday)")
+    option("--as-of", **_DAY, help="first day of the predicted week (default: yesterday)")
     option("--keep-training-scaling", action="store_true", help="do not refit on the scored users")
 
     option = command("evaluate", _evaluate, store, log)
-    option("--as-of", **day, help="day after the evaluated week (default: yesterday)")
+    option("--as-of", **_DAY, help="day after the evaluated week (default: yesterday)")
     option("--threshold", type=float, default=DECISION_THRESHOLD)
 
     option = command("cycle", _cycle, store, log)
-    option("--first", **day, required=True, help="first run date")
-    option("--last", **day, help="last run date (default: the first)")
+    option("--first", **_DAY, required=True, help="first run date")
+    option("--last", **_DAY, help="last run date (default: the first)")
 
     option = command("lookup", _lookup, store, output)
     option("--user-id", help="one user to look up")
@@ -242,24 +241,42 @@ def _parser() -> argparse.ArgumentParser:
     option("--batches", required=True, help="Parquet table of score batches")
 
     option = command("audience", _audience, store)
-    option("--week", **day, required=True, help="the predicted week")
+    option("--week", **_DAY, required=True, help="the predicted week")
     option("--share", type=float, default=0.1, help="share of the scored users")
 
-    option = command("query", _query, output)
-    option("name", choices=sorted(QUERIES), metavar="NAME", help=", ".join(sorted(QUERIES)))
-    option("--data", required=True, help="folder of the input tables")
+    _add_query_command(commands.add_parser, output)
+    _add_stream_command(commands.add_parser, store)
+    return parser
+
+
+def _add_query_command(add_parser: Callable, output: argparse.ArgumentParser) -> None:
+    query = add_parser("query", help=_query.__doc__, description=_query.__doc__)
+    query.set_defaults(run=_query)
+    names = query.add_subparsers(dest="name", required=True, metavar="NAME")
+    data = _option("--data", required=True, help="folder of the input tables")
+    for name, function in QUERIES.items():
+        names.add_parser(name, parents=[data, output], help=function.__doc__.replace("%", "%%"))
+
 
-    stream = commands.add_parser("stream", help=_stream.__doc__, description=_stream.__doc__)
+def _add_stream_command(add_parser: Callable, store: argparse.ArgumentParser) -> None:
+    stream = add_parser("stream", help=_stream.__doc__, description=_stream.__doc__)
     stream.set_defaults(run=_stream)
-    jobs = stream.add_subparsers(dest="job", required=True)
+    jobs = stream.add_subparsers(dest="job", required=True, metavar="JOB")
     source = _option("--source", required=True, help="folder in which the files arrive")
     every = _option("--every", help="interval such as '5 minutes' (default: catch up, then stop)")
-    as_of = _option("--as-of", **day, required=True, help="date of the coming scoring run")
+    as_of = _option("--as-of", **_DAY, required=True, help="date of the coming scoring run")
     batches = _option("--batches", required=True, help="Parquet table of score batches")
-    extras = {"features": [as_of], "scores": [as_of], "evaluation": [batches]}
-    for job in ("ingest", "hourly", "upsert", "lookups", "training", *extras):
-        jobs.add_parser(job, parents=[store, source, every, *extras.get(job, [])])
-    return parser
+    for job, extras, purpose in (
+        ("ingest", [], "append each distinct session to the store's log"),
+        ("hourly", [], "count sessions, transfers and conversions by hour"),
+        ("features", [as_of], "keep the features of the coming scoring run current"),
+        ("scores", [as_of], "rescore users as their sessions arrive"),
+        ("evaluation", [batches], "keep the confusion counts of score batches current"),
+        ("training", [], "train each month as soon as its days have arrived"),
+        ("upsert", [], "merge rows of score batches into the predictions"),
+        ("lookups", [], "answer each request once"),
+    ):
+        jobs.add_parser(job, parents=[store, source, every, *extras], help=purpose)
 
 
 def _option(name: str, **settings) -> argparse.ArgumentParser:
@@ -274,3 +291,6 @@ def _day_argument(text: str) -> date:
         return parse_day(text)
     except ValueError as error:
         raise argparse.ArgumentTypeError(str(error)) from None
+
+
+_DAY = {"type": _day_argument, "metavar": "YYYY-MM-DD"}

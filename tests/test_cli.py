@@ -1,10 +1,13 @@
 import json
 import shutil
+from pathlib import Path
 
 import pytest
 
 from depositcast.cli import main
+from depositcast.streaming.features import live_scores
 from depositcast.streaming.predictions import answers_table
+from tests.comparing import rows_of
 
 
 @pytest.fixture
@@ -18,7 +21,7 @@ def run(spark, store, capsys):
     return call
 
 
-def test_from_an_export_to_an_evaluated_week(spark, run, odd_tables):
+def test_from_an_export_to_an_evaluated_week(spark, run, store, odd_tables):
     run("ingest", "--export", f"{odd_tables}/web_sessions.parquet")
     run("publish-preprocessor")
     (trained,) = run("train", "--as-of", "2024-05-01", "--trees", "5", "--max-depth", "4")
@@ -32,6 +35,10 @@ def test_from_an_export_to_an_evaluated_week(spark, run, odd_tables):
     (evaluated,) = run("evaluate", "--as-of", "2024-05-13")
     assert evaluated["file_name_in_bucket"] == scored["model"]
 
+    source = ["--source", f"{odd_tables}/web_sessions*"]
+    assert main(["stream", "scores", "--store", store.root, *source, "--as-of", "2024-05-06"]) == 0
+    assert set(rows_of(live_scores(store, "2024-05-06").read(), "model")) == {(scored["model"],)}
+
 
 def test_taking_over_existing_tables(spark, run, tmp_path, odd_tables):
     def path(name: str) -> str:
@@ -54,6 +61,20 @@ def test_a_stream_catches_up_with_a_folder_and_stops(store, tmp_path, odd_tables
     assert answers_table(store).read().count() == 400
 
 
+@pytest.mark.parametrize(
+    "job", ["ingest", "hourly", "features", "evaluation", "training", "upsert"]
+)
+def test_every_stream_starts_from_the_command_line(store, tmp_path, odd_tables, job):
+    extras = {
+        "features": ["--as-of", "2024-05-20"],
+        "evaluation": ["--batches", f"{odd_tables}/score_batches.parquet"],
+    }
+    (tmp_path / "arrivals").mkdir()
+    options = ["--store", store.root, "--source", str(tmp_path / "arrivals"), *extras.get(job, [])]
+    assert main(["stream", job, *options]) == 0
+    assert any(Path(store.root, "stream_checkpoints").glob(f"{job}*"))
+
+
 @pytest.mark.parametrize("command", ["train", "score", "evaluate"])
 def test_a_job_that_can_do_nothing_fails_with_a_reason(spark, store, capsys, command):
     assert main([command, "--store", store.root]) == 1
