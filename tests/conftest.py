@@ -8,8 +8,6 @@ from depositcast.runtime import start_session
 from depositcast.sources.store import Store
 from tests.odd_tables import write_empty_tables, write_odd_tables
 
-pytest.register_assert_rewrite("tests.comparing")
-
 # Settings that make small data behave like large: many partitions, shuffled joins and short Arrow
 # batches. The time zone is far from UTC as well, which must not matter.
 SPREAD_OUT = {
