@@ -1,17 +1,49 @@
-"""Joins in which a few keys may hold much of one side."""
+"""Joins in which a few keys may hold much of one side, and the other side may be of any size."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from depositcast.schemas import require_schema
 
 MAX_SALTS = 1024
+MAX_BROADCAST_BYTES = 64 * 2**20
 
+_ROW_OVERHEAD_BYTES = 32
 _SALT = "_salt"
 _PARTNER = "_partner"
 _PARTNER_SALT = "_partner_salt"
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows, measured one by one, stay within `MAX_BROADCAST_BYTES`.
+
+    This reads them, so they should be materialized.
+    """
+    row_bytes = _bytes_of(F.struct("*"), rows.schema) + _ROW_OVERHEAD_BYTES
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """The rows, marked for broadcast if they fit; otherwise a join will shuffle them."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
+def lookup_join(
+    many: DataFrame,
+    few: DataFrame,
+    key: str,
+    spread_by: str,
+    how: str = "inner",
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
+    """Join `many` to the materialized table `few`: in place if that fits a broadcast, and as a
+    `salted_join` if it does not."""
+    if fits_broadcast(few):
+        return many.join(F.broadcast(few), key, how)
+    return salted_join(many, few, key, spread_by, how, keys_from=keys_from)
+
+
 def salted_join(
     many: DataFrame,
     few: DataFrame,
@@ -21,20 +53,19 @@ def salted_join(
     condition: Column | None = None,
     keys_from: DataFrame | None = None,
 ) -> DataFrame:
-    """An inner or left join of `many` to `few`, which has few rows per key.
+    """An inner, left, semi or anti join of `many` to `few`, which has few rows per key.
 
-    One pass over the keys of `many` finds all that exceed a partition's fair share, the null key
-    included; the sketch holds at most one key per salt. Their rows are spread over the salts by
-    the column `spread_by`, and only their partners in `few` are repeated.
+    The keys of `many` that exceed a partition's fair share are found first, the null key included.
+    Their rows are spread over the salts by the column `spread_by`, and only their partners in
+    `few` are repeated.
 
-    That pass should be cheap: `many` is a scan or is materialized, or `keys_from` is such a table
-    with the same keys. The sides share no column name but the key.
+    Reading those keys should be cheap: `many` is a scan or is materialized, or `keys_from` is such
+    a table with the same keys. The sides share no column name but the key.
     """
     require_schema(few.schema, many.select(key).schema, "the joined table")
     partitions = int(many.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = min(2 * partitions, MAX_SALTS)
-    keys = (many if keys_from is None else keys_from).select(F.xxhash64(key).alias("key"))
-    is_hot = F.xxhash64(key).isin(keys.freqItems(["key"], 1 / salts).first()[0])
+    is_hot = F.xxhash64(key).isin(hot_hashes(many if keys_from is None else keys_from, key, salts))
 
     own_salt = F.when(is_hot, F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
@@ -44,3 +75,30 @@ def salted_join(
     matches = (F.col(key) == F.col(_PARTNER)) & (F.col(_SALT) == F.col(_PARTNER_SALT))
     joined = left.join(right, matches if condition is None else matches & condition, how)
     return joined.drop(_SALT, _PARTNER, _PARTNER_SALT)
+
+
+def hot_hashes(rows: DataFrame, key: str, shares: int) -> list[int]:
+    """The hashes of the repeated keys that hold more than one in `shares` of the rows.
+
+    A sketch names at most `shares` candidates, most of them by chance, so they are then counted.
+    """
+    keys = rows.select(F.xxhash64(key).alias("key"))
+    is_candidate = F.col("key").isin(keys.freqItems(["key"], 1 / shares).first()[0])
+    counts = dict(keys.groupBy(F.when(is_candidate, F.col("key"))).count().collect())
+    fair_share = max(sum(counts.values()) / shares, 1)
+    return [found for found, count in counts.items() if found is not None and count > fair_share]
+
+
+def _bytes_of(value: Column, kind: T.DataType) -> Column:
+    """About the room that a value takes in a row of Spark."""
+    word = F.lit(8).cast("long")
+    if isinstance(kind, T.StringType | T.BinaryType):
+        return word + F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(kind, T.StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), word)
+    if isinstance(kind, T.MapType):
+        return _bytes_of(F.to_json(value), T.StringType())
+    if isinstance(kind, T.ArrayType):
+        total = F.aggregate(value, word, lambda n, item: n + _bytes_of(item, kind.elementType))
+        return F.coalesce(total, word)
+    return word

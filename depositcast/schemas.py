@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from depositcast.spec import FEATURES
 
+BINARY = T.BinaryType()
 BOOLEAN = T.BooleanType()
 DATE = T.DateType()
 DOUBLE = T.DoubleType()
