@@ -21,7 +21,7 @@ from depositcast.llm.kernels.batches import key_groups
 from depositcast.llm.kernels.bits import mix
 from depositcast.llm.kernels.ragged import Ragged, ranges
 from depositcast.llm.kernels.similarity import SKETCH_TOKENS, TOKEN_TYPE, agreeing, first_reachable
-from depositcast.operators.skew import lookup_join
+from depositcast.operators.skew import broadcast_if_small, lookup_join
 from depositcast.runtime import materialize
 from depositcast.schemas import LONG, record
 
@@ -108,15 +108,17 @@ def candidate_ties(sketches: DataFrame, search: PathSearch) -> DataFrame:
     members = _shared_nodes(roots, search, search.trees)
     is_leaf = F.col("size") <= search.leaf_size
     leaves, ties = [members.where(is_leaf)], []
+    sketches = walking = _only_of(members, sketches)
     while not (large := members.where(~is_leaf)).isEmpty():
-        dense = materialize(_dense_nodes(large, sketches, search))
+        walking = _only_of(large, walking)
+        dense = materialize(_dense_nodes(large, walking, search))
         judged = lookup_join(large, dense, "node", "set_id", "left")
         ties.append(judged.where("is_dense").select("set_id", F.col("first").alias("other")))
         loose = judged.where(F.isnull("is_dense"))
         if loose.isEmpty():
             break
         parents = loose.groupBy("set_id").agg(F.collect_list("node").alias("nodes"))
-        members = _shared_nodes(parents.join(sketches, "set_id"), search, SUBTREES)
+        members = _shared_nodes(parents.join(walking, "set_id"), search, SUBTREES)
         leaves.append(members.where(is_leaf))
 
     # Close sets meet in many trees, and the same company needs only one comparison.
@@ -138,6 +140,12 @@ def _sketches_of(batch: pa.RecordBatch) -> np.ndarray:
     return Ragged.from_bytes(batch["sketch"], TOKEN_TYPE).values.reshape(-1, SKETCH_TOKENS)
 
 
+def _only_of(members: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Most sets are soon alone in their nodes, and their sketches need not be moved again."""
+    wanted = broadcast_if_small(materialize(members.select("set_id").distinct()))
+    return materialize(sketches.select("set_id", "sketch").join(wanted, "set_id", "semi"))
+
+
 def _shared_nodes(parents: DataFrame, search: PathSearch, subtrees: int) -> DataFrame:
     """Walk each set down from its `nodes`. Of the nodes reached, give the members of those that
     have several, with the node's `size` and its `first` member."""
