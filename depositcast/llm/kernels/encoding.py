@@ -8,10 +8,12 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain
+from itertools import batched, chain, islice, repeat
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from depositcast.llm.kernels.batches import text_slices
@@ -19,11 +21,13 @@ from depositcast.llm.kernels.ragged import Ragged
 
 ID_TYPE = np.dtype("<u4")
 
-# Long slices hold more repeats, and pay less often for looking through the known chunks.
-ENCODING_SLICE_BYTES = 4 * 2**20
-MAX_KNOWN_BYTES = 8 * 2**20
+# A long slice holds many repeats, which Arrow removes before Python sees a chunk.
+ENCODING_SLICE_BYTES = 2 * 2**20
+MAX_KNOWN_CHARACTERS = 6 * 2**20
 _CHUNKS_AT_ONCE = 20_000
+_WORDS_PER_LINE = 200
 
+_BYTE_LEVEL_SPACE = "Ġ"
 # The split pattern of word-level BPE vocabularies that drop white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _WORD_SPLIT = dict(type="Split", pattern={"Regex": _WORD_PATTERN}, behavior="Removed", invert=True)
@@ -45,14 +49,38 @@ _STOP = _byte_class(rb"[.,]")
 _VISIBLE = _byte_class(rb"[!-;=-~\xc3-\xe0\xe4-\xf4]")
 
 
+class _WordMarks(NamedTuple):
+    """The tokens that show where words meet: they close one, or else open one with its space."""
+
+    ids: np.ndarray
+    close: bool
+
+    @classmethod
+    def of(cls, model: dict) -> "_WordMarks":
+        suffix = model.get("end_of_word_suffix")
+        marks = [
+            number
+            for token, number in model["vocab"].items()
+            if (token.endswith(suffix) if suffix else token.startswith(_BYTE_LEVEL_SPACE))
+        ]
+        return cls(np.array(marks, ID_TYPE), bool(suffix))
+
+    def split(self, ids: np.ndarray) -> Ragged:
+        """The ids of a line of words, one row per word."""
+        marks = np.flatnonzero(np.isin(ids, self.ids))
+        return Ragged(ids, np.append(0, marks + 1) if self.close else np.append(marks, len(ids)))
+
+
 class Encoder:
-    """Encodes texts through `encode_chunks`, remembering at most `MAX_KNOWN_BYTES` of chunks."""
+    """Encodes texts through `encode_chunks`, remembering chunks up to `MAX_KNOWN_CHARACTERS`."""
 
     def __init__(self, definition: str, encode_chunks: Callable[[list[str]], Ragged]):
-        self._cuts_words = cuts_at_words(json.loads(definition))
+        parsed = json.loads(definition)
+        self._word_marks = _WordMarks.of(parsed["model"]) if cuts_at_words(parsed) else None
         self._encode_chunks = encode_chunks
-        self._known = pa.array([], pa.binary())
+        self._known: dict[str, int] = {}
         self._known_ids = Ragged.from_lengths(np.empty(0, ID_TYPE), [])
+        self._known_characters = 0
 
     @classmethod
     def of_library(cls, definition: str) -> "Encoder":
@@ -73,7 +101,7 @@ class Encoder:
     def encode(self, texts: pa.Array, end_id: int | None = None) -> Ragged:
         """The ids of each text, followed by `end_id` if there is one."""
         raw = Ragged.from_bytes(texts)
-        cuts = _word_cuts(raw) if self._cuts_words else np.unique(raw.offsets)
+        cuts = _word_cuts(raw) if self._word_marks else np.unique(raw.offsets)
         ids = self._look_up(Ragged(raw.values, cuts).to_bytes())
         offsets = ids.offsets[np.searchsorted(cuts, raw.offsets)]
         if end_id is None:
@@ -81,30 +109,52 @@ class Encoder:
         return Ragged(np.insert(ids.values, offsets[1:], end_id), offsets + np.arange(len(offsets)))
 
     def _look_up(self, chunks: pa.Array) -> Ragged:
-        # The known chunks are distinct and come first, so they keep their places in the dictionary.
-        held = len(self._known)
-        coded = pa.concat_arrays([self._known, chunks]).dictionary_encode()
-        new = coded.dictionary[held:].cast(pa.string())
-        encoded = [
-            self._encode_chunks(new[start : start + _CHUNKS_AT_ONCE].to_pylist())
-            for start in range(0, len(new), _CHUNKS_AT_ONCE)
-        ]
-        self._known, self._known_ids = coded.dictionary, Ragged.concat([self._known_ids, *encoded])
-        ids = self._known_ids.take(coded.indices[held:].to_numpy())
-        if self._known.nbytes > MAX_KNOWN_BYTES:
-            # Frequent words turn up early, so the oldest chunks are the ones worth keeping.
-            keep = np.searchsorted(Ragged.from_bytes(self._known).offsets[1:], MAX_KNOWN_BYTES // 2)
-            self._known, self._known_ids = self._known[:keep], self._known_ids.take(np.arange(keep))
+        coded = chunks.dictionary_encode()
+        distinct = coded.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False)
+        rows = np.fromiter(map(self._known.get, distinct, repeat(-1)), np.int64, len(distinct))
+        new = distinct[rows < 0]
+        rows[rows < 0] = new_rows = len(self._known) + np.arange(len(new))
+        parts = np.split(new, range(_CHUNKS_AT_ONCE, len(new), _CHUNKS_AT_ONCE))
+        self._known_ids = Ragged.concat([self._known_ids, *map(self._encode_new, parts)])
+        self._known.update(zip(new, new_rows.tolist()))
+        self._known_characters += sum(map(len, new))
+        ids = self._known_ids.take(rows).take(coded.indices.to_numpy())
+
+        while self._known_characters > MAX_KNOWN_CHARACTERS:
+            # Frequent words turn up early, so the older half is the one worth keeping.
+            self._known = dict(islice(self._known.items(), len(self._known) // 2))
+            self._known_ids = self._known_ids.take(np.arange(len(self._known)))
+            self._known_characters = sum(map(len, self._known))
         return ids
 
+    def _encode_new(self, chunks: np.ndarray) -> Ragged:
+        """A call costs as much as a word, so plain words are encoded in lines and told apart by
+        their marks. Each has at least one, and the rare line with more is not used."""
+        if self._word_marks:
+            matches = pc.match_substring_regex(pa.array(chunks, pa.string()), r"^ \pL+$")
+            is_word = matches.to_numpy(zero_copy_only=False)
+            lines = list(map("".join, batched(chunks[is_word], _WORDS_PER_LINE)))
+            words = self._word_marks.split(self._encode_chunks(lines).values)
+            if len(words.lengths) == is_word.sum():
+                both = Ragged.concat([self._encode_chunks(chunks[~is_word].tolist()), words])
+                return both.take(np.argsort(np.argsort(is_word, kind="stable")))
+        return self._encode_chunks(chunks.tolist())
+
+
+def worker_encoder(shared: dict, make: Callable[[str], Encoder]) -> Encoder:
+    """The encoder of a broadcast tokenizer. It is kept in the Python worker's own copy of the
+    broadcast value, so the worker's next task starts with the words that this one has seen."""
+    if "encoder" not in shared:
+        shared["encoder"] = make(shared["definition"])
+    return shared["encoder"]
+
 
 def encoded_slices(
-    batches: Iterable[pa.RecordBatch], definition: str, end_id: int
+    batches: Iterable[pa.RecordBatch], shared: dict, end_id: int
 ) -> Iterator[tuple[pa.Array, Ragged]]:
     """The `doc_id` column and the library's token ids of each slice of a task's rows."""
-    encoder = None
     for batch in text_slices(batches, ENCODING_SLICE_BYTES):
-        encoder = encoder or Encoder.of_library(definition)
+        encoder = worker_encoder(shared, Encoder.of_library)
         yield batch["doc_id"], encoder.encode(batch["text"], end_id)
 
 
@@ -118,6 +168,7 @@ def cuts_at_words(definition: dict) -> bool:
             is_local = all(step in _LOCAL_NORMALIZERS for step in normalizers)
         case _:
             is_local = False
+    is_local &= definition["model"]["type"] == "BPE"
     return is_local and all(
         is_literal(token) and re.fullmatch(r"<[^\s.,]*", token["content"])
         for token in definition["added_tokens"]
@@ -142,5 +193,7 @@ def _word_cuts(texts: Ragged) -> np.ndarray:
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[:-2] = blank[:-1] & visible[1:]
     is_cut[1:-1] |= letter[:-1] & stop[1:]
+    # What follows the last byte of a text belongs to another, and is no reason to cut.
+    is_cut[texts.offsets - 1] = False
     is_cut[texts.offsets] = True
     return np.flatnonzero(is_cut)

@@ -25,7 +25,7 @@ from pyspark.sql.types import ArrayType
 from depositcast.llm.documents import texts
 from depositcast.llm.kernels.encoding import ID_TYPE, encoded_slices
 from depositcast.llm.kernels.ragged import Ragged, offsets_of, record_lists, slices
-from depositcast.llm.vocabularies import broadcast_definition
+from depositcast.llm.vocabularies import broadcast_tokenizer
 from depositcast.operators.ranking import with_position
 from depositcast.schemas import BINARY, LONG, record
 from depositcast.sources.inputs import read_table
@@ -47,7 +47,7 @@ class PackingSettings:
     tiers: tuple[int, ...] = (256, 1024, 4096)
     devices: int = 8
     device_tokens: int = 16_384
-    pool_tokens: int = 4_000_000
+    pool_tokens: int = 2_000_000
 
     def __post_init__(self) -> None:
         if not self.tiers or any(low >= high for low, high in pairwise((0, *self.tiers))):
@@ -106,11 +106,11 @@ def pack_documents(
     windows. Of documents of equal length, the one read last is placed first. Null ids and repeated
     rows are packed like any other, other columns are ignored, and an empty table gives no sequence.
     """
-    definition = broadcast_definition(docs.sparkSession, tokenizer_file)
+    tokenizer = broadcast_tokenizer(docs.sparkSession, tokenizer_file)
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pool = []
-        for encoded in encoded_slices(batches, definition.value, end_id):
+        for encoded in encoded_slices(batches, tokenizer.value, end_id):
             pool.append(encoded)
             if sum(len(ids.values) for _, ids in pool) >= settings.pool_tokens:
                 yield from _packed_pool(pool, settings.tiers)

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 
 from depositcast.llm.documents import texts
 from depositcast.llm.kernels.batches import text_slices
-from depositcast.llm.kernels.encoding import ENCODING_SLICE_BYTES, Encoder
+from depositcast.llm.kernels.encoding import ENCODING_SLICE_BYTES, Encoder, worker_encoder
 from depositcast.llm.kernels.merging import ArrayMerger, require_byte_level_bpe
 from depositcast.llm.kernels.ragged import Ragged
-from depositcast.llm.vocabularies import broadcast_definition
+from depositcast.llm.vocabularies import broadcast_tokenizer
 from depositcast.schemas import LONG, record
 
 COUNTS = record(doc_id=LONG, n_bytes=LONG, n_tokens=LONG)
@@ -31,14 +31,17 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     A null or empty text has no tokens, and a long one is counted whole. Null ids and repeated rows
     each give their own row, other columns are ignored, and an empty table gives an empty result.
     """
-    definition = broadcast_definition(docs.sparkSession, tokenizer_file)
-    require_byte_level_bpe(json.loads(definition.value))
+    tokenizer = broadcast_tokenizer(docs.sparkSession, tokenizer_file)
+    require_byte_level_bpe(json.loads(tokenizer.value["definition"]))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in text_slices(batches, ENCODING_SLICE_BYTES):
-            encoder = encoder or Encoder(definition.value, ArrayMerger(definition.value).encode)
+            encoder = worker_encoder(tokenizer.value, _merging_encoder)
             sizes = Ragged.from_bytes(batch["text"]).lengths, encoder.encode(batch["text"]).lengths
             yield pa.record_batch([batch["doc_id"], *sizes], COUNTS.names)
 
     return texts(docs).select("doc_id", "text").mapInArrow(count, COUNTS)
+
+
+def _merging_encoder(definition: str) -> Encoder:
+    return Encoder(definition, ArrayMerger(definition).encode)

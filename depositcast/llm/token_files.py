@@ -23,7 +23,7 @@ from depositcast.llm.documents import texts
 from depositcast.llm.kernels.elias_fano import EliasFano
 from depositcast.llm.kernels.encoding import ID_TYPE, encoded_slices
 from depositcast.llm.kernels.ragged import Ragged
-from depositcast.llm.vocabularies import broadcast_definition
+from depositcast.llm.vocabularies import broadcast_tokenizer
 from depositcast.schemas import BINARY, LONG, record
 from depositcast.sources.inputs import read_table
 
@@ -62,11 +62,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     columns are ignored, and an empty table gives files without blocks.
     """
     spark = docs.sparkSession
-    definition = broadcast_definition(spark, tokenizer_file)
+    tokenizer = broadcast_tokenizer(spark, tokenizer_file)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, written = TaskContext.get().partitionId(), 0
-        for doc_ids, ids in encoded_slices(batches, definition.value, end_id):
+        for doc_ids, ids in encoded_slices(batches, tokenizer.value, end_id):
             yield _block(part, written, doc_ids, ids)
             written += len(ids.values)
 

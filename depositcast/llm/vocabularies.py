@@ -20,8 +20,9 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-def broadcast_definition(spark: SparkSession, path: str) -> Broadcast:
-    """The JSON of a `tokenizers` file, which only the machine that runs the program needs."""
+def broadcast_tokenizer(spark: SparkSession, path: str) -> Broadcast:
+    """A dictionary whose `definition` is the JSON of a `tokenizers` file, so that only the machine
+    that runs the program needs the file."""
     if Path(path).stat().st_size > MAX_DEFINITION_BYTES:
         raise ValueError(f"{path} is too large to be a tokenizer")
-    return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
+    return spark.sparkContext.broadcast({"definition": Path(path).read_text(encoding="utf-8")})

@@ -7,7 +7,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -54,6 +54,7 @@ def encoders(name: str) -> tuple[Tokenizer, Encoder, Encoder]:
 @pytest.mark.parametrize("name", [BYTE_TOKENIZER, WORD_TOKENIZER])
 @settings(deadline=None, max_examples=400)
 @given(texts=text_batches)
+@example(texts=["\n\n", ".", "an İa that splits in two"])
 def test_chunking_and_array_merging_give_the_ids_of_the_library(name, texts):
     tokenizer, chunking, merging = encoders(name)
     expected = plain_ids(tokenizer, texts)
@@ -62,7 +63,7 @@ def test_chunking_and_array_merging_give_the_ids_of_the_library(name, texts):
 
 
 def test_an_encoder_that_has_to_forget_chunks_stays_right(monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_KNOWN_BYTES", 600)
+    monkeypatch.setattr(encoding, "MAX_KNOWN_CHARACTERS", 600)
     tokenizer, encoder, _ = encoders(BYTE_TOKENIZER)
     for seed in range(5):
         texts = [prose(seed, 300), "x" * 700]

@@ -19,7 +19,7 @@ def numbered(name: str, first: int, last: int) -> str:
 
 
 ROWS = [
-    # A crowd around one text, from close to far; a chain whose ends share nothing; a shared passage.
+    # A crowd around one text, close and far; a chain whose ends share nothing; a shared passage.
     *[(n, edited(prose(0, 250), 1 + n % 6, n)) for n in range(120)],
     *[(200 + n * 7 % 30, numbered("chain", 6 * n, 6 * n + 100)) for n in range(30)],
     *[(300 + n, f"{prose(1, 70)} {prose(300 + n, 30)}") for n in range(90)],
