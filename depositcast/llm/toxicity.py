@@ -24,7 +24,7 @@ from pyspark.sql.types import ArrayType
 from depositcast.llm.documents import IDENTITY, texts, without
 from depositcast.llm.fitting import labelled_sample, minimise, sigmoid, softplus
 from depositcast.llm.kernels.batches import text_slices
-from depositcast.llm.kernels.ragged import Ragged, offsets_of, record_lists, rows_holding
+from depositcast.llm.kernels.ragged import Ragged, record_lists, rows_holding
 from depositcast.llm.kernels.words import LETTERS_AND_DIGITS, Words
 from depositcast.schemas import DOUBLE, LONG, record
 

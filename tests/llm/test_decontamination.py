@@ -8,7 +8,6 @@ from depositcast.llm.decontamination import ContaminationRule, find_contaminatio
 from depositcast.operators import skew
 from depositcast.schemas import LONG, STRING, record
 from depositcast.sources.small import literal_table
-from tests.comparing import rows_of
 from tests.llm.corpus import ODD_DOCUMENTS, documents, prose
 
 QUESTION = [f"q{number}" for number in range(30)]
