@@ -17,11 +17,26 @@ from depositcast.operators.skew import salted_join
 def answer_requests(requests: DataFrame, predictions: DataFrame) -> DataFrame:
     """One row per request: its own columns, then `status`, the stored score and a `message`."""
     stored = predictions.select("user_id", nan_to_null("proba").alias("proba"), "predicted_week")
-    matched = _match_once(requests, stored)
+    return _answers(_match_once(requests, stored), requests.columns)
+
+
+def answer_one(user_id: str | None, predictions: DataFrame) -> DataFrame:
+    """`answer_requests` for a single id, as request 0: one filtered scan, and no join."""
+    wanted = F.lit(user_id).cast("string")
+    found = predictions.where(F.col("user_id") == wanted).agg(
+        F.lit(0).cast("long").alias("request_id"),
+        wanted.alias("user_id"),
+        F.max(nan_to_null("proba")).alias("proba"),
+        F.max("predicted_week").alias("predicted_week"),
+    )
+    return _answers(found, ["request_id", "user_id"])
+
+
+def _answers(matched: DataFrame, request_columns: list[str]) -> DataFrame:
     no_id, no_row = F.col("user_id").isNull(), F.col("predicted_week").isNull()
     unknown = F.concat(F.lit(spec.UNKNOWN_USER_MESSAGE), "user_id")
     return matched.select(
-        *requests.columns,
+        *request_columns,
         F.when(no_id, "missing_id").when(no_row, "unknown").otherwise("found").alias("status"),
         "proba",
         "predicted_week",

@@ -2,7 +2,7 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depositcast.days import DayLike, parse_day
@@ -12,31 +12,49 @@ from depositcast.functions.scores import has_valid_proba
 from depositcast.operators.ranking import with_position
 from depositcast.operators.registry import with_model_before
 from depositcast.runtime import materialize
+from depositcast.schemas import PREDICTIONS, WINNING_BATCHES
+
+
+def as_stored(predictions: DataFrame) -> DataFrame:
+    """Predictions with NaN as null, and with the ids of their batches, null where unknown."""
+    unknown = [name for name in WINNING_BATCHES.names if name not in predictions.columns]
+    changes = {"proba": nan_to_null("proba"), **dict.fromkeys(unknown, F.lit(None).cast("long"))}
+    return predictions.withColumns(changes).select(*PREDICTIONS.names, *WINNING_BATCHES.names)
 
 
 def merge_scores(stored: DataFrame, scores: DataFrame) -> DataFrame:
     """The predictions after new scores, at most one per user, have been written over them.
 
-    Each value is decided alone: the new one wins unless it is null or NaN, even if its week is
-    older. `outcome` says whether the user was 'inserted', 'updated' or 'kept'.
+    Each value is decided alone: the new one wins, even if its week is older, unless it is null or
+    NaN or its batch is not later than one already merged for that user. `outcome` says whether the
+    user was 'inserted', 'updated' or 'kept'.
     """
 
     def packed(rows: DataFrame, name: str) -> DataFrame:
-        values = F.struct(nan_to_null("proba").alias("proba"), "model", "predicted_week")
-        return rows.select("user_id", values.alias(name))
+        complete = as_stored(rows)
+        return complete.select("user_id", F.struct(*complete.columns[1:]).alias(name))
 
     old, new = F.col("old"), F.col("new")
-    outcome = F.when(old.isNull(), "inserted").when(new.isNull(), "kept").otherwise("updated")
+
+    def wins_by(batch: str) -> Column:
+        return new.isNotNull() & F.coalesce(new[batch] > old[batch], F.lit(True))
+
+    def decided(name: str, wins: Column) -> Column:
+        return F.coalesce(F.when(wins, new[name]), old[name]).alias(name)
+
+    row_wins = wins_by("last_batch_id")
+    proba_wins = wins_by("proba_batch_id") & new["proba"].isNotNull()
+    outcome = F.when(old.isNull(), "inserted").when(row_wins | proba_wins, "updated")
     return (
         packed(stored, "old")
         .join(packed(scores, "new"), "user_id", "full")
         .select(
             "user_id",
-            *[
-                F.coalesce(new[name], old[name]).alias(name)
-                for name in ("proba", "model", "predicted_week")
-            ],
-            outcome.alias("outcome"),
+            decided("proba", proba_wins),
+            decided("model", row_wins),
+            decided("predicted_week", row_wins),
+            *[F.greatest(new[name], old[name]).alias(name) for name in WINNING_BATCHES.names],
+            outcome.otherwise("kept").alias("outcome"),
         )
     )
 
@@ -44,14 +62,17 @@ def merge_scores(stored: DataFrame, scores: DataFrame) -> DataFrame:
 def collapse_batches(batches: DataFrame) -> DataFrame:
     """One score per user that has the effect of merging all batches in order of `batch_id`.
 
-    Repeated rows and arrival order make no difference, so this also works on a stream.
+    Repeated rows and arrival order make no difference.
     """
     proba = nan_to_null("proba")
+    batch_with_proba = F.when(proba.isNotNull(), F.col("batch_id"))
+    last = F.struct(F.col("batch_id").alias("last_batch_id"), "model", "predicted_week")
     newest = batches.groupBy("user_id").agg(
-        F.max_by(proba, F.when(proba.isNotNull(), F.col("batch_id"))).alias("proba"),
-        F.max(F.struct("batch_id", "model", "predicted_week")).alias("last"),
+        F.max_by(proba, batch_with_proba).alias("proba"),
+        F.max(batch_with_proba).alias("proba_batch_id"),
+        F.max(last).alias("last"),
     )
-    return newest.select("user_id", "proba", "last.model", "last.predicted_week")
+    return newest.select("user_id", "proba", "last.*", "proba_batch_id")
 
 
 def likeliest_users(predictions: DataFrame, week: DayLike, share: float = 0.1) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from depositcast.operators.predictions import collapse_batches, merge_scores
 from depositcast.runtime import materialize
+from depositcast.schemas import WINNING_BATCHES
 from depositcast.sources.small import run_keys
 from depositcast.sources.store import Store
 
@@ -18,9 +19,9 @@ _CAUGHT_UP_TAG = re.compile(r"batches-through_(-?\d+)")
 
 def merge_batch(batch: DataFrame, store: Store) -> DataFrame:
     """Merge one batch, and return the new predictions with each user's `outcome`."""
-    merged = materialize(merge_scores(store.predictions.read(), collapse_batches(batch)))
+    merged = materialize(merge_scores(store.predictions.read_for_merge(), collapse_batches(batch)))
     store.predictions.replace(merged, "batch")
-    return merged
+    return merged.drop(*WINNING_BATCHES.names)
 
 
 def last_merged_batch(store: Store) -> int | None:
@@ -39,5 +40,5 @@ def catch_up(batches: DataFrame, store: Store, batches_per_write: int = BATCHES_
     waiting = batches if done is None else batches.where(F.col("batch_id") > done)
     for ids in batched(run_keys(waiting, "batch_id"), batches_per_write):
         scores = collapse_batches(batches.where(F.col("batch_id").between(ids[0], ids[-1])))
-        merged = merge_scores(store.predictions.read(), scores)
+        merged = merge_scores(store.predictions.read_for_merge(), scores)
         store.predictions.replace(merged, f"batches-through_{ids[-1]}")

@@ -44,7 +44,8 @@ def run_weeks(sessions: DataFrame, store: Store, first: DayLike, last: DayLike)
 
 def _score_and_count(sessions: DataFrame, store: Store, day: date) -> None:
     model = current_model(store, day)
-    merged = materialize(merge_scores(store.predictions.read(), new_scores(sessions, store, model)))
+    scores = new_scores(sessions, store, model)
+    merged = materialize(merge_scores(store.predictions.read_for_merge(), scores))
     counts = merged.agg(
         F.lit(model.week).alias("run_date"),
         F.lit(model.name).cast(STRING).alias("scoring_model"),

@@ -1,16 +1,11 @@
 """On-demand lookups in the current predictions."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from depositcast.functions.numbers import nan_to_null
-from depositcast.operators.lookups import answer_requests
-from depositcast.schemas import LONG, STRING, record
-from depositcast.sources.small import literal_table
+from depositcast.operators.lookups import answer_one, answer_requests
 from depositcast.sources.store import Store
 
-_REQUEST = record(request_id=LONG, user_id=STRING)
-
 
 def served_predictions(store: Store) -> DataFrame:
     """All current predictions as a lookup gives them: an imported NaN is shown as null."""
@@ -24,6 +19,5 @@ def look_up(store: Store, wanted: DataFrame | str | None) -> DataFrame:
     """
     predictions = store.predictions.read()
     if isinstance(wanted, DataFrame):
-        return answer_requests(wanted.select(_REQUEST.names), predictions)
-    request = literal_table(store.spark, [(0, wanted)], _REQUEST)
-    return answer_requests(request, predictions.where(F.col("user_id") == F.lit(wanted)))
+        return answer_requests(wanted.select("request_id", "user_id"), predictions)
+    return answer_one(wanted, predictions)

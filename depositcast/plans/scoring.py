@@ -86,7 +86,7 @@ def score_users(
     model = current_model(store, run_date("score", as_of))
     if model.problem is None:
         scores = new_scores(sessions, store, model, refit_scaling)
-        merged = merge_scores(store.predictions.read(), scores)
+        merged = merge_scores(store.predictions.read_for_merge(), scores)
         store.predictions.replace(merged, f"score-{model.week}")
     return model
 

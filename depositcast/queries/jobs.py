@@ -118,8 +118,7 @@ def replay_score_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = InputTables(spark, data_dir)
     store = Store.scratch(spark, predictions=tables.predictions())
     catch_up(tables.score_batches(), store)
-    last = tables.score_batches().groupBy("user_id").agg(F.max("batch_id").alias("last_batch_id"))
-    return served_predictions(store).join(last, "user_id", "left")
+    return store.predictions.read_for_merge().drop("proba_batch_id")
 
 
 def plan_job_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,6 +69,8 @@ TRAINING_SET = record(USER_FEATURES, label=LONG)
 TRAINING_EXTRACT = record(USER_FEATURES, label=STRING)
 
 PREDICTIONS = record(user_id=STRING, proba=DOUBLE, model=STRING, predicted_week=STRING)
+# The last score batch merged into a prediction, and the last one that gave it a probability.
+WINNING_BATCHES = record(last_batch_id=LONG, proba_batch_id=LONG)
 SCORE_BATCHES = record(record(batch_id=LONG), PREDICTIONS)
 LOOKUP_REQUESTS = record(request_id=LONG, requested_at=SITE_TIME, user_id=STRING)
 

@@ -9,8 +9,9 @@ from pyspark.sql.types import StructType
 
 from depositcast import schemas
 from depositcast.runtime import scratch_folder
+from depositcast.sources.prediction_table import PredictionTable
 from depositcast.sources.small import union_all
-from depositcast.sources.versioned import KeyedTable, VersionedTable
+from depositcast.sources.versioned import KeyedTable, StagedTable, VersionedTable
 
 
 class Store:
@@ -34,7 +35,7 @@ class Store:
         self.root = str(root).rstrip("/")
         self.registry = self.table("model_registry", schemas.REGISTRY, initial=registry)
         self.imported_trees = self.table("imported_trees", schemas.TREES, initial=trees)
-        self.predictions = self.table("predictions", schemas.PREDICTIONS, initial=predictions)
+        self.predictions = PredictionTable(spark, f"{self.root}/predictions", predictions)
         self.evaluations = self.table("evaluation_log", schemas.EVALUATIONS, initial=evaluations)
         self.preprocessor = self.table("preprocessor", schemas.PREPROCESSOR)
 
@@ -61,11 +62,13 @@ class Store:
         """Where the stream of this name keeps its offsets and state."""
         return f"{self.root}/stream_checkpoints/{name}"
 
-    def model_table(self, model: str, part: str, schema: StructType) -> VersionedTable:
-        """One of the tables that make up a model. The name is escaped, as it may come from data."""
-        return self.table(f"models/name={quote(model, safe='')}/{part}", schema)
+    def model_table(self, model: str, part: str, schema: StructType) -> StagedTable:
+        """One of the tables that make up a model, which a training run publishes with its registry
+        row. The name is escaped, as it may come from data."""
+        path = f"{self.root}/models/name={quote(model, safe='')}/{part}"
+        return StagedTable(self.spark, path, schema, gate=self.registry)
 
-    def forest(self, model: str) -> VersionedTable:
+    def forest(self, model: str) -> StagedTable:
         """The trees of a model that was trained into this store."""
         return self.model_table(model, "trees", schemas.TREES)
 

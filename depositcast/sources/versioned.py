@@ -12,19 +12,23 @@ A table has one writer at a time and any number of readers.
 
 import posixpath
 import re
-from collections.abc import Collection, Sequence
+import uuid
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from depositcast.operators.skew import broadcast_if_small
 from depositcast.schemas import STRING, record, require_schema
 from depositcast.sources.files import make_folder, matching_paths
 from depositcast.sources.small import empty_table
 
 _APPEND = "append"
 _REPLACE = "replace"
+_STAGED = "staged-"
+_MAX_KEYS_IN_FILTER = 500
 _COMMIT_NAME = re.compile(r"commit=(\d+)\.(append|replace)\.([\w-]+)")
 
 
@@ -93,7 +97,8 @@ class VersionedTable:
 
     def compact(self, shards: Collection | None = None) -> None:
         """Rewrite the table, or some shards, so that many small appends become few files."""
-        self.replace(self.read(shards).hint("rebalance", *self.partition_by), "compact")
+        rows = self.read(shards, self.schema)
+        self.replace(rows.hint("rebalance", *self.partition_by), "compact")
 
     def commits(self) -> list[Commit]:
         """The complete writes, oldest first."""
@@ -179,20 +184,34 @@ class KeyedTable(VersionedTable):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, key: str, max_layers: int = 32
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: str,
+        max_layers: int = 32,
+        initial: DataFrame | None = None,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, initial=initial)
         self.key = key
         self.max_layers = max_layers
 
     def read(self, shards: Collection | None = None, schema: StructType | None = None) -> DataFrame:
         """The newest row of each key. The table has no shards to choose from."""
-        layers, schema = self._layers(), schema or self.schema
-        rows = self._scan(layers, schema)
-        if len(layers) <= 1:
-            return rows.drop("commit")
-        newest = F.max_by(F.struct(*schema.names), "commit").alias("newest")
-        return rows.groupBy(self.key).agg(newest).select("newest.*")
+        return self._newest(schema or self.schema, lambda rows: rows)
+
+    def read_keys(self, wanted: DataFrame) -> DataFrame:
+        """The rows of the keys that occur in a materialized table.
+
+        A few keys become a filter on the scan, and more are broadcast while they fit. Either way
+        the rest of this table is not shuffled.
+        """
+        keys = wanted.select(self.key).dropna()
+        few = [key for (key,) in keys.head(_MAX_KEYS_IN_FILTER + 1)]
+        if len(few) <= _MAX_KEYS_IN_FILTER:
+            return self._newest(self.schema, lambda rows: rows.where(F.col(self.key).isin(few)))
+        keys = broadcast_if_small(keys)
+        return self._newest(self.schema, lambda rows: rows.join(keys, self.key, "semi"))
 
     def upsert(self, rows: DataFrame, tag: str = "run") -> None:
         """Write rows, at most one per key, over those with the same key."""
@@ -203,6 +222,41 @@ class KeyedTable(VersionedTable):
     def _layers(self) -> list[str]:
         return self._live_folders().get("", [])
 
+    def _newest(self, schema: StructType, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        if self._is_initial():
+            return narrow(self._initial.select(schema.names))
+        layers = self._layers()
+        rows = narrow(self._scan(layers, schema))
+        if len(layers) <= 1:
+            return rows.select(schema.names)
+        newest = F.max_by(F.struct(*schema.names), "commit").alias("newest")
+        return rows.groupBy(self.key).agg(newest).select("newest.*")
+
+
+class StagedTable(VersionedTable):
+    """A table whose writes under a `staged_tag` count only once `gate` has a write with that tag.
+
+    One write to the gate thus publishes changes to several tables together.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, gate: VersionedTable):
+        super().__init__(spark, path, schema)
+        self.gate = gate
+
+    def commits(self) -> list[Commit]:
+        """The complete and published writes, oldest first."""
+        written = super().commits()
+        return [c for c in written if not c.tag.startswith(_STAGED) or self.gate.has(c.tag)]
+
+    def folder_of(self, tag: str) -> str:
+        """Where the write with this tag lies, published or not."""
+        return {commit.tag: commit.path for commit in super().commits()}[tag]
+
+
+def staged_tag(step: str) -> str:
+    """A new tag for the writes of one attempt at a step."""
+    return f"{_STAGED}{uuid.uuid4().hex}-{step}"
+
 
 def _as_commits(paths: Sequence[str]) -> list[Commit]:
     names = ((_COMMIT_NAME.fullmatch(posixpath.basename(path)), path) for path in paths)

@@ -47,12 +47,12 @@ def store(spark: SparkSession, tmp_path) -> Store:
 
 @pytest.fixture(scope="session")
 def typical_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -63,3 +63,9 @@ def odd_tables(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_tables(tmp_path_factory) -> str:
     return write_empty_tables(tmp_path_factory.mktemp("empty"))
+
+
+def _sample_tables(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {size}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], size)

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from depositcast.operators import skew
 from depositcast.operators.ranking import (
     SLICE,
     range_slices,
@@ -11,7 +12,7 @@ from depositcast.operators.ranking import (
     with_running_max,
     with_running_sums,
 )
-from depositcast.operators.skew import salted_join
+from depositcast.operators.skew import fits_broadcast, hot_hashes, salted_join
 from depositcast.schemas import LONG, STRING, record
 from tests.builders import table
 from tests.comparing import assert_same_table
@@ -60,3 +61,13 @@ def test_a_salted_join_spreads_the_hot_key(spark, rows):
     few = table(spark, [("hot", 3)], record(key=STRING, low=LONG))
     joined = salted_join(rows, few, "key", "id", "left").withColumn("task", F.spark_partition_id())
     assert joined.where("key = 'hot'").select("task").distinct().count() >= 4
+
+
+def test_only_keys_that_are_really_frequent_count_as_hot(rows):
+    assert (len(hot_hashes(rows, "key", 16)), hot_hashes(rows, "id", 16)) == (2, [])
+
+
+def test_a_broadcast_is_judged_by_its_bytes_and_not_by_its_rows(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 5000)
+    nested = F.array(F.struct(F.repeat(F.lit("x"), 5000).alias("text"))).alias("items")
+    assert fits_broadcast(spark.range(50)) and not fits_broadcast(spark.range(1).select(nested))
