@@ -10,7 +10,9 @@ model has no trees is left out.
 
 from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
-from functools import partial
+from functools import reduce
+from itertools import groupby
+from operator import attrgetter, or_
 
 import numpy as np
 import pyarrow as pa
@@ -58,16 +60,6 @@ def with_proba(
     return means.withColumn("proba", F.col(_MEANS)[0]).drop(_MEANS)
 
 
-def with_proba_by_depth(
-    rows: DataFrame, trees: DataFrame, depths: Sequence[int], inputs: Sequence[str] = MODEL_INPUTS
-) -> DataFrame:
-    """Each row once per `max_depth`, with the `proba` of its forest cut off at that depth."""
-    tree_sum = partial(sum_reached_probas, depth_limits=tuple(depths))
-    means = _with_tree_means(rows, trees, inputs, tree_sum, len(depths), MAX_BROADCAST_NODES)
-    by_depth = F.map_from_arrays(F.lit(list(depths)), _MEANS)
-    return means.select(*rows.columns, F.explode(by_depth).alias("max_depth", "proba"))
-
-
 def top_reasons(
     rows: DataFrame, trees: DataFrame, count: int = 3, inputs: Sequence[str] = MODEL_INPUTS
 ) -> DataFrame:
@@ -137,15 +129,17 @@ def _loads(listing: Sequence[Row], max_nodes: int) -> list[list[Row]]:
 
 def _fetch(trees: DataFrame, load: Sequence[Row], inputs: Sequence[str]) -> dict[str, tuple]:
     """The trees of one load as plain arrays, by model."""
-    first, last = (
-        F.struct(F.lit(model).alias("model"), F.lit(tree_id).cast("long").alias("tree_id"))
-        for model, tree_id, _ in (load[0], load[-1])
-    )
-    chosen = trees.where(F.struct("model", "tree_id").between(first, last))
+    by_model = groupby(load, attrgetter("model"))
+    ids = {model: [tree.tree_id for tree in own] for model, own in by_model}
+    wanted = [
+        (F.col("model") == model) & F.col("tree_id").between(own[0], own[-1])
+        for model, own in ids.items()
+    ]
+    chosen = trees.where(reduce(or_, wanted))
     table = chosen.toArrow().sort_by("tree_id")
     return {
         model: tuple(flatten_trees(table.filter(pc.equal(table["model"], model)), inputs))
-        for model in {tree.model for tree in load}
+        for model in ids
     }
 
 

@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depositcast.operators.preprocessing import MODEL_INPUTS
+from depositcast.operators.rebalancing import rebalance
+from depositcast.operators.sampling import LabelCounts, sample_quotas, stratified_sample
 from depositcast.runtime import map_concurrently, materialize, scratch_folder
 from depositcast.spec import SEED
 
@@ -36,8 +38,11 @@ Forest = Sequence[RandomForestClassificationModel]
 class ForestSettings:
     """A random forest of bootstrap trees with Gini splits (Breiman, "Random Forests", 2001).
 
-    MLlib keeps the growing trees in one process. `max_leaves` bounds them whatever the number of
-    users, by asking each leaf to hold at least that fraction of the rows; all rows are still used.
+    No tree setting depends on the number of rows. MLlib splits an input between at most
+    `max_bins` ranges of its values, and keeps the growing trees in one process; that is why it is
+    given at most `max_train_users`, drawn as a seeded, stratified sample before rebalancing.
+    Hold-out and scoring always cover everyone. `tasks` overrides how many tasks share a fit.
+
     Each level of a fit also has a serial step, which overlaps with other work when the trees are
     fitted in several `parts` at once. Every part sees all rows.
     """
@@ -46,7 +51,9 @@ class ForestSettings:
     max_depth: int = 30
     min_leaf_rows: int = 1
     inputs_per_split: int = 4
-    max_leaves: int = 20_000
+    max_bins: int = 64
+    max_train_users: int = 500_000
+    tasks: int | None = None
     parts: int = 4
     seed: int = SEED
 
@@ -62,7 +69,29 @@ class BoostingSettings:
     seed: int = SEED
 
 
-def fitting_rows(rows: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> DataFrame:
+def users_to_fit(
+    train: DataFrame, counts: LabelCounts, settings: ForestSettings
+) -> tuple[DataFrame, LabelCounts]:
+    """All train users, or the sample that `max_train_users` allows, with their label counts."""
+    quotas = sample_quotas(counts, settings.max_train_users)
+    return train if quotas == counts else stratified_sample(train, quotas, settings.seed), quotas
+
+
+def balanced_fitting_rows(
+    train: DataFrame,
+    counts: LabelCounts,
+    settings: ForestSettings,
+    inputs: Sequence[str] = MODEL_INPUTS,
+) -> DataFrame:
+    """`fitting_rows` of the rebalanced `users_to_fit`; `counts` are those of the train labels."""
+    users, counts = users_to_fit(train, counts, settings)
+    balanced = rebalance(users, inputs, seed=settings.seed, counts=counts)
+    return fitting_rows(balanced, inputs, settings.tasks)
+
+
+def fitting_rows(
+    rows: DataFrame, inputs: Sequence[str] = MODEL_INPUTS, tasks: int | None = None
+) -> DataFrame:
     """`features` and `label` for the tree learners, materialized in a fixed layout.
 
     Bootstrap samples follow a row's place in its partition. With the layout decided by the rows'
@@ -71,7 +100,8 @@ def fitting_rows(rows: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> DataF
     """
     distinct = materialize(rows.groupBy(F.array(*inputs).alias("vector"), "label").count())
     total = distinct.agg(F.sum("count")).first()[0] or 0
-    tasks = math.ceil(max(math.sqrt(total / _ROWS_OF_A_SINGLE_TASK), total / _MAX_ROWS_PER_TASK, 1))
+    by_size = max(math.sqrt(total / _ROWS_OF_A_SINGLE_TASK), total / _MAX_ROWS_PER_TASK, 1)
+    tasks = tasks or math.ceil(by_size)
 
     dealt = distinct.withColumn(
         "hand", F.explode(F.sequence(F.lit(0), F.least("count", F.lit(tasks)) - 1))
@@ -94,7 +124,7 @@ def fit_forest(fitting: DataFrame, settings: ForestSettings = ForestSettings())
             numTrees=len(range(part, settings.trees, parts)),
             maxDepth=settings.max_depth,
             minInstancesPerNode=settings.min_leaf_rows,
-            minWeightFractionPerNode=1 / settings.max_leaves,
+            maxBins=settings.max_bins,
             featureSubsetStrategy=str(settings.inputs_per_split),
             impurity="gini",
             bootstrap=True,

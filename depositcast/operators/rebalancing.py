@@ -14,6 +14,7 @@ from depositcast.operators.preprocessing import MODEL_INPUTS
 from depositcast.operators.ranking import with_position
 from depositcast.operators.sampling import (
     MINORITY_RATIO,
+    LabelCounts,
     label_counts,
     majority_quota,
     minority_label,
@@ -39,13 +40,15 @@ def synthetic_rows(
     ratio: float = MINORITY_RATIO,
     k: int = NEIGHBOURS,
     seed: int = SEED,
+    counts: LabelCounts | None = None,
 ) -> DataFrame:
     """As many new minority rows as bring the minority level with the undersampled majority.
 
     Each lies the share `gap` of the way from a random minority user, `base_id`, to one of that
     user's `k` nearest minority neighbours. A lone minority user has no neighbour and gives none.
+    Passing the matrix's label `counts` saves a pass over it.
     """
-    counts = label_counts(matrix)
+    counts = counts or label_counts(matrix)
     label = minority_label(counts)
     size = counts[label]
     needed = majority_quota(counts, ratio) - size if size >= 2 else 0
@@ -54,9 +57,13 @@ def synthetic_rows(
     draws = matrix.sparkSession.range(needed).select(
         F.col("id").alias("draw"), (index_draw("id", "base", seed, size or 1) + 1).alias("position")
     )
-    bases = materialize(draws.join(with_position(minority, [], ["user_id"]), "position"))
+    # Only ids are numbered, and a user's draws travel together until the neighbours are at hand.
+    numbered = with_position(minority.select("user_id"), [], ["user_id"])
+    drawn = draws.groupBy("position").agg(F.collect_list("draw").alias("draws"))
+    bases = materialize(drawn.join(numbered, "position").join(minority, "user_id"))
+    listed = with_neighbours(bases, neighbourhoods(minority, k), k, "user_id")
     choice = index_draw("draw", "neighbour", seed, F.array_size("neighbours")).cast("int")
-    pairs = with_neighbours(bases, neighbourhoods(minority, k), k, "draw").withColumns(
+    pairs = listed.withColumn("draw", F.explode("draws")).withColumns(
         {"neighbour": F.get("neighbours", choice), "gap": uniform_draw("draw", "gap", seed)}
     )
 
@@ -79,10 +86,12 @@ def rebalance(
     inputs: Sequence[str] = MODEL_INPUTS,
     ratio: float = MINORITY_RATIO,
     seed: int = SEED,
+    counts: LabelCounts | None = None,
 ) -> DataFrame:
     """The inputs and labels to fit on, with equally many rows of each label."""
     real = undersample(matrix, ratio, seed).select(*inputs, "label")
-    return real.union(synthetic_rows(matrix, inputs, ratio, seed=seed).select(*inputs, "label"))
+    synthetic = synthetic_rows(matrix, inputs, ratio, seed=seed, counts=counts)
+    return real.union(synthetic.select(*inputs, "label"))
 
 
 def _vectors_of_label(matrix: DataFrame, label: int, inputs: Sequence[str]) -> DataFrame:

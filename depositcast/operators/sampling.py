@@ -84,6 +84,18 @@ def with_fold(rows: DataFrame, folds: int, seed: int = SEED) -> DataFrame:
     return rows.withColumn("fold", _random_part(rows, ticket("user_id", "fold", seed), ranks))
 
 
+def sample_quotas(counts: LabelCounts, max_rows: int) -> dict[int, int]:
+    """Rows per label in a sample of about `max_rows` with the same mix; a label keeps two."""
+    total = max(sum(counts.values()), max_rows)
+    return {label: max(n * max_rows // total, min(n, 2)) for label, n in counts.items()}
+
+
+def stratified_sample(rows: DataFrame, quotas: LabelCounts, seed: int = SEED) -> DataFrame:
+    """Exactly so many random rows of each label."""
+    cuts = {label: [quota] for label, quota in quotas.items()}
+    return rows.where(_random_part(rows, ticket("user_id", "sample", seed), lambda _: cuts) == 0)
+
+
 @dataclass(frozen=True)
 class Split:
     """Rows with their `subset`, and how many train rows each label has."""

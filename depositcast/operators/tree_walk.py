@@ -1,5 +1,6 @@
 """NumPy helpers that send a batch of users down stored decision trees."""
 
+from collections import deque
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
@@ -70,19 +71,14 @@ def flatten_trees(trees: pa.Table, inputs: Sequence[str]) -> FlatTrees:
     return FlatTrees(roots, depths, slot, threshold, children.ravel(), proba)
 
 
-def sum_reached_probas(
-    trees: FlatTrees, users: np.ndarray, depth_limits: Sequence[int | None] = (None,)
-) -> np.ndarray:
-    """Per user and depth limit, the sum over the trees of `proba` where the walk ends."""
+def sum_reached_probas(trees: FlatTrees, users: np.ndarray) -> np.ndarray:
+    """Per user, as one column, the sum over the trees of `proba` where the walk ends."""
     by_input = np.ascontiguousarray(users.T)
-    sums = np.zeros((len(depth_limits), len(users)))
+    sums = np.zeros(len(users))
     for root, depth in zip(trees.roots, trees.depths):
-        stops = [depth if limit is None else min(depth, limit) for limit in depth_limits]
-        for step, nodes in enumerate(_walk(trees, by_input, root, max(stops))):
-            for total, stop in zip(sums, stops):
-                if step == stop:
-                    total += _pick(trees.proba, nodes)
-    return sums.T
+        (leaves,) = deque(_walk(trees, by_input, root, depth), maxlen=1)
+        sums += _pick(trees.proba, leaves)
+    return sums[:, None]
 
 
 def sum_credits(trees: FlatTrees, users: np.ndarray) -> np.ndarray:

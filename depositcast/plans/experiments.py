@@ -4,26 +4,31 @@ Except for the logistic baseline, each experiment holds out the same fifth of th
 training would, and never rebalances the rows that it measures on.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import asdict, replace
+from functools import reduce
 from itertools import product
+from statistics import fmean
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depositcast.functions.numbers import flag
 from depositcast.functions.scores import is_likelier_than_not
-from depositcast.operators.forest_scoring import for_models, with_proba, with_proba_by_depth
+from depositcast.operators.forest_scoring import for_models, with_proba
 from depositcast.operators.learners import (
     BoostingSettings,
     Forest,
     ForestSettings,
+    balanced_fitting_rows,
     fit_boosted_trees,
     fit_forest,
     fit_logistic_weights,
     fitting_rows,
     forest_as_trees,
     logistic_proba,
+    users_to_fit,
     with_fitted_proba,
     with_forest_proba,
 )
@@ -65,7 +70,7 @@ def holdout_predictions(
     if not split.can_fit():
         return empty_table(store.spark, columns)
 
-    forest = fit_forest(fitting_rows(rebalance(split.train, seed=settings.seed)), settings)
+    forest = fit_forest(balanced_fitting_rows(split.train, split.train_counts, settings), settings)
     trees = _save_forest(store, forest, HOLDOUT_MODEL)
     scored = materialize(with_proba(for_models(split.rows, [HOLDOUT_MODEL]), trees))
 
@@ -91,7 +96,7 @@ def challenge_with_boosting(
     if not split.can_fit():
         return empty_table(store.spark, columns)
 
-    balanced = fitting_rows(rebalance(split.train, seed=settings.seed))
+    balanced = balanced_fitting_rows(split.train, split.train_counts, settings)
     fits = (
         lambda: _save_forest(store, fit_forest(balanced, settings), HOLDOUT_MODEL),
         lambda: fit_boosted_trees(balanced, boosting),
@@ -117,14 +122,15 @@ def compare_rebalancing_steps(
     if not split.can_fit():
         return empty_table(store.spark, record(_FIT_SIZES, METRICS, CONFUSION))
 
+    users, counts = users_to_fit(split.train, split.train_counts, settings)
     strategies = {
-        "none": lambda: split.train,
-        "undersample": lambda: undersample(split.train, seed=settings.seed),
-        "undersample_smote": lambda: rebalance(split.train, seed=settings.seed),
+        "none": lambda: users,
+        "undersample": lambda: undersample(users, seed=settings.seed),
+        "undersample_smote": lambda: rebalance(users, seed=settings.seed, counts=counts),
     }
 
     def fit(strategy: str) -> tuple[str, int, int]:
-        rows = fitting_rows(strategies[strategy]())
+        rows = fitting_rows(strategies[strategy](), tasks=settings.tasks)
         _save_forest(store, fit_forest(rows, settings), strategy)
         return strategy, *label_counts(rows).values()
 
@@ -144,8 +150,7 @@ def tune_depth_and_leaves(
 ) -> DataFrame:
     """Cross-validate every pair of depth and leaf size, then refit, store and test the best.
 
-    Ties go to the simpler forest. Trees grow greedily from the root, so a shallow forest is the
-    top of a deep one: one fit per fold and leaf size serves all depths.
+    Every pair is fitted on every fold. Ties go to the simpler forest.
     """
     split = Split.of(matrix, seed=settings.seed)
     if not split.can_fit(rows_per_label=2 * folds):
@@ -153,13 +158,15 @@ def tune_depth_and_leaves(
 
     folded = with_fold(split.train, folds, settings.seed)
     # The trials already run side by side, so each forest is fitted in one piece.
-    deepest = replace(settings, max_depth=max(depths), parts=1)
-    candidates = [replace(deepest, min_leaf_rows=size) for size in leaf_sizes]
-    cv_auc = _cross_validate(folded, store, folds, candidates, depths)
+    candidates = [
+        replace(settings, max_depth=depth, min_leaf_rows=size, parts=1)
+        for depth, size in product(sorted(depths, reverse=True), leaf_sizes)
+    ]
+    cv_auc = _cross_validate(folded, folds, candidates)
     best = max(cv_auc, key=lambda pair: (cv_auc[pair], -pair[0], pair[1]))
 
     chosen = replace(settings, max_depth=best[0], min_leaf_rows=best[1])
-    forest = fit_forest(fitting_rows(rebalance(split.train, seed=settings.seed)), chosen)
+    forest = fit_forest(balanced_fitting_rows(split.train, split.train_counts, settings), chosen)
     trees = _save_forest(store, forest, TUNED_MODEL)
     described = literal_table(store.spark, asdict(chosen).items(), SETTINGS).coalesce(1)
     store.model_table(TUNED_MODEL, "settings", SETTINGS).replace(described)
@@ -186,33 +193,31 @@ def logistic_predictions(matrix: DataFrame, store: Store) -> DataFrame:
 
 
 def _cross_validate(
-    folded: DataFrame,
-    store: Store,
-    folds: int,
-    candidates: Sequence[ForestSettings],
-    depths: Sequence[int],
+    folded: DataFrame, folds: int, candidates: Sequence[ForestSettings]
 ) -> dict[tuple[int, int], float]:
     """The mean AUC over the folds, by depth and leaf size."""
+    spark, trial_keys = folded.sparkSession, ["max_depth", "min_leaf_rows", "fold"]
 
     def without(fold: int) -> DataFrame:
-        return fitting_rows(rebalance(folded.where(F.col("fold") != fold), seed=candidates[0].seed))
+        others = folded.where(F.col("fold") != fold)
+        return balanced_fitting_rows(others, label_counts(others), candidates[0])
 
-    balanced = map_concurrently(store.spark, without, range(folds))
+    balanced = map_concurrently(spark, without, range(folds))
 
-    def measure(trial: tuple[ForestSettings, int]) -> dict[tuple[int, int], float]:
+    def score(trial: tuple[ForestSettings, int]) -> DataFrame:
         settings, fold = trial
-        model = f"tuning-leaf-{settings.min_leaf_rows}-fold-{fold}"
-        trees = _save_forest(store, fit_forest(balanced[fold], settings), model)
-        measured = for_models(folded.where(F.col("fold") == fold), [model])
-        cases = with_proba_by_depth(measured, trees, depths)
-        areas = classification_metrics(cases, ["max_depth"], is_likelier_than_not()).collect()
-        return {(row.max_depth, settings.min_leaf_rows): row.roc_acu for row in areas}
-
-    means: dict[tuple[int, int], float] = {}
-    for areas in map_concurrently(store.spark, measure, product(candidates, range(folds))):
-        for pair, area in areas.items():
-            means[pair] = means.get(pair, 0.0) + area / folds
-    return means
+        forest = fit_forest(balanced[fold], settings)
+        cases = with_forest_proba(folded.where(F.col("fold") == fold), forest, "proba").withColumns(
+            {"max_depth": F.lit(settings.max_depth), "min_leaf_rows": F.lit(settings.min_leaf_rows)}
+        )
+        return materialize(cases.select(*trial_keys, "proba", "label"))
+
+    scored = map_concurrently(spark, score, product(candidates, range(folds)))
+    cases = reduce(DataFrame.union, scored)
+    areas = defaultdict(list)
+    for row in classification_metrics(cases, trial_keys, is_likelier_than_not()).collect():
+        areas[row.max_depth, row.min_leaf_rows].append(row.roc_acu)
+    return {pair: fmean(by_fold) for pair, by_fold in areas.items()}
 
 
 def _save_forest(store: Store, forest: Forest, model: str) -> DataFrame:

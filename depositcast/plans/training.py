@@ -11,18 +11,22 @@ from depositcast.days import DayLike, parse_day, run_date
 from depositcast.functions.scores import is_likelier_than_not
 from depositcast.operators.features import labelled_features
 from depositcast.operators.forest_scoring import for_models, with_proba
-from depositcast.operators.learners import ForestSettings, fit_forest, fitting_rows, forest_as_trees
+from depositcast.operators.learners import (
+    ForestSettings,
+    balanced_fitting_rows,
+    fit_forest,
+    forest_as_trees,
+)
 from depositcast.operators.metrics import classification_metrics
 from depositcast.operators.preprocessing import Preprocessor, clean_labelled_rows
-from depositcast.operators.rebalancing import rebalance
 from depositcast.operators.registry import model_name, with_rounded_metrics
-from depositcast.operators.sampling import Split, majority_quota
+from depositcast.operators.sampling import Split, majority_quota, sample_quotas
 from depositcast.plans.preprocessor import load_preprocessor
 from depositcast.runtime import map_concurrently, materialize
 from depositcast.schemas import CONFUSION, LONG, REGISTRY, STRING, record
 from depositcast.sources.small import run_keys, union_all
 from depositcast.sources.store import Store
-from depositcast.sources.versioned import VersionedTable
+from depositcast.sources.versioned import VersionedTable, staged_tag
 
 log = logging.getLogger(__name__)
 
@@ -39,8 +43,9 @@ def train_model(
     """Train, store and register the model of `as_of`, by default today; return its summary row.
 
     A fifth of the users is held out for the metrics, and only the rest is rebalanced. The registry
-    row is written last, so a stopped run registers nothing and can simply be started again. With
-    fewer than two train users of either label, nothing is stored and no row is returned.
+    row is written last and publishes all parts of the model, so a stopped run changes nothing, not
+    even an earlier model of that date, and can simply be started again. With fewer than two train
+    users of either label, nothing is stored and no row is returned.
     """
     return train_models(sessions, store, [run_date("train", as_of)], settings)
 
@@ -54,12 +59,15 @@ def train_models(
     """`train_model` for several dates, which are fitted side by side and registered in order."""
     days = sorted({parse_day(day) for day in dates})
     definition = load_preprocessor(store)
-    built = map_concurrently(
-        store.spark, lambda day: _build_model(sessions, store, day, definition, settings), days
-    )
+    tags = {day: staged_tag(f"train-{day}") for day in days}
+
+    def build(day: date) -> DataFrame | None:
+        return _build_model(sessions, store, day, definition, settings, tags[day])
+
+    built = map_concurrently(store.spark, build, days)
     summaries = {day: summary for day, summary in zip(days, built) if summary is not None}
     for day, summary in summaries.items():
-        store.registry.append(summary, f"train-{day}")
+        store.registry.append(summary, tags[day])
     return union_all(store.spark, summaries.values(), SUMMARY)
 
 
@@ -94,9 +102,14 @@ def write_training_report(store: Store) -> DataFrame:
 
 
 def _build_model(
-    sessions: DataFrame, store: Store, day: date, definition: Preprocessor, settings: ForestSettings
+    sessions: DataFrame,
+    store: Store,
+    day: date,
+    definition: Preprocessor,
+    settings: ForestSettings,
+    tag: str,
 ) -> DataFrame | None:
-    """Store a model with its scaling, summary and report, and return the summary."""
+    """Stage a model with its scaling, summary and report, and return the summary."""
     model, inputs = model_name(day), definition.input_names
     users = materialize(clean_labelled_rows(labelled_features(sessions, day)))
     fitted = definition.fit(users)
@@ -105,27 +118,28 @@ def _build_model(
         log.warning("no model for %s: too few train users by label, %s", day, split.train_counts)
         return None
 
-    balanced = fitting_rows(rebalance(split.train, inputs, seed=settings.seed), inputs)
+    balanced = balanced_fitting_rows(split.train, split.train_counts, settings, inputs)
     forest = fit_forest(balanced, settings)
-    trees = store.forest(model).replace(forest_as_trees(store.spark, forest, model, inputs))
-    store.training_scaling(model).replace(fitted.to_table(store.spark))
+    trees = store.forest(model).replace(forest_as_trees(store.spark, forest, model, inputs), tag)
+    store.training_scaling(model).replace(fitted.to_table(store.spark), tag)
 
     held_out = with_proba(for_models(split.test, [model]), trees, inputs)
     metrics = classification_metrics(held_out, ["model"], is_likelier_than_not())
     n_test = sum(F.col(name) for name in CONFUSION.names)
+    fitted_counts = sample_quotas(split.train_counts, settings.max_train_users)
     facts = {
         "training_date": F.lit(day.isoformat()),
         "file_name_in_bucket": F.col("model"),
         "n_users": n_test + sum(split.train_counts.values()),
         "n_test": n_test,
-        "n_per_class": F.lit(majority_quota(split.train_counts)).cast(LONG),
+        "n_per_class": F.lit(majority_quota(fitted_counts)).cast(LONG),
         "n_positive": F.col("tp") + F.col("fn") + split.train_counts[1],
     }
-    summary = _summary(store, model).replace(metrics.withColumns(facts))
-    location = F.lit(store.forest(model).path)
-    report = with_rounded_metrics(summary).withColumn("location", location)
-    model_report(store, model).replace(report)
-    log.info("stored %s in %s", model, store.forest(model).path)
+    summary = _summary(store, model).replace(metrics.withColumns(facts), tag)
+    location = store.forest(model).folder_of(tag)
+    report = with_rounded_metrics(summary).withColumn("location", F.lit(location))
+    model_report(store, model).replace(report, tag)
+    log.info("stored %s in %s", model, location)
     return summary
 
 

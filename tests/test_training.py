@@ -18,16 +18,25 @@ from depositcast.operators.learners import (
     fit_forest,
     fitting_rows,
     forest_as_trees,
+    users_to_fit,
     with_forest_proba,
 )
 from depositcast.operators.preprocessing import MODEL_INPUTS, STANDARD_PREPROCESSOR, Preprocessor
-from depositcast.operators.sampling import label_counts, majority_quota, train_quotas
+from depositcast.operators.rebalancing import rebalance
+from depositcast.operators.sampling import (
+    Split,
+    label_counts,
+    majority_quota,
+    train_quotas,
+    with_fold,
+)
 from depositcast.plans import experiments
 from depositcast.plans.comparisons import backtest_retraining
 from depositcast.plans.preprocessor import publish_preprocessor
 from depositcast.plans.scoring import score_users, train_then_score
 from depositcast.plans.training import model_report, train_model
 from depositcast.queries import jobs, modelling, quality, streams
+from depositcast.runtime import map_concurrently
 from depositcast.sources.inputs import InputTables
 from depositcast.sources.store import Store
 from tests.builders import DEPOSIT, hit, matrix_table, random_inputs, session, session_table
@@ -148,10 +157,47 @@ def test_identical_users_are_dealt_evenly_and_none_is_lost(spark):
     assert max(sizes) < 1.2 * 9000 / len(sizes)
 
 
-def test_the_leaf_bound_limits_the_size_of_a_tree(spark):
-    noise = matrix_table(spark, random_inputs(1000, seed=2), [0, 1] * 500)
-    forest = fit_forest(fitting_rows(noise), ForestSettings(trees=5, max_leaves=10))
-    assert 1 < max(tree.numNodes for part in forest for tree in part.trees) <= 2 * 10 + 1
+def test_leaves_of_one_row_are_kept_however_many_rows_there_are(spark, tmp_path):
+    inputs = random_inputs(45_000, seed=2)
+    rows = fitting_rows(matrix_table(spark, inputs, np.arange(len(inputs)) % 500 == 0))
+    (forest,) = fit_forest(rows, ForestSettings(trees=2, max_depth=14, parts=1))
+    forest.save(str(tmp_path / "forest"))
+    nodes = spark.read.parquet(str(tmp_path / "forest" / "data"))
+    assert nodes.agg(F.min("nodeData.rawCount")).first()[0] == 1
+
+
+def test_the_bound_on_train_users_draws_a_repeatable_stratified_sample(planted):
+    counts, bounded = label_counts(planted), ForestSettings(max_train_users=500)
+    users, quotas = users_to_fit(planted, counts, bounded)
+    assert label_counts(users) == quotas == {label: n // 4 for label, n in counts.items()}
+    assert rows_of(users_to_fit(planted.repartition(7), counts, bounded)[0]) == rows_of(users)
+    assert users_to_fit(planted, counts, ForestSettings()) == (planted, counts)
+
+
+def test_a_stopped_second_training_leaves_the_registered_model_whole(log, store):
+    def parts() -> list:
+        tables = (store.forest(MODEL), store.training_scaling(MODEL), model_report(store, MODEL))
+        return [table.commits() for table in tables]
+
+    train_model(log, store, "2024-05-01", ForestSettings(trees=2, max_depth=2, max_train_users=200))
+    published = parts()
+    with stopped_at("model_registry"):
+        train_model(log, store, "2024-05-01", ForestSettings(trees=3, max_depth=2))
+    assert all(published) and parts() == published and store.trees([MODEL]).count() == 2
+
+
+def test_a_shallow_setting_is_measured_on_its_own_fits(planted, store):
+    found = experiments.tune_depth_and_leaves(planted, store, (2, 5), (20,), 3, SMALL_FOREST)
+    shallow = replace(SMALL_FOREST, max_depth=2, min_leaf_rows=20, parts=1)
+    folded = with_fold(Split.of(planted).train, 3)
+
+    def area(fold: int) -> float:
+        forest = fit_forest(fitting_rows(rebalance(folded.where(F.col("fold") != fold))), shallow)
+        users = with_forest_proba(folded.where(F.col("fold") == fold), forest, "proba").toPandas()
+        return pairwise_auc(users.proba, users.label)
+
+    mean_area = np.mean(map_concurrently(store.spark, area, range(3)))
+    assert found.where("max_depth = 2").first().cv_auc == pytest.approx(mean_area, abs=1e-9)
 
 
 def test_the_forest_finds_a_planted_rule(planted, store):
