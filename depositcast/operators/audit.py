@@ -1,10 +1,11 @@
 """Day-by-day quality of the session log."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depositcast import spec
 from depositcast.functions import tracking
+from depositcast.functions.digests import row_digest
 from depositcast.functions.numbers import flag
 from depositcast.runtime import materialize
 
@@ -24,7 +25,7 @@ def audit_days(sessions: DataFrame) -> DataFrame:
             anonymous == 1, tracking.event_count(spec.CONVERSION_CATEGORY)
         ),
     }
-    distinct_rows = sessions.groupBy("session_date", _row_digest(sessions)).agg(
+    distinct_rows = sessions.groupBy("session_date", row_digest(sessions.columns)).agg(
         F.count("*").alias("n_rows"),
         *[F.sum(finding).alias(name) for name, finding in findings.items()],
     )
@@ -38,10 +39,3 @@ def audit_days(sessions: DataFrame) -> DataFrame:
     span = days.agg(F.sequence(F.min("session_date"), F.max("session_date")).alias("span"))
     calendar = span.select(F.explode("span").alias("session_date"))
     return calendar.join(days, "session_date", "left").fillna(0)
-
-
-def _row_digest(rows: DataFrame) -> Column:
-    """SHA-256 of the row as JSON. Spark's own hashes skip nulls, and so cannot tell a null list
-    from an empty one."""
-    full_precision = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-    return F.unhex(F.sha2(F.to_json(F.struct(*rows.columns), full_precision), 256))

@@ -23,7 +23,7 @@ from depositcast.streaming.deliveries import drain, replay_table
 def stream_ingest_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, what the stored log holds after each distinct session was appended once."""
     store = Store.scratch(spark)
-    export = _session_stream(InputTables(spark, data_dir), schemas.SESSIONS)
+    export = _session_stream(store, data_dir, schemas.SESSIONS)
     drain(sessions.append_new_sessions(export, store))
     return SessionLog(store).sessions().groupBy("session_date").agg(
         F.count("*").alias("n_sessions"),
@@ -35,7 +35,7 @@ def stream_ingest_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions, hits, transfers and conversions per hour, counted as sessions arrive."""
     store = Store.scratch(spark)
-    drain(sessions.count_hourly(_session_stream(InputTables(spark, data_dir)), store))
+    drain(sessions.count_hourly(_session_stream(store, data_dir), store))
     return sessions.hourly_table(store).read()
 
 
@@ -44,7 +44,7 @@ def stream_scoring_features(
 ) -> DataFrame:
     """The features of the coming scoring run, kept current as sessions arrive."""
     store = Store.scratch(spark)
-    arriving = _session_stream(InputTables(spark, data_dir))
+    arriving = _session_stream(store, data_dir)
     drain(features.keep_features_current(arriving, store, as_of))
     return features.live_features(store, as_of).read()
 
@@ -58,7 +58,8 @@ def stream_score_users(
     model = current_model(store, as_of)
     scaling = load_preprocessor(store).fit(clean_labelled_rows(tables.training_extract()))
     if model.problem is None and scaling.saw_rows:
-        drain(features.keep_scores_current(_session_stream(tables), store, model, scaling))
+        arriving = _session_stream(store, data_dir)
+        drain(features.keep_scores_current(arriving, store, model, scaling))
     return features.live_scores(store, as_of).read()
 
 
@@ -66,7 +67,7 @@ def stream_upsert_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictions after the rows of all score batches were merged as they arrived."""
     tables = InputTables(spark, data_dir)
     store = Store.scratch(spark, predictions=tables.predictions())
-    scores = replay_table(spark, tables.path("score_batches"), schemas.SCORE_BATCHES)
+    scores = replay_table(store, tables.path("score_batches"), schemas.SCORE_BATCHES)
     drain(predictions.merge_arriving_scores(scores, store))
     return served_predictions(store)
 
@@ -75,7 +76,7 @@ def stream_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """One stored answer for each request of a stream, however often it was delivered."""
     tables = InputTables(spark, data_dir)
     store = Store.scratch(spark, predictions=tables.predictions())
-    requests = replay_table(spark, tables.path("lookup_requests"), schemas.LOOKUP_REQUESTS)
+    requests = replay_table(store, tables.path("lookup_requests"), schemas.LOOKUP_REQUESTS)
     drain(predictions.answer_arriving_requests(requests, store))
     return predictions.answers_table(store).read().drop("request_date")
 
@@ -83,18 +84,18 @@ def stream_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_live_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scoring run's confusion counts, kept current while its week's sessions arrive."""
     tables, store = InputTables(spark, data_dir), Store.scratch(spark)
-    drain(evaluation.evaluate_live(_session_stream(tables), tables.score_batches(), store))
+    drain(evaluation.evaluate_live(_session_stream(store, data_dir), tables.score_batches(), store))
     return evaluation.live_confusion(store).read()
 
 
 def stream_triggered_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """The models that arriving sessions set off, one for each month whose days are complete."""
     store = Store.scratch(spark)
-    training.replay_training(InputTables(spark, data_dir).sessions(), store)
+    training.replay_training(InputTables(spark, data_dir).path("web_sessions"), store)
     return training_summaries(store).select(*schemas.REGISTRY.names, "n_users", "n_positive")
 
 
 def _session_stream(
-    tables: InputTables, schema: StructType = schemas.SESSION_ACTIVITY
+    store: Store, data_dir: str, schema: StructType = schemas.SESSION_ACTIVITY
 ) -> DataFrame:
-    return replay_table(tables.spark, tables.path("web_sessions"), schema)
+    return replay_table(store, InputTables(store.spark, data_dir).path("web_sessions"), schema)

@@ -7,7 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from depositcast.schemas import SESSION_ACTIVITY, SESSIONS, STRING, record
+from depositcast.functions.digests import row_digest
+from depositcast.operators.skew import broadcast_if_small
+from depositcast.runtime import materialize
+from depositcast.schemas import BINARY, SESSION_ACTIVITY, SESSIONS, STRING, record
+from depositcast.sources.small import run_keys
 from depositcast.sources.store import Store
 
 ACCEPTED = "accepted"
@@ -18,11 +22,11 @@ class SessionLog:
     """Sessions under `session_date=<day>/status=<accepted or quarantined>`.
 
     Keeping both statuses in one shard lets a single write replace a day's accepted rows and its
-    quarantine together.
+    quarantine together. Each row is stored with its `digest`, by which copies are recognised.
     """
 
     def __init__(self, store: Store):
-        schema = record(SESSIONS, reject_reason=STRING, status=STRING)
+        schema = record(SESSIONS, digest=BINARY, reject_reason=STRING, status=STRING)
         self.table = store.table("session_log", schema, ["session_date", "status"])
 
     def sessions(
@@ -34,15 +38,25 @@ class SessionLog:
 
     def quarantine(self) -> DataFrame:
         """The rejected sessions, whole and with their `reject_reason`."""
-        return self.table.read().where(F.col("status") == QUARANTINED).drop("status")
+        return self.table.read().where(F.col("status") == QUARANTINED).drop("status", "digest")
 
     def replace_days(self, checked: DataFrame) -> None:
         """Replace the days that occur in these sessions; those with a `reject_reason` go to the
         quarantine."""
-        self.table.replace(_with_status(checked), "load")
+        self.table.replace(_with_status(_with_digest(checked)), "load")
+
+    def unseen(self, sessions: DataFrame) -> DataFrame:
+        """The distinct sessions that the log does not hold yet, with their `digest`.
+
+        A copy has the `session_date` of its original, so only the digests of those days are read.
+        """
+        arrived = materialize(_with_digest(sessions).dropDuplicates(["digest"]))
+        stored = self.table.read(run_keys(arrived, "session_date")).select("digest")
+        known = stored.join(broadcast_if_small(arrived.select("digest")), "digest", "semi")
+        return arrived.join(known, "digest", "anti")
 
     def append(self, sessions: DataFrame, tag: str) -> None:
-        """Add sessions to their days, all as accepted."""
+        """Add `unseen` sessions to their days, all as accepted."""
         checked = sessions.withColumn("reject_reason", F.lit(None).cast(STRING))
         self.table.append(_with_status(checked), tag)
 
@@ -53,6 +67,10 @@ def gather_days(sessions: DataFrame) -> DataFrame:
     return sessions.hint("rebalance", "session_date")
 
 
+def _with_digest(sessions: DataFrame) -> DataFrame:
+    return sessions.withColumn("digest", row_digest(SESSIONS.names))
+
+
 def _with_status(checked: DataFrame) -> DataFrame:
     status = F.when(F.col("reject_reason").isNull(), ACCEPTED).otherwise(QUARANTINED)
     return checked.withColumn("status", status)

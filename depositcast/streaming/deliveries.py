@@ -1,48 +1,63 @@
 """Reading files as a stream, and handling each delivery exactly once."""
 
+import hashlib
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from depositcast.runtime import scratch_folder
+from depositcast.runtime import task_count
 from depositcast.sources.inputs import read_table
 from depositcast.sources.store import Store
 from depositcast.sources.versioned import VersionedTable
 
 DELIVERIES = 3
 
-_ROWS_WORTH_A_FILE = 10_000
+_ROWS_PER_FILE = (10_000, 1_000_000)
+# By default Spark passes over any file that is a week older than the newest it has seen.
+_NEVER_TOO_OLD = "1000000d"
 
 
 def watch_folder(
     spark: SparkSession, path: str, schema: StructType, files_per_delivery: int | None = None
 ) -> DataFrame:
-    """The Parquet files of a folder as a stream, in the order in which they arrive."""
-    reader = spark.readStream.schema(schema)
+    """The Parquet files of a folder as a stream, in the order in which they arrive.
+
+    A file counts whatever its timestamp, such as a late export that was moved in. The stream thus
+    remembers the name of every file that it has read.
+    """
+    reader = spark.readStream.schema(schema).option("maxFileAge", _NEVER_TOO_OLD)
     if files_per_delivery:
         reader = reader.option("maxFilesPerTrigger", files_per_delivery)
     return reader.parquet(path)
 
 
 def replay_table(
-    spark: SparkSession, path: str, schema: StructType, deliveries: int = DELIVERIES
+    store: Store,
+    path: str,
+    schema: StructType,
+    deliveries: int = DELIVERIES,
+    order: Sequence[str] = (),
 ) -> DataFrame:
     """A stored table as a stream that comes in about `deliveries` parts.
 
-    A file stream delivers whole files. A table with enough of them is read where it lies; any
-    other is first cut into smaller files in the shared folder.
+    A file stream delivers whole files. A table with enough of them is read where it lies. Of any
+    other, the columns in `schema` are cut into smaller files, in that `order` if there is one. The
+    store keeps those files, so a stopped replay goes on with the same ones.
     """
+    spark = store.spark
     table = read_table(spark, path, schema)
     if len(table.inputFiles()) <= deliveries:
-        path = scratch_folder(spark, "replay")
-        per_delivery = math.ceil(table.count() / deliveries)
-        per_core = math.ceil(per_delivery / spark.sparkContext.defaultParallelism)
-        per_file = min(per_delivery, max(per_core, _ROWS_WORTH_A_FILE))
-        table.write.option("maxRecordsPerFile", per_file).parquet(path)
+        name = hashlib.sha256(f"{path} {schema.simpleString()}".encode()).hexdigest()[:16]
+        copy = store.table(f"replays/{name}", schema)
+        if not copy.commits():
+            per_delivery = task_count(spark, table.count() // deliveries, *_ROWS_PER_FILE)
+            cut = table.repartitionByRange if order else table.repartition
+            copy.replace(cut(deliveries * per_delivery, *order))
+        path = copy.commits()[-1].path
     files = len(read_table(spark, path, schema).inputFiles())
     return watch_folder(spark, path, schema, math.ceil(files / deliveries))
 
@@ -72,13 +87,19 @@ def write_once(
     return writer.foreachBatch(handle)
 
 
+def previous_tag(tag: str) -> str:
+    """The tag under which `write_once` wrote the stream's delivery before this one, if any."""
+    stream, _, number = tag.rpartition("-")
+    return f"{stream}-{int(number) - 1}"
+
+
 def write_totals(
     totals: DataFrame, store: Store, name: str, target: VersionedTable
 ) -> DataStreamWriter:
     """A writer that replaces `target` with a whole aggregate after each delivery.
 
-    It is for totals by hour or by run, which do not grow with the traffic. They go into one file,
-    where they would otherwise take one per state partition.
+    It is for totals such as those by hour, which do not grow with the traffic. They go into one
+    file, where they would otherwise take one per state partition.
     """
 
     def replace(delivery: DataFrame, tag: str) -> None:

@@ -1,5 +1,7 @@
 """Confusion matrices that follow a week's sessions as they arrive."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -10,13 +12,16 @@ from depositcast.functions.tracking import has_conversion
 from depositcast.operators.labels import in_predicted_weeks
 from depositcast.operators.outcomes import predicted_weeks, valid_scores
 from depositcast.operators.sessions import active_sessions
+from depositcast.operators.skew import broadcast_if_small
 from depositcast.runtime import materialize
-from depositcast.schemas import CONFUSION, LONG, record
+from depositcast.schemas import CONFUSION, LONG, STRING, record
+from depositcast.sources.small import run_keys
 from depositcast.sources.store import Store
 from depositcast.sources.versioned import VersionedTable
-from depositcast.streaming.deliveries import first_occurrences, write_totals
+from depositcast.streaming.deliveries import first_occurrences, previous_tag, write_once
 
 LIVE_CONFUSION = record(record(batch_id=LONG), CONFUSION)
+DECISIONS = record(batch_id=LONG, user_id=STRING, selected=LONG, predicted_week=STRING)
 
 
 def live_confusion(store: Store) -> VersionedTable:
@@ -29,23 +34,43 @@ def evaluate_live(sessions: DataFrame, batches: DataFrame, store: Store) -> Data
 
     Within a week, two things can happen to a user, each only once. Becoming active adds a
     negative case. Converting takes that negative away again and adds a positive one.
+
+    The batches' decisions are stored by week, and a delivery reads only the weeks that it touches.
     """
+    weeks = predicted_weeks(batches)
+    decisions, totals = _store_decisions(batches, weeks, store), live_confusion(store)
     steps = F.when(has_conversion(), F.lit([False, True])).otherwise(F.lit([False]))
-    visits = active_sessions(in_predicted_weeks(sessions, predicted_weeks(batches)))
+    visits = active_sessions(in_predicted_weeks(sessions, weeks))
     firsts = first_occurrences(
         visits.select("predicted_week", "user_id", F.explode(steps).alias("converts"))
     )
 
-    decisions = valid_scores(batches).select(
-        "batch_id", "predicted_week", "user_id", flag(reaches_threshold()).alias("selected")
-    )
-    cases = firsts.join(materialize(decisions), ["predicted_week", "user_id"])
+    def add(delivery: DataFrame, tag: str) -> None:
+        arrived = materialize(delivery)
+        touched = decisions.read(shards=run_keys(arrived, "predicted_week"))
+        cases = touched.join(broadcast_if_small(arrived), ["predicted_week", "user_id"])
+        changes = _count_changes(cases).unionByName(totals.read_tagged(previous_tag(tag)))
+        sums = [F.sum(name).alias(name) for name in CONFUSION.names]
+        totals.replace(changes.groupBy("batch_id").agg(*sums), tag)
+
+    return write_once(firsts, store, "evaluation", totals, add)
+
+
+def _store_decisions(batches: DataFrame, weeks: list[date], store: Store) -> VersionedTable:
+    table = store.table("batch_decisions", DECISIONS, ["predicted_week"])
+    scores = valid_scores(batches).where(F.col("predicted_week").isin(list(map(str, weeks))))
+    decisions = scores.withColumn("selected", flag(reaches_threshold()))
+    table.replace(decisions.hint("rebalance", "predicted_week"), shards=weeks)
+    return table
+
+
+def _count_changes(cases: DataFrame) -> DataFrame:
     positives, selected = flag(F.col("converts")), F.col("selected")
     negatives = 1 - 2 * positives
-    counts = cases.groupBy("batch_id").agg(
-        F.sum(negatives * (1 - selected)).alias("tn"),
-        F.sum(negatives * selected).alias("fp"),
-        F.sum(positives * (1 - selected)).alias("fn"),
-        F.sum(positives * selected).alias("tp"),
+    return cases.select(
+        "batch_id",
+        (negatives * (1 - selected)).alias("tn"),
+        (negatives * selected).alias("fp"),
+        (positives * (1 - selected)).alias("fn"),
+        (positives * selected).alias("tp"),
     )
-    return write_totals(counts, store, "evaluation", live_confusion(store))

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from depositcast.operators.lookups import answer_requests
 from depositcast.operators.predictions import collapse_batches, merge_scores
+from depositcast.operators.skew import broadcast_if_small
 from depositcast.runtime import materialize
 from depositcast.schemas import DATE, DOUBLE, LONG, STRING, record
 from depositcast.sources.small import run_keys
@@ -26,16 +27,18 @@ ANSWERS = record(
 def merge_arriving_scores(scores: DataFrame, store: Store) -> DataStreamWriter:
     """Merge rows of score batches into the store's predictions as they arrive.
 
-    The state holds each user's winning values and their batch ids, so a repeated row or a row of
-    an older batch changes nothing. A scoring run touches most users, so each delivery writes a
-    whole new version of the table, which lookups then read without merging anything.
+    The table holds the batch ids of its values, so a repeated row or a row of an older batch
+    changes nothing, whoever merged the newer one. A delivery reads the predictions of its own users
+    and writes only those that change; the stream itself keeps no state.
     """
+    table = store.predictions
 
-    def merge(winners: DataFrame, tag: str) -> None:
-        store.predictions.replace(merge_scores(store.predictions.read(), winners), tag)
+    def merge(delivery: DataFrame, tag: str) -> None:
+        arrived = materialize(collapse_batches(delivery))
+        merged = merge_scores(table.read_keys(arrived), arrived)
+        table.upsert(merged.where(F.col("outcome") != "kept"), tag)
 
-    writer = write_once(collapse_batches(scores), store, "upsert", store.predictions, merge)
-    return writer.outputMode("update")
+    return write_once(scores, store, "upsert", table, merge)
 
 
 def answers_table(store: Store) -> VersionedTable:
@@ -55,7 +58,9 @@ def answer_arriving_requests(requests: DataFrame, store: Store) -> DataStreamWri
         request_date = F.col("requested_at").cast(DATE).alias("request_date")
         arrived = materialize(delivery.select("request_id", "user_id", request_date).distinct())
         answered = answers.read(shards=run_keys(arrived, "request_date"))
-        replies = answer_requests(arrived, store.predictions.read())
-        answers.append(replies.join(answered, "request_id", "left_anti"), tag)
+        asked = broadcast_if_small(arrived.select("request_id"))
+        repeats = answered.join(asked, "request_id", "semi")
+        replies = answer_requests(arrived, store.predictions.read_keys(arrived))
+        answers.append(replies.join(repeats, "request_id", "anti"), tag)
 
     return write_once(requests, store, "lookups", answers, answer)

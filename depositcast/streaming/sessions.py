@@ -1,13 +1,11 @@
 """Keeping the stored log and the hourly counts current as sessions arrive."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from depositcast.operators.sessions import hourly_traffic
-from depositcast.schemas import DATE, INT, LONG, SESSIONS, record
+from depositcast.schemas import DATE, INT, LONG, record
 from depositcast.sources.session_log import SessionLog, gather_days
-from depositcast.sources.small import run_keys
 from depositcast.sources.store import Store
 from depositcast.sources.versioned import VersionedTable
 from depositcast.streaming.deliveries import write_once, write_totals
@@ -20,18 +18,12 @@ HOURLY_TRAFFIC = record(
 def append_new_sessions(sessions: DataFrame, store: Store) -> DataStreamWriter:
     """Append each distinct session to the store's log once; nothing is rejected.
 
-    A copy has the `session_date` of its original, so a delivery is compared with just the days
-    that it touches. The log is thus the only memory, and a copy may come any time later.
+    The log is the only memory, so a copy may come any time later.
     """
     log = SessionLog(store)
 
     def append(delivery: DataFrame, tag: str) -> None:
-        stored = log.sessions(run_keys(delivery, "session_date"), SESSIONS)
-        # As one struct, a row is a single join key in which null equals null.
-        whole_row = F.struct(*SESSIONS.names).alias("row")
-        arrived = delivery.select(whole_row).distinct()
-        new = arrived.join(stored.select(whole_row), "row", "left_anti")
-        log.append(gather_days(new.select("row.*")), tag)
+        log.append(gather_days(log.unseen(delivery)), tag)
 
     return write_once(sessions, store, "ingest", log.table, append)
 

@@ -1,9 +1,6 @@
 """Starting each month's training as soon as the log holds the days that it needs."""
 
-import math
-from collections.abc import Iterator
 from datetime import date
-from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,13 +8,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from depositcast.days import TRAINING_WINDOW, DayRange
 from depositcast.operators.learners import ForestSettings
-from depositcast.operators.sessions import in_days
 from depositcast.plans.training import train_missing_models
-from depositcast.runtime import scratch_folder
-from depositcast.schemas import SESSION_ACTIVITY
+from depositcast.schemas import DATE, record
 from depositcast.sources.inputs import read_sessions
 from depositcast.sources.store import Store
-from depositcast.streaming.deliveries import DELIVERIES, drain, watch_folder
+from depositcast.streaming.deliveries import drain, replay_table, watch_folder
+
+_DAYS = record(session_date=DATE)
 
 
 def due_training_dates(arrived: DayRange) -> list[date]:
@@ -34,39 +31,33 @@ def train_when_due(
     The stream only tracks the first and the last day; training reads its window from the folder.
     The registry says which months are done, so a restart skips none and repeats none.
     """
+    return _train_on(watch_folder(store.spark, log_folder, _DAYS), log_folder, store, settings)
+
+
+def replay_training(
+    log_path: str, store: Store, settings: ForestSettings = ForestSettings()
+) -> None:
+    """`train_when_due` for a log that is already complete. Only its dates pass through the stream,
+    and training reads the log where it lies."""
+    arriving = replay_table(store, log_path, _DAYS, order=_DAYS.names)
+    drain(_train_on(arriving, log_path, store, settings))
+
+
+def _train_on(
+    arriving: DataFrame, log_path: str, store: Store, settings: ForestSettings
+) -> DataStreamWriter:
     tried: set[date] = set()
 
     def train(span: DataFrame, _: int) -> None:
         first, last = span.collect()[0]
         due = set(due_training_dates(DayRange(first, last))) - tried if first else set()
         if due:
-            train_missing_models(read_sessions(store.spark, log_folder), store, due, settings)
+            train_missing_models(read_sessions(store.spark, log_path), store, due, settings)
             tried.update(due)
 
     return (
-        _day_span(watch_folder(store.spark, log_folder, SESSION_ACTIVITY))
+        arriving.agg(F.min("session_date"), F.max("session_date"))
         .writeStream.option("checkpointLocation", store.stream_checkpoint("training"))
         .outputMode("complete")
         .foreachBatch(train)
     )
-
-
-def replay_training(
-    sessions: DataFrame, store: Store, settings: ForestSettings = ForestSettings()
-) -> None:
-    """Feed a past log to `train_when_due` in date order, restarting it for every delivery."""
-    log_folder = scratch_folder(store.spark, "arrivals")
-    for delivery in _in_date_order(sessions, DELIVERIES):
-        delivery.write.mode("append").parquet(log_folder)
-        drain(train_when_due(log_folder, store, settings))
-
-
-def _day_span(sessions: DataFrame) -> DataFrame:
-    return sessions.agg(F.min("session_date"), F.max("session_date"))
-
-
-def _in_date_order(sessions: DataFrame, parts: int) -> Iterator[DataFrame]:
-    first, last = _day_span(sessions).first()
-    days = DayRange(first, last).days() if first else []
-    for some in batched(days, math.ceil(len(days) / parts) or 1):
-        yield in_days(sessions, DayRange(some[0], some[-1]))

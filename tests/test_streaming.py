@@ -1,7 +1,11 @@
 """Streams reach the batch result although they are stopped before and after their writes."""
 
 import os
-from datetime import date
+import re
+import time
+from datetime import date, datetime
+from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,14 +17,17 @@ from depositcast.operators.learners import ForestSettings
 from depositcast.operators.preprocessing import STANDARD_PREPROCESSOR, clean_labelled_rows
 from depositcast.operators.sampling import label_counts
 from depositcast.operators.sessions import in_days
+from depositcast.plans.batches import catch_up
 from depositcast.plans.scoring import current_model
 from depositcast.plans.training import training_summaries
 from depositcast.queries import streams_sql
 from depositcast.sources.inputs import InputTables
 from depositcast.sources.session_log import SessionLog
 from depositcast.sources.store import Store
+from depositcast.sources.versioned import VersionedTable
 from depositcast.streaming import evaluation, features, predictions, sessions, training
 from depositcast.streaming.deliveries import drain, replay_table, watch_folder
+from tests.builders import hit, session, table, write_parquet
 from tests.comparing import assert_same_table, rows_of, run_sql
 from tests.odd_tables import SCHEMAS
 from tests.stopping import stopped_at
@@ -126,16 +133,91 @@ def test_a_stream_that_lost_its_checkpoint_skips_no_delivery(spark, tmp_path, ta
     assert 2 * count_all_files("first") == count_all_files("second")
 
 
-def test_a_replayed_table_comes_in_several_deliveries(spark, tmp_path, tables):
+def test_a_replay_comes_in_several_deliveries_and_survives_a_stop(spark, tmp_path, tables):
     many_files = str(tmp_path / "by_day")
     tables.session_export().write.partitionBy("session_date").parquet(many_files)
     for path in (tables.path("web_sessions"), many_files):
         store = Store.scratch(spark)
-        drain(sessions.append_new_sessions(replay_table(spark, path, schemas.SESSIONS), store))
+        with stopped_at("session_log", "-1"):
+            drain(sessions.append_new_sessions(replay_table(store, path, schemas.SESSIONS), store))
+        drain(sessions.append_new_sessions(replay_table(store, path, schemas.SESSIONS), store))
         assert len(SessionLog(store).table.commits()) == 3
         assert SessionLog(store).sessions().count() == tables.session_export().distinct().count()
 
 
+@pytest.fixture
+def deliver(spark, tmp_path, monkeypatch):
+    """Hands rows to a job as a new file, and gives the DataFrame that the job last wrote."""
+    written, write = [], VersionedTable._write
+
+    def recording(target, rows, *rest):
+        written.append(rows)
+        return write(target, rows, *rest)
+
+    def run(job, rows: list, schema, age_days: int = 0):
+        path = tmp_path / "delivered" / f"{len(written)}.parquet"
+        write_parquet(path, rows, schema)
+        os.utime(path, (time.time() - 86_400 * age_days,) * 2)
+        drain(job(watch_folder(spark, str(path.parent), schema)))
+        return written[-1]
+
+    monkeypatch.setattr(VersionedTable, "_write", recording)
+    return run
+
+
+def plan_of(rows) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_month_old_file_counts_and_no_stored_hit_is_read(store, deliver):
+    def ingest(users: str, age_days: int):
+        rows = [session("2024-01-01", user, [hit()]) for user in users]
+        job = partial(sessions.append_new_sessions, store=store)
+        return deliver(job, rows, schemas.SESSIONS, age_days)
+
+    ingest("ab", 0)
+    (scanned,) = re.findall(r"FileScan parquet \[(.*?)\]", plan_of(ingest("bcd", 30)))
+    assert "digest" in scanned and "hits" not in scanned
+    assert SessionLog(store).sessions().count() == 4
+
+
+def test_an_older_batch_undoes_no_catch_up_and_only_changes_are_written(spark, store, deliver):
+    newer = [(9, "a", 0.9, "m9", "2024-05-13"), (9, "b", None, "m9", "2024-05-13")]
+    catch_up(table(spark, newer, schemas.SCORE_BATCHES), store)
+    older = [(1, user, 0.1, "m1", "2024-04-08") for user in "ab"]
+    deliver(partial(predictions.merge_arriving_scores, store=store), older, schemas.SCORE_BATCHES)
+    assert rows_of(store.predictions.read().where("user_id IN ('a', 'b')")) == [
+        ("a", 0.9, "m9", "2024-05-13"),
+        ("b", 0.1, "m9", "2024-05-13"),
+    ]
+    assert spark.read.parquet(store.predictions.commits()[-1].path).count() == 1
+
+
+def test_lookups_read_only_the_predictions_that_are_asked_for(store, deliver):
+    job = partial(predictions.answer_arriving_requests, store=store)
+    requests = [(n, datetime(2024, 5, 1), f"u{n}") for n in range(700)]
+    assert "EqualTo(user_id,u0)" in plan_of(deliver(job, requests[:1], schemas.LOOKUP_REQUESTS))
+    many = plan_of(deliver(job, requests, schemas.LOOKUP_REQUESTS))
+    assert re.search(r"BroadcastHashJoin \[user_id.*LeftSemi", many)
+    assert predictions.answers_table(store).read().count() == 700
+
+
+def test_live_evaluation_reads_only_the_weeks_of_a_delivery(spark, store, deliver):
+    scores = [(1, "a", 0.9, "m", "2024-05-06"), (2, "a", 0.1, "m", "2024-05-13")]
+    batches = table(spark, scores, schemas.SCORE_BATCHES)
+    job = partial(evaluation.evaluate_live, batches=batches, store=store)
+    (read,) = deliver(job, [session("2024-05-07", "a", [hit()])], schemas.SESSIONS).inputFiles()
+    assert "predicted_week=2024-05-06" in read
+    assert rows_of(evaluation.live_confusion(store).read()) == [(1, 0, 1, 0, 0)]
+
+
+def test_replayed_training_copies_nothing_of_the_log_but_its_dates(tmp_path, store):
+    write_parquet(tmp_path / "log.parquet", [session("2024-01-01", "a", [hit()])], schemas.SESSIONS)
+    training.replay_training(str(tmp_path / "log.parquet"), store)
+    written = {tuple(pq.read_schema(path).names) for path in Path(store.root).rglob("*.parquet")}
+    assert written == {("session_date",)}
+
+
 def test_a_month_is_due_once_it_has_begun_and_its_window_is_in_the_log():
     def due(first: str, last: str) -> list[str]:
         span = DayRange(date.fromisoformat(first), date.fromisoformat(last))
