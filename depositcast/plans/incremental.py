@@ -1,11 +1,12 @@
 """Moving the scoring features forward without reading old days of the log again."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depositcast.days import SCORING_WINDOW, DayLike, parse_day
+from depositcast.days import OUTCOME_WINDOW, SCORING_WINDOW, DayLike, parse_day
 from depositcast.operators.features import features_from_facts, merge_facts, session_facts
-from depositcast.operators.sessions import in_days
 from depositcast.schemas import DATE, FACTS, USER_FEATURES, record
 from depositcast.sources.store import Store
 from depositcast.sources.versioned import VersionedTable
@@ -16,24 +17,25 @@ def weekly_features(store: Store) -> VersionedTable:
     return store.table("weekly_features", USER_FEATURES, ["query_date"])
 
 
-def advance_features(sessions: DataFrame, store: Store, as_of: DayLike) -> DataFrame:
+def advance_features(
+    sessions: DataFrame, store: Store, as_of: DayLike, refresh: Iterable[DayLike] = ()
+) -> DataFrame:
     """Write the feature table of `as_of`, and return it.
 
-    The store keeps the facts of every day that an earlier advance read, so a weekly advance reads
-    seven days of the log. The facts are tagged with the run date, which says what days they
-    complete; no day is ever stored twice, however often a run is repeated.
+    The store keeps facts by day. An advance reads the seven days before `as_of` and any day of the
+    window for which the store has no facts, so a shard that came late is taken in by the next run.
+    Name older days that were loaded again in `refresh`. A day's new facts replace its old ones, so
+    nothing counts twice; only a refreshed day is emptied if the log has no rows for it.
     """
     day = parse_day(as_of)
-    window = SCORING_WINDOW.before(day)
-    daily_facts = store.table("daily_facts", record(FACTS, session_date=DATE))
-
-    needed = set(window.days())
-    stored = {tag: needed & set(SCORING_WINDOW.before(tag).days()) for tag in daily_facts.tags()}
-    if new_days := needed.difference(*stored.values()):
-        new_sessions = sessions.where(F.col("session_date").isin(sorted(new_days)))
-        facts = session_facts(new_sessions, ["session_date"])
-        daily_facts.append(merge_facts(facts, ["session_date"]), day.isoformat())
-
-    holders = [day.isoformat(), *[tag for tag, days in stored.items() if days]]
-    merged = merge_facts(in_days(daily_facts.read_tagged(*holders), window))
-    return weekly_features(store).replace(features_from_facts(merged, day), day.isoformat())
+    window = SCORING_WINDOW.before(day).days()
+    daily_facts = store.table("daily_facts", record(FACTS, session_date=DATE), ["session_date"])
+
+    held, reloaded = set(map(parse_day, daily_facts.shards())), set(map(parse_day, refresh))
+    to_read = {*OUTCOME_WINDOW.before(day).days(), *reloaded, *(set(window) - held)}
+    new_sessions = sessions.where(F.col("session_date").isin(sorted(to_read)))
+    facts = merge_facts(session_facts(new_sessions, ["session_date"]), ["session_date"])
+    daily_facts.replace(facts.hint("rebalance", "session_date"), day.isoformat(), reloaded & held)
+
+    merged = merge_facts(daily_facts.read(shards=window))
+    return weekly_features(store).replace(features_from_facts(merged, day), day.isoformat(), [day])

@@ -207,6 +207,21 @@ def test_an_advance_needs_only_the_new_days_and_counts_none_twice(tables, store)
     assert_same_table(advance_features(log, store, "2024-04-10"), user_features(log, "2024-04-10"))
 
 
+def test_a_late_or_reloaded_day_is_taken_in(tables, store):
+    log = tables.sessions()
+    for late, as_of in (("2024-04-26", "2024-04-29"), ("2024-05-03", "2024-05-06")):
+        advance_features(log.where(F.col("session_date") < late), store, as_of)
+    assert_same_table(advance_features(log, store, "2024-05-06"), user_features(log, "2024-05-06"))
+
+    emptied = DayRange(date(2024, 4, 10), date(2024, 4, 20)).days()
+    reloaded = log.where(~F.col("session_date").isin(emptied))
+    unrefreshed = advance_features(reloaded, store, "2024-05-13")
+    assert_same_table(unrefreshed, user_features(log, "2024-05-13"))
+    refreshed = advance_features(reloaded, store, "2024-05-13", refresh=emptied)
+    assert_same_table(refreshed, user_features(reloaded, "2024-05-13"))
+    assert rows_of(refreshed) != rows_of(unrefreshed)
+
+
 def test_backfilling_a_date_again_replaces_that_date_only(tables, store):
     log = tables.sessions()
     both = rows_of(backfill_training_rows(log, store, ["2024-05-06", "2024-05-13"]))
