@@ -8,9 +8,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from depositcast.operators.metrics import score_counts
+from depositcast.days import OUTCOME_WINDOW, DayLike
+from depositcast.functions.scores import has_valid_proba
+from depositcast.operators.metrics import CLASSES, score_counts
 from depositcast.operators.ranking import with_running_max
 from depositcast.runtime import materialize
+from depositcast.sources.small import run_keys
 
 SCORE_BINS = 10
 
@@ -68,6 +71,31 @@ def with_calibrated(
     return filled.where("is_score").drop("is_score")
 
 
+def calibrate(scores: DataFrame, cases: DataFrame, as_of: DayLike) -> DataFrame:
+    """Add to each valid score its `calibrated` chance, from the weeks that ended before `as_of`.
+
+    `calibration` says which map was used: the 'own_model' one; for a model without such cases, that
+    of 'all_models' together; or, if there are no cases at all, 'none', which leaves the score.
+    """
+    ended = cases.where(F.col("predicted_week") <= OUTCOME_WINDOW.before(as_of).first.isoformat())
+    counts = materialize(score_counts(ended, ["model"]))
+    valid, models = scores.where(has_valid_proba()), run_keys(counts, "model")
+    if not models:
+        return valid.withColumns({"calibrated": F.col("proba"), "calibration": F.lit("none")})
+
+    # Maps are looked up by `model`. The prefix keeps any model's name apart from the pooled map's.
+    own, pooled = F.concat(F.lit("model "), "model"), F.lit("pooled")
+    mapped = counts.withColumn("model", F.explode(F.array(own, pooled)))
+    by_map = mapped.groupBy("model", "proba").agg(*[F.sum(name).alias(name) for name in CLASSES])
+    has_own = F.col("scored_by").isin(models)
+    asked = valid.withColumn("scored_by", F.col("model"))
+    asked = asked.withColumn("model", F.when(has_own, own).otherwise(pooled))
+    answered = with_calibrated(asked, isotonic_steps(by_map), tie_break=["user_id"])
+    calibration = F.when(has_own, "own_model").otherwise("all_models")
+    named = answered.withColumns({"model": F.col("scored_by"), "calibration": calibration})
+    return named.drop("scored_by")
+
+
 def _n_cases() -> Column:
     return (F.col("positives") + F.col("negatives")).alias("n_cases")
 

@@ -21,9 +21,6 @@ CLASSES = ("positives", "negatives")
 # Counts of pairs outgrow 64 bits from about six billion cases.
 _PAIR_FACTOR = "decimal(18,0)"
 
-# Half the width of a 95% normal interval, in standard errors.
-_Z_95 = 1.96
-
 
 def score_counts(cases: DataFrame, by: Sequence[str], weight: Column | None = None) -> DataFrame:
     """Per group and distinct `proba`, its `positives` and `negatives`."""
@@ -151,40 +148,6 @@ def lift_by_decile(cases: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def auc_intervals(cases: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group with two cases of each class: the exact AUC, its standard error and a 95% interval.
-
-    The error is that of DeLong et al., "Comparing the Areas under Two or More Correlated Receiver
-    Operating Characteristic Curves" (1988). The interval is the normal one that resampling the
-    cases tends to, cut to 0..1, and takes one pass where a bootstrap would take hundreds.
-    """
-    positives, negatives = F.col("positives"), F.col("negatives")
-    all_positives, all_negatives = F.col("total_positives"), F.col("total_negatives")
-    scores = _from_the_top(cases, by).where((all_positives >= 2) & (all_negatives >= 2))
-    negatives_below = 1 - (F.col("running_negatives") - negatives / 2) / all_negatives
-    positives_above = (F.col("running_positives") - positives / 2) / all_positives
-
-    def variance_of_mean(placement: Column, count: Column) -> Column:
-        size, total = F.sum(count), F.sum(count * placement)
-        squares = F.sum(count * placement * placement) - total * total / size
-        return F.greatest(squares, F.lit(0.0)) / (size - 1) / size
-
-    variance = variance_of_mean(negatives_below, positives) + variance_of_mean(
-        positives_above, negatives
-    )
-    estimates = scores.groupBy(*by).agg(
-        (F.sum(positives * negatives_below) / F.sum(positives)).alias("roc_acu"),
-        F.sqrt(variance).alias("std_error"),
-    )
-    margin = _Z_95 * F.col("std_error")
-    return estimates.withColumns(
-        {
-            "ci_low": F.greatest(F.col("roc_acu") - margin, F.lit(0.0)),
-            "ci_high": F.least(F.col("roc_acu") + margin, F.lit(1.0)),
-        }
-    )
-
-
 def _from_the_top(cases: DataFrame, by: Sequence[str]) -> DataFrame:
     """`score_counts` with running sums from the highest score down."""
     return with_running_sums(score_counts(cases, by), by, [F.desc("proba")], CLASSES)

@@ -5,20 +5,16 @@ from pyspark.sql import functions as F
 
 from depositcast.days import DayLike, weekly_dates
 from depositcast.functions.numbers import flag
-from depositcast.functions.scores import has_valid_proba, reaches_threshold
+from depositcast.functions.scores import reaches_threshold
 from depositcast.operators import metrics
-from depositcast.operators.calibration import (
-    isotonic_map,
-    isotonic_steps,
-    reliability_bins,
-    with_calibrated,
-)
+from depositcast.operators.calibration import calibrate, isotonic_map, reliability_bins
 from depositcast.operators.outcomes import aged_batch_cases, batch_cases, coverage, due_cases
 from depositcast.operators.registry import model_health
 from depositcast.operators.sketches import estimate_auc
+from depositcast.operators.uncertainty import auc_intervals
 from depositcast.plans.comparisons import backtest_retraining
 from depositcast.plans.evaluation import evaluate_segments
-from depositcast.queries import NEXT_RUN_DATE, RUN_DATE, TRAINING_DATE
+from depositcast.queries import LAST_SCORED_WEEK, NEXT_RUN_DATE, RUN_DATE, TRAINING_DATE
 from depositcast.sources.inputs import InputTables
 from depositcast.sources.store import Store
 
@@ -85,7 +81,7 @@ def decile_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def auc_confidence_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 95% interval around each scoring run's AUC, to tell decay from noise."""
-    return metrics.auc_intervals(_batch_cases(spark, data_dir), _BY_BATCH)
+    return auc_intervals(_batch_cases(spark, data_dir), _BY_BATCH)
 
 
 def approx_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,12 +99,13 @@ def isotonic_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return isotonic_map(_batch_cases(spark, data_dir))
 
 
-def calibrated_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each served score beside the real chance of a conversion that its model's past outcomes
-    imply. These chances, unlike the scores, add up to a forecast of deposits."""
-    served = InputTables(spark, data_dir).predictions().where(has_valid_proba())
-    steps = isotonic_steps(metrics.score_counts(_batch_cases(spark, data_dir), ["model"]))
-    return with_calibrated(served, steps, tie_break=["user_id"])
+def calibrated_predictions(
+    spark: SparkSession, data_dir: str, as_of: DayLike = LAST_SCORED_WEEK
+) -> DataFrame:
+    """Each served score beside the real chance of a conversion, as the outcomes known on `as_of`
+    imply it. These chances, unlike the scores, add up to a forecast of deposits."""
+    served = InputTables(spark, data_dir).predictions()
+    return calibrate(served, _batch_cases(spark, data_dir), as_of)
 
 
 def model_health_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,7 +82,7 @@ SELECT batch_id, decile::INT AS decile, count(*) AS n_cases, sum(label)::BIGINT
 FROM placed GROUP BY batch_id, decile, rate, positives
 """
 
-AUC_INTERVALS = f"""
+AUC_STANDARD_ERRORS = f"""
 WITH mid_ranks AS (
     SELECT batch_id, label,
            rank() OVER (PARTITION BY batch_id ORDER BY proba)
@@ -96,9 +96,7 @@ classes AS (
     SELECT batch_id, label, avg((among_all - in_class) / other_class) AS mean_share_below,
            var_samp((among_all - in_class) / other_class) / count(*) AS variance
     FROM mid_ranks WHERE other_class >= 2 GROUP BY batch_id, label HAVING count(*) >= 2)
-SELECT batch_id, sum(label * mean_share_below) AS roc_acu, sqrt(sum(variance)) AS std_error,
-       greatest(roc_acu - 1.96 * std_error, 0) AS ci_low,
-       least(roc_acu + 1.96 * std_error, 1) AS ci_high
+SELECT batch_id, sum(label * mean_share_below) AS roc_acu, sqrt(sum(variance)) AS std_error
 FROM classes GROUP BY batch_id
 """
 

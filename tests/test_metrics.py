@@ -5,13 +5,14 @@ import pyarrow as pa
 import pytest
 
 from depositcast.functions.scores import is_likelier_than_not, reaches_threshold
-from depositcast.operators.calibration import isotonic_map
-from depositcast.operators.metrics import auc_intervals, classification_metrics, metrics_from_counts
-from depositcast.queries import quality, shared_sql
-from depositcast.schemas import DOUBLE, LONG, STRING, record
+from depositcast.operators.calibration import calibrate, isotonic_map
+from depositcast.operators.metrics import classification_metrics, metrics_from_counts
+from depositcast.operators.uncertainty import auc_intervals
+from depositcast.queries import quality, quality_sql, shared_sql
+from depositcast.schemas import DOUBLE, LONG, PREDICTIONS, STRING, record
 from depositcast.sources.inputs import InputTables
 from tests.builders import table
-from tests.comparing import pairwise_auc, rows_of, run_sql
+from tests.comparing import assert_same_table, pairwise_auc, rows_of, run_sql
 
 CASES = record(model=STRING, proba=DOUBLE, label=LONG)
 WORKED_EXAMPLE = [(0.9, 1), (0.7, 0), (0.5, 1), (0.5, 0), (0.3, 1), (0.2, 0), (0.1, 0), (0.1, 0)]
@@ -77,6 +78,30 @@ def test_the_interval_is_close_to_a_bootstrap(spark):
     assert [found.ci_low, found.ci_high] == pytest.approx(percentiles, abs=found.std_error / 3)
 
 
+def test_five_positives_give_the_lopsided_interval_of_a_bootstrap(spark, spread_out):
+    rng = np.random.default_rng(3)
+    scores = np.r_[0.99, 0.97, 0.9, 0.85, 0.35, np.round(rng.random(80), 2)]
+    labels = np.repeat([1, 0], [5, 80])
+    cases = table(spark, [("m", *case) for case in zip(scores.tolist(), labels.tolist())], CASES)
+    found = auc_intervals(cases, ["model"]).first()
+    draws = [drawn for drawn in rng.integers(85, size=(10_000, 85)) if labels[drawn].any()]
+    percentiles = np.percentile([pairwise_auc(scores[d], labels[d]) for d in draws], [2.5, 97.5])
+    assert [found.ci_low, found.ci_high] == pytest.approx(percentiles, abs=0.03)
+    assert found.roc_acu - found.ci_low > 1.3 * (found.ci_high - found.roc_acu)
+    assert auc_intervals(cases.repartition(5), ["model"]).first()[-2:] == found[-2:]
+    assert auc_intervals(cases, ["model"], seed=1).first()[-2:] != found[-2:]
+
+
+@pytest.mark.parametrize("tables", ["typical_tables", "odd_tables", "empty_tables"])
+def test_the_areas_and_errors_of_the_score_batches(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    found = quality.auc_confidence_interval(spark, folder).toArrow()
+    exact = spark.createDataFrame(found.drop_columns(["ci_low", "ci_high"]))
+    assert_same_table(exact, run_sql(folder, quality_sql.AUC_STANDARD_ERRORS))
+    for low, area, high in rows_of(found, "ci_low", "roc_acu", "ci_high"):
+        assert 0 <= low <= area <= high <= 1
+
+
 def test_isotonic_pooling_reaches_across_ranges(spark, spread_out):
     rng = np.random.default_rng(1)
     scores = np.round(rng.random(900), 3).tolist()
@@ -93,16 +118,29 @@ def test_isotonic_calibration_of_the_score_batches(spark, request, tables):
     check_isotonic(quality.isotonic_calibration(spark, folder), cases)
 
 
-def test_a_served_score_takes_the_fit_of_the_case_below_it(spark, spread_out, typical_tables):
-    fits = quality.isotonic_calibration(spark, typical_tables).toPandas().sort_values("proba")
-    by_model = dict(list(fits.groupby("model")))
+def test_calibration_uses_only_ended_weeks_and_says_which_map_it_took(spark, spread_out):
+    past = [("a", 0.2, 0), ("a", 0.6, 1), ("a", 0.6, 0), ("b", 0.6, 0), ("b", 0.6, 0)]
+    running = [("a", 0.2, 1), ("new", 0.7, 1)]
+    rows = [(*case, "2024-04-22") for case in past] + [(*case, "2024-04-23") for case in running]
+    cases = table(spark, rows, record(CASES, predicted_week=STRING))
+    served = [("u1", 0.1, "a"), ("u2", 0.5, "a"), ("u3", 0.6, "a"), ("u4", 0.7, "new")]
+    scores = table(spark, [*served, ("u5", float("nan"), "a")], PREDICTIONS)
+
+    def calibrated(as_of: str) -> list[tuple]:
+        found = calibrate(scores, cases, as_of)
+        return rows_of(found, "user_id", "model", "calibrated", "calibration")
+
+    assert calibrated("2024-04-29") == [
+        ("u1", "a", 0.0, "own_model"),
+        ("u2", "a", 0.0, "own_model"),
+        ("u3", "a", 0.5, "own_model"),
+        ("u4", "new", 0.25, "all_models"),
+    ]
+    assert calibrated("2024-04-28") == [(user, model, p, "none") for user, p, model in served]
+
+
+def test_every_served_score_gets_a_calibrated_chance(spark, typical_tables):
     served = InputTables(spark, typical_tables).predictions().where("proba BETWEEN 0 AND 1")
-    found = quality.calibrated_predictions(spark, typical_tables)
-    assert rows_of(found.drop("calibrated")) == rows_of(served)
-    for row in found.collect():
-        if row.model in by_model:
-            fit = by_model[row.model]
-            below = max(np.searchsorted(fit.proba, row.proba, "right") - 1, 0)
-            assert row.calibrated == fit.calibrated.iloc[below]
-        else:
-            assert row.calibrated is None
+    found = quality.calibrated_predictions(spark, typical_tables).toArrow()
+    assert rows_of(found, *served.columns) == rows_of(served)
+    assert all(0 <= chance <= 1 for (chance,) in rows_of(found, "calibrated"))

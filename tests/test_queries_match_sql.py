@@ -73,7 +73,6 @@ STATEMENTS = {
     quality.roc_pr_curve: quality_sql.THRESHOLD_CURVES,
     quality.best_f1_threshold: quality_sql.BEST_THRESHOLDS,
     quality.decile_lift: quality_sql.DECILE_LIFT,
-    quality.auc_confidence_interval: quality_sql.AUC_INTERVALS,
     quality.calibration_bins: quality_sql.RELIABILITY_BINS,
     quality.model_health_report: quality_sql.MODEL_HEALTH,
     streams.stream_ingest_sessions: streams_sql.DISTINCT_SESSIONS_BY_DAY,
