@@ -1,10 +1,12 @@
 """Tracked values that the features ignore only because of how they are spelled."""
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depositcast import spec
-from depositcast.functions.profile import session_profile
+from depositcast.functions.profile import holdings_count, normalize_portfolio, session_profile
 from depositcast.operators.sessions import explode_hits
 from depositcast.schemas import STRING, record
 from depositcast.sources.small import literal_table
@@ -16,25 +18,40 @@ EXPECTED_VALUES = {
     "section": (spec.INVESTMENTS_SECTION,),
     "user_type": tuple(spec.SEGMENT_CODES),
     "inversor": (spec.INVESTOR,),
-    "portfolio": spec.PRODUCTS,
+    "portfolio": (*spec.PRODUCTS, spec.NO_HOLDINGS_TEXT),
 }
 
+# Combining marks, white space of any kind, and characters that do not show.
+_NO_DIFFERENCE = r"[\p{M}\p{Z}\p{Cc}\p{Cf}]"
+
 
 def near_misses(sessions: DataFrame) -> DataFrame:
     """Each value that differs from an expected one only in case, spaces or accents, and how often
-    it occurs. Matching is exact, so these are conversions and holdings that go uncounted."""
+    it occurs. Matching is exact, so these are conversions and holdings that go uncounted.
+
+    Products are looked for among a portfolio's words. A misspelt "no holdings" is reported as the
+    whole portfolio, since it gives holdings to a user who has none.
+    """
     of_hits = explode_hits(sessions).select("event_category", "event_action", "section")
     profiles = sessions.select(session_profile().alias("profile")).select("profile.*")
     texts = _count_values(of_hits).union(_count_values(profiles.drop("fecha")))
 
-    words = F.when(F.col("field") == "portfolio", F.split("value", " ")).otherwise(F.array("value"))
+    value, is_portfolio = F.col("value"), F.col("field") == "portfolio"
+    words = F.when(is_portfolio, F.split(value, " ")).otherwise(F.array())
+    parts = F.posexplode(F.array_prepend(words, value)).alias("word", "value")
+    is_whole, seems_to_hold = F.col("word") == 0, holdings_count(normalize_portfolio(value)) > 0
+    is_missed = (
+        F.when(~is_portfolio, value != F.col("expected"))
+        .when(F.col("expected") == spec.NO_HOLDINGS_TEXT, is_whole & seems_to_hold)
+        .otherwise(~is_whole & ~value.contains(F.col("expected")))
+    )
     pairs = [(field, text) for field, wanted in EXPECTED_VALUES.items() for text in wanted]
     expected = literal_table(sessions.sparkSession, pairs, record(field=STRING, expected=STRING))
     return (
-        texts.withColumn("value", F.explode(words))
+        texts.select("field", "count", parts)
         .withColumn("loose", _loosely("value"))
         .join(F.broadcast(expected.withColumn("loose", _loosely("expected"))), ["field", "loose"])
-        .where(F.col("value") != F.col("expected"))
+        .where(is_missed)
         .groupBy("field", "value", "expected")
         .agg(F.sum("count").alias("n_occurrences"))
     )
@@ -47,4 +64,8 @@ def _count_values(rows: DataFrame) -> DataFrame:
 
 
 def _loosely(text: str) -> Column:
-    return F.translate(F.lower(text), "áéíóú ", "aeiou")
+    @F.arrow_udf("string")
+    def decomposed(values: pa.Array) -> pa.Array:
+        return pc.utf8_normalize(values, "NFD")
+
+    return F.regexp_replace(F.lower(decomposed(text)), _NO_DIFFERENCE, "")

@@ -76,7 +76,7 @@ FROM calendar LEFT JOIN counted USING (session_date) LEFT JOIN different USING (
 LEFT JOIN lost USING (session_date)
 """
 
-_LOOSE = "replace(strip_accents(lower({})), ' ', '')"
+_LOOSE = r"regexp_replace(strip_accents(lower({})), '[\pM\pZ\p{{Cc}}\p{{Cf}}]', '', 'g')"
 
 NEAR_MISSES = f"""
 WITH seen (field, value) AS (
@@ -95,7 +95,13 @@ wanted (field, expected) AS (
 SELECT field, value, expected, count(*) AS n_occurrences
 FROM seen JOIN wanted USING (field)
 WHERE value <> expected AND {_LOOSE.format("value")} = {_LOOSE.format("expected")}
+  AND NOT (field = 'portfolio' AND contains(value, expected))
 GROUP BY field, value, expected
+UNION ALL
+SELECT 'portfolio', raw_portfolio, 'sin tenencia', count(*) FROM {sql.SESSIONS}
+WHERE {_LOOSE.format("raw_portfolio")} = 'sintenencia'
+  AND raw_portfolio NOT IN ('sin tenencia', ' sin tenencia')
+GROUP BY raw_portfolio
 """
 
 LINKED_GROUPS = f"""
