@@ -27,6 +27,9 @@ def weekly_rates_by_segment(sessions: DataFrame) -> DataFrame:
             session_profile().alias("profile"),
             flag(has_conversion()).alias("label"),
         )
+        # Merging equal profiles by hashing leaves few rows for the sort that finds the newest.
+        .groupBy("week_start", "user_id", "profile")
+        .agg(F.max("label").alias("label"))
         .groupBy("week_start", "user_id")
         .agg(F.max("profile").alias("profile"), F.max("label").alias("label"))
     )

@@ -26,12 +26,14 @@ def current_profiles(sessions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     A value that is missing there hides an older one.
     """
+    # The greatest struct is found by sorting, so equal profiles are first merged by hashing. Spark
+    # would skip that step if its count were not used.
+    shown = active_sessions(sessions).groupBy(*by, "user_id", session_profile().alias("profile"))
     newest = (
-        active_sessions(sessions)
-        .withColumn("profile", session_profile())
+        shown.count()
         .groupBy(*by, "user_id")
-        .agg(F.max("profile").alias("profile"))
-        .select(*by, "user_id", "profile.*")
+        .agg(F.max(F.struct("profile", "count")).alias("newest"))
+        .select(*by, "user_id", "newest.profile.*")
     )
     return newest.withColumn("portfolio", normalize_portfolio(F.col("portfolio")))
 

@@ -4,6 +4,7 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from depositcast.operators.features import labelled_features, user_features, user_features_by_date
 from depositcast.operators.labels import last_week_labels
@@ -11,7 +12,7 @@ from depositcast.plans.lookup import look_up
 from depositcast.queries import modelling, quality, scores, sessions
 from depositcast.sources.inputs import InputTables, read_sessions
 from depositcast.sources.store import Store
-from tests.comparing import assert_same_table
+from tests.comparing import assert_same_table, rows_of
 
 
 @pytest.fixture
@@ -58,7 +59,21 @@ def test_a_log_stored_by_day_is_pruned_to_the_window(spark, plan, tmp_path, log)
 
 def test_looking_up_one_user_filters_the_scan(spark, plan, odd_tables):
     store = Store.scratch(spark, predictions=InputTables(spark, odd_tables).predictions())
-    assert "EqualTo(user_id,u7)" in plan(look_up(store, "u7"))
+    text = plan(look_up(store, "u7"))
+    assert "EqualTo(user_id,u7)" in text and text.count("Scan") == 1 and "Join" not in text
+
+
+def test_predictions_are_stored_in_separate_ranges_of_ids(spark, spread_out, odd_tables, store):
+    store.predictions.replace(InputTables(spark, odd_tables).predictions())
+    files = store.predictions.read().withColumn("file", F.input_file_name()).groupBy("file")
+    bounds = sum(rows_of(files.agg(F.min("user_id"), F.max("user_id")).drop("file")), ())
+    assert len(bounds) > 2 and list(bounds) == sorted(bounds)
+
+
+@pytest.mark.parametrize("query", [sessions.latest_profiles, sessions.weekly_conversion_by_segment])
+def test_profiles_are_merged_by_hashing_before_anything_is_sorted(spark, plan, odd_tables, query):
+    text = plan(query(spark, odd_tables))
+    assert text.rindex("HashAggregate") > text.rindex("Sort")
 
 
 @pytest.mark.parametrize(
