@@ -17,7 +17,7 @@ from depositcast.plans.audience import audience_table, export_audience
 from depositcast.plans.batches import catch_up, last_merged_batch
 from depositcast.plans.cycle import run_weeks
 from depositcast.plans.evaluation import evaluate_week
-from depositcast.plans.ingest import load_export
+from depositcast.plans.ingest import import_shards, load_export
 from depositcast.plans.lookup import look_up
 from depositcast.plans.preprocessor import publish_preprocessor
 from depositcast.plans.scoring import UnknownScaling, current_model, score_users, training_scaling
@@ -25,6 +25,7 @@ from depositcast.plans.training import train_model
 from depositcast.queries.catalogue import QUERIES
 from depositcast.runtime import start_session
 from depositcast.schemas import SchemaMismatch
+from depositcast.sources.export_shards import SHARD_PREFIX
 from depositcast.sources.inputs import read_session_export, read_sessions, read_table
 from depositcast.sources.session_log import SessionLog
 from depositcast.sources.store import Store
@@ -38,6 +39,8 @@ from depositcast.streaming.training import train_when_due
 
 Arguments = argparse.Namespace
 
+_FOREST_OPTIONS = ("trees", "max_depth", "min_leaf_rows", "max_bins", "max_train_users", "tasks")
+
 
 class NothingDone(Exception):
     """A job ran but could not do its work, which a scheduler should see as a failure."""
@@ -80,9 +83,15 @@ def _ingest(spark: SparkSession, arguments: Arguments) -> None:
     load_export(export, Store(spark, arguments.store), arguments.days_are_mixed)
 
 
+def _import_shards(spark: SparkSession, arguments: Arguments) -> None:
+    """Load the export's date-named, camel-case shards into the store's log."""
+    store = Store(spark, arguments.store)
+    import_shards(arguments.export, store, arguments.first, arguments.last, arguments.prefix)
+
+
 def _train(spark: SparkSession, arguments: Arguments) -> None:
     """Train, store and register a model."""
-    settings = ForestSettings(arguments.trees, arguments.max_depth, arguments.min_leaf_rows)
+    settings = ForestSettings(**{name: getattr(arguments, name) for name in _FOREST_OPTIONS})
     summary = train_model(*_log_and_store(spark, arguments), arguments.as_of, settings)
     _report(summary, "no model was trained: a label has fewer than two train users")
 
@@ -215,11 +224,16 @@ def _parser() -> argparse.ArgumentParser:
     option("--export", required=True, help="Parquet files of whole days")
     option("--days-are-mixed", action="store_true", help="shuffle by day before writing")
 
+    option = command("import-shards", _import_shards, store)
+    option("--export", required=True, help="folder of the shards")
+    option("--prefix", default=SHARD_PREFIX, help="what precedes the day in a shard's name")
+    option("--first", **_DAY, default=date.min, help="first day (default: the oldest shard)")
+    option("--last", **_DAY, default=date.max, help="last day (default: the newest shard)")
+
     option = command("train", _train, store, log)
     option("--as-of", **_DAY, help="default: today")
-    option("--trees", type=int, default=ForestSettings.trees)
-    option("--max-depth", type=int, default=ForestSettings.max_depth)
-    option("--min-leaf-rows", type=int, default=ForestSettings.min_leaf_rows)
+    for name in _FOREST_OPTIONS:
+        option(f"--{name.replace('_', '-')}", type=int, default=getattr(ForestSettings, name))
 
     option = command("score", _score, store, log)
     option("--as-of", **_DAY, help="first day of the predicted week (default: yesterday)")

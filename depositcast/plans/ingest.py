@@ -1,11 +1,15 @@
 """Loading a raw session export into the store's log."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depositcast.functions.tracking import hit_count
+from depositcast.days import DayLike
+from depositcast.functions.tracking import hit_count, hit_section, is_conversion, session_user
 from depositcast.operators.sessions import with_reject_reason
 from depositcast.schemas import SESSIONS, require_schema
+from depositcast.sources.export_shards import SHARD_PREFIX, read_export_shards
 from depositcast.sources.session_log import ACCEPTED, SessionLog, gather_days
 from depositcast.sources.store import Store
 
@@ -22,6 +26,45 @@ def load_export(export: DataFrame, store: Store, days_are_mixed: bool = False) -
     SessionLog(store).replace_days(gather_days(checked) if days_are_mixed else checked)
 
 
+def import_shards(
+    folder: str,
+    store: Store,
+    first: DayLike = date.min,
+    last: DayLike = date.max,
+    prefix: str = SHARD_PREFIX,
+) -> None:
+    """Put the export's daily shards from `first` to `last` in place of those days in the log.
+
+    Every row is kept as it is and under its shard's day, and nothing is shuffled.
+    """
+    sessions = read_export_shards(store.spark, folder, first, last, prefix)
+    SessionLog(store).replace_days(sessions.withColumn("reject_reason", F.lit(None).cast("string")))
+
+
+def day_contents(sessions: DataFrame) -> DataFrame:
+    """Per day of a log: its rows, hits and conversions, and its distinct dates, users and sections,
+    to hold against the figures of the system that exported it."""
+    is_first = F.coalesce("position", F.lit(0)) == 0
+    hits = sessions.withColumn("user_id", session_user()).select(
+        "session_date", "visit_date", "user_id", F.posexplode_outer("hits").alias("position", "hit")
+    )
+    merged = hits.groupBy(
+        "session_date", "visit_date", "user_id", hit_section(F.col("hit")).alias("section")
+    ).agg(
+        F.count_if(is_first).alias("n_rows"),
+        F.count("position").alias("n_hits"),
+        F.count_if(is_conversion(F.col("hit.event_info"))).alias("pf"),
+    )
+    return merged.groupBy("session_date").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.count_distinct("visit_date").alias("n_visit_dates"),
+        F.count_distinct("user_id").alias("n_users"),
+        F.sum("n_hits").alias("n_hits"),
+        F.count_distinct("section").alias("n_sections"),
+        F.sum("pf").alias("pf"),
+    )
+
+
 def stored_day_counts(store: Store) -> DataFrame:
     """Per day of the stored log: accepted sessions, rejected sessions and accepted hits."""
     accepted = F.col("status") == ACCEPTED

@@ -22,8 +22,10 @@ def read_sessions(spark: SparkSession, path: str) -> DataFrame:
     """The fields of a session log that features and labels use.
 
     The log may be plain files or `session_date=` folders. Either way a later filter on
-    `session_date` reaches the scan, so a job reads only the days that it needs.
+    `session_date` reaches the scan, so a job reads only the days that it needs. A missing field
+    is an error, since it would be read as null.
     """
+    schemas.require_schema(spark.read.parquet(path).schema, schemas.SESSION_ACTIVITY, path)
     return read_table(spark, path, schemas.SESSION_ACTIVITY)
 
 
