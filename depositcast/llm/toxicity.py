@@ -17,7 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -48,7 +48,9 @@ _BAGS = record(
 class ToxicitySettings:
     """The model is fitted on at most `documents_per_class` toxic and as many clean documents.
 
-    Of their words and stems, the `max_cues` that lean most towards the toxic ones may become cues.
+    Of their words and stems, at most `max_cues` may become cues, and only those whose leaning
+    towards the toxic ones has a log-likelihood ratio of `min_evidence` against chance; cues picked
+    by chance would add up in a long text.
     `sparsity` is the L1 penalty, which removes those whose documents other cues explain. In each
     step the share `dropout` of the toxic documents' sentences is hidden, so that a real cue is not
     removed just because it keeps company with others.
@@ -56,7 +58,8 @@ class ToxicitySettings:
 
     documents_per_class: int = 10_000
     max_cues: int = 20_000
-    sparsity: float = 0.4
+    min_evidence: float = 8.0
+    sparsity: float = 0.2
     dropout: float = 0.5
     steps: int = 400
     seed: int = 0
@@ -81,7 +84,7 @@ def fit_toxicity(
     """
     marks = labels.select("doc_id", (F.col("toxic").cast("long") > 0).alias("label"))
     sample = labelled_sample(docs, marks, settings.documents_per_class, settings.seed)
-    cues = _candidate_cues(sample, settings.max_cues)
+    cues = _candidate_cues(sample, settings)
     weights, leak = _fit_noisy_or(_bags(sample, cues), len(cues), settings)
     return ToxicityModel(cues[weights > 0], weights[weights > 0], leak)
 
@@ -189,9 +192,9 @@ def _hazards(evidence: np.ndarray) -> np.ndarray:
     return softplus(_BIAS + evidence) - softplus(_BIAS)
 
 
-def _candidate_cues(sample: DataFrame, max_cues: int) -> np.ndarray:
-    """The features that toxic documents hold at least four times as often as clean ones, and at
-    least twice; beyond `max_cues`, those for which that is least likely to be chance."""
+def _candidate_cues(sample: DataFrame, settings: ToxicitySettings) -> np.ndarray:
+    """The features that toxic documents hold at least four times as often as clean ones, and not
+    by chance."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, 2**21):
@@ -208,9 +211,15 @@ def _candidate_cues(sample: DataFrame, max_cues: int) -> np.ndarray:
         return np.empty(0, np.int64)
     counts = sample.mapInArrow(count, _FEATURE_COUNTS).groupBy("feature").sum("documents", "toxic")
     toxic, documents = F.col("sum(toxic)"), F.col("sum(documents)")
-    leans_toxic = (toxic >= 2) & (toxic / sizes[1] >= 4 * (documents - toxic) / sizes[0])
-    surprise = (toxic - documents * sizes[1] / sum(sizes.values())) / F.sqrt(documents)
-    chosen = counts.where(leans_toxic).orderBy(surprise.desc(), "feature").limit(max_cues)
+    clean = documents - toxic
+
+    def excess(count: Column, label: int) -> Column:
+        by_chance = documents * sizes[label] / sum(sizes.values())
+        return count * F.log(F.greatest(count, F.lit(1)) / by_chance)
+
+    evidence = excess(toxic, 1) + excess(clean, 0)
+    leans_toxic = (toxic / sizes[1] >= 4 * clean / sizes[0]) & (evidence >= settings.min_evidence)
+    chosen = counts.where(leans_toxic).orderBy(evidence.desc(), "feature").limit(settings.max_cues)
     return np.sort(chosen.toArrow()["feature"].to_numpy())
 
 
