@@ -15,11 +15,16 @@ from depositcast.runtime import materialize
 from depositcast.schemas import PREDICTIONS, WINNING_BATCHES
 
 
-def as_stored(predictions: DataFrame) -> DataFrame:
-    """Predictions with NaN as null, and with the ids of their batches, null where unknown."""
+def with_batch_ids(predictions: DataFrame) -> DataFrame:
+    """Predictions with the ids of their batches, null where they have none."""
     unknown = [name for name in WINNING_BATCHES.names if name not in predictions.columns]
-    changes = {"proba": nan_to_null("proba"), **dict.fromkeys(unknown, F.lit(None).cast("long"))}
-    return predictions.withColumns(changes).select(*PREDICTIONS.names, *WINNING_BATCHES.names)
+    completed = predictions.select("*", *[F.lit(None).cast("long").alias(n) for n in unknown])
+    return completed.select(*PREDICTIONS.names, *WINNING_BATCHES.names)
+
+
+def as_stored(predictions: DataFrame) -> DataFrame:
+    """`with_batch_ids`, and NaN as null."""
+    return with_batch_ids(predictions).withColumn("proba", nan_to_null("proba"))
 
 
 def merge_scores(stored: DataFrame, scores: DataFrame) -> DataFrame:

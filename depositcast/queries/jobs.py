@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from depositcast.days import DayLike
 from depositcast.operators.job_calls import resolve_calls
+from depositcast.operators.predictions import as_stored
 from depositcast.operators.preprocessing import clean_labelled_rows
 from depositcast.plans.batches import catch_up, merge_batch
 from depositcast.plans.cycle import run_weeks
@@ -118,7 +119,7 @@ def replay_score_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = InputTables(spark, data_dir)
     store = Store.scratch(spark, predictions=tables.predictions())
     catch_up(tables.score_batches(), store)
-    return store.predictions.read_for_merge().drop("proba_batch_id")
+    return as_stored(store.predictions.read_for_merge()).drop("proba_batch_id")
 
 
 def plan_job_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from depositcast.operators.predictions import as_stored
+from depositcast.operators.predictions import as_stored, with_batch_ids
 from depositcast.schemas import PREDICTIONS, WINNING_BATCHES, record, require_schema
 from depositcast.sources.versioned import KeyedTable
 
@@ -18,7 +18,7 @@ class PredictionTable(KeyedTable):
     """
 
     def __init__(self, spark: SparkSession, path: str, initial: DataFrame | None = None):
-        stored = None if initial is None else as_stored(initial)
+        stored = None if initial is None else with_batch_ids(initial)
         schema = record(PREDICTIONS, WINNING_BATCHES)
         super().__init__(spark, path, schema, "user_id", initial=stored)
 
