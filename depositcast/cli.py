@@ -20,6 +20,7 @@ from depositcast.plans.evaluation import evaluate_week
 from depositcast.plans.ingest import import_shards, load_export
 from depositcast.plans.lookup import look_up
 from depositcast.plans.preprocessor import publish_preprocessor
+from depositcast.plans.recovery import recover_anonymous_sessions
 from depositcast.plans.scoring import UnknownScaling, current_model, score_users, training_scaling
 from depositcast.plans.training import train_model
 from depositcast.queries.catalogue import QUERIES
@@ -89,6 +90,16 @@ def _import_shards(spark: SparkSession, arguments: Arguments) -> None:
     import_shards(arguments.export, store, arguments.first, arguments.last, arguments.prefix)
 
 
+def _recover(spark: SparkSession, arguments: Arguments) -> None:
+    """Store the log with a user for its anonymous sessions, and list the conversions they add."""
+    store = Store(spark, arguments.store)
+    if arguments.sessions:
+        sessions = read_session_export(spark, arguments.sessions)
+    else:
+        sessions = SessionLog(store).sessions(schema=schemas.SESSIONS)
+    _deliver(recover_anonymous_sessions(sessions, store), arguments.output)
+
+
 def _train(spark: SparkSession, arguments: Arguments) -> None:
     """Train, store and register a model."""
     settings = ForestSettings(**{name: getattr(arguments, name) for name in _FOREST_OPTIONS})
@@ -230,6 +241,8 @@ def _parser() -> argparse.ArgumentParser:
     option("--first", **_DAY, default=date.min, help="first day (default: the oldest shard)")
     option("--last", **_DAY, default=date.max, help="last day (default: the newest shard)")
 
+    command("recover", _recover, store, log, output)
+
     option = command("train", _train, store, log)
     option("--as-of", **_DAY, help="default: today")
     for name in _FOREST_OPTIONS:

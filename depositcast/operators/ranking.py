@@ -5,7 +5,8 @@ group and order, a window runs within each slice, and a small table of slice tot
 result from one slice to the next. A group that holds most of the rows simply gets more slices.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,18 @@ _GROUP = "_group"
 Order = Sequence[Column | str]
 
 
+class Fold(NamedTuple):
+    """An aggregate, and how two of its results, either of which may be null, become one."""
+
+    aggregate: Callable[[str], Column]
+    combine: Callable[[Column, Column], Column]
+
+
+SUM = Fold(F.sum, lambda a, b: F.coalesce(a + b, a, b))
+MAX = Fold(F.max, F.greatest)
+MIN = Fold(F.min, F.least)
+
+
 def range_slices(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
     """Add `_slice`, which rises with the order; rows that tie share a slice.
 
@@ -31,12 +44,18 @@ def with_running_sums(
 ) -> DataFrame:
     """For each column `x`, add `running_x`, its sum up to and including the row, and `total_x`,
     its sum over the group. The order should leave no ties."""
-    return _accumulate(rows, by, order, columns, F.sum, lambda a, b: F.coalesce(a + b, a, b))
+    return with_running(rows, by, order, dict.fromkeys(columns, SUM))
 
 
 def with_running_max(rows: DataFrame, by: Sequence[str], order: Order, column: str) -> DataFrame:
     """Replace a column by its greatest non-null value up to and including the row."""
-    running = _accumulate(rows, by, order, [column], F.max, F.greatest)
+    running = with_running(rows, by, order, {column: MAX})
+    return running.withColumn(column, F.col(f"running_{column}")).select(rows.columns)
+
+
+def with_running_min(rows: DataFrame, by: Sequence[str], order: Order, column: str) -> DataFrame:
+    """Replace a column by its least non-null value up to and including the row."""
+    running = with_running(rows, by, order, {column: MIN})
     return running.withColumn(column, F.col(f"running_{column}")).select(rows.columns)
 
 
@@ -47,29 +66,27 @@ def with_position(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame
     return counted.drop("rows").withColumnsRenamed(names)
 
 
-def _accumulate(
-    rows: DataFrame,
-    by: Sequence[str],
-    order: Order,
-    columns: Sequence[str],
-    aggregate: Callable[[str], Column],
-    combine: Callable[[Column, Column], Column],
+def with_running(
+    rows: DataFrame, by: Sequence[str], order: Order, folds: Mapping[str, Fold]
 ) -> DataFrame:
+    """For each column `x` of `folds`, add `running_x`, its fold up to and including the row, and
+    `total_x`, its fold over the group."""
     # As one struct, the keys also join where they are null, and no keys make one group.
     group = F.struct(*by) if by else F.lit(0)
     sliced = materialize(range_slices(rows, by, order).withColumn(_GROUP, group))
+    folded = {name: fold.aggregate(name) for name, fold in folds.items()}
 
     slices = Window.partitionBy(_GROUP).orderBy(SLICE)
     earlier_slices = slices.rowsBetween(Window.unboundedPreceding, -1)
     all_slices = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     carried = (
         sliced.groupBy(SLICE, _GROUP)
-        .agg(*[aggregate(name).alias(name) for name in columns])
+        .agg(*[folded[name].alias(name) for name in folds])
         .select(
             SLICE,
             _GROUP,
-            *[aggregate(name).over(earlier_slices).alias(f"carried_{name}") for name in columns],
-            *[aggregate(name).over(all_slices).alias(f"total_{name}") for name in columns],
+            *[folded[name].over(earlier_slices).alias(f"carried_{name}") for name in folds],
+            *[folded[name].over(all_slices).alias(f"total_{name}") for name in folds],
         )
     )
 
@@ -79,8 +96,8 @@ def _accumulate(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     running = [
-        combine(F.col(f"carried_{name}"), aggregate(name).over(so_far)).alias(f"running_{name}")
-        for name in columns
+        fold.combine(F.col(f"carried_{name}"), folded[name].over(so_far)).alias(f"running_{name}")
+        for name, fold in folds.items()
     ]
-    totals = [f"total_{name}" for name in columns]
+    totals = [f"total_{name}" for name in folds]
     return sliced.join(carried, [SLICE, _GROUP]).select(*rows.columns, *running, *totals)

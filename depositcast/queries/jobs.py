@@ -13,6 +13,7 @@ from depositcast.plans.evaluation import evaluate_week
 from depositcast.plans.ingest import load_export, stored_day_counts
 from depositcast.plans.lookup import look_up, served_predictions
 from depositcast.plans.preprocessor import load_preprocessor, publish_preprocessor
+from depositcast.plans.recovery import recover_anonymous_sessions
 from depositcast.plans.scoring import score_users, train_then_score
 from depositcast.plans.training import train_model, write_training_report
 from depositcast.queries import FINAL_RUN_DATE, RUN_DATE, TRAINING_DATE
@@ -106,6 +107,12 @@ def ingest_session_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_day_counts(store)
 
 
+def recover_anonymous_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each anonymous session with its browser's last user, and whether it adds a conversion."""
+    sessions = InputTables(spark, data_dir).session_export()
+    return recover_anonymous_sessions(sessions, Store.scratch(spark))
+
+
 def upsert_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictions after the oldest waiting batch was merged, with each user's outcome."""
     tables = InputTables(spark, data_dir)

@@ -139,3 +139,23 @@ _ROUNDED_METRICS = ", ".join(
 ROUNDED_REGISTRY = f"""
 SELECT training_date, file_name_in_bucket, {_ROUNDED_METRICS} FROM model_registry r
 """
+
+RECOVERED_SESSIONS = f"""
+WITH anonymous AS (
+    SELECT visit_id, visitor_id, session_date, started_at,
+           coalesce(len(list_filter(hits, lambda hit:
+               hit.event_info.event_category = 'OP :: Constituir plazo fijo'
+               AND hit.event_info.event_action = 'Success')), 0) AS pf
+    FROM {sql.SESSIONS} WHERE user_id IS NULL),
+answers AS (
+    SELECT a.visitor_id, a.started_at, count(DISTINCT user_id) AS known,
+           first(user_id ORDER BY s.started_at DESC, user_id DESC) AS user_id
+    FROM (SELECT DISTINCT visitor_id, started_at FROM anonymous) a
+    JOIN {sql.SESSIONS} s ON a.visitor_id = s.visitor_id AND s.started_at <= a.started_at
+    WHERE user_id <> '' GROUP BY a.visitor_id, a.started_at)
+SELECT visit_id, visitor_id, session_date, answers.user_id, coalesce(known, 0) AS n_known_users, pf,
+       pf > 0 AND answers.user_id IS NOT NULL AND label IS DISTINCT FROM 1 AS adds_conversion
+FROM anonymous LEFT JOIN answers USING (visitor_id, started_at)
+LEFT JOIN {sql.week_labels("session_date")} l
+  ON l.user_id = answers.user_id AND week_start = date_trunc('week', session_date)
+"""

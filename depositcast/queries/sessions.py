@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from depositcast.operators.audit import audit_days
 from depositcast.operators.conversion_rates import weekly_rates_by_segment
 from depositcast.operators.features import daily_activity
+from depositcast.operators.funnel import deposit_attempts, weekly_funnel
 from depositcast.operators.identity import linked_groups
 from depositcast.operators.labels import calendar_week_labels, labels_changed_by_lateness
 from depositcast.operators.profiles import (
@@ -53,6 +54,11 @@ def weekly_conversion_by_segment(spark: SparkSession, data_dir: str) -> DataFram
     return weekly_rates_by_segment(InputTables(spark, data_dir).sessions())
 
 
+def deposit_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per week, the deposits that were started, confirmed, completed or made good within a week."""
+    return weekly_funnel(deposit_attempts(InputTables(spark, data_dir).session_export()))
+
+
 def late_session_label_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly labels that differ because sessions landed in another week's shard."""
     return labels_changed_by_lateness(InputTables(spark, data_dir).sessions())

@@ -115,3 +115,33 @@ reachable AS (
     SELECT r.user_id, l.other FROM reachable r JOIN links l ON r.other = l.user_id)
 SELECT user_id, min(other) AS group_id, count(*) AS group_size FROM reachable GROUP BY user_id
 """
+
+WEEKLY_DEPOSIT_FUNNEL = f"""
+WITH steps AS (
+    SELECT DISTINCT user_id, hit.event_info.event_action AS step,
+           started_at + to_milliseconds(coalesce(hit.offset_ms, 0)) AS moment
+    FROM (SELECT user_id, started_at, unnest(hits) AS hit FROM {sql.SESSIONS})
+    WHERE user_id IS NOT NULL AND hit.event_info.event_category = 'OP :: Constituir plazo fijo'),
+spans AS (
+    SELECT user_id, moment AS opened_at,
+           least(lead(moment) OVER (PARTITION BY user_id ORDER BY moment),
+                 moment + INTERVAL 168 HOUR) AS closed_at
+    FROM steps WHERE step = 'Start'),
+attempts AS (
+    SELECT a.user_id, opened_at, bool_or(step = 'Confirm') AS confirmed,
+           coalesce(max(moment) FILTER (WHERE step = 'Success')
+                    >= min(moment) FILTER (WHERE step = 'Confirm'), false) AS completed
+    FROM spans a
+    JOIN steps s ON a.user_id = s.user_id AND moment >= opened_at AND moment < closed_at
+    GROUP BY a.user_id, opened_at),
+judged AS (
+    SELECT *, NOT completed AND EXISTS (
+        SELECT 1 FROM attempts b
+        WHERE b.user_id = a.user_id AND b.completed AND b.opened_at > a.opened_at
+          AND b.opened_at < a.opened_at + INTERVAL 168 HOUR) AS recovered
+    FROM attempts a)
+SELECT date_trunc('week', opened_at)::DATE AS week_start, count(DISTINCT user_id) AS n_users,
+       count(*) AS n_started, {sql.count_where("confirmed")} AS n_confirmed,
+       {sql.count_where("completed")} AS n_completed, {sql.count_where("recovered")} AS n_recovered
+FROM judged GROUP BY 1
+"""

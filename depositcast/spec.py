@@ -15,6 +15,10 @@ TRANSFER_CATEGORY = "OP :: Transferencias a terceros"
 SUCCESS_ACTION = "Success"
 INVESTMENTS_SECTION = "inversiones"
 
+# The two steps of an operation that come before its success.
+START_ACTION = "Start"
+CONFIRM_ACTION = "Confirm"
+
 # Profile values as the site writes them, and what stands in for a missing one.
 SEGMENT_CODES = {"MASIVO": 1, "EMINENT": 2}
 OTHER_SEGMENT_CODE = 3

@@ -137,6 +137,18 @@ def _hit(rng: random.Random) -> dict | None:
     return None if rng.random() < 0.03 else hit
 
 
+def _deposit_steps(visit: int) -> list[dict]:
+    """Starts and confirmations that tie with other hits, precede the session or follow a week on."""
+    rng = random.Random(visit)
+    return [
+        {
+            "offset_ms": rng.choice([None, 0, 0, 10, -10, 168 * 3_600_000]),
+            "event_info": {"event_category": DEPOSIT, "event_action": action},
+        }
+        for action in rng.choices(["Start", "Confirm"], k=rng.randint(0, 2))
+    ]
+
+
 def _sessions(rng: random.Random) -> list[dict]:
     days = [date(2024, 1, 1) + timedelta(n) for n in [*range(0, 110, 9), *range(110, 141, 2), 139]]
     rows = []
@@ -152,6 +164,7 @@ def _sessions(rng: random.Random) -> list[dict]:
             36: PORTFOLIOS,
         }
         hits = [_hit(rng) for _ in range(rng.randint(0, 6))]
+        hits += _deposit_steps(visit) if hits else []
         rows.append(
             {
                 "visit_id": visit // 2,

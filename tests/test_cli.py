@@ -90,3 +90,9 @@ def test_a_bad_date_is_a_usage_error(capsys):
 def test_a_query_runs_by_name(spark, odd_tables, capsys):
     assert main(["query", "evaluation_coverage", "--data", odd_tables]) == 0
     assert "other_week" in capsys.readouterr().out
+
+
+def test_recovering_anonymous_sessions(spark, run, tmp_path, odd_tables):
+    report = str(tmp_path / "report")
+    run("recover", "--sessions", f"{odd_tables}/web_sessions.parquet", "--output", report)
+    assert spark.read.parquet(report).where("adds_conversion").count() > 0

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from depositcast.operators.features import labelled_features, user_features, user_features_by_date
 from depositcast.operators.labels import last_week_labels
 from depositcast.plans.lookup import look_up
-from depositcast.queries import modelling, quality, scores, sessions
+from depositcast.queries import jobs, modelling, quality, scores, sessions
 from depositcast.sources.inputs import InputTables, read_sessions
 from depositcast.sources.store import Store
 from tests.comparing import assert_same_table, rows_of
@@ -79,12 +79,14 @@ def test_profiles_are_merged_by_hashing_before_anything_is_sorted(spark, plan, o
 @pytest.mark.parametrize(
     "query",
     [
+        jobs.recover_anonymous_sessions_job,
         modelling.smote_oversample,
         quality.evaluate_score_batches,
         quality.decile_lift,
         scores.point_in_time_lookup,
         scores.prediction_freshness,
         sessions.approx_active_users,
+        sessions.deposit_funnel,
         sessions.linked_user_groups,
     ],
     ids=lambda query: query.__name__,

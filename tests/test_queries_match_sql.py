@@ -31,6 +31,7 @@ STATEMENTS = {
     jobs.publish_preprocessor_job: jobs_sql.FITTED_SLOTS,
     jobs.weekly_cycle_job: jobs_sql.WEEKLY_CYCLE,
     jobs.ingest_session_log: jobs_sql.INGESTED_DAYS,
+    jobs.recover_anonymous_sessions_job: jobs_sql.RECOVERED_SESSIONS,
     jobs.upsert_predictions: jobs_sql.MERGED_OLDEST_BATCH,
     jobs.replay_score_batches: jobs_sql.REPLAYED_BATCHES,
     jobs.plan_job_runs: jobs_sql.PLANNED_RUNS,
@@ -42,6 +43,7 @@ STATEMENTS = {
     sessions.user_daily_activity: sessions_sql.DAILY_ACTIVITY,
     sessions.weekly_conversion_labels: sessions_sql.WEEKLY_LABELS,
     sessions.weekly_conversion_by_segment: sessions_sql.WEEKLY_SEGMENT_RATES,
+    sessions.deposit_funnel: sessions_sql.WEEKLY_DEPOSIT_FUNNEL,
     sessions.late_session_label_changes: sessions_sql.LABELS_CHANGED_BY_LATENESS,
     sessions.session_log_audit: sessions_sql.AUDITED_DAYS,
     sessions.tracking_near_misses: sessions_sql.NEAR_MISSES,
