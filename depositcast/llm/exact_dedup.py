@@ -58,9 +58,11 @@ def exact_duplicates(
 
     fingerprints = materialize(rows.select("fingerprint"))
     repeated = materialize(repeated_fingerprints(fingerprints, fingerprint_bits))
+    # The original text stays behind, so a join that has to shuffle moves only the normalised one.
+    rows = rows.withColumn("shortness", -F.length("text")).drop("text")
     counted = lookup_join(rows, repeated, "fingerprint", "doc_id", "left", keys_from=fingerprints)
     precedence = F.struct(
-        (-F.length("text")).alias("shortness"),
+        "shortness",
         F.isnull("doc_id").alias("unnamed"),
         "doc_id",
         F.monotonically_increasing_id().alias("row"),
