@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from depositcast.llm.documents import IDENTITY, texts, without
+from depositcast.llm.documents import IDENTITY, texts, whole_text
 from depositcast.llm.fitting import labelled_sample, minimise, sigmoid, softplus
 from depositcast.llm.kernels.batches import text_slices
 from depositcast.llm.kernels.ragged import Ragged, record_lists, rows_holding
@@ -105,14 +105,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, offends_from: float =
         finder = _CueFinder(model.cues)
         for batch in text_slices(batches):
             parsed = _Sentences.of(batch["text"])
-            sentences, cues = finder.find(parsed)
-            cued, places = np.unique(sentences, return_inverse=True)
-            hazards = _hazards(np.bincount(places, model.weights[cues]))
-            totals = Ragged(hazards, np.searchsorted(cued, parsed.offsets)).sums()
-            chances = -np.expm1(-hazards)
+            scores, cued, chances = _noisy_or(parsed, finder, model)
             offends = chances >= offends_from
             offending = parsed.spans(cued[offends], chances[offends])
-            scores = -np.expm1(-totals - softplus(model.leak))
             identity = batch.select(IDENTITY.names).columns
             yield pa.record_batch([*identity, scores, offending], SCORES.names)
 
@@ -120,8 +115,19 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, offends_from: float =
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, toxic_from: float) -> DataFrame:
-    """The rows that score below `toxic_from`, with all their columns."""
-    return without(docs, score_toxicity(docs, model).where(F.col("score") >= toxic_from))
+    """The rows that `score_toxicity` puts below `toxic_from`, with all their columns.
+
+    Each row is judged where it is read, so nothing is joined or shuffled however many rows go.
+    """
+
+    @F.arrow_udf(DOUBLE)
+    def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        finder = _CueFinder(model.cues)
+        for batch in text_slices(pa.record_batch({"text": column}) for column in columns):
+            scores, _, _ = _noisy_or(_Sentences.of(batch["text"]), finder, model)
+            yield pa.array(scores)
+
+    return docs.where(score(whole_text()) < toxic_from)
 
 
 class _Sentences(NamedTuple):
@@ -192,6 +198,17 @@ def _hazards(evidence: np.ndarray) -> np.ndarray:
     return softplus(_BIAS + evidence) - softplus(_BIAS)
 
 
+def _noisy_or(
+    parsed: _Sentences, finder: _CueFinder, model: ToxicityModel
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's chance of being toxic, the sentences with cues, and their chances to offend."""
+    sentences, cues = finder.find(parsed)
+    cued, places = np.unique(sentences, return_inverse=True)
+    hazards = _hazards(np.bincount(places, model.weights[cues]))
+    totals = Ragged(hazards, np.searchsorted(cued, parsed.offsets)).sums()
+    return -np.expm1(-totals - softplus(model.leak)), cued, -np.expm1(-hazards)
+
+
 def _candidate_cues(sample: DataFrame, settings: ToxicitySettings) -> np.ndarray:
     """The features that toxic documents hold at least four times as often as clean ones, and not
     by chance."""

@@ -1,11 +1,13 @@
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from depositcast.llm.fitting import labelled_sample
 from depositcast.llm.quality import QualitySettings, fit_quality, grade_documents
-from depositcast.llm.toxicity import fit_toxicity, score_toxicity
+from depositcast.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from depositcast.schemas import LONG, record
 from depositcast.sources.small import literal_table
 from tests.comparing import rows_of
@@ -62,6 +64,16 @@ def test_odd_documents_each_get_a_low_toxicity_score(spark, toxicity):
     assert all(0 < row.score < 0.1 and not row.offending for row in rows)
 
 
+@pytest.mark.usefixtures("spread_out")
+def test_toxic_rows_are_dropped_in_one_pass_without_a_join(spark, toxicity):
+    toxic = [(doc_id, with_insults(prose(8000, 80), 8000)) for doc_id in (8000, 9004, None)]
+    docs = documents(spark, ODD_DOCUMENTS + toxic)
+    kept = drop_toxic(docs, toxicity, toxic_from=0.7)
+    assert kept.schema == docs.schema
+    assert Counter(row[:2] for row in kept.collect()) == Counter(ODD_DOCUMENTS)
+    assert re.findall("EvalPython|Exchange|Join", plan_of(kept)) == ["EvalPython"]
+
+
 def test_without_labels_nothing_is_toxic_and_all_grades_are_equal(spark):
     docs = documents(spark, ODD_DOCUMENTS)
     labels = literal_table(spark, [], record(doc_id=LONG, toxic=LONG, grade=LONG))
