@@ -6,8 +6,8 @@
 
 No step lists the pairs of a group: a comparison returns one link per set. A neighbourhood too large
 for one task is cut into blocks that all hold its most central set. Whatever links up with that
-pivot is settled, so a tight group of any size costs one pass. The sets that remain are compared
-with all others, block against block.
+pivot is settled, so a tight group of any size costs one pass. A set that remains visits only the
+blocks that hold its candidates, so a long chain of revisions costs a few visits per set.
 """
 
 from collections.abc import Iterable, Iterator
@@ -70,8 +70,9 @@ def near_duplicates(
     distinct = worded.groupBy("digest").agg(example.alias("set"), F.count("*").alias("copies"))
     sets = materialize(distinct.select("digest", "copies", "set.*"))
 
-    members = _neighbourhoods(sets, settings)
-    links = _confirmed_links(_full_sets(docs, members, settings), settings)
+    ties = materialize(candidate_ties(sets, settings.search).groupBy(_LINKS.names).count())
+    members = _neighbourhoods(sets, ties, settings)
+    links = _confirmed_links(_full_sets(docs, members, settings), ties, settings)
     linked = connected_components(links).toDF("set_id", "component")
     grouped = materialize(
         sets.select("set_id", "digest", "copies")
@@ -132,10 +133,9 @@ def _blocks_for(chosen: Column, settings: NearDedupSettings) -> Column:
     return F.greatest(F.ceil(weight / settings.block_shingles), small)
 
 
-def _neighbourhoods(sets: DataFrame, settings: NearDedupSettings) -> DataFrame:
+def _neighbourhoods(sets: DataFrame, ties: DataFrame, settings: NearDedupSettings) -> DataFrame:
     """The sets that have a candidate, each with its neighbourhood's `pivot` and `blocks`. The pivot
     is the member that was tied in the most nodes, and names the neighbourhood."""
-    ties = materialize(candidate_ties(sets, settings.search).groupBy(_LINKS.names).count())
     tied = connected_components(ties.select(_LINKS.names)).toDF("set_id", "neighbourhood")
     centrality = ties.groupBy("set_id").agg(F.sum("count").alias("ties"))
     described = sets.select("set_id", ROW_KEY, "n_shingles")
@@ -161,8 +161,8 @@ def _full_sets(docs: DataFrame, members: DataFrame, settings: NearDedupSettings)
     return materialize(once.mapInArrow(rebuild, record(once.drop("text").schema, shingles=BINARY)))
 
 
-def _confirmed_links(sets: DataFrame, settings: NearDedupSettings) -> DataFrame:
-    """Links that connect the same sets as all similar pairs of each neighbourhood would."""
+def _confirmed_links(sets: DataFrame, ties: DataFrame, settings: NearDedupSettings) -> DataFrame:
+    """Links between similar sets, which connect every similar pair that the search has found."""
     is_pivot, draw = F.col("set_id") == F.col("pivot"), F.xxhash64("set_id")
     every_block = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
     seats = F.when(is_pivot, every_block).otherwise(F.array(F.pmod(draw, "blocks")))
@@ -179,20 +179,34 @@ def _confirmed_links(sets: DataFrame, settings: NearDedupSettings) -> DataFrame:
         _blocks_for(F.col("settled"), settings).alias("settled_blocks"),
     )
     layouts = materialize(layouts.where(F.col("open_blocks") > 0))
+    if layouts.isEmpty():
+        return within
 
-    # The open blocks are numbered first. They meet all others, and the settled ones only them.
     settled, n_open = F.col("settled"), F.col("open_blocks")
     own = F.when(settled, n_open + F.pmod(draw, "settled_blocks")).otherwise(F.pmod(draw, n_open))
-    met = F.when(settled, n_open).otherwise(n_open + F.col("settled_blocks"))
-    tiles = F.transform(
-        F.array_except(F.sequence(F.lit(0).cast("long"), met - 1), F.array(own)),
-        lambda block: F.array(F.least(own, block), F.greatest(own, block)),
-    )
-    seating = lookup_join(status, layouts, "pivot", "set_id").select("set_id", tiles.alias("tile"))
-    seated = divided.join(seating, "set_id").withColumn("tile", F.explode("tile"))
+    homes = lookup_join(status, layouts, "pivot", "set_id").withColumn("block", own)
+    seated = divided.join(_meetings(homes, ties), "set_id").withColumn("tile", F.explode("tiles"))
     return within.union(_link_tiles(seated, settings))
 
 
+def _meetings(homes: DataFrame, ties: DataFrame) -> DataFrame:
+    """Per set, the `tiles` in which it meets its candidates, as pairs of their block and its own.
+
+    Sets are candidates if they are tied to the same other. Two settled ones need not meet.
+    """
+    settled, block = F.col("settled"), F.col("block")
+    tied = materialize(ties.join(homes, "set_id").select(*_LINKS.names, settled, block))
+    spread = tied.groupBy("other").agg(
+        F.collect_set(block).alias("all_homes"),
+        F.collect_set(F.when(~settled, block)).alias("open_homes"),
+    )
+    unsettled = materialize(spread.where(F.array_size("open_homes") > 0))
+    visited = F.when(settled, F.col("open_homes")).otherwise(F.col("all_homes"))
+    visits = lookup_join(tied, unsettled, "other", "set_id").withColumn("host", F.explode(visited))
+    tile = F.array(F.least(block, "host"), F.greatest(block, "host"))
+    return visits.groupBy("set_id").agg(F.collect_set(tile).alias("tiles"))
+
+
 def _link_tiles(seated: DataFrame, settings: NearDedupSettings) -> DataFrame:
     """Compare all sets in each `tile` of each neighbourhood. A set with a similar one is linked to
     the first set that it is connected with there, and the pivot comes first."""

@@ -66,14 +66,30 @@ def test_shuffled_joins_give_the_components_of_all_pairs(spark, monkeypatch):
     assert found_components(spark, ROWS, settings) == plain_components(ROWS)
 
 
-def test_a_tight_crowd_is_shared_out_and_compared_in_one_pass(spark, monkeypatch):
-    tile_sizes, link_tiles = [], near_dedup._link_tiles
+@pytest.fixture
+def tile_sizes(monkeypatch) -> list[int]:
+    """Receives the number of sets in each tile that is compared."""
+    sizes, link_tiles = [], near_dedup._link_tiles
 
     def counting(seated, settings):
-        tile_sizes.extend(row["count"] for row in seated.groupBy("pivot", "tile").count().collect())
+        sizes.extend(row["count"] for row in seated.groupBy("pivot", "tile").count().collect())
         return link_tiles(seated, settings)
 
     monkeypatch.setattr(near_dedup, "_link_tiles", counting)
+    return sizes
+
+
+def test_a_long_chain_of_revisions_costs_a_few_visits_per_text(spark, tile_sizes):
+    # Every hundredth step is too wide for a link, but still makes a candidate.
+    firsts = [6 * n + 3 * (n // 100) for n in range(1200)]
+    rows = [(n, numbered("chain", first, first + 100)) for n, first in enumerate(firsts)]
+    settings = NearDedupSettings(PathSearch(0.85), block_shingles=20_000)
+    expected = Counter((n, 96, n // 100 * 100, 100) for n in range(1200))
+    assert found_components(spark, rows, settings) == expected
+    assert sum(tile_sizes) < 25 * len(rows)
+
+
+def test_a_tight_crowd_is_shared_out_and_compared_in_one_pass(spark, tile_sizes):
     rows = [(n, edited(prose(0, 300), 1, n)) for n in range(1500)]
     found = near_duplicates(documents(spark, rows))
     assert set(rows_of(found, "component_id", "group_size")) == {(0, 1500)}
