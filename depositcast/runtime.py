@@ -10,12 +10,13 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from depositcast.sources.files import full_path
+from depositcast.sources.files import folder_bytes, full_path
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+LEAST_TASK_BYTES = 4 * 2**20
 
 # These settings only affect speed and disk use; results are the same in any session.
 SESSION_SETTINGS = {
@@ -60,6 +61,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def compacted(rows: DataFrame) -> DataFrame:
+    """The materialized rows, read in no more tasks than there are cores or than their size fills.
+
+    A checkpoint keeps every partition of the step before it, however few rows that step left. In a
+    long chain of selective steps, starting nearly empty tasks would take most of the time.
+    """
+    spark, saved = rows.sparkSession, materialize(rows)
+    folder = saved._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    filled = math.ceil(folder_bytes(spark, folder) / LEAST_TASK_BYTES)
+    return saved.coalesce(max(filled, spark.sparkContext.defaultParallelism))
+
+
 def task_count(spark: SparkSession, rows: int, fewest_rows: int, most_rows: int) -> int:
     """How many tasks should share work that is costly per row.
 

@@ -1,4 +1,4 @@
-"""Listing and making folders through Hadoop, so that any storage Spark can use will do."""
+"""Listing, sizing and making folders through Hadoop, so that any storage Spark can use will do."""
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +15,12 @@ def full_path(spark: SparkSession, folder: str) -> str:
     return file_system.makeQualified(path).toString().rstrip("/")
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under a folder."""
+    file_system, path = _resolve(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents."""
     file_system, path = _resolve(spark, folder)

@@ -2,6 +2,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from depositcast import runtime
 from depositcast.runtime import checkpoint_folder, map_concurrently, materialize, scratch_folder
 from depositcast.sources import small
 
@@ -10,6 +11,17 @@ def test_lineage_is_cut_with_a_checkpoint_that_outlives_executors(spark):
     assert b"ReliableCheckpointRDD" in materialize(spark.range(3)).rdd.toDebugString()
 
 
+def test_a_compacted_table_is_read_in_as_many_tasks_as_its_size_needs(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    scattered = spark.range(1000, numPartitions=3 * cores)
+    packed = runtime.compacted(scattered)
+    assert packed.rdd.getNumPartitions() == cores
+    assert sorted(packed.collect()) == scattered.collect()
+    assert runtime.compacted(scattered.limit(0)).collect() == []
+    monkeypatch.setattr(runtime, "LEAST_TASK_BYTES", 1)
+    assert runtime.compacted(scattered).rdd.getNumPartitions() == 3 * cores
+
+
 def test_the_folder_that_the_session_names_is_used_for_checkpoints_and_scratch(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
