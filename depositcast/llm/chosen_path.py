@@ -22,7 +22,7 @@ from depositcast.llm.kernels.bits import mix
 from depositcast.llm.kernels.ragged import Ragged, ranges
 from depositcast.llm.kernels.similarity import SKETCH_TOKENS, TOKEN_TYPE, agreeing, first_reachable
 from depositcast.operators.skew import broadcast_if_small, lookup_join
-from depositcast.runtime import materialize
+from depositcast.runtime import compacted
 from depositcast.schemas import LONG, record
 
 # A set's path depends only on its own tokens, so it walks this many levels between two shuffles.
@@ -111,7 +111,7 @@ def candidate_ties(sketches: DataFrame, search: PathSearch) -> DataFrame:
     sketches = walking = _only_of(members, sketches)
     while not (large := members.where(~is_leaf)).isEmpty():
         walking = _only_of(large, walking)
-        dense = materialize(_dense_nodes(large, walking, search))
+        dense = compacted(_dense_nodes(large, walking, search))
         judged = lookup_join(large, dense, "node", "set_id", "left")
         ties.append(judged.where("is_dense").select("set_id", F.col("first").alias("other")))
         loose = judged.where(F.isnull("is_dense"))
@@ -142,8 +142,8 @@ def _sketches_of(batch: pa.RecordBatch) -> np.ndarray:
 
 def _only_of(members: DataFrame, sketches: DataFrame) -> DataFrame:
     """Most sets are soon alone in their nodes, and their sketches need not be moved again."""
-    wanted = broadcast_if_small(materialize(members.select("set_id").distinct()))
-    return materialize(sketches.select("set_id", "sketch").join(wanted, "set_id", "semi"))
+    wanted = broadcast_if_small(compacted(members.select("set_id").distinct()))
+    return compacted(sketches.select("set_id", "sketch").join(wanted, "set_id", "semi"))
 
 
 def _shared_nodes(parents: DataFrame, search: PathSearch, subtrees: int) -> DataFrame:
@@ -163,8 +163,8 @@ def _shared_nodes(parents: DataFrame, search: PathSearch, subtrees: int) -> Data
 
     reached = parents.select("set_id", "sketch", "nodes").mapInArrow(walk, _MEMBERS)
     sizes = reached.groupBy("node").agg(F.count("*").alias("size"), F.min("set_id").alias("first"))
-    shared = materialize(sizes.where(F.col("size") > 1))
-    return materialize(lookup_join(reached, shared, "node", "set_id"))
+    shared = compacted(sizes.where(F.col("size") > 1))
+    return compacted(lookup_join(reached, shared, "node", "set_id"))
 
 
 def _dense_nodes(large: DataFrame, sketches: DataFrame, search: PathSearch) -> DataFrame:

@@ -28,7 +28,7 @@ from depositcast.llm.kernels.similarity import first_reachable, minwise_tokens,
 from depositcast.llm.kernels.words import BETWEEN_SPACES, Words, shingles
 from depositcast.operators.components import connected_components
 from depositcast.operators.skew import broadcast_if_small, lookup_join
-from depositcast.runtime import materialize
+from depositcast.runtime import compacted
 from depositcast.schemas import BINARY, LONG, record
 
 # A set counts as at least this many shingles, which also bounds the number of sets in a block.
@@ -64,17 +64,17 @@ def near_duplicates(
     a tie between equal ids goes by the hash of the text. Repeated rows are copies of each other
     and get the same result. Other columns are ignored, and an empty table gives an empty result.
     """
-    rows = materialize(_sketched(docs, settings).withColumn("row", F.monotonically_increasing_id()))
+    rows = compacted(_sketched(docs, settings).withColumn("row", F.monotonically_increasing_id()))
     worded = rows.where(F.col("n_shingles") > 0)
     example = F.min(F.struct(F.col("row").alias("set_id"), row_key(), "n_shingles", "sketch"))
     distinct = worded.groupBy("digest").agg(example.alias("set"), F.count("*").alias("copies"))
-    sets = materialize(distinct.select("digest", "copies", "set.*"))
+    sets = compacted(distinct.select("digest", "copies", "set.*"))
 
-    ties = materialize(candidate_ties(sets, settings.search).groupBy(_LINKS.names).count())
+    ties = compacted(candidate_ties(sets, settings.search).groupBy(_LINKS.names).count())
     members = _neighbourhoods(sets, ties, settings)
     links = _confirmed_links(_full_sets(docs, members, settings), ties, settings)
     linked = connected_components(links).toDF("set_id", "component")
-    grouped = materialize(
+    grouped = compacted(
         sets.select("set_id", "digest", "copies")
         .join(linked, "set_id", "left")
         .where(F.isnotnull("component") | (F.col("copies") > 1))
@@ -83,7 +83,7 @@ def near_duplicates(
 
     placed = lookup_join(rows.drop("sketch"), grouped, "digest", "row", "left")
     precedence = F.struct(F.isnull("doc_id").alias("unnamed"), *IDENTITY.names)
-    leaders = materialize(
+    leaders = compacted(
         placed.where(F.isnotnull("component"))
         .groupBy("component")
         .agg(F.min(precedence).alias("leader"), F.count("*").alias("group_size"))
@@ -139,13 +139,13 @@ def _neighbourhoods(sets: DataFrame, ties: DataFrame, settings: NearDedupSetting
     tied = connected_components(ties.select(_LINKS.names)).toDF("set_id", "neighbourhood")
     centrality = ties.groupBy("set_id").agg(F.sum("count").alias("ties"))
     described = sets.select("set_id", ROW_KEY, "n_shingles")
-    members = materialize(tied.join(centrality, "set_id").join(described, "set_id"))
+    members = compacted(tied.join(centrality, "set_id").join(described, "set_id"))
     plans = members.groupBy("neighbourhood").agg(
         F.max(F.struct("ties", "set_id"))["set_id"].alias("pivot"),
         _blocks_for(F.lit(True), settings).alias("blocks"),
     )
-    planned = lookup_join(members, materialize(plans), "neighbourhood", "set_id")
-    return materialize(planned.drop("neighbourhood", "ties"))
+    planned = lookup_join(members, compacted(plans), "neighbourhood", "set_id")
+    return compacted(planned.drop("neighbourhood", "ties"))
 
 
 def _full_sets(docs: DataFrame, members: DataFrame, settings: NearDedupSettings) -> DataFrame:
@@ -158,7 +158,7 @@ def _full_sets(docs: DataFrame, members: DataFrame, settings: NearDedupSettings)
 
     found = texts(docs).select(row_key(), "text").join(broadcast_if_small(members), ROW_KEY)
     once = found.drop(ROW_KEY).dropDuplicates(["set_id"])
-    return materialize(once.mapInArrow(rebuild, record(once.drop("text").schema, shingles=BINARY)))
+    return compacted(once.mapInArrow(rebuild, record(once.drop("text").schema, shingles=BINARY)))
 
 
 def _confirmed_links(sets: DataFrame, ties: DataFrame, settings: NearDedupSettings) -> DataFrame:
@@ -166,19 +166,19 @@ def _confirmed_links(sets: DataFrame, ties: DataFrame, settings: NearDedupSettin
     is_pivot, draw = F.col("set_id") == F.col("pivot"), F.xxhash64("set_id")
     every_block = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
     seats = F.when(is_pivot, every_block).otherwise(F.array(F.pmod(draw, "blocks")))
-    within = materialize(_link_tiles(sets.withColumn("tile", F.explode(seats)), settings))
+    within = compacted(_link_tiles(sets.withColumn("tile", F.explode(seats)), settings))
     divided = sets.where(F.col("blocks") > 1)
     if divided.isEmpty():
         return within
 
     is_settled = (is_pivot | F.col("other").eqNullSafe(F.col("pivot"))).alias("settled")
     status = divided.drop("shingles").join(within, "set_id", "left")
-    status = materialize(status.select("set_id", "pivot", "n_shingles", is_settled))
+    status = compacted(status.select("set_id", "pivot", "n_shingles", is_settled))
     layouts = status.groupBy("pivot").agg(
         _blocks_for(~F.col("settled"), settings).alias("open_blocks"),
         _blocks_for(F.col("settled"), settings).alias("settled_blocks"),
     )
-    layouts = materialize(layouts.where(F.col("open_blocks") > 0))
+    layouts = compacted(layouts.where(F.col("open_blocks") > 0))
     if layouts.isEmpty():
         return within
 
@@ -195,12 +195,12 @@ def _meetings(homes: DataFrame, ties: DataFrame) -> DataFrame:
     Sets are candidates if they are tied to the same other. Two settled ones need not meet.
     """
     settled, block = F.col("settled"), F.col("block")
-    tied = materialize(ties.join(homes, "set_id").select(*_LINKS.names, settled, block))
+    tied = compacted(ties.join(homes, "set_id").select(*_LINKS.names, settled, block))
     spread = tied.groupBy("other").agg(
         F.collect_set(block).alias("all_homes"),
         F.collect_set(F.when(~settled, block)).alias("open_homes"),
     )
-    unsettled = materialize(spread.where(F.array_size("open_homes") > 0))
+    unsettled = compacted(spread.where(F.array_size("open_homes") > 0))
     visited = F.when(settled, F.col("open_homes")).otherwise(F.col("all_homes"))
     visits = lookup_join(tied, unsettled, "other", "set_id").withColumn("host", F.explode(visited))
     tile = F.array(F.least(block, "host"), F.greatest(block, "host"))
