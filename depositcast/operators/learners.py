@@ -1,4 +1,4 @@
-"""Fitting classifiers with MLlib."""
+"""Fitting classifiers: with MLlib, except for forests that are too large for one process."""
 
 import math
 import random
@@ -18,6 +18,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from depositcast.operators.forest_growth import grow_forest
+from depositcast.operators.forest_scoring import for_models, with_proba
 from depositcast.operators.preprocessing import MODEL_INPUTS
 from depositcast.operators.rebalancing import rebalance
 from depositcast.operators.sampling import LabelCounts, sample_quotas, stratified_sample
@@ -31,7 +33,11 @@ INTERCEPT = "(intercept)"
 _ROWS_OF_A_SINGLE_TASK = 5_000
 _MAX_ROWS_PER_TASK = 500_000
 
-Forest = Sequence[RandomForestClassificationModel]
+# MLlib keeps all nodes of a forest in one process, and their number follows rows times trees.
+MAX_MLLIB_TREE_ROWS = 1_250_000
+
+# The parts that MLlib fitted, or the table of `grow_forest`.
+Forest = Sequence[RandomForestClassificationModel] | DataFrame
 
 
 @dataclass(frozen=True)
@@ -43,7 +49,7 @@ class ForestSettings:
     given at most `max_train_users`, drawn as a seeded, stratified sample before rebalancing.
     Hold-out and scoring always cover everyone. `tasks` overrides how many tasks share a fit.
 
-    Each level of a fit also has a serial step, which overlaps with other work when the trees are
+    Each level of an MLlib fit has a serial step, which overlaps with other work when the trees are
     fitted in several `parts` at once. Every part sees all rows.
     """
 
@@ -116,8 +122,26 @@ def fitting_rows(
     return materialize(expanded.select(array_to_vector("vector").alias("features"), "label"))
 
 
-def fit_forest(fitting: DataFrame, settings: ForestSettings = ForestSettings()) -> Forest:
-    """The parts of a forest fitted to `fitting_rows`."""
+def fit_forest(
+    fitting: DataFrame,
+    settings: ForestSettings = ForestSettings(),
+    inputs: Sequence[str] = MODEL_INPUTS,
+) -> Forest:
+    """A forest fitted to `fitting_rows`.
+
+    A large one is grown on the executors, with the same settings but its own random draws.
+    """
+    if fitting.count() * settings.trees > MAX_MLLIB_TREE_ROWS:
+        return grow_forest(
+            fitting,
+            inputs,
+            trees=settings.trees,
+            max_depth=settings.max_depth,
+            min_leaf_rows=settings.min_leaf_rows,
+            inputs_per_split=settings.inputs_per_split,
+            max_bins=settings.max_bins,
+            seed=settings.seed,
+        )
     parts, seeds = min(settings.parts, settings.trees), random.Random(settings.seed)
     learners = [
         RandomForestClassifier(
@@ -145,6 +169,8 @@ def forest_as_trees(
     MLlib saves one Parquet row per node, numbered from the root of its tree. A tree whose
     bootstrap sample was empty has no vote, and is left out.
     """
+    if isinstance(forest, DataFrame):
+        return forest.select("tree_id", F.lit(model).alias("model"), "nodes")
 
     def saved_nodes(part: int) -> DataFrame:
         folder = scratch_folder(spark, "forest")
@@ -198,6 +224,10 @@ def with_forest_proba(
     matrix: DataFrame, forest: Forest, name: str, inputs: Sequence[str] = MODEL_INPUTS
 ) -> DataFrame:
     """`with_fitted_proba` for a forest: the share of label 1 in the votes of all its parts."""
+    if isinstance(forest, DataFrame):
+        users = for_models(matrix.select(F.struct("*").alias("row"), *inputs), [name])
+        scored = with_proba(users, forest_as_trees(matrix.sparkSession, forest, name), inputs)
+        return scored.select("row.*", F.col("proba").alias(name))
     votes = vector_to_array("rawPrediction")
     tally = _with_features(matrix, inputs).withColumns({"against": F.lit(0), "for": F.lit(0)})
     for part in forest:

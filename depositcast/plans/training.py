@@ -119,7 +119,7 @@ def _build_model(
         return None
 
     balanced = balanced_fitting_rows(split.train, split.train_counts, settings, inputs)
-    forest = fit_forest(balanced, settings)
+    forest = fit_forest(balanced, settings, inputs)
     trees = store.forest(model).replace(forest_as_trees(store.spark, forest, model, inputs), tag)
     store.training_scaling(model).replace(fitted.to_table(store.spark), tag)
 
