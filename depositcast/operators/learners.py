@@ -44,10 +44,10 @@ Forest = Sequence[RandomForestClassificationModel] | DataFrame
 class ForestSettings:
     """A random forest of bootstrap trees with Gini splits (Breiman, "Random Forests", 2001).
 
-    No tree setting depends on the number of rows. MLlib splits an input between at most
-    `max_bins` ranges of its values, and keeps the growing trees in one process; that is why it is
-    given at most `max_train_users`, drawn as a seeded, stratified sample before rebalancing.
-    Hold-out and scoring always cover everyone. `tasks` overrides how many tasks share a fit.
+    No tree setting depends on the number of rows. An input is split between at most `max_bins`
+    ranges of its values. All train users are fitted on, unless `max_train_users` asks for a seeded,
+    stratified sample, which is drawn before rebalancing. Hold-out and scoring always cover
+    everyone. `tasks` overrides over how many tasks the rows are laid out.
 
     Each level of an MLlib fit has a serial step, which overlaps with other work when the trees are
     fitted in several `parts` at once. Every part sees all rows.
@@ -58,7 +58,7 @@ class ForestSettings:
     min_leaf_rows: int = 1
     inputs_per_split: int = 4
     max_bins: int = 64
-    max_train_users: int = 500_000
+    max_train_users: int | None = None
     tasks: int | None = None
     parts: int = 4
     seed: int = SEED

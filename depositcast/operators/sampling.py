@@ -84,8 +84,10 @@ def with_fold(rows: DataFrame, folds: int, seed: int = SEED) -> DataFrame:
     return rows.withColumn("fold", _random_part(rows, ticket("user_id", "fold", seed), ranks))
 
 
-def sample_quotas(counts: LabelCounts, max_rows: int) -> dict[int, int]:
+def sample_quotas(counts: LabelCounts, max_rows: int | None) -> dict[int, int]:
     """Rows per label in a sample of about `max_rows` with the same mix; a label keeps two."""
+    if max_rows is None:
+        return dict(counts)
     total = max(sum(counts.values()), max_rows)
     return {label: max(n * max_rows // total, min(n, 2)) for label, n in counts.items()}
 

@@ -174,6 +174,11 @@ def test_the_bound_on_train_users_draws_a_repeatable_stratified_sample(planted):
     assert users_to_fit(planted, counts, ForestSettings()) == (planted, counts)
 
 
+def test_all_train_users_are_fitted_on_unless_a_bound_is_given(planted):
+    millions = {0: 9_000_000, 1: 1_000_000}
+    assert users_to_fit(planted, millions, ForestSettings()) == (planted, millions)
+
+
 def test_a_stopped_second_training_leaves_the_registered_model_whole(log, store):
     def parts() -> list:
         tables = (store.forest(MODEL), store.training_scaling(MODEL), model_report(store, MODEL))
