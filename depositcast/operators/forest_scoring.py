@@ -1,13 +1,14 @@
 """Applying stored forests to users.
 
-Users stay where they are and the trees come to them, so scoring needs no shuffle. Tree sizes are
-checked first: at most `max_nodes` nodes are fetched and broadcast at a time. Larger forests are
-applied in several passes, with the sums so far kept in the shared checkpoint folder.
+Tree sizes are checked first. Up to `max_nodes` nodes are fetched and broadcast, so users stay where
+they are. Larger forests never leave the executors: loads of that many nodes meet blocks of the
+users' distinct inputs in a shuffle, and the scores are joined back to the users.
 
 Every row names its forest in the column `model`, so one pass can serve several models. A row whose
 model has no trees is left out.
 """
 
+import math
 from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from depositcast.operators.preprocessing import MODEL_INPUTS
+from depositcast.operators.skew import salted_join
 from depositcast.operators.tree_walk import (
     FlatTrees,
     flatten_trees,
@@ -29,11 +31,18 @@ from depositcast.operators.tree_walk import (
     sum_reached_probas,
 )
 from depositcast.runtime import materialize, task_count
+from depositcast.schemas import LONG, STRING, record
+from depositcast.sources.small import literal_table
 
-# A node takes 40 bytes, so a broadcast holds at most 80 MB.
-MAX_BROADCAST_NODES = 2_000_000
+# A node takes 40 bytes, so a broadcast holds at most 20 MB.
+MAX_BROADCAST_NODES = 500_000
+
+_POINTS_PER_BLOCK = 200_000
+_LOADS = record(model=STRING, first_tree=LONG, last_tree=LONG, first_tile=LONG, blocks=LONG)
 
 _MEANS = "_tree_means"
+_POINT = "_point"
+_ROW = "_row"
 
 TreeSum = Callable[[FlatTrees, np.ndarray], np.ndarray]
 
@@ -99,18 +108,70 @@ def _with_tree_means(
     listing = sorted(sizes.collect())
     forest_sizes = Counter(tree.model for tree in listing)
     rows = rows.where(F.col("model").isin(list(forest_sizes)))
-    rows = rows.withColumn(_MEANS, F.array_repeat(F.lit(0.0), width))
+    if not listing:
+        return rows.withColumn(_MEANS, F.array_repeat(F.lit(0.0), width))
+    if sum(tree.size or 0 for tree in listing) <= max_nodes:
+        shared = rows.sparkSession.sparkContext.broadcast(_fetch(trees, listing, inputs))
+        tree_means = _averaging_udf(shared, tree_sum, width, forest_sizes)
+        return rows.withColumn(_MEANS, tree_means("model", *inputs))
+
+    # Users with the same model and inputs are one point, which is walked once.
+    numbered = materialize(rows.withColumn(_ROW, F.monotonically_increasing_id()))
+    users = numbered.withColumn(_POINT, F.struct("model", *inputs))
+    distinct = users.select(_POINT).distinct()
+    points = materialize(distinct.withColumn(_ROW, F.monotonically_increasing_id()))
+
+    # The loads are added in order, so points that reach the same leaves tie exactly.
+    total = F.aggregate(
+        F.sort_array(F.collect_list(F.struct("tile", "sums"))),
+        F.array_repeat(F.lit(0.0), width),
+        lambda so_far, load: F.zip_with(so_far, load["sums"], lambda a, b: a + b),
+    )
+    sums = _sums_by_load(points, trees, listing, inputs, tree_sum, max_nodes)
+    totals = sums.groupBy(_ROW).agg(total.alias("sums")).join(points, _ROW)
+    size_of = F.create_map(*[F.lit(part) for pair in forest_sizes.items() for part in pair])
+    mean = F.transform("sums", lambda value: value / size_of[F.col(_POINT)["model"]])
+    means = materialize(totals.select(_POINT, mean.alias(_MEANS)))
+    return salted_join(users, means, _POINT, _ROW).drop(_POINT, _ROW)
+
+
+def _sums_by_load(
+    points: DataFrame,
+    trees: DataFrame,
+    listing: Sequence[Row],
+    inputs: Sequence[str],
+    tree_sum: TreeSum,
+    max_nodes: int,
+) -> DataFrame:
+    """The `sums` of each point over each load of its model's trees.
 
-    loads = _loads(listing, max_nodes)
-    for load in loads:
-        shared = rows.sparkSession.sparkContext.broadcast(_fetch(trees, load, inputs))
-        is_last = load is loads[-1]
-        add_trees = _summing_udf(shared, tree_sum, forest_sizes if is_last else {})
-        rows = rows.withColumn(_MEANS, add_trees("model", _MEANS, *inputs))
-        if not is_last:
-            rows = materialize(rows)
-            shared.unpersist()
-    return rows
+    A `tile` is one load with one block of points, and is all that a task holds at a time.
+    """
+    counts = Counter(dict(points.groupBy(f"{_POINT}.model").count().collect()))
+    plan, tiles = [], 0
+    for model, own in groupby(listing, attrgetter("model")):
+        if blocks := math.ceil(counts[model] / _POINTS_PER_BLOCK):
+            for load in _loads(list(own), max_nodes):
+                plan.append((model, load[0].tree_id, load[-1].tree_id, tiles, blocks))
+                tiles += blocks
+
+    def with_loads(rows: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(literal_table(rows.sparkSession, plan, _LOADS)), "model")
+
+    def walk(block: pa.Table, load: pa.Table) -> pa.Table:
+        users = _input_matrix([block[name] for name in inputs])
+        sums = tree_sum(flatten_trees(load.sort_by("tree_id"), inputs), users)
+        return block.select([_ROW, "tile"]).append_column("sums", _as_lists(sums))
+
+    first = F.col("first_tile")
+    own_tile = (first + F.pmod(F.hash(_ROW), "blocks")).alias("tile")
+    every_tile = F.explode(F.sequence(first, first + F.col("blocks") - 1)).alias("tile")
+    walkers = with_loads(points.select(_ROW, f"{_POINT}.*")).select(own_tile, _ROW, *inputs)
+    in_load = F.col("tree_id").between(F.col("first_tree"), F.col("last_tree"))
+    loads = with_loads(trees).where(in_load).select(every_tile, "tree_id", "nodes")
+    by_tile = [side.repartition(2 * tiles + 1, "tile").groupBy("tile") for side in (walkers, loads)]
+    columns = f"{_ROW} long, tile long, sums array<double>"
+    return by_tile[0].cogroup(by_tile[1]).applyInArrow(walk, columns)
 
 
 def _loads(listing: Sequence[Row], max_nodes: int) -> list[list[Row]]:
@@ -143,24 +204,31 @@ def _fetch(trees: DataFrame, load: Sequence[Row], inputs: Sequence[str]) -> dict
     }
 
 
-def _summing_udf(
-    shared: Broadcast, tree_sum: TreeSum, divisors: dict[str, int]
+def _averaging_udf(
+    shared: Broadcast, tree_sum: TreeSum, width: int, forest_sizes: dict[str, int]
 ) -> Callable[..., Column]:
     @F.arrow_udf("array<double>")
-    def add_trees(model: pa.Array, so_far: pa.Array, *columns: pa.Array) -> pa.Array:
-        sums = np.array(so_far.flatten()).reshape(len(model), -1)
-        users = np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns])
-        if np.isnan(users).any():
-            raise ValueError("a model input is null or NaN")
+    def tree_means(model: pa.Array, *columns: pa.Array) -> pa.Array:
+        users, means = _input_matrix(columns), np.zeros((len(model), width))
         for name in pc.unique(model).to_pylist():
             chosen = np.flatnonzero(pc.equal(model, name))
-            if name in shared.value:
-                distinct, position = _distinct_rows(users[chosen])
-                sums[chosen] += tree_sum(FlatTrees(*shared.value[name]), distinct)[position]
-            sums[chosen] /= divisors.get(name, 1)
-        return pa.ListArray.from_arrays(np.arange(0, sums.size + 1, sums.shape[1]), sums.ravel())
+            distinct, position = _distinct_rows(users[chosen])
+            sums = tree_sum(FlatTrees(*shared.value[name]), distinct)
+            means[chosen] = sums[position] / forest_sizes[name]
+        return _as_lists(means)
+
+    return tree_means
+
+
+def _input_matrix(columns: Sequence[pa.Array | pa.ChunkedArray]) -> np.ndarray:
+    users = np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns])
+    if np.isnan(users).any():
+        raise ValueError("a model input is null or NaN")
+    return users
+
 
-    return add_trees
+def _as_lists(values: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(0, values.size + 1, values.shape[1]), values.ravel())
 
 
 def _distinct_rows(users: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

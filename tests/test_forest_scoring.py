@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from depositcast import schemas
+from depositcast.operators import forest_scoring
 from depositcast.operators.forest_scoring import for_models, top_reasons, with_proba
 from depositcast.operators.importance import permutation_importance
 from depositcast.operators.preprocessing import MODEL_INPUTS
@@ -15,7 +16,7 @@ from depositcast.operators.tree_walk import MalformedTree, flatten_trees, sum_re
 from depositcast.queries import modelling
 from depositcast.sources.inputs import InputTables
 from tests.builders import leaf, matrix_table, random_inputs, split, table
-from tests.comparing import pairwise_auc, rows_of
+from tests.comparing import assert_same_table, pairwise_auc, rows_of
 from tests.odd_tables import random_tree
 
 INPUTS = random_inputs(120, seed=9)
@@ -55,6 +56,23 @@ def test_scores_do_not_depend_on_the_size_of_a_broadcast(spark, spread_out, user
     ]
 
 
+def test_large_forests_are_applied_without_being_fetched(spark, spread_out, monkeypatch, users):
+    trees, repeated = trees_table(spark, FORESTS), users.union(users)
+    reasons = top_reasons(for_models(users, ["b"]), trees, count=17).drop("reason_rank")
+    monkeypatch.delattr(forest_scoring, "_fetch")
+    monkeypatch.setattr(forest_scoring, "_POINTS_PER_BLOCK", 50)
+    scored = with_proba(for_models(repeated, ["b"]), trees, max_nodes=20)
+    assert scored.columns == [*users.columns, "model", "proba"]
+    assert [proba for _, proba in rows_of(scored, "user_id", "proba")] == [
+        walk(FORESTS["b"], user) for user in INPUTS.repeat(2, axis=0)
+    ]
+    assert with_proba(for_models(users, ["no-trees"]), trees, max_nodes=20).collect() == []
+
+    monkeypatch.setattr(forest_scoring, "MAX_BROADCAST_NODES", 20)
+    unfetched = top_reasons(for_models(users, ["b"]), trees, count=17).drop("reason_rank")
+    assert_same_table(unfetched, reasons)
+
+
 def test_contributions_add_up_to_the_score_minus_the_roots(spark, users):
     reasons = top_reasons(for_models(users, ["b"]), trees_table(spark, FORESTS), count=17)
     sums = [total for _, total in rows_of(reasons.groupBy("user_id").sum("contribution"))]
