@@ -1,10 +1,12 @@
 """Starting Spark, cutting lineage and running independent actions side by side."""
 
 import math
+import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,6 +19,8 @@ Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 LEAST_TASK_BYTES = 4 * 2**20
+SCAN_SETTING = "spark.sql.files.maxPartitionBytes"
+SMALL_SCAN_BYTES = 8 * 2**20
 
 # These settings only affect speed and disk use; results are the same in any session.
 SESSION_SETTINGS = {
@@ -73,6 +77,23 @@ def compacted(rows: DataFrame) -> DataFrame:
     return saved.coalesce(max(filled, spark.sparkContext.defaultParallelism))
 
 
+@contextmanager
+def small_scans(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a task of this session reads at most `SMALL_SCAN_BYTES` of files.
+
+    A task that writes by day first sorts all its rows, and nested sessions take some twenty times
+    their stored size in memory. With Spark's usual 128 MB a task, that is gigabytes to spill.
+    """
+    usual = spark.conf.get(SCAN_SETTING)
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", usual.lower()).groups()
+    usual_bytes = int(number) * 1024 ** " kmgtp".index(unit)
+    spark.conf.set(SCAN_SETTING, min(usual_bytes, SMALL_SCAN_BYTES))
+    try:
+        yield
+    finally:
+        spark.conf.set(SCAN_SETTING, usual)
+
+
 def task_count(spark: SparkSession, rows: int, fewest_rows: int, most_rows: int) -> int:
     """How many tasks should share work that is costly per row.
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from depositcast.functions.digests import row_digest
 from depositcast.operators.skew import broadcast_if_small
-from depositcast.runtime import materialize
+from depositcast.runtime import materialize, small_scans
 from depositcast.schemas import BINARY, SESSION_ACTIVITY, SESSIONS, STRING, record
 from depositcast.sources.small import run_keys
 from depositcast.sources.store import Store
@@ -43,7 +43,8 @@ class SessionLog:
     def replace_days(self, checked: DataFrame) -> None:
         """Replace the days that occur in these sessions; those with a `reject_reason` go to the
         quarantine."""
-        self.table.replace(_with_status(_with_digest(checked)), "load")
+        with small_scans(checked.sparkSession):
+            self.table.replace(_with_status(_with_digest(checked)), "load")
 
     def unseen(self, sessions: DataFrame) -> DataFrame:
         """The distinct sessions that the log does not hold yet, with their `digest`.

@@ -76,6 +76,16 @@ def write_parquet(path: Path, rows: list, schema: StructType) -> None:
     pq.write_table(arrow_table(rows, schema), path)
 
 
+def write_wide_sessions(path: Path, megabytes: int) -> None:
+    """A file of about this size with sessions of one day, in row groups of a megabyte."""
+    rows = [
+        session("2024-01-01", f"u{number}", [hit()], device="x" * 10_000)
+        for number in range(100 * megabytes)
+    ]
+    plain = {"compression": "none", "use_dictionary": False, "write_statistics": False}
+    pq.write_table(arrow_table(rows, schemas.SESSIONS), path, row_group_size=100, **plain)
+
+
 def matrix_table(spark: SparkSession, inputs: np.ndarray, labels) -> DataFrame:
     """A labelled matrix whose users are named after their row numbers."""
     columns = {

@@ -40,6 +40,14 @@ def spread_out(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def one_core(spark: SparkSession) -> Iterator[None]:
+    """Files are cut by size alone, as those of a large table are, and not to keep cores busy."""
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    yield
+    spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
 @pytest.fixture
 def store(spark: SparkSession, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))
