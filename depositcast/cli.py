@@ -5,6 +5,7 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from datetime import date
 from functools import partial
 
@@ -24,7 +25,7 @@ from depositcast.plans.recovery import recover_anonymous_sessions
 from depositcast.plans.scoring import UnknownScaling, current_model, score_users, training_scaling
 from depositcast.plans.training import train_model
 from depositcast.queries.catalogue import QUERIES
-from depositcast.runtime import start_session
+from depositcast.runtime import small_scans, start_session
 from depositcast.schemas import SchemaMismatch
 from depositcast.sources.export_shards import SHARD_PREFIX
 from depositcast.sources.inputs import read_session_export, read_sessions, read_table
@@ -178,10 +179,11 @@ def _stream(spark: SparkSession, arguments: Arguments) -> None:
     else:
         writer = train_when_due(arguments.source, store)
 
-    if arguments.every:
-        writer.trigger(processingTime=arguments.every).start().awaitTermination()
-    else:
-        drain(writer)
+    with small_scans(spark) if job == "ingest" else nullcontext():
+        if arguments.every:
+            writer.trigger(processingTime=arguments.every).start().awaitTermination()
+        else:
+            drain(writer)
 
 
 def _query(spark: SparkSession, arguments: Arguments) -> None:

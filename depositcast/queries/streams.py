@@ -13,6 +13,7 @@ from depositcast.plans.preprocessor import load_preprocessor
 from depositcast.plans.scoring import current_model
 from depositcast.plans.training import training_summaries
 from depositcast.queries import FINAL_RUN_DATE
+from depositcast.runtime import small_scans
 from depositcast.sources.inputs import InputTables
 from depositcast.sources.session_log import SessionLog
 from depositcast.sources.store import Store
@@ -24,7 +25,8 @@ def stream_ingest_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, what the stored log holds after each distinct session was appended once."""
     store = Store.scratch(spark)
     export = _session_stream(store, data_dir, schemas.SESSIONS)
-    drain(sessions.append_new_sessions(export, store))
+    with small_scans(spark):
+        drain(sessions.append_new_sessions(export, store))
     return SessionLog(store).sessions().groupBy("session_date").agg(
         F.count("*").alias("n_sessions"),
         F.count_distinct("visit_id").alias("n_visits"),

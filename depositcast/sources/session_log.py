@@ -3,12 +3,12 @@
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from depositcast.functions.digests import row_digest
-from depositcast.operators.skew import broadcast_if_small
+from depositcast.operators.skew import fits_broadcast
 from depositcast.runtime import materialize, small_scans
 from depositcast.schemas import BINARY, SESSION_ACTIVITY, SESSIONS, STRING, record
 from depositcast.sources.small import run_keys
@@ -17,6 +17,9 @@ from depositcast.sources.store import Store
 ACCEPTED = "accepted"
 QUARANTINED = "quarantined"
 
+# Sessions that would give smaller files where they lie are first gathered by day.
+_LEAST_ROWS_PER_FILE = 200
+
 
 class SessionLog:
     """Sessions under `session_date=<day>/status=<accepted or quarantined>`.
@@ -47,14 +50,30 @@ class SessionLog:
             self.table.replace(_with_status(_with_digest(checked)), "load")
 
     def unseen(self, sessions: DataFrame) -> DataFrame:
-        """The distinct sessions that the log does not hold yet, with their `digest`.
+        """The distinct sessions that the log does not hold yet, with their `digest`, laid out for
+        `append`. `sessions` is read more than once.
 
-        A copy has the `session_date` of its original, so only the digests of those days are read.
+        A copy has the ids, day and start of its original. A session that shares those with no other
+        is therefore new, and stays where it was read. Only the rest is shuffled and compared by
+        digest. No stored hit is read, and nothing of other days.
         """
-        arrived = materialize(_with_digest(sessions).dropDuplicates(["digest"]))
-        stored = self.table.read(run_keys(arrived, "session_date")).select("digest")
-        known = stored.join(broadcast_if_small(arrived.select("digest")), "digest", "semi")
-        return arrived.join(known, "digest", "anti")
+        task = F.spark_partition_id().alias("task")
+        arrived = materialize(sessions.select(_visit_key(), "session_date", task))
+        stored = self.table.read(run_keys(arrived, "session_date")).select(_visit_key(), "digest")
+        repeated = arrived.groupBy("visit").count().where(F.col("count") > 1).select("visit")
+        returning = stored.select("visit").intersect(arrived.select("visit"))
+        shared = materialize(repeated.union(returning))
+
+        rows = sessions.select("*", _visit_key())
+        if not fits_broadcast(shared):
+            return _not_among(rows, stored)
+        shared = F.broadcast(shared)
+        stored = stored.join(shared, "visit", "semi")
+        files = arrived.groupBy("task", "session_date").count()
+        if (files.agg(F.avg("count")).first()[0] or 0) < _LEAST_ROWS_PER_FILE:
+            return _not_among(rows, stored)
+        alone = _with_digest(rows.join(shared, "visit", "anti")).drop("visit")
+        return alone.unionByName(_not_among(rows.join(shared, "visit", "semi"), stored))
 
     def append(self, sessions: DataFrame, tag: str) -> None:
         """Add `unseen` sessions to their days, all as accepted."""
@@ -68,6 +87,16 @@ def gather_days(sessions: DataFrame) -> DataFrame:
     return sessions.hint("rebalance", "session_date")
 
 
+def _visit_key() -> Column:
+    return F.xxhash64("visit_id", "visitor_id", "session_date", "started_at").alias("visit")
+
+
+def _not_among(sessions: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct sessions whose digests are not stored, gathered by day."""
+    distinct = _with_digest(sessions.drop("visit")).dropDuplicates(["digest"])
+    return gather_days(distinct.join(stored, "digest", "anti"))
+
+
 def _with_digest(sessions: DataFrame) -> DataFrame:
     return sessions.withColumn("digest", row_digest(SESSIONS.names))
 

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from depositcast.operators.sessions import hourly_traffic
 from depositcast.schemas import DATE, INT, LONG, record
-from depositcast.sources.session_log import SessionLog, gather_days
+from depositcast.sources.session_log import SessionLog
 from depositcast.sources.store import Store
 from depositcast.sources.versioned import VersionedTable
 from depositcast.streaming.deliveries import write_once, write_totals
@@ -18,12 +18,13 @@ HOURLY_TRAFFIC = record(
 def append_new_sessions(sessions: DataFrame, store: Store) -> DataStreamWriter:
     """Append each distinct session to the store's log once; nothing is rejected.
 
-    The log is the only memory, so a copy may come any time later.
+    The log is the only memory, so a copy may come any time later. Run a stream of large deliveries
+    within `small_scans`, as their tasks are sized before they get here.
     """
     log = SessionLog(store)
 
     def append(delivery: DataFrame, tag: str) -> None:
-        log.append(gather_days(log.unseen(delivery)), tag)
+        log.append(log.unseen(delivery), tag)
 
     return write_once(sessions, store, "ingest", log.table, append)
 

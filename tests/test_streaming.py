@@ -30,6 +30,7 @@ from depositcast.streaming.deliveries import drain, replay_table, watch_folder
 from tests.builders import hit, session, table, write_parquet
 from tests.comparing import assert_same_table, rows_of, run_sql
 from tests.odd_tables import SCHEMAS
+from tests.shuffles import shuffled_rows
 from tests.stopping import stopped_at
 
 AS_OF = "2024-05-20"
@@ -181,6 +182,24 @@ def test_a_month_old_file_counts_and_no_stored_hit_is_read(store, deliver):
     assert SessionLog(store).sessions().count() == 4
 
 
+@pytest.mark.parametrize(("broadcast_bytes", "most_rows"), [(2**20, 8), (-1, 1003)])
+def test_only_sessions_that_may_be_copies_are_shuffled(
+    spark, store, monkeypatch, broadcast_bytes, most_rows
+):
+    monkeypatch.setattr("depositcast.operators.skew.MAX_BROADCAST_BYTES", broadcast_bytes)
+    rows = [session("2024-01-01", "a", [hit()], visit_id=number) for number in range(1000)]
+    alike = [rows[0] | {"hits": None}, rows[0] | {"hits": []}, rows[6] | {"device": "tablet"}]
+    log = SessionLog(store)
+    log.append(log.unseen(table(spark, rows[:2], schemas.SESSIONS)), "first")
+
+    unseen = log.unseen(table(spark, [*rows[:6], *rows[5:], *alike], schemas.SESSIONS).coalesce(2))
+    assert len(unseen.collect()) == 1001
+    assert max(shuffled_rows(unseen)) <= most_rows
+    log.append(unseen, "second")
+    expected = table(spark, rows + alike, schemas.SESSIONS)
+    assert_same_table(log.sessions(schema=schemas.SESSIONS), expected)
+
+
 def test_an_older_batch_undoes_no_catch_up_and_only_changes_are_written(spark, store, deliver):
     newer = [(9, "a", 0.9, "m9", "2024-05-13"), (9, "b", None, "m9", "2024-05-13")]
     catch_up(table(spark, newer, schemas.SCORE_BATCHES), store)
