@@ -43,18 +43,19 @@ def import_shards(
 
 def day_contents(sessions: DataFrame) -> DataFrame:
     """Per day of a log: its rows, hits and conversions, and its distinct dates, users and sections,
-    to hold against the figures of the system that exported it."""
-    is_first = F.coalesce("position", F.lit(0)) == 0
-    hits = sessions.withColumn("user_id", session_user()).select(
-        "session_date", "visit_date", "user_id", F.posexplode_outer("hits").alias("position", "hit")
+    to hold against the figures of the system that exported it.
+
+    Users and sections are merged apart, so no row per user and section is shuffled.
+    """
+    by_user = sessions.groupBy("session_date", "visit_date", session_user().alias("user_id")).agg(
+        F.count("*").alias("n_rows")
     )
-    merged = hits.groupBy(
-        "session_date", "visit_date", "user_id", hit_section(F.col("hit")).alias("section")
-    ).agg(
-        F.count_if(is_first).alias("n_rows"),
+    hits = sessions.select("session_date", F.posexplode_outer("hits").alias("position", "hit"))
+    by_section = hits.groupBy("session_date", hit_section(F.col("hit")).alias("section")).agg(
         F.count("position").alias("n_hits"),
         F.count_if(is_conversion(F.col("hit.event_info"))).alias("pf"),
     )
+    merged = by_user.unionByName(by_section, allowMissingColumns=True)
     return merged.groupBy("session_date").agg(
         F.sum("n_rows").alias("n_rows"),
         F.count_distinct("visit_date").alias("n_visit_dates"),

@@ -7,6 +7,7 @@ from depositcast.sources.inputs import read_sessions
 from depositcast.sources.session_log import SessionLog
 from tests.builders import DEPOSIT, hit, session, session_table, write_parquet
 from tests.comparing import assert_same_table, rows_of
+from tests.shuffles import shuffled_rows
 
 
 def camel_case(value):
@@ -41,3 +42,11 @@ def test_shards_are_imported_by_day_and_a_wrong_one_is_refused(spark, tmp_path,
         import_shards(str(export), store)
     with pytest.raises(schemas.SchemaMismatch, match="custom_dimensions is missing"):
         read_sessions(spark, str(export / "sessions_20240102"))
+
+
+def test_counting_a_day_shuffles_no_row_per_user_and_section(spark):
+    hits = [hit(None, str(number)) for number in range(20)]
+    rows = [session("2024-01-01", f"u{number}", hits) for number in range(400)]
+    counted = day_contents(session_table(spark, rows).coalesce(2))
+    assert [row[1:] for row in counted.collect()] == [(400, 1, 400, 8000, 20, 0)]
+    assert max(shuffled_rows(counted)) < 500
