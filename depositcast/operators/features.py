@@ -40,6 +40,9 @@ FACT_COUNTS = ("n_sessions", "n_hits", "transferencias", "pf")
 # Each run date adds columns to an aggregation; a quarter's weeks keep it at a size that compiles.
 DATES_PER_SCAN = 13
 
+# So many sections fit into the bits of one long.
+_SECTION_BITS = 64
+
 
 def session_facts(sessions: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Unmerged facts: a row for each active session, then one for the section of each hit."""
@@ -126,10 +129,33 @@ def labelled_features_by_date(sessions: DataFrame, dates: Sequence[DayLike]) ->
 
 
 def daily_activity(sessions: DataFrame) -> DataFrame:
-    """One row of counts per day and active user."""
-    by_day = ["session_date"]
-    facts = session_facts(sessions, by_day).withColumn("profile", F.lit(None))
-    return user_totals(merge_facts(facts, by_day), by_day).drop("profile")
+    """One row of counts per day and active user.
+
+    A user sees few sections twice on one day, so a fact per section would hardly merge at all.
+    The most visited sections are one bit each instead, and only the others get rows of their own.
+    """
+    keys, section = ["session_date", "user_id"], F.col("section")
+    place = F.array_position(F.lit(_most_visited_sections(sessions)).cast("array<string>"), section)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("place") - 1).cast("int"))
+    counts = [F.sum(name).alias(name) for name in FACT_COUNTS]
+    facts = session_facts(sessions, ["session_date"]).withColumn("place", place)
+    merged = facts.groupBy(*keys, F.when(F.col("place") == 0, section).alias("other")).agg(
+        *counts,
+        F.bit_or(F.when(F.col("place") > 0, bit).otherwise(0)).alias("bits"),
+        F.max(flag(section == spec.INVESTMENTS_SECTION)).alias("seccion_inversiones"),
+    )
+    return merged.groupBy(*keys).agg(
+        *counts,
+        (F.bit_count(F.bit_or("bits")) + F.count("other")).alias("distinct_sections"),
+        F.max("seccion_inversiones").alias("seccion_inversiones"),
+    )
+
+
+def _most_visited_sections(sessions: DataFrame) -> list[str]:
+    hits = sessions.select(F.explode("hits.custom_dimensions").alias("entries"))
+    section = tracking.dimension(F.col("entries"), spec.SECTION_DIMENSION).alias("section")
+    visits = hits.groupBy(section).count().orderBy(F.col("section").isNull(), F.desc("count"))
+    return [row.section for row in visits.take(_SECTION_BITS) if row.section is not None]
 
 
 def _totals(counts_in: Column) -> list[Column]:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from depositcast import schemas
 from depositcast.functions.profile import holdings_count, normalize_portfolio, product_flags
 from depositcast.operators.features import (
+    daily_activity,
     labelled_features,
     labelled_features_by_date,
     user_features,
@@ -16,6 +17,7 @@ from depositcast.sources.inputs import InputTables
 from depositcast.sources.small import union_all
 from tests.builders import DEPOSIT, TRANSFER, hit, session, session_table, table
 from tests.comparing import assert_same_table, rows_of
+from tests.shuffles import shuffled_rows
 
 AS_OF = "2024-03-15"
 
@@ -127,3 +129,25 @@ def test_many_dates_at_once_equal_each_date_alone(spark, odd_tables):
     ):
         expected = union_all(spark, [alone(log, day) for day in dates], schema)
         assert_same_table(at_once(log, dates), expected)
+
+
+def test_daily_sections_are_exact_beyond_the_most_visited_ones(spark):
+    sections = ["", "inversiones", *map(str, range(148))]
+    rows = [
+        session("2024-01-01", user, [hit(), *[hit(None, name) for name in seen]])
+        for user, seen in [("a", sections), ("a", sections[80:]), ("b", sections[2:]), ("c", [])]
+    ]
+    found = daily_activity(session_table(spark, rows))
+    assert [row[1:] for row in rows_of(found)] == [
+        ("a", 2, 222, 0, 0, 150, 1),
+        ("b", 1, 149, 0, 0, 148, 0),
+        ("c", 1, 1, 0, 0, 0, 0),
+    ]
+
+
+def test_daily_activity_shuffles_no_row_per_common_section(spark):
+    hits = [hit(None, str(number)) for number in range(30)]
+    rows = [session("2024-01-01", f"u{number}", hits) for number in range(50)]
+    found = daily_activity(session_table(spark, rows))
+    assert [row.distinct_sections for row in found.collect()] == [30] * 50
+    assert max(shuffled_rows(found)) == 50
