@@ -271,3 +271,13 @@ def test_each_month_is_trained_once_on_all_its_days(spark, tmp_path, typical_tab
     assert rows_of(training_summaries(store), "training_date", "n_users", "n_positive") == [
         (day, n[0] + n[1], n[1]) for day, n in counts.items()
     ]
+
+
+def test_triggered_training_keeps_a_large_forest_out_of_mllib(spark, monkeypatch, typical_tables):
+    monkeypatch.setattr("depositcast.operators.learners.MAX_MLLIB_TREE_ROWS", 0)
+    monkeypatch.delattr("depositcast.operators.learners.RandomForestClassifier")
+    store, settings = Store.scratch(spark), ForestSettings(trees=3, max_depth=4)
+    training.replay_training(f"{typical_tables}/web_sessions.parquet", store, settings)
+    models = ["prefix-2024-04-01.pkl", "prefix-2024-05-01.pkl"]
+    assert rows_of(training_summaries(store), "file_name_in_bucket") == [(m,) for m in models]
+    assert store.trees(models).count() == 6
