@@ -101,6 +101,18 @@ def test_a_restart_registers_once_and_goes_on_with_the_stored_model(log, store):
     assert ("n_porfolios",) in rows_of(store.trees([MODEL]).select(F.explode("nodes.feature")))
 
 
+def test_a_forest_grown_on_executors_scores_with_its_training_scaling(log, store, monkeypatch):
+    monkeypatch.setattr("depositcast.operators.learners.MAX_MLLIB_TREE_ROWS", 0)
+    monkeypatch.delattr("depositcast.operators.learners.RandomForestClassifier")
+    definition = Preprocessor.define(scaled=["pf", "n_porfolios"])
+    publish_preprocessor(store, definition)
+    days = ("2024-05-01", "2024-05-06")
+    model = train_then_score(log, store, *days, SMALL_FOREST, refit_scaling=False)
+    scaling = definition.fit(labelled_features(log, days[0]))
+    assert_same_table(store.predictions.read(), model.score(user_features(log, days[1]), scaling))
+    assert ("n_porfolios",) in rows_of(model.trees.select(F.explode("nodes.feature")))
+
+
 def test_too_few_converters_store_nothing(spark, store):
     rows = [session("2024-04-01", f"u{n}", [hit()]) for n in range(20)]
     rows += [session("2024-04-30", f"u{n}", [hit(None if n else DEPOSIT)]) for n in range(20)]
