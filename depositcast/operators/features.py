@@ -1,6 +1,6 @@
 """Per-user features from the session log.
 
-Every feature job, whether batch, incremental or streaming, goes through the same *facts*. A fact
+Feature jobs that are incremental, stream or serve many dates go through the same *facts*. A fact
 is either a section that a user saw, or a profile that a user showed with the counts of those
 sessions. Facts of any two parts of the log can be merged, and merged facts give the features:
 
@@ -8,6 +8,8 @@ sessions. Facts of any two parts of the log can be merged, and merged facts give
 
 That is one scan and two aggregations. Both combine rows before they shuffle, and neither holds a
 list per user, so an account with a third of all sessions reaches a task as a few small rows.
+
+A single window has no facts to keep, and reaches the same totals through fewer rows.
 """
 
 from collections.abc import Iterable, Sequence
@@ -24,6 +26,7 @@ from depositcast.days import (
     OUTCOME_WINDOW,
     SCORING_WINDOW,
     TRAINING_WINDOW,
+    WEEK_DAYS,
     DayLike,
     Lookback,
     parse_day,
@@ -31,6 +34,7 @@ from depositcast.days import (
 from depositcast.functions import profile, tracking
 from depositcast.functions.numbers import flag
 from depositcast.operators.labels import conversion_labels, last_week_labels
+from depositcast.operators.profiles import PROFILE_FIELDS
 from depositcast.operators.sessions import active_sessions, in_days, in_windows, is_within
 from depositcast.sources.small import union_all
 
@@ -43,6 +47,9 @@ DATES_PER_SCAN = 13
 # So many sections fit into the bits of one long.
 _SECTION_BITS = 64
 
+# Dates written like this have the same order as numbers as they have as text.
+_NUMERIC_DATE = r"\A[1-9][0-9]{7}\z"
+
 
 def session_facts(sessions: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Unmerged facts: a row for each active session, then one for the section of each hit."""
@@ -53,13 +60,12 @@ def session_facts(sessions: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         "transferencias": tracking.event_count(spec.TRANSFER_CATEGORY),
         "pf": tracking.event_count(spec.CONVERSION_CATEGORY),
     }
-    session_then_hits = F.posexplode(F.array_prepend("hits", None)).alias("position", "hit")
-    rows = active_sessions(sessions).withColumns(of_session).select("*", session_then_hits)
+    rows = _session_then_hits(active_sessions(sessions).withColumns(of_session))
     is_session = F.col("position") == 0
     return rows.select(
         *keep,
         "user_id",
-        tracking.hit_section(F.col("hit")).alias("section"),
+        "section",
         *[F.when(is_session, F.col(name)).alias(name) for name in of_session],
     )
 
@@ -97,8 +103,10 @@ def user_features(
     sessions: DataFrame, as_of: DayLike, window: Lookback = SCORING_WINDOW
 ) -> DataFrame:
     """One row of features per user who was active in the window before `as_of`."""
-    facts = session_facts(in_days(sessions, window.before(as_of)))
-    return features_from_facts(merge_facts(facts), as_of)
+    last_week = Lookback(min(window.to_days + WEEK_DAYS - 1, window.from_days), window.to_days)
+    common = _most_visited_sections(in_days(sessions, last_week.before(as_of)))
+    totals = _window_totals(in_days(sessions, window.before(as_of)), common)
+    return feature_columns(totals.withColumn("query_date", F.lit(parse_day(as_of).isoformat())))
 
 
 def labelled_features(sessions: DataFrame, as_of: DayLike) -> DataFrame:
@@ -135,22 +143,83 @@ def daily_activity(sessions: DataFrame) -> DataFrame:
     The most visited sections are one bit each instead, and only the others get rows of their own.
     """
     keys, section = ["session_date", "user_id"], F.col("section")
-    place = F.array_position(F.lit(_most_visited_sections(sessions)).cast("array<string>"), section)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("place") - 1).cast("int"))
+    place = _section_place(_most_visited_sections(sessions))
     counts = [F.sum(name).alias(name) for name in FACT_COUNTS]
     facts = session_facts(sessions, ["session_date"]).withColumn("place", place)
     merged = facts.groupBy(*keys, F.when(F.col("place") == 0, section).alias("other")).agg(
         *counts,
-        F.bit_or(F.when(F.col("place") > 0, bit).otherwise(0)).alias("bits"),
-        F.max(flag(section == spec.INVESTMENTS_SECTION)).alias("seccion_inversiones"),
+        *_section_marks(),
     )
-    return merged.groupBy(*keys).agg(
-        *counts,
-        (F.bit_count(F.bit_or("bits")) + F.count("other")).alias("distinct_sections"),
-        F.max("seccion_inversiones").alias("seccion_inversiones"),
+    return merged.groupBy(*keys).agg(*counts, *_section_totals())
+
+
+def _window_totals(sessions: DataFrame, common: list[str]) -> DataFrame:
+    """Per user, the totals that `feature_columns` needs.
+
+    Facts take a row per section and per day of a profile. Here the `common` sections are bits and
+    a profile keeps only its newest date, so most users merge into one or two rows. Other sections
+    and oddly written dates get rows of their own, so the totals are exact whatever `common` holds.
+    """
+    date_text, section, event = F.col("fecha"), F.col("section"), F.col("hit.event_info")
+    shown = active_sessions(sessions).withColumn("profile", profile.session_profile())
+    dated = shown.select("user_id", "hits", "profile.*").withColumn(
+        "day", F.when(date_text.rlike(_NUMERIC_DATE), date_text.cast("int"))
+    )
+    rows = _session_then_hits(dated).withColumn("place", _section_place(common))
+
+    is_other = F.col("place").eqNullSafe(0)
+    merged = rows.groupBy(
+        "user_id",
+        F.when(is_other, section).alias("other"),
+        F.when(~is_other & F.col("day").isNull(), date_text).alias("odd_date"),
+        *[F.when(~is_other, F.col(name)).alias(name) for name in PROFILE_FIELDS],
+    ).agg(
+        F.max(F.when(~is_other, F.col("day"))).alias("day"),
+        F.count_if(tracking.is_transfer(event)).alias("transferencias"),
+        F.count_if(tracking.is_conversion(event)).alias("pf"),
+        *_section_marks(),
+    )
+    newest = F.coalesce(F.col("day").cast("string"), "odd_date").alias("fecha")
+    return merged.groupBy("user_id").agg(
+        *[F.sum(name).alias(name) for name in ("transferencias", "pf")],
+        *_section_totals(),
+        F.max(F.struct(newest, *PROFILE_FIELDS)).alias("profile"),
     )
 
 
+def _session_then_hits(sessions: DataFrame) -> DataFrame:
+    """A row at `position` 0 for each session, then one for each `hit`, with its `section`.
+
+    Hits are looked up by position, since putting an entry before them would copy them all.
+    """
+    rows = sessions.withColumn("position", F.explode(F.sequence(F.lit(0), F.array_size("hits"))))
+    hits = rows.withColumn("hit", F.get("hits", F.col("position") - 1))
+    return hits.withColumn("section", tracking.hit_section(F.col("hit")))
+
+
+def _section_place(common: list[str]) -> Column:
+    """Where the row's `section` stands among the common ones, from 1; 0 if it is not there."""
+    return F.array_position(F.lit(common).cast("array<string>"), F.col("section"))
+
+
+def _section_marks() -> list[Column]:
+    """Aggregates that note the sections of a group: a bit for each `place`, and investments."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("place") - 1).cast("int"))
+    return [
+        F.bit_or(F.when(F.col("place") > 0, bit).otherwise(0)).alias("bits"),
+        F.max(flag(F.col("section") == spec.INVESTMENTS_SECTION)).alias("seccion_inversiones"),
+    ]
+
+
+def _section_totals() -> list[Column]:
+    """Aggregates over `_section_marks` and rows that name each `other` section once."""
+    common = F.zeroifnull(F.bit_count(F.bit_or("bits")))
+    return [
+        (common + F.count("other")).alias("distinct_sections"),
+        F.max("seccion_inversiones").alias("seccion_inversiones"),
+    ]
+
+
 def _most_visited_sections(sessions: DataFrame) -> list[str]:
     hits = sessions.select(F.explode("hits.custom_dimensions").alias("entries"))
     section = tracking.dimension(F.col("entries"), spec.SECTION_DIMENSION).alias("section")

@@ -1,5 +1,7 @@
 """Feature rules on a log small enough to work out by hand."""
 
+from itertools import product
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from depositcast.operators.features import (
     user_features_by_date,
 )
 from depositcast.operators.labels import last_week_labels
-from depositcast.sources.inputs import InputTables
+from depositcast.sources.inputs import InputTables, read_sessions
 from depositcast.sources.small import union_all
 from tests.builders import DEPOSIT, TRANSFER, hit, session, session_table, table
 from tests.comparing import assert_same_table, rows_of
@@ -151,3 +153,54 @@ def test_daily_activity_shuffles_no_row_per_common_section(spark):
     found = daily_activity(session_table(spark, rows))
     assert [row.distinct_sections for row in found.collect()] == [30] * 50
     assert max(shuffled_rows(found)) == 50
+
+
+def test_features_shuffle_no_row_per_common_section_or_day(spark, tmp_path):
+    hits = [hit(TRANSFER, str(number)) for number in range(30)]
+    days = [f"2024-03-{day:02}" for day in range(1, 15)]
+    rows = [session(day, f"u{number}", hits, "MASIVO") for number in range(50) for day in days]
+    session_table(spark, rows).coalesce(1).write.parquet(str(tmp_path / "log"))
+    found = user_features(read_sessions(spark, str(tmp_path / "log")), AS_OF)
+    totals = [(row.distinct_sections, row.transferencias) for row in found.collect()]
+    assert totals == [(30, 420)] * 50
+    assert max(shuffled_rows(found)) == 50
+
+
+@pytest.mark.parametrize("last_day", ["2024-02-02", "2024-03-14"])
+def test_window_sections_are_exact_whichever_are_common_in_its_last_week(spark, last_day):
+    sections = ["", "inversiones", *map(str, range(148))]
+    visits = [
+        ("2024-02-01", "a", sections, "MASIVO"),
+        (last_day, "a", sections[50:], "EMINENT"),
+        (last_day, "b", sections[2:], "MASIVO"),
+        ("2024-02-01", "c", ["inversiones"], "EMINENT"),
+    ]
+    rows = [
+        session(day, user, [hit(DEPOSIT, name) for name in seen], segment)
+        for day, user, seen, segment in visits
+    ]
+    found = user_features(session_table(spark, rows), AS_OF)
+    columns = ("user_id", "distinct_sections", "seccion_inversiones", "pf", "user_type")
+    assert rows_of(found, *columns) == [
+        ("a", 150, 1, 250, 2),
+        ("b", 148, 0, 148, 1),
+        ("c", 1, 1, 1, 2),
+    ]
+
+
+def test_the_newest_profile_follows_the_text_of_oddly_written_dates(spark):
+    texts = [None, "", "9", "00240301", "2024-03-09", "20240301", "20240302", "20240302\n"]
+    cases = {f"u{number:03}": dates for number, dates in enumerate(product(texts, repeat=3))}
+    rows = [
+        session("2024-03-10", user, [None], segment, visit_date=text)
+        for user, dates in cases.items()
+        for text, segment in zip(dates, ["EMINENT", "MASIVO", "MASIVO"])
+    ]
+
+    def newest_segment(dates: tuple) -> int:
+        eminent, *others = [(text is not None, text or "") for text in dates]
+        return 2 if eminent > max(others) else 1
+
+    found = user_features(session_table(spark, rows), AS_OF)
+    expected = [(user, newest_segment(dates)) for user, dates in cases.items()]
+    assert rows_of(found, "user_id", "user_type") == expected
