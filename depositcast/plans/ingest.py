@@ -45,23 +45,29 @@ def day_contents(sessions: DataFrame) -> DataFrame:
     """Per day of a log: its rows, hits and conversions, and its distinct dates, users and sections,
     to hold against the figures of the system that exported it.
 
-    Users and sections are merged apart, so no row per user and section is shuffled.
+    The log is read once. A session gives a row for its date, one for its user and one for each hit.
+    Merged, these name each value once a day, and no row per user and section is shuffled.
     """
-    by_user = sessions.groupBy("session_date", "visit_date", session_user().alias("user_id")).agg(
-        F.count("*").alias("n_rows")
+    position, hit = F.col("position"), F.col("hit")
+    is_date, is_user, is_hit = position == -2, position == -1, position >= 0
+    rows = sessions.withColumn("position", F.explode(F.sequence(F.lit(-2), hit_count() - 1)))
+    rows = rows.withColumn("hit", F.get("hits", position.cast("int")))
+    merged = rows.groupBy(
+        "session_date",
+        F.when(is_date, F.col("visit_date")).alias("visit_date"),
+        F.when(is_user, session_user()).alias("user_id"),
+        hit_section(hit).alias("section"),
+    ).agg(
+        F.count_if(is_user).alias("n_rows"),
+        F.count_if(is_hit).alias("n_hits"),
+        F.count_if(is_conversion(hit["event_info"])).alias("pf"),
     )
-    hits = sessions.select("session_date", F.posexplode_outer("hits").alias("position", "hit"))
-    by_section = hits.groupBy("session_date", hit_section(F.col("hit")).alias("section")).agg(
-        F.count("position").alias("n_hits"),
-        F.count_if(is_conversion(F.col("hit.event_info"))).alias("pf"),
-    )
-    merged = by_user.unionByName(by_section, allowMissingColumns=True)
     return merged.groupBy("session_date").agg(
         F.sum("n_rows").alias("n_rows"),
-        F.count_distinct("visit_date").alias("n_visit_dates"),
-        F.count_distinct("user_id").alias("n_users"),
+        F.count("visit_date").alias("n_visit_dates"),
+        F.count("user_id").alias("n_users"),
         F.sum("n_hits").alias("n_hits"),
-        F.count_distinct("section").alias("n_sections"),
+        F.count("section").alias("n_sections"),
         F.sum("pf").alias("pf"),
     )
 

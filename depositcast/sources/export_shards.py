@@ -12,7 +12,7 @@ from depositcast.days import DayLike, parse_day
 from depositcast.functions.dates import SHARD_FORMAT
 from depositcast.runtime import map_concurrently
 from depositcast.schemas import SESSION_ACTIVITY, SESSIONS, require_schema
-from depositcast.sources.files import matching_paths
+from depositcast.sources.files import footer_schema, matching_paths
 from depositcast.sources.small import empty_table
 
 SHARD_PREFIX = "sessions_"
@@ -63,7 +63,7 @@ def read_export_shards(
         actual = spark.read.parquet(shard).schema
         require_schema(actual, export_type(SESSION_ACTIVITY), posixpath.basename(shard))
 
-    map_concurrently(spark, check, shards)
+    map_concurrently(spark, check, _one_per_schema(spark, shards))
     reader = spark.read.schema(export_type(SESSIONS)).option("recursiveFileLookup", "true")
     day = F.regexp_extract("_metadata.file_path", rf".*/{re.escape(prefix)}(\d{{8}})(/|$)", 1)
     dated = reader.parquet(*shards).withColumn("session_date", F.to_date(day, SHARD_FORMAT))
@@ -71,3 +71,12 @@ def read_export_shards(
     return dated.select(
         [F.col(EXPORT_NAMES.get(f.name, f.name)).cast(f.dataType).alias(f.name) for f in SESSIONS]
     )
+
+
+def _one_per_schema(spark: SparkSession, shards: list[str]) -> list[str]:
+    """The first shard with each schema, and every shard whose schema only Spark can tell."""
+    footers = map_concurrently(spark, lambda shard: footer_schema(spark, shard), shards)
+    firsts: dict[str, str] = {}
+    for shard, footer in zip(shards, footers, strict=True):
+        firsts.setdefault(footer or shard, shard)
+    return list(firsts.values())

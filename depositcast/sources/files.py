@@ -1,7 +1,13 @@
 """Listing, sizing and making folders through Hadoop, so that any storage Spark can use will do."""
 
+from contextlib import closing
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# Where Spark notes its own types in a Parquet footer; on reading, they override Parquet's.
+_SPARK_SCHEMA_KEY = "org.apache.spark.sql.parquet.row.metadata"
+
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a glob."""
@@ -21,6 +27,27 @@ def folder_bytes(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
+def footer_schema(spark: SparkSession, folder: str) -> str | None:
+    """The schema in the footer of a folder's first file as text, or None if there is none to read.
+
+    Spark takes the folder's schema from that same footer, but starts a job to read it.
+    """
+    file_system, path = _resolve(spark, folder)
+    entries = {status.getPath().getName(): status for status in file_system.listStatus(path)}
+    visible = [name for name in entries if not name.startswith(("_", "."))]
+    if not visible:
+        return None
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    settings = spark._jsc.hadoopConfiguration()
+    first = parquet.util.HadoopInputFile.fromStatus(entries[min(visible)], settings)
+    try:
+        with closing(parquet.ParquetFileReader.open(first)) as reader:
+            footer = reader.getFileMetaData()
+    except Py4JJavaError:
+        return None
+    return f"{footer.getSchema()}{footer.getKeyValueMetaData().get(_SPARK_SCHEMA_KEY)}"
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents."""
     file_system, path = _resolve(spark, folder)

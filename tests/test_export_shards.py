@@ -1,8 +1,9 @@
 import pytest
+from pyspark.errors import AnalysisException
 
 from depositcast import schemas
 from depositcast.plans.ingest import day_contents, import_shards
-from depositcast.sources.export_shards import export_type
+from depositcast.sources.export_shards import export_type, read_export_shards
 from depositcast.sources.inputs import read_sessions
 from depositcast.sources.session_log import SessionLog
 from tests.builders import DEPOSIT, hit, session, session_table, write_parquet
@@ -50,3 +51,71 @@ def test_counting_a_day_shuffles_no_row_per_user_and_section(spark):
     counted = day_contents(session_table(spark, rows).coalesce(2))
     assert [row[1:] for row in counted.collect()] == [(400, 1, 400, 8000, 20, 0)]
     assert max(shuffled_rows(counted)) < 500
+
+
+def test_days_are_counted_in_one_scan_and_two_shuffles(spark, tmp_path):
+    write_parquet(tmp_path / "log.parquet", [session("2024-01-01", "a", [hit()])], schemas.SESSIONS)
+    counted = day_contents(read_sessions(spark, str(tmp_path / "log.parquet")))
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 2)
+
+
+def test_day_counts_keep_nulls_empty_texts_and_copies_apart(spark):
+    same_texts = session("2024-01-01", "", [hit(DEPOSIT, ""), None, hit()], visit_date="")
+    rows = [
+        same_texts,
+        same_texts,
+        session("2024-01-01", "", [hit(DEPOSIT, "home", action="Error")]),
+        session("2024-01-02", None, None, visit_date=None, custom_dimensions=None),
+        session("2024-01-03", "a", []),
+        session("2024-01-03", "a", [None], visit_date=None),
+        session("2024-01-04", "a", [hit(DEPOSIT)], session_date=None),
+    ]
+    assert [row[1:] for row in rows_of(day_contents(session_table(spark, rows)))] == [
+        (1, 1, 1, 1, 0, 1),
+        (3, 2, 1, 7, 2, 2),
+        (1, 0, 0, 0, 0, 0),
+        (2, 1, 1, 1, 0, 0),
+    ]
+    assert day_contents(session_table(spark, [])).isEmpty()
+
+
+@pytest.fixture
+def export(tmp_path):
+    """Nine shards with the right schema; the last is a bare file."""
+    rows = camel_case([session("2024-01-01", "a", [hit()])])
+    for name in [*[f"sessions_2024010{day}/0.parquet" for day in range(1, 9)], "sessions_20240109"]:
+        write_parquet(tmp_path / "export" / name, rows, export_type(schemas.SESSIONS))
+    return tmp_path / "export"
+
+
+def test_shards_with_one_schema_are_checked_in_one_job(spark, export):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", str(export))
+    sessions = read_export_shards(spark, str(export))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    assert len(context.statusTracker().getJobIdsForGroup(str(export))) == 1
+    assert sessions.count() == 9
+
+
+def test_a_wrong_shard_among_right_ones_is_named_despite_a_half_copied_file(spark, export):
+    fields = {field.name: field.dataType for field in export_type(schemas.SESSIONS)}
+    wrong = schemas.record(**fields | {"date": schemas.LONG})
+    for day in "57":
+        write_parquet(export / f"sessions_2024010{day}/0.parquet", [], wrong)
+    with pytest.raises(schemas.SchemaMismatch, match="sessions_20240105.*date is bigint"):
+        read_export_shards(spark, str(export))
+
+    # Unfinished uploads, made up for the test; Spark passes over files with this ending.
+    for day in "25":
+        (export / f"sessions_2024010{day}/0._COPYING_").write_bytes(b"PAR")
+    with pytest.raises(schemas.SchemaMismatch, match="sessions_20240105.*date is bigint"):
+        read_export_shards(spark, str(export))
+    assert read_export_shards(spark, str(export), last="2024-01-04").count() == 4
+
+
+def test_a_shard_without_files_is_refused(spark, export):
+    (export / "sessions_20240110").mkdir()
+    with pytest.raises(AnalysisException, match="UNABLE_TO_INFER_SCHEMA"):
+        read_export_shards(spark, str(export))
