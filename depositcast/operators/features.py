@@ -15,7 +15,7 @@ A single window has no facts to keep, and reaches the same totals through fewer
 from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import reduce
-from itertools import batched
+from itertools import batched, starmap
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -220,6 +220,10 @@ def _section_totals() -> list[Column]:
     ]
 
 
+def _last_week(window: Lookback) -> Lookback:
+    return Lookback(min(window.to_days + WEEK_DAYS - 1, window.from_days), window.to_days)
+
+
 def _most_visited_sections(sessions: DataFrame) -> list[str]:
     hits = sessions.select(F.explode("hits.custom_dimensions").alias("entries"))
     section = tracking.dimension(F.col("entries"), spec.SECTION_DIMENSION).alias("section")
@@ -242,19 +246,53 @@ def _one_scan(sessions: DataFrame, days: Sequence[date], window: Lookback) -> Da
     """Weekly windows overlap ninefold. Instead of being repeated for each of them, a fact carries
     one bit per window that it lies in, and each run date totals the facts that have its bit."""
     inside = [is_within(window.before(day)) for day in days]
-    bits = sum(F.when(is_inside, 1 << bit).otherwise(0) for bit, is_inside in enumerate(inside))
-    marked = sessions.where(reduce(or_, inside)).withColumn("bits", bits)
-
-    # A section merges across windows, but counts only add up within the same ones.
-    counted_in = F.when(F.col("profile").isNotNull(), F.col("bits")).alias("counted_in")
-    merged = (
-        session_facts(marked, ["bits"])
-        .groupBy(*FACT_KEYS, counted_in)
-        .agg(F.bit_or("bits").alias("bits"), *[F.sum(name).alias(name) for name in FACT_COUNTS])
+    windows = sum(F.when(is_inside, 1 << bit).otherwise(0) for bit, is_inside in enumerate(inside))
+    marked = sessions.where(reduce(or_, inside)).withColumn("windows", windows)
+
+    # Investments come first, so the lowest of a user's section bits is the flag for them.
+    visited = _most_visited_sections(in_days(sessions, _last_week(window).before(max(days))))
+    common = list(dict.fromkeys([spec.INVESTMENTS_SECTION, *visited]))[:_SECTION_BITS]
+
+    def of_date(bit: int, day: date) -> Column:
+        counts_in = F.bit_get("windows", F.lit(bit)) == 1
+        bits = F.bit_or(F.when(counts_in, F.col("bits"))).alias("bits")
+        return F.struct(F.lit(str(day)).alias("query_date"), *_totals(counts_in), bits)
+
+    # Totals repeat a profile for every date, so a user's few facts are far less to shuffle.
+    by_user = _facts_by_windows(marked, common).repartition("user_id").groupBy("user_id")
+    users = by_user.agg(F.array(*starmap(of_date, enumerate(days))).alias("dates"))
+    totals = users.select("user_id", F.inline("dates")).where("n_sessions > 0")
+    with_common = {
+        "distinct_sections": F.col("distinct_sections") + F.bit_count("bits"),
+        "seccion_inversiones": flag(F.bit_get("bits", F.lit(0)) == 1),
+    }
+    return feature_columns(totals.withColumns(with_common))
+
+
+def _facts_by_windows(sessions: DataFrame, common: list[str]) -> DataFrame:
+    """Merged facts of sessions that carry their `windows`.
+
+    A user's sessions with one profile and the same windows become one fact, with their newest date
+    and the `common` sections as `bits`. Any other section is one fact across all its windows.
+    """
+    date_text = F.col("fecha")
+    day = F.when(date_text.rlike(_NUMERIC_DATE), date_text.cast("int"))
+    shown = sessions.withColumn("shown", profile.session_profile()).select("*", "shown.*")
+    facts = session_facts(shown.withColumn("day", day), ["windows", "day", "fecha", *PROFILE_FIELDS])
+
+    is_other = F.col("place").eqNullSafe(0)
+    merged = facts.withColumn("place", _section_place(common)).groupBy(
+        "user_id",
+        F.when(is_other, F.col("section")).alias("section"),
+        F.when(~is_other, F.col("windows")).alias("counted_in"),
+        F.when(~is_other & F.col("day").isNull(), date_text).alias("odd_date"),
+        *[F.when(~is_other, F.col(name)).alias(name) for name in PROFILE_FIELDS],
+    ).agg(
+        F.bit_or("windows").alias("windows"),
+        F.max(F.when(~is_other, F.col("day"))).alias("day"),
+        *[F.sum(name).alias(name) for name in FACT_COUNTS],
+        *_section_marks(),
     )
-    by_date = [
-        F.struct(F.lit(str(day)).alias("query_date"), *_totals(F.bit_get("bits", F.lit(bit)) == 1))
-        for bit, day in enumerate(days)
-    ]
-    users = merged.groupBy("user_id").agg(F.array(*by_date).alias("dates"))
-    return feature_columns(users.select("user_id", F.inline("dates")).where("n_sessions > 0"))
+    newest = F.coalesce(F.col("day").cast("string"), "odd_date").alias("fecha")
+    newest_profile = F.struct(newest, *PROFILE_FIELDS).alias("profile")
+    return merged.select("user_id", "windows", "section", "bits", newest_profile, *FACT_COUNTS)
