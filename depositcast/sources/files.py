@@ -54,6 +54,14 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(path)
 
 
+def move_folder(spark: SparkSession, folder: str, target: str) -> None:
+    """Give a folder a path that is not in use yet, on the same storage."""
+    file_system, path = _resolve(spark, folder)
+    _, new_path = _resolve(spark, target)
+    if file_system.exists(new_path) or not file_system.rename(path, new_path):
+        raise OSError(f"{folder} could not be moved to {target}")
+
+
 def _resolve(spark: SparkSession, text: str) -> tuple:
     path = spark._jvm.org.apache.hadoop.fs.Path(text)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

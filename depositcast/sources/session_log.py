@@ -3,7 +3,7 @@
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,12 +13,15 @@ from depositcast.runtime import materialize, small_scans
 from depositcast.schemas import BINARY, SESSION_ACTIVITY, SESSIONS, STRING, record
 from depositcast.sources.small import run_keys
 from depositcast.sources.store import Store
+from depositcast.sources.versioned import Draft
 
 ACCEPTED = "accepted"
 QUARANTINED = "quarantined"
 
 # Sessions that would give smaller files where they lie are first gathered by day.
 _LEAST_ROWS_PER_FILE = 200
+# A session that is set aside is written twice, and a write costs as much as several reads.
+_MOST_SHARE_SET_ASIDE = 0.2
 
 
 class SessionLog:
@@ -49,36 +52,43 @@ class SessionLog:
         with small_scans(checked.sparkSession):
             self.table.replace(_with_status(_with_digest(checked)), "load")
 
-    def unseen(self, sessions: DataFrame) -> DataFrame:
-        """The distinct sessions that the log does not hold yet, with their `digest`, laid out for
-        `append`. `sessions` is read more than once.
+    def unseen(self, sessions: DataFrame, draft: Draft | None = None) -> DataFrame:
+        """The distinct sessions that neither the log nor the `draft` holds, with their `digest`,
+        laid out for `append`.
 
         A copy has the ids, day and start of its original. A session that shares those with no other
         is therefore new, and stays where it was read. Only the rest is shuffled and compared by
         digest. No stored hit is read, and nothing of other days.
+
+        `sessions` is read for its keys and once more for each of these two parts. An empty `draft`,
+        which must then be given to `append`, can save a read: the new sessions are written to it in
+        the pass that sets the rest aside.
         """
         task = F.spark_partition_id().alias("task")
         arrived = materialize(sessions.select(_visit_key(), "session_date", task))
         stored = self.table.read(run_keys(arrived, "session_date")).select(_visit_key(), "digest")
-        repeated = arrived.groupBy("visit").count().where(F.col("count") > 1).select("visit")
-        returning = stored.select("visit").intersect(arrived.select("visit"))
-        shared = materialize(repeated.union(returning))
+        visits = arrived.select("visit").union(stored.select("visit"))
+        shared = materialize(visits.groupBy("visit").count().where(F.col("count") > 1))
 
-        rows = sessions.select("*", _visit_key())
         if not fits_broadcast(shared):
-            return _not_among(rows, stored)
-        shared = F.broadcast(shared)
-        stored = stored.join(shared, "visit", "semi")
-        files = arrived.groupBy("task", "session_date").count()
-        if (files.agg(F.avg("count")).first()[0] or 0) < _LEAST_ROWS_PER_FILE:
-            return _not_among(rows, stored)
-        alone = _with_digest(rows.join(shared, "visit", "anti")).drop("visit")
-        return alone.unionByName(_not_among(rows.join(shared, "visit", "semi"), stored))
+            return _not_among(_with_digest(sessions), stored)
+        stored = stored.join(F.broadcast(shared), "visit", "semi")
+        sizes = _sizes(arrived, shared)
+        if sizes.arrived < _LEAST_ROWS_PER_FILE * sizes.files:
+            return _not_among(_with_digest(sessions), stored)
+
+        def join_shared(how: str) -> DataFrame:
+            rows = sessions.select("*", _visit_key()).join(F.broadcast(shared), "visit", how)
+            return _with_digest(rows.drop("visit"))
 
-    def append(self, sessions: DataFrame, tag: str) -> None:
-        """Add `unseen` sessions to their days, all as accepted."""
-        checked = sessions.withColumn("reject_reason", F.lit(None).cast(STRING))
-        self.table.append(_with_status(checked), tag)
+        if draft is not None and 0 < sizes.shared <= _MOST_SHARE_SET_ASIDE * sizes.arrived:
+            aside = draft.write(_accepted(join_shared("left")), F.col("count").isNotNull())
+            return _not_among(aside.drop("reject_reason", "status"), stored)
+        return join_shared("anti").unionByName(_not_among(join_shared("semi"), stored))
+
+    def append(self, sessions: DataFrame, tag: str, draft: Draft | None = None) -> None:
+        """Add `unseen` sessions, and those of their `draft`, to their days, all as accepted."""
+        self.table.append(_accepted(sessions), tag, draft)
 
 
 def gather_days(sessions: DataFrame) -> DataFrame:
@@ -91,9 +101,22 @@ def _visit_key() -> Column:
     return F.xxhash64("visit_id", "visitor_id", "session_date", "started_at").alias("visit")
 
 
+def _sizes(arrived: DataFrame, shared: DataFrame) -> Row:
+    """The rows that `arrived`, about how many `files` they would give where they lie, and the rows
+    with a `shared` key. These choose how to write, and never what."""
+    counts = arrived.unionByName(shared, allowMissingColumns=True).agg(
+        F.count("task").alias("arrived"),
+        F.approx_count_distinct(
+            F.when(F.col("task").isNotNull(), F.struct("task", "session_date"))
+        ).alias("files"),
+        F.zeroifnull(F.sum("count")).alias("shared"),
+    )
+    return counts.first()
+
+
 def _not_among(sessions: DataFrame, stored: DataFrame) -> DataFrame:
     """The distinct sessions whose digests are not stored, gathered by day."""
-    distinct = _with_digest(sessions.drop("visit")).dropDuplicates(["digest"])
+    distinct = sessions.dropDuplicates(["digest"])
     return gather_days(distinct.join(stored, "digest", "anti"))
 
 
@@ -101,6 +124,10 @@ def _with_digest(sessions: DataFrame) -> DataFrame:
     return sessions.withColumn("digest", row_digest(SESSIONS.names))
 
 
+def _accepted(sessions: DataFrame) -> DataFrame:
+    return _with_status(sessions.withColumn("reject_reason", F.lit(None).cast(STRING)))
+
+
 def _with_status(checked: DataFrame) -> DataFrame:
     status = F.when(F.col("reject_reason").isNull(), ACCEPTED).otherwise(QUARANTINED)
     return checked.withColumn("status", status)

@@ -1,5 +1,6 @@
 """The folder in which the jobs keep everything that outlives a run."""
 
+import uuid
 from collections.abc import Iterable, Sequence
 from urllib.parse import quote
 
@@ -11,7 +12,7 @@ from depositcast import schemas
 from depositcast.runtime import scratch_folder
 from depositcast.sources.prediction_table import PredictionTable
 from depositcast.sources.small import union_all
-from depositcast.sources.versioned import KeyedTable, StagedTable, VersionedTable
+from depositcast.sources.versioned import Draft, KeyedTable, StagedTable, VersionedTable
 
 
 class Store:
@@ -58,6 +59,10 @@ class Store:
         """The table of this name, for row-by-row upserts."""
         return KeyedTable(self.spark, f"{self.root}/{name}", schema, key)
 
+    def draft(self, table: VersionedTable) -> Draft:
+        """A new, empty draft for one append to a table of this store."""
+        return Draft(table, f"{self.root}/drafts/{uuid.uuid4().hex}")
+
     def stream_checkpoint(self, name: str) -> str:
         """Where the stream of this name keeps its offsets and state."""
         return f"{self.root}/stream_checkpoints/{name}"

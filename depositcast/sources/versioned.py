@@ -16,13 +16,13 @@ import uuid
 from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from depositcast.operators.skew import broadcast_if_small
 from depositcast.schemas import STRING, record, require_schema
-from depositcast.sources.files import make_folder, matching_paths
+from depositcast.sources.files import make_folder, matching_paths, move_folder
 from depositcast.sources.small import empty_table
 
 _APPEND = "append"
@@ -41,6 +41,32 @@ class Commit(NamedTuple):
     path: str
 
 
+class Draft:
+    """Rows that are written ahead of an append to `table`, in a new folder on the same storage.
+
+    The append takes their files over, so they count together with its own rows or not at all.
+    """
+
+    def __init__(self, table: "VersionedTable", path: str):
+        self.table = table
+        self.path = path
+
+    def write(self, rows: DataFrame, set_aside: Column) -> DataFrame:
+        """Write the rows in one pass. Those to `set_aside` stay out of the append, and are
+        returned as stored."""
+        spark, schema = self.table.spark, self.table.schema
+        require_schema(rows.schema, schema, self.table.path)
+        marked = rows.select(*schema.names, set_aside.eqNullSafe(True).alias("aside"))
+        marked.write.partitionBy("aside", *self.table.partition_by).parquet(self.path)
+        aside = matching_paths(spark, f"{self.path}/aside=true")
+        return spark.read.schema(schema).parquet(*aside) if aside else empty_table(spark, schema)
+
+    def move_to(self, folder: str) -> None:
+        """Start a new folder with the files of the rows that were not set aside, if any."""
+        for kept in matching_paths(self.table.spark, f"{self.path}/aside=false"):
+            move_folder(self.table.spark, kept, folder)
+
+
 class VersionedTable:
     """A table whose readers see only complete writes.
 
@@ -82,11 +108,11 @@ class VersionedTable:
         newest = {commit.tag: commit.path for commit in self.commits() if commit.tag in tags}
         return self._scan(list(newest.values()), self.schema).drop("commit")
 
-    def append(self, rows: DataFrame, tag: str = "run") -> DataFrame:
-        """Add rows, all or none, and return them as stored."""
+    def append(self, rows: DataFrame, tag: str = "run", draft: Draft | None = None) -> DataFrame:
+        """Add rows and those of a `draft`, all or none, and return them as stored."""
         if self._is_initial():
             self._write(self._initial, _REPLACE, "initial")
-        return self._write(rows, _APPEND, tag)
+        return self._write(rows, _APPEND, tag, (), draft)
 
     def replace(self, rows: DataFrame, tag: str = "run", shards: Collection = ()) -> DataFrame:
         """Put rows in place of the table, or of their shards, and return them as stored.
@@ -150,7 +176,14 @@ class VersionedTable:
     def _is_initial(self) -> bool:
         return self._initial is not None and not self.commits()
 
-    def _write(self, rows: DataFrame, mode: str, tag: str, shards: Collection = ()) -> DataFrame:
+    def _write(
+        self,
+        rows: DataFrame,
+        mode: str,
+        tag: str,
+        shards: Collection = (),
+        draft: Draft | None = None,
+    ) -> DataFrame:
         require_schema(rows.schema, self.schema, self.path)
         # Unfinished writes keep their numbers, so their leftovers never mix with new files.
         begun = _as_commits(self._list("commit=*"))
@@ -158,6 +191,8 @@ class VersionedTable:
         if not _COMMIT_NAME.fullmatch(name):
             raise ValueError(f"a tag holds only letters, digits, '_' and '-', unlike {tag!r}")
         folder = f"{self.path}/{name}"
+        if draft is not None:
+            draft.move_to(folder)
         for shard in shards:
             make_folder(self.spark, f"{folder}/{self.partition_by[0]}={shard}")
         writer = rows.select(self.schema.names).write.mode("append").partitionBy(*self.partition_by)

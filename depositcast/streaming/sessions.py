@@ -24,7 +24,8 @@ def append_new_sessions(sessions: DataFrame, store: Store) -> DataStreamWriter:
     log = SessionLog(store)
 
     def append(delivery: DataFrame, tag: str) -> None:
-        log.append(log.unseen(delivery), tag)
+        draft = store.draft(log.table)
+        log.append(log.unseen(delivery, draft), tag, draft)
 
     return write_once(sessions, store, "ingest", log.table, append)
 

@@ -1,11 +1,19 @@
-"""How much of an export a task of the session log holds."""
+"""How much of an export a task of the session log holds, and how often it is read."""
+
+from pathlib import Path
+
+import pytest
+from pyspark.sql import functions as F
 
 from depositcast import runtime, schemas
 from depositcast.plans.ingest import load_export
 from depositcast.sources.inputs import read_session_export
 from depositcast.sources.session_log import SessionLog
-from tests.builders import write_wide_sessions
+from depositcast.streaming.deliveries import drain, watch_folder
+from depositcast.streaming.sessions import append_new_sessions
+from tests.builders import hit, session, session_table, write_parquet, write_wide_sessions
 from tests.comparing import assert_same_table
+from tests.stopping import stopped_at
 
 
 def test_a_large_export_is_loaded_in_small_tasks(spark, tmp_path, store, one_core):
@@ -17,3 +25,87 @@ def test_a_large_export_is_loaded_in_small_tasks(spark, tmp_path, store, one_cor
     assert len(stored.inputFiles()) == 3
     assert spark.conf.get(runtime.SCAN_SETTING) == usual
     assert_same_table(stored, export)
+
+
+def visits(first: int, count: int = 2000) -> list[dict]:
+    return [
+        session(f"2024-01-0{1 + number % 2}", "a", [hit()], visit_id=number)
+        for number in range(first, first + count)
+    ]
+
+
+def assert_holds_each_once(store, rows: list[dict]) -> None:
+    """Neither the log nor any file in its folder has another row."""
+    expected = session_table(store.spark, rows).distinct()
+    log = SessionLog(store)
+    assert_same_table(log.sessions(schema=schemas.SESSIONS), expected)
+    assert store.spark.read.parquet(log.table.path).count() == expected.count()
+
+
+def test_a_delivery_with_some_copies_is_read_twice(spark, tmp_path, store):
+    rows = visits(0)
+    odd = [rows[0] | {name: None} for name in schemas.SESSIONS.names]
+    odd += [rows[0] | {"hits": hits} for hits in ([], [None], [{}])] + [{}]
+    delivered = [*rows, *rows[:20], *odd, *odd]
+    write_parquet(tmp_path / "arrivals" / "0.parquet", delivered, schemas.SESSIONS)
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def is_counted(_):
+        reads.add(1)
+        return True
+
+    arriving = watch_folder(spark, str(tmp_path / "arrivals"), schemas.SESSIONS)
+    drain(append_new_sessions(arriving.where(is_counted("visit_id")), store))
+    assert_holds_each_once(store, delivered)
+    assert reads.value == 2 * len(delivered)
+
+
+def test_a_draft_counts_only_with_its_append(spark, tmp_path, store):
+    def ingest() -> None:
+        arriving = watch_folder(spark, str(tmp_path / "arrivals"), schemas.SESSIONS)
+        drain(append_new_sessions(arriving, store))
+
+    write_parquet(tmp_path / "arrivals" / "0.parquet", visits(0), schemas.SESSIONS)
+    ingest()
+    write_parquet(tmp_path / "arrivals" / "1.parquet", visits(1990), schemas.SESSIONS)
+    with stopped_at("session_log", "-1"):
+        ingest()
+    assert len(list(Path(store.root).glob("drafts/*"))) == 1
+    assert_holds_each_once(store, visits(0))
+
+    with stopped_at("session_log", "-1", after_writing=True):
+        ingest()
+    ingest()
+    assert_holds_each_once(store, visits(0) + visits(1990))
+
+
+def test_an_append_that_fails_after_taking_its_draft_adds_nothing(spark, store):
+    log, delivered = SessionLog(store), visits(0) + visits(0, 10)
+    delivery = session_table(spark, delivered).coalesce(1)
+    draft = store.draft(log.table)
+    failing = log.unseen(delivery, draft).withColumn("device", F.raise_error("lost").cast("string"))
+    with pytest.raises(Exception, match="lost"):
+        log.append(failing, "only", draft)
+    assert log.sessions().isEmpty() and not log.table.has("only")
+
+    draft = store.draft(log.table)
+    log.append(log.unseen(delivery, draft), "only", draft)
+    assert_same_table(log.sessions(schema=schemas.SESSIONS), session_table(spark, visits(0)))
+
+
+def test_a_repeated_export_is_not_written_again(spark, store):
+    log, delivery = SessionLog(store), session_table(spark, visits(0)).coalesce(1)
+    for tag in ("first", "again"):
+        draft = store.draft(log.table)
+        log.append(log.unseen(delivery, draft), tag, draft)
+    assert not Path(store.root, "drafts").exists()
+    assert_holds_each_once(store, visits(0))
+
+
+def test_stored_sessions_that_share_a_key_hold_back_no_new_one(spark, store):
+    log, first = SessionLog(store), [visits(0, 1)[0] | {"device": name} for name in "ab"]
+    for number, rows in enumerate([first, visits(1), []]):
+        draft = store.draft(log.table)
+        log.append(log.unseen(session_table(spark, rows).coalesce(1), draft), str(number), draft)
+    assert_holds_each_once(store, first + visits(1))
