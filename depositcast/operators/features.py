Shuffle narrower facts in backfill_weekly_scores

Symptom: backfill_weekly_scores shuffled 99 MB for 0.10 GB of sessions.
Evidence: Nearly all of it was the same 0.95M facts crossing two shuffles, of 47 and 52 MB. They carried session and hit counts that no feature uses, and the second time a nested profile with its date as text.
Fix: Facts keep only the two counts that are features and stay flat until they are grouped by user. That step takes its number of tasks from the scan of the log, as Spark would otherwise pack the smaller rows into fewer, larger tasks.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 977 -> 710 s, shuffle 2.48 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.58 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 688 -> 201 MB; at 6 GB of input CPU 4363 -> 2864 s, shuffle 17.32 -> 5.19 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 3.46 GB, longest task 26 -> 19 s, peak JVM execution memory of a task 738 -> 336 MB; with hot keys, at 1 GB of input CPU 1016 -> 721 s, shuffle 2.48 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.58 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 688 -> 201 MB.

@@ -40,6 +40,7 @@ from depositcast.sources.small import union_all
 
 FACT_KEYS = ("user_id", "section", "profile")
 FACT_COUNTS = ("n_sessions", "n_hits", "transferencias", "pf")
+_FEATURE_COUNTS = ("transferencias", "pf")
 
 # Each run date adds columns to an aggregation; a quarter's weeks keep it at a size that compiles.
 DATES_PER_SCAN = 13
@@ -231,11 +232,11 @@ def _most_visited_sections(sessions: DataFrame) -> list[str]:
     return [row.section for row in visits.take(_SECTION_BITS) if row.section is not None]
 
 
-def _totals(counts_in: Column) -> list[Column]:
+def _totals(counts_in: Column, counts: Sequence[str] = FACT_COUNTS) -> list[Column]:
     """The aggregates of `user_totals`, over the facts for which `counts_in` holds."""
-    fact = {name: F.when(counts_in, F.col(name)) for name in ("section", "profile", *FACT_COUNTS)}
+    fact = {name: F.when(counts_in, F.col(name)) for name in ("section", "profile", *counts)}
     return [
-        *[F.sum(fact[name]).alias(name) for name in FACT_COUNTS],
+        *[F.sum(fact[name]).alias(name) for name in counts],
         F.count(fact["section"]).alias("distinct_sections"),
         F.max(flag(fact["section"] == spec.INVESTMENTS_SECTION)).alias("seccion_inversiones"),
         F.max(fact["profile"]).alias("profile"),
@@ -256,12 +257,16 @@ def _one_scan(sessions: DataFrame, days: Sequence[date], window: Lookback) -> Da
     def of_date(bit: int, day: date) -> Column:
         counts_in = F.bit_get("windows", F.lit(bit)) == 1
         bits = F.bit_or(F.when(counts_in, F.col("bits"))).alias("bits")
-        return F.struct(F.lit(str(day)).alias("query_date"), *_totals(counts_in), bits)
+        totals = _totals(counts_in, _FEATURE_COUNTS)
+        return F.struct(F.lit(str(day)).alias("query_date"), *totals, bits)
 
     # Totals repeat a profile for every date, so a user's few facts are far less to shuffle.
-    by_user = _facts_by_windows(marked, common).repartition("user_id").groupBy("user_id")
+    facts = _facts_by_windows(marked, common).repartition(_user_tasks(marked), "user_id")
+    newest = F.coalesce(F.col("day").cast("string"), "odd_date").alias("fecha")
+    by_user = facts.withColumn("profile", F.struct(newest, *PROFILE_FIELDS)).groupBy("user_id")
     users = by_user.agg(F.array(*starmap(of_date, enumerate(days))).alias("dates"))
-    totals = users.select("user_id", F.inline("dates")).where("n_sessions > 0")
+    # Every fact has bits, so they are null only for a date whose window has no fact of the user.
+    totals = users.select("user_id", F.inline("dates")).where(F.col("bits").isNotNull())
     with_common = {
         "distinct_sections": F.col("distinct_sections") + F.bit_count("bits"),
         "seccion_inversiones": flag(F.bit_get("bits", F.lit(0)) == 1),
@@ -269,30 +274,41 @@ def _one_scan(sessions: DataFrame, days: Sequence[date], window: Lookback) -> Da
     return feature_columns(totals.withColumns(with_common))
 
 
+def _user_tasks(sessions: DataFrame) -> int:
+    """Two tasks for each one that reads the sessions, up to the session's shuffle partitions.
+
+    Spark would size them by the bytes of the facts, which hide how many rows their users give.
+    """
+    most = int(sessions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(min(2 * sessions.rdd.getNumPartitions(), most), 1)
+
+
 def _facts_by_windows(sessions: DataFrame, common: list[str]) -> DataFrame:
     """Merged facts of sessions that carry their `windows`.
 
     A user's sessions with one profile and the same windows become one fact, with their newest date
     and the `common` sections as `bits`. Any other section is one fact across all its windows.
+
+    These facts are shuffled twice, so they are flat, keep the date as a number and hold only the
+    counts that are features.
     """
     date_text = F.col("fecha")
     day = F.when(date_text.rlike(_NUMERIC_DATE), date_text.cast("int"))
     shown = sessions.withColumn("shown", profile.session_profile()).select("*", "shown.*")
-    facts = session_facts(shown.withColumn("day", day), ["windows", "day", "fecha", *PROFILE_FIELDS])
+    dated = shown.withColumn("day", day)
+    facts = session_facts(dated, ["windows", "day", "fecha", *PROFILE_FIELDS])
 
     is_other = F.col("place").eqNullSafe(0)
     merged = facts.withColumn("place", _section_place(common)).groupBy(
         "user_id",
         F.when(is_other, F.col("section")).alias("section"),
-        F.when(~is_other, F.col("windows")).alias("counted_in"),
         F.when(~is_other & F.col("day").isNull(), date_text).alias("odd_date"),
         *[F.when(~is_other, F.col(name)).alias(name) for name in PROFILE_FIELDS],
+        F.when(~is_other, F.col("windows")).alias("counted_in"),
     ).agg(
         F.bit_or("windows").alias("windows"),
         F.max(F.when(~is_other, F.col("day"))).alias("day"),
-        *[F.sum(name).alias(name) for name in FACT_COUNTS],
+        *[F.sum(name).alias(name) for name in _FEATURE_COUNTS],
         *_section_marks(),
     )
-    newest = F.coalesce(F.col("day").cast("string"), "odd_date").alias("fecha")
-    newest_profile = F.struct(newest, *PROFILE_FIELDS).alias("profile")
-    return merged.select("user_id", "windows", "section", "bits", newest_profile, *FACT_COUNTS)
+    return merged.drop("counted_in", "seccion_inversiones")

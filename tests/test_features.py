@@ -133,6 +133,51 @@ def test_many_dates_at_once_equal_each_date_alone(spark, odd_tables):
         assert_same_table(at_once(log, dates), expected)
 
 
+def test_many_dates_keep_rare_sections_odd_dates_nulls_and_copies(spark):
+    sections = ["", "inversiones", *map(str, range(148))]
+    visits = [
+        ("2024-01-03", "a", sections),
+        ("2024-02-01", "a", sections[100:]),
+        ("2024-03-14", "a", sections[50:]),
+        ("2024-03-14", "b", sections[2:]),
+        ("2024-01-03", "gone", sections[-1:]),
+        ("2024-03-05", "", [None]),
+        ("2024-03-05", None, sections),
+        ("2024-03-05", "idle", []),
+    ]
+    rows = [session(day, user, [hit(DEPOSIT, name) for name in seen]) for day, user, seen in visits]
+    rows += [rows[1], session("2024-03-05", "idle", None), rows[3] | {"session_date": None}]
+    texts = [None, "", "9", "2024-03-09", "20240301", "20240302", "20240302\n"]
+    shown = [("2024-01-03", "MASIVO", None), ("2024-03-01", "EMINENT", "fima-usd")]
+    rows += [
+        session(day, f"u{number}", [None], segment, None, portfolio, visit_date=text)
+        for number, pair in enumerate(product(texts, repeat=2))
+        for text, (day, segment, portfolio) in zip(pair, shown)
+    ]
+    log, dates = session_table(spark, rows), ["2024-03-01", "2024-03-02", "2024-03-08", AS_OF]
+    expected = union_all(spark, [user_features(log, day) for day in dates], schemas.USER_FEATURES)
+    assert_same_table(user_features_by_date(log, dates), expected)
+    assert user_features_by_date(log.limit(0), dates).isEmpty()
+
+
+def test_many_dates_shuffle_no_row_per_common_section_or_day(spark, tmp_path):
+    hits = [hit(TRANSFER, str(number)) for number in range(30)]
+    days = [f"2024-03-{day:02}" for day in range(1, 15)]
+    rows = [session(day, f"u{number}", hits, "MASIVO") for number in range(50) for day in days]
+    session_table(spark, rows).coalesce(1).write.parquet(str(tmp_path / "log"))
+    log = read_sessions(spark, str(tmp_path / "log"))
+    found = user_features_by_date(log, ["2024-03-08", AS_OF])
+    totals = sorted((row.distinct_sections, row.transferencias) for row in found.collect())
+    assert totals == [(30, 210)] * 50 + [(30, 420)] * 50
+    assert shuffled_rows(found) == [100, 100]
+
+
+@pytest.mark.parametrize(("log_tasks", "user_tasks"), [(1, 2), (3, 6), (5, 8)])
+def test_many_dates_are_totalled_in_tasks_that_follow_the_log(log, log_tasks, user_tasks):
+    found = user_features_by_date(log.repartition(log_tasks), ["2024-03-08", AS_OF])
+    assert found.rdd.getNumPartitions() == user_tasks
+
+
 def test_daily_sections_are_exact_beyond_the_most_visited_ones(spark):
     sections = ["", "inversiones", *map(str, range(148))]
     rows = [

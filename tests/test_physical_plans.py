@@ -41,6 +41,14 @@ def test_features_take_one_scan_and_two_shuffles_for_any_number_of_dates(plan, l
         assert not re.search("page_path|Python|lambdafunction|Window|collect_", text)
 
 
+def test_many_dates_shuffle_flat_facts_without_unused_counts(capsys, log):
+    user_features_by_date(log, ["2024-04-29", "2024-05-06"]).explain("formatted")
+    text = capsys.readouterr().out
+    merged, by_user = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", text)
+    assert merged.count("sum#") == 2
+    assert "pf#" in by_user and not re.search("n_sessions|n_hits|profile", by_user)
+
+
 def test_joining_the_labels_adds_no_shuffle_of_its_own(plan, spread_out, log):
     assert plan(labelled_features(log, "2024-05-01")).count("Exchange") == 3
 
