@@ -20,8 +20,8 @@ QUARANTINED = "quarantined"
 
 # Sessions that would give smaller files where they lie are first gathered by day.
 _LEAST_ROWS_PER_FILE = 200
-# A session that is set aside is written twice, and a write costs as much as several reads.
-_MOST_SHARE_SET_ASIDE = 0.2
+# Sessions that are set aside are written twice, and add to what a writing task has to sort.
+_MOST_SHARE_SET_ASIDE = 0.05
 
 
 class SessionLog:

@@ -103,6 +103,14 @@ def test_a_repeated_export_is_not_written_again(spark, store):
     assert_holds_each_once(store, visits(0))
 
 
+def test_a_much_repeated_row_stays_out_of_the_writing_tasks(spark, store):
+    log, delivered = SessionLog(store), visits(0) + visits(0, 1) * 300
+    draft = store.draft(log.table)
+    log.append(log.unseen(session_table(spark, delivered).coalesce(1), draft), "only", draft)
+    assert not Path(store.root, "drafts").exists()
+    assert_holds_each_once(store, delivered)
+
+
 def test_stored_sessions_that_share_a_key_hold_back_no_new_one(spark, store):
     log, first = SessionLog(store), [visits(0, 1)[0] | {"device": name} for name in "ab"]
     for number, rows in enumerate([first, visits(1), []]):
